@@ -19,6 +19,8 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, the parser takes NUL for this and drops it next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

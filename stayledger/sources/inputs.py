@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.database import Database, Table
 from stayledger.schema import SEQ, TABLES, TableSpec
@@ -52,6 +55,17 @@ DELETE_REQUESTS = Feed(
     "delete_requests", "user_id bigint, property_id bigint, booking_id bigint, review_id bigint"
 )
 
+FEEDS = (
+    USER_SIGNUPS,
+    PROPERTY_SUBMISSIONS,
+    BOOKING_IMPORTS,
+    BOOKING_REQUESTS,
+    REVIEW_SUBMISSIONS,
+    PRICE_CHANGES,
+    REVIEW_EDITS,
+    DELETE_REQUESTS,
+)
+
 
 def scan(spark: SparkSession, input_dir: str, source: TableSpec | Feed) -> DataFrame:
     """Every row of an exported table or a feed, under its declared schema."""
@@ -67,6 +81,15 @@ def read_messages(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     return without_copies(scan(spark, input_dir, feed))
 
 
+def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows written out in code, numbered in order and ready to be inserted."""
+    if len({frozenset(row) for row in rows}) != 1:
+        raise ValueError("give at least one row, and the same columns in every row")
+    numbered = [{SEQ: place, **row} for place, row in enumerate(rows, start=1)]
+    table = pa.Table.from_pylist(numbered)
+    return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+
+
 def read_export(spark: SparkSession, input_dir: str) -> Database:
     return Database(
         {spec.name: Table.open(spec, partial(scan, spark, input_dir, spec)) for spec in TABLES}
