@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.analytics.summaries import bookings_with
+from stayledger.analytics.summaries import bookings_with, reviews_per_booking
 from stayledger.database import Database
 from stayledger.functions.text import ascii_lower
 from stayledger.operators.graphs import connected_components, link_by_shared_value, page_rank
@@ -57,12 +57,12 @@ def host_trust_scores(db: Database, iterations: int) -> DataFrame:
     """PageRank over all users, where each good review is a vote from the guest for the host."""
     users = db.users.select(F.col("user_id").alias("node"))
     votes = stage(
-        db.reviews.where(F.col("rating").isin(*GOOD_RATINGS))
+        reviews_per_booking(db.reviews.where(F.col("rating").isin(*GOOD_RATINGS)))
         .join(db.bookings, "booking_id")
         .join(db.properties, "property_id")
         .where(F.col("guest_id") != F.col("host_id"))
         .groupBy(F.col("guest_id").alias("source"), F.col("host_id").alias("target"))
-        .agg(F.count("*").alias("weight"))
+        .agg(F.sum("review_count").alias("weight"))
         .join(users.toDF("source"), "source")
         .join(users.toDF("target"), "target")
     )

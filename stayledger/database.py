@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from stayledger.functions.numbers import increment
 from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, TABLES, USERS, TableSpec
 
+# The most rows whose keys are sent to every executor. A key is an id or an email of limited length.
+MAX_BROADCAST_BATCH = 500_000
+
 
 @dataclass(frozen=True)
 class Table:
@@ -75,9 +78,13 @@ class Table:
 
 @dataclass(frozen=True)
 class Database:
-    """Users, properties, bookings and reviews at one moment."""
+    """Users, properties, bookings and reviews at one moment.
+
+    ``batch_size`` is the number of rows about to be checked against them, if it was counted.
+    """
 
     tables: Mapping[str, Table]
+    batch_size: int | None = None
 
     @classmethod
     def of(
@@ -91,7 +98,18 @@ class Database:
         return self.tables[spec.name]
 
     def with_tables(self, *changed: Table) -> Database:
-        return Database({**self.tables, **{table.spec.name: table for table in changed}})
+        return replace(self, tables={**self.tables, **{each.spec.name: each for each in changed}})
+
+    def values_for(self, spec: TableSpec, column: str, asked: DataFrame) -> DataFrame:
+        """The stored values of a column that a batch must be compared with, as a single column.
+
+        For a batch counted as small, they are narrowed to its ``asked`` values while the table is
+        scanned, so that a few new rows never make a large table go through a shuffle.
+        """
+        values = self[spec].rows.select(column)
+        if self.batch_size is None or self.batch_size > MAX_BROADCAST_BATCH:
+            return values
+        return values.join(F.broadcast(asked.toDF(column)), column, "left_semi")
 
     @property
     def users(self) -> DataFrame:

@@ -40,4 +40,5 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def time_slot(moment: Column, length: timedelta) -> Column:
     """Numbers consecutive stretches of time of the given length."""
-    return F.floor(seconds_between(timestamp(_EPOCH), moment) / int(length.total_seconds()))
+    elapsed = seconds_between(timestamp(_EPOCH), moment)
+    return F.floor(elapsed / int(length.total_seconds())).cast("long")

@@ -14,9 +14,14 @@ from stayledger.database import Database
 from stayledger.functions.logic import first_that_holds
 from stayledger.functions.stays import dates_in_order, nights
 from stayledger.operators.inserts import store_accepted
-from stayledger.operators.joins import flag_existing
+from stayledger.operators.joins import lookup
 from stayledger.operators.results import REASON, Mode, Result
-from stayledger.operators.validation import inserted_values, stored_values, value_reason
+from stayledger.operators.validation import (
+    flag_parents,
+    inserted_values,
+    stored_values,
+    value_reason,
+)
 from stayledger.schema import BOOKINGS, MONEY
 from stayledger.sources.scratch import cut_lineage
 
@@ -30,13 +35,12 @@ def validate_bookings(db: Database, requests: DataFrame) -> DataFrame:
     """
     sent = {name: F.col(name) for name in REQUEST_COLUMNS}
     asked = stored_values(requests, BOOKINGS, sent)
-    rows = flag_existing(requests, asked["guest_id"], db.users, "user_id", "_guest")
-    rows = flag_existing(rows, asked["property_id"], db.properties, "property_id", "_property")
+    rows = flag_parents(db, BOOKINGS, requests, asked)
     refusal = first_that_holds(
         {
             reasons.INVALID_DATES: asked["check_in"] >= asked["check_out"],
-            reasons.USER_NOT_FOUND: ~F.col("_guest"),
-            reasons.PROPERTY_NOT_FOUND: ~F.col("_property"),
+            reasons.USER_NOT_FOUND: ~F.col("_found_guest_id"),
+            reasons.PROPERTY_NOT_FOUND: ~F.col("_found_property_id"),
         }
     )
     reason = F.coalesce(refusal, value_reason(requests, BOOKINGS, sent))
@@ -46,12 +50,8 @@ def validate_bookings(db: Database, requests: DataFrame) -> DataFrame:
 def valid_requests(db: Database, requests: DataFrame) -> DataFrame:
     """The typed requests that :func:`add_booking` would accept."""
     guests = db.users.select(F.col("user_id").alias("guest_id"))
-    return (
-        requests.where(dates_in_order())
-        .join(guests, "guest_id")
-        .join(db.properties.select("property_id"), "property_id")
-        .select(requests.columns)
-    )
+    from_guests = lookup(requests.where(dates_in_order()), guests, "guest_id", "inner")
+    return lookup(from_guests, db.properties.select("property_id"), "property_id", "inner")
 
 
 def add_booking(db: Database, requests: DataFrame, mode: Mode = Mode.STRICT) -> Result:

@@ -32,11 +32,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges, stars = stage(edges.where(F.col("high") != F.col("low")).distinct()), []
     while True:
-        unsettled = cut_lineage(_unsettled_centres(edges))
+        unsettled = stage(_unsettled_nodes(edges))
         if unsettled.isEmpty():
             break
         stars.append(lookup(edges, unsettled, "low", "left_anti"))
-        edges = stage(_small_star(_large_star(lookup(edges, unsettled, "low", "left_semi"))))
+        edges = stage(_small_star(_large_star(edges, unsettled)))
 
     members = union_all([*stars, edges]).toDF("node", "component")
     if stars:
@@ -79,26 +79,25 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     return nodes.join(inflow, "node", "left").select(*nodes.columns, score.alias("score"))
 
 
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that keep their component from being a star, as ``low``, with their ``lowest``.
+
+    In a star, no high end has a second edge. ``lowest`` is the least of a node and its neighbours.
+    """
+    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
+    busy = ends.groupBy("high").count().where(F.col("count") > 1).select("high")
+    loose = lookup(edges, busy, "high", "left_semi")
+    nodes = loose.select(F.explode(F.array("high", "low")).alias("node"), "low").groupBy("node")
+    return nodes.agg(F.min("low")).toDF("low", "lowest")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Moves the low end of each edge on to that node's lowest neighbour."""
-    onward = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, onward, "low").select("high", F.coalesce("lowest", "low").alias("low"))
+def _large_star(edges: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """The edges that end in an unsettled node, moved on to that node's lowest neighbour."""
+    return lookup(edges, unsettled, "low", "inner").select("high", F.col("lowest").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Ties each node and all its lower neighbours to the lowest of them."""
+    moved = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(edges, _lowest_neighbours(edges), "high")
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _unsettled_centres(edges: DataFrame) -> DataFrame:
-    """The low ends that are not yet the centre of a star which no other edge touches."""
-    ends = edges.select(F.explode(F.array("high", "low")).alias("high"))
-    busy = ends.groupBy("high").count().where(F.col("count") > 1).select("high")
-    loose = lookup(edges, busy, "high", "left_semi")
-    return loose.select(F.explode(F.array("high", "low")).alias("low")).distinct()

@@ -12,10 +12,10 @@ from pyspark.sql.types import DataType
 from stayledger import reasons
 from stayledger.database import Database
 from stayledger.functions.conversions import convert, is_too_long, is_unconvertible
-from stayledger.functions.logic import any_of, first_that_holds, is_true
+from stayledger.functions.logic import any_of, first_that_holds
 from stayledger.functions.stays import rating_in_range
 from stayledger.functions.times import timestamp
-from stayledger.operators.joins import flag_existing, lookup
+from stayledger.operators.joins import flag_existing, lookup, union_all
 from stayledger.operators.results import REASON
 from stayledger.schema import RATING, SEQ, Default, Field, TableSpec, table_named
 
@@ -97,6 +97,17 @@ def value_reason(rows: DataFrame, spec: TableSpec, values: Values) -> Column:
     )
 
 
+def flag_parents(db: Database, spec: TableSpec, rows: DataFrame, new: Values) -> DataFrame:
+    """Adds ``_found_<column>`` for each foreign key in ``new``: whether its parent is stored."""
+    flagged = rows
+    for field in spec.foreign_keys:
+        if field.name in new:
+            parent, value = table_named(field.refers_to), new[field.name]
+            keys = db.values_for(parent, parent.key, rows.select(value))
+            flagged = flag_existing(flagged, value, keys, parent.key, f"_found_{field.name}")
+    return flagged
+
+
 def check_keys(
     db: Database, spec: TableSpec, judged: DataFrame, new: Values, order: str | None
 ) -> DataFrame:
@@ -106,28 +117,24 @@ def check_keys(
     row that has it, or else to the first row by ``order`` that passes every other check, so a
     rejected row blocks nothing. Without ``order``, rows are compared with stored ones only.
     """
-    columns, duplicate, dangling = judged.columns, F.lit(False), F.lit(False)
-    fields = [spec.field(name) for name in new]
-    for field in fields:
-        if field.refers_to:
-            parent, found = table_named(field.refers_to), f"_found_{field.name}"
-            judged = flag_existing(judged, new[field.name], db[parent].rows, parent.key, found)
-            dangling |= new[field.name].isNotNull() & ~F.col(found)
-
+    rows = flag_parents(db, spec, judged, new).withColumn("_taken", F.lit(False))
+    dangling = any_of(
+        value.isNotNull() & ~F.col(f"_found_{name}")
+        for name, value in new.items()
+        if spec.field(name).refers_to
+    )
     turn = F.col(order) if order else F.lit(None).cast("long")
-    eligible_turn = F.when(F.col(REASON).isNull() & ~dangling, turn)
-    for field in fields:
-        if field.unique:
-            judged = judged.withColumn("_claim", new[field.name])
-            claims = judged.select("_claim", eligible_turn.alias("_turn"))
-            owners = _contested_values(claims, db[spec].rows, field.name)
-            taken = is_true(F.col("_stored") | (F.col("_first_turn") < turn))
-            judged = lookup(judged, owners, "_claim").withColumn(f"_taken_{field.name}", taken)
-            judged = judged.drop("_stored", "_first_turn")
-            duplicate |= F.col(f"_taken_{field.name}")
+    eligible_turn = F.when(F.col(REASON).isNull() & ~dangling, turn).alias("_turn")
+    for name, value in new.items():
+        if spec.field(name).unique:
+            rows = rows.withColumn("_claim", value)
+            held = db.values_for(spec, name, judged.select(value))
+            owners = _contested_values(rows.select("_claim", eligible_turn), held)
+            taken = F.col("_taken") | F.col("_stored") | (F.col("_first_turn") < turn)
+            rows = lookup(rows, owners, "_claim").withColumn("_taken", taken).select(rows.columns)
 
-    reason = first_that_holds({reasons.DUPLICATE_KEY: duplicate, reasons.FOREIGN_KEY: dangling})
-    return judged.withColumn(REASON, F.coalesce(REASON, reason)).select(columns)
+    reason = first_that_holds({reasons.DUPLICATE_KEY: F.col("_taken"), reasons.FOREIGN_KEY: dangling})
+    return rows.withColumn(REASON, F.coalesce(REASON, reason)).select(judged.columns)
 
 
 def classify_rejects(
@@ -147,11 +154,10 @@ def classify_rejects(
     return check_keys(db, spec, judged, stored_values(rows, spec, values), order)
 
 
-def _contested_values(claims: DataFrame, table: DataFrame, column: str) -> DataFrame:
+def _contested_values(claims: DataFrame, held: DataFrame) -> DataFrame:
     """For each value that two rows want: whether it is stored, and the first turn to claim it."""
-    held = table.select(F.col(column).alias("_claim"), F.lit(True).alias("_stored"))
     return (
-        claims.unionByName(held, allowMissingColumns=True)
+        union_all([claims, held.toDF("_claim").withColumn("_stored", F.lit(True))])
         .where(F.col("_claim").isNotNull())
         .groupBy("_claim")
         .agg(

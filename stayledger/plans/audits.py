@@ -137,22 +137,18 @@ def missing_references(spark: SparkSession, input_dir: str) -> DataFrame:
     """The guest and property ids that booking requests ask for in vain, and how often."""
     db = read_database(spark, input_dir)
     deliveries = scan(spark, input_dir, inputs.BOOKING_REQUESTS)
+    requests = deliveries.select(SEQ, "guest_id", "property_id").distinct()
 
     def findings(column: str, parent: TableSpec) -> DataFrame:
-        missing = constraints.missing_references(deliveries, column, db[parent].rows, parent.key)
-        name, value = F.lit(column).alias("column_name"), F.col(column).alias("missing_id")
-        return missing.select(name, value, SEQ)
-
-    return (
-        union_all(findings(key.name, table_named(key.refers_to)) for key in BOOKINGS.foreign_keys)
-        .distinct()
-        .groupBy("column_name", "missing_id")
-        .agg(
+        asked = requests.groupBy(F.col(column).alias("missing_id")).agg(
             F.count("*").alias("request_count"),
             F.min(SEQ).alias("first_seq"),
             F.max(SEQ).alias("last_seq"),
         )
-    )
+        missing = constraints.missing_references(asked, "missing_id", db[parent].rows, parent.key)
+        return missing.select(F.lit(column).alias("column_name"), "*")
+
+    return union_all(findings(key.name, table_named(key.refers_to)) for key in BOOKINGS.foreign_keys)
 
 
 def booking_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:

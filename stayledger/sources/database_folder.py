@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from pyspark.sql.types import DataType
 
 from stayledger.database import Database, Table, add_amounts
 from stayledger.operators.results import Result
-from stayledger.schema import SEQ, TABLES, Field, TableSpec, table_named
+from stayledger.schema import TABLES, Field, TableSpec, table_named
 from stayledger.session import map_concurrently
-from stayledger.sources.inputs import read_export, without_copies
+from stayledger.sources.inputs import read_export, unseen
 from stayledger.sources.scratch import cut_lineage, new_folder
 from stayledger.sources.store import Append, Forget, Replace, TableStore, Write
 
@@ -35,9 +36,10 @@ class DatabaseFolder(TableStore):
         self._export_dir = self.note("export_dir", str(export_dir or folder))
         self._watchers: list[Callable[[Database], None]] = []
 
-    def load(self) -> Database:
+    def load(self, batch_size: int | None = None) -> Database:
         held = [self._open(spec) for spec in TABLES if self.has(spec.name)]
-        return read_export(self.spark, self._export_dir).with_tables(*held)
+        exported = read_export(self.spark, self._export_dir).tables
+        return Database(exported, batch_size).with_tables(*held)
 
     def save(
         self,
@@ -70,22 +72,20 @@ class DatabaseFolder(TableStore):
         The tables, the receipts of accepted messages and the quarantine of rejected ones are one
         commit. So a message takes effect once, however often it is delivered or the job is rerun.
         """
-        messages = without_copies(deliveries)
-        if self.has_run(stage):
-            handled = self.receipts(stage).select(SEQ).union(self.quarantine(stage).select(SEQ))
-            messages = cut_lineage(messages.join(handled, SEQ, "left_anti"))
-            if messages.isEmpty():
+        handled = self.read_existing(f"receipts/{stage}", f"quarantine/{stage}")
+        messages, count = unseen(deliveries, handled), None
+        if handled:
+            # What follows the first load is often small, which is worth knowing, or nothing at all.
+            messages = cut_lineage(messages)
+            if (count := messages.count()) == 0:
                 return
-        result = change(self.load(), messages)
+        result = change(self.load(batch_size=count), messages)
         receipts = {f"receipts/{stage}": Append(result.accepted)}
         self.save(result.db, {**receipts, **quarantined(stage, result.rejected)})
 
     def has_run(self, stage: str) -> bool:
         return self.has(f"receipts/{stage}")
 
-    def has_quarantine(self, stage: str) -> bool:
-        return self.has(f"quarantine/{stage}")
-
     def receipts(self, stage: str) -> DataFrame:
         """What ``stage`` has accepted, in all runs."""
         return self.read(f"receipts/{stage}")
@@ -98,10 +98,13 @@ class DatabaseFolder(TableStore):
         note = self.note(f"tables/{spec.name}")
         for name, dtype, default in note["added_columns"]:
             spec = spec.with_field(Field(name, DataType.fromDDL(dtype), default=default))
-        rows = self.read(spec.name)
-        if self.has(_increments(spec)):
-            rows = add_amounts(rows, self.read(_increments(spec)), spec.key)
-        return Table.open(spec, lambda: rows, note["last_id"])
+        snapshot = copy(self)
+
+        def read() -> DataFrame:
+            rows, *increments = snapshot.read_existing(spec.name, _increments(spec))
+            return add_amounts(rows, *increments, spec.key) if increments else rows
+
+        return Table.open(spec, read, note["last_id"])
 
     def _writes(self, table: Table) -> dict[str, Write]:
         name, increments = table.spec.name, _increments(table.spec)

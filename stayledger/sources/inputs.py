@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayledger.database import Database, Table
@@ -77,6 +78,19 @@ def without_copies(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates([SEQ])
 
 
+def unseen(deliveries: DataFrame, handled: Sequence[DataFrame]) -> DataFrame:
+    """Each message once, unless one of the ``handled`` tables has its ``seq``.
+
+    Only the delivered range of ``seq`` is looked up, so files of long ago are skipped unread.
+    """
+    messages = without_copies(deliveries)
+    if not handled:
+        return messages
+    lowest, highest = deliveries.agg(F.min(SEQ), F.max(SEQ)).first()
+    seen = reduce(DataFrame.union, [table.select(SEQ) for table in handled])
+    return messages.join(seen.where(F.col(SEQ).between(lowest, highest)), SEQ, "left_anti")
+
+
 def read_messages(spark: SparkSession, input_dir: str, feed: Feed) -> DataFrame:
     return without_copies(scan(spark, input_dir, feed))
 

@@ -18,6 +18,10 @@ from pyspark.sql.types import StructType
 from stayledger.session import map_concurrently
 from stayledger.sources.files import Files
 
+# This many appends are merged into one folder, as many of those into a larger one, and so on. A
+# stream thus leaves a few dozen folders rather than one per batch, and rarely rewrites a row.
+MERGE_FACTOR = 10
+
 
 @dataclass(frozen=True)
 class Append:
@@ -69,11 +73,13 @@ class TableStore:
 
     def parts(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, oldest first."""
-        parts = self._state["tables"][name]["parts"] if self.has(name) else []
-        return [self.files.location(part) for part in parts]
+        return [self.files.location(part["folder"]) for part in self._parts(name)]
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(*self.parts(name))
+        return self._read(name, self.parts(name))
+
+    def read_existing(self, *names: str) -> list[DataFrame]:
+        return [self.read(name) for name in names if self.has(name)]
 
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that was committed along with the tables."""
@@ -101,13 +107,25 @@ class TableStore:
             raise KeyError(f"no table {name!r} in {self.files.location('')}")
         return StructType.fromJson(self._state["tables"][name]["schema"])
 
+    def _parts(self, name: str) -> list[dict[str, Any]]:
+        return self._state["tables"][name]["parts"] if self.has(name) else []
+
+    def _read(self, name: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(*folders)
+
     def _write(self, name: str, write: Append | Replace) -> dict[str, Any]:
-        schema, earlier = write.rows.schema, []
-        if isinstance(write, Append) and self.has(name):
-            expected, given = self._schema(name).simpleString(), schema.simpleString()
-            if given != expected:
-                raise ValueError(f"cannot append {given} to {name}, which holds {expected}")
-            earlier = self._state["tables"][name]["parts"]
-        part = f"data/{name}/{uuid.uuid4().hex}"
-        write.rows.write.parquet(self.files.location(part))
-        return {"schema": schema.jsonValue(), "parts": [*earlier, part]}
+        """Writes one folder and returns the table's new entry. A part counts the appends in it."""
+        rows, kept, appends = write.rows, [], 0
+        if isinstance(write, Append):
+            kept, appends = self._parts(name), 1
+            if kept and rows.schema.simpleString() != self._schema(name).simpleString():
+                raise ValueError(f"cannot append rows of {rows.schema.simpleString()} to {name}")
+            peers = MERGE_FACTOR - 1
+            while [part["appends"] for part in kept[-peers:]] == [appends] * peers:
+                kept, appends = kept[:-peers], appends * MERGE_FACTOR
+            if merged := self.parts(name)[len(kept) :]:
+                rows = self._read(name, merged).union(rows).hint("rebalance")
+
+        part = {"folder": f"data/{name}/{uuid.uuid4().hex}", "appends": appends}
+        rows.write.parquet(self.files.location(part["folder"]))
+        return {"schema": rows.schema.jsonValue(), "parts": [*kept, part]}

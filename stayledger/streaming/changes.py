@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger import reasons
+from stayledger.database import Database
 from stayledger.functions.logic import first_that_holds, is_true
 from stayledger.functions.numbers import round_mean
 from stayledger.operators.joins import flag_existing
 from stayledger.operators.results import REASON
-from stayledger.operators.validation import check_rating, stored_values, value_reason
-from stayledger.schema import PROPERTIES, SEQ
+from stayledger.operators.validation import check_rating, value_reason
+from stayledger.schema import MONEY, PROPERTIES, SEQ
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
-from stayledger.sources.inputs import without_copies
+from stayledger.sources.inputs import unseen
 from stayledger.sources.scratch import cut_lineage
 from stayledger.sources.store import Write
 from stayledger.streaming.tables import KeyedTable, commit_each_batch
@@ -36,17 +37,10 @@ def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWrite
         folder.commit(CURRENT_PRICES.merge(folder, stored))
 
     def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
-        sets = {"price_per_night": F.col("new_price")}
-        known = flag_existing(
-            batch, F.col("property_id"), folder.load().properties, "property_id", "_found"
-        )
-        unplaceable = first_that_holds(
-            {reasons.NOT_FOUND: ~F.col("_found"), reasons.UNDATED: F.col("sent_at").isNull()}
-        )
-        reason = F.coalesce(unplaceable, value_reason(batch, PROPERTIES, sets))
-        judged = cut_lineage(known.withColumn(REASON, reason).drop("_found"))
-
-        price = stored_values(batch, PROPERTIES, sets)["price_per_night"].alias("price_per_night")
+        # A usable change does no harm when it comes again, so only the quarantine is consulted.
+        arrived = unseen(batch, folder.read_existing(f"quarantine/{name}"))
+        judged = cut_lineage(_judge_price_changes(folder.load(batch_size=batch.count()), arrived))
+        price = F.col("new_price").try_cast(MONEY).alias("price_per_night")
         change = F.struct(price, F.col("sent_at").alias("changed_at"), SEQ)
         newest = (
             judged.where(F.col(REASON).isNull())
@@ -54,9 +48,7 @@ def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWrite
             .agg(F.max_by(change, F.struct("sent_at", SEQ)).alias("change"))
             .select("property_id", "change.*")
         )
-        rejected = without_copies(judged.where(F.col(REASON).isNotNull()))
-        if folder.has_quarantine(name):
-            rejected = rejected.join(folder.quarantine(name), SEQ, "left_anti")
+        rejected = judged.where(F.col(REASON).isNotNull())
         return {**CURRENT_PRICES.merge(folder, newest), **quarantined(name, rejected)}
 
     return commit_each_batch(changes, folder, name, writes_for)
@@ -94,6 +86,16 @@ def current_ratings(folder: DatabaseFolder) -> DataFrame:
     return RATING_TALLIES.read(folder).select("property_id", "rating_count", mean)
 
 
+def _judge_price_changes(db: Database, changes: DataFrame) -> DataFrame:
+    stored = db.values_for(PROPERTIES, "property_id", changes.select("property_id"))
+    known = flag_existing(changes, F.col("property_id"), stored, "property_id", "_found")
+    unplaceable = first_that_holds(
+        {reasons.NOT_FOUND: ~F.col("_found"), reasons.UNDATED: F.col("sent_at").isNull()}
+    )
+    unstorable = value_reason(changes, PROPERTIES, {"price_per_night": F.col("new_price")})
+    return known.withColumn(REASON, F.coalesce(unplaceable, unstorable)).drop("_found")
+
+
 def _rating_writes(folder: DatabaseFolder, changed: DataFrame) -> dict[str, Write]:
     """The writes for reviews whose rating goes from ``before`` to ``rating``."""
     changed = cut_lineage(changed)

@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from stayledger import reasons, stages
+from stayledger import stages
+from stayledger.operators.joins import union_all
 from stayledger.operators.ordering import OrderedGroups, position
 from stayledger.operators.results import REASON
 from stayledger.operators.validation import check_rating
 from stayledger.schema import BOOKING_COUNT, SEQ
 from stayledger.sources.database_folder import DatabaseFolder
-from stayledger.sources.inputs import REVIEW_SUBMISSIONS, without_copies
-from stayledger.streaming.tables import checkpointed
+from stayledger.sources.inputs import unseen
+from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.store import Append, Write
+from stayledger.streaming.tables import checkpointed, commit_each_batch
 
-GATED_REVIEWS = "gated_reviews"
+GATED_REVIEWS = {"accepted": "gated_reviews/accepted", "rejected": "gated_reviews/rejected"}
 
 
 def take_bookings(requests: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
@@ -38,17 +41,23 @@ def take_reviews(
 
 
 def gate_ratings(submissions: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
-    """Sorts reviews by their rating alone into ``verdict=accepted`` and ``verdict=rejected``."""
-    verdict = F.when(F.col(REASON).isNull(), reasons.ACCEPTED).otherwise("rejected")
-    gated = check_rating(without_copies(submissions)).withColumn("verdict", verdict).drop(REASON)
-    writer = checkpointed(gated, folder, GATED_REVIEWS).format("parquet").partitionBy("verdict")
-    return writer.option("path", folder.files.location(GATED_REVIEWS))
+    """Sorts reviews by their rating alone into a table of accepted and one of rejected ones."""
+
+    def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
+        arrived = cut_lineage(unseen(batch, folder.read_existing(*GATED_REVIEWS.values())))
+        verdict = F.when(F.col(REASON).isNull(), "accepted").otherwise("rejected")
+        gated = check_rating(arrived).withColumn("verdict", verdict).drop(REASON)
+        return {
+            table: Append(gated.where(F.col("verdict") == value))
+            for value, table in GATED_REVIEWS.items()
+        }
+
+    return commit_each_batch(submissions, folder, "gated_reviews", writes_for)
 
 
 def gated_reviews(folder: DatabaseFolder) -> DataFrame:
     """What :func:`gate_ratings` has written."""
-    reader = folder.spark.read.schema(f"{REVIEW_SUBMISSIONS.schema}, verdict string")
-    return reader.parquet(folder.files.location(GATED_REVIEWS))
+    return union_all(map(folder.read, GATED_REVIEWS.values()))
 
 
 def counted_bookings(folder: DatabaseFolder) -> DataFrame:

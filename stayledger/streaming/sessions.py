@@ -14,8 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.sessions import sessionize
-from stayledger.sources.inputs import without_copies
-from stayledger.sources.scratch import cut_lineage, stage
+from stayledger.sources.inputs import unseen
+from stayledger.sources.scratch import cut_lineage
 from stayledger.sources.store import Append, TableStore, Write
 from stayledger.streaming.tables import KeyedTable, commit_each_batch
 
@@ -33,7 +33,7 @@ def track_sessions(
     """Keeps the sessions of all requests that have a guest and a time, valid or not."""
 
     def writes_for(batch: DataFrame, number: int) -> dict[str, Write]:
-        arrived = stage(batch, store.spark)
+        arrived = cut_lineage(unseen(batch, store.read_existing(SESSION_REQUESTS)))
         if store.has(SESSIONS.name):
             changes = _revised_sessions(store, arrived, gap)
         else:
@@ -41,7 +41,7 @@ def track_sessions(
         changes = changes.withColumn("batch", F.lit(number).cast("long"))
         return {SESSION_REQUESTS: Append(arrived), **SESSIONS.merge(store, changes)}
 
-    placeable = without_copies(requests.dropna(subset=["guest_id", "sent_at"]))
+    placeable = requests.dropna(subset=["guest_id", "sent_at"])
     return commit_each_batch(placeable, store, SESSIONS.name, writes_for)
 
 

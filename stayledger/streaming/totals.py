@@ -12,15 +12,17 @@ from stayledger.functions.times import hour_start
 from stayledger.operators.booking import validate_bookings
 from stayledger.operators.counter import bookings_per_property
 from stayledger.operators.results import REASON
+from stayledger.schema import SEQ
 from stayledger.sources.database_folder import DatabaseFolder
-from stayledger.sources.inputs import without_copies
-from stayledger.sources.scratch import stage
-from stayledger.sources.store import Write
+from stayledger.sources.inputs import unseen
+from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.store import Append, Write
 from stayledger.streaming.tables import KeyedTable, commit_each_batch
 
 BOOKING_COUNTS = KeyedTable("booking_counts", ("property_id",), newest_by=("booking_count",))
 TITLE_INCOMES = KeyedTable("title_incomes", ("title",))
 REQUEST_OUTCOMES = KeyedTable("request_outcomes", ("hour_start", "outcome"))
+COUNTED_REQUESTS = "counted_requests"
 
 
 def count_bookings(bookings: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
@@ -46,12 +48,12 @@ def count_request_outcomes(requests: DataFrame, folder: DatabaseFolder) -> DataS
     """Keeps :data:`REQUEST_OUTCOMES`. A request counts once, in the hour in which it was sent."""
 
     def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
-        # A stateful stream runs without adaptive execution, so it could not split a hot property.
-        judged = validate_bookings(folder.load(), stage(batch, folder.spark))
+        arrived = cut_lineage(unseen(batch, folder.read_existing(COUNTED_REQUESTS)))
+        judged = validate_bookings(folder.load(batch_size=arrived.count()), arrived)
         counts = judged.groupBy(
             hour_start(F.col("sent_at")).alias("hour_start"),
             F.coalesce(REASON, F.lit(reasons.ACCEPTED)).alias("outcome"),
         ).agg(F.count("*").alias("request_count"))
-        return REQUEST_OUTCOMES.merge(folder, counts)
+        return {COUNTED_REQUESTS: Append(arrived.select(SEQ)), **REQUEST_OUTCOMES.merge(folder, counts)}
 
-    return commit_each_batch(without_copies(requests), folder, REQUEST_OUTCOMES.name, writes_for)
+    return commit_each_batch(requests, folder, REQUEST_OUTCOMES.name, writes_for)

@@ -50,6 +50,19 @@ def test_a_table_can_be_replaced_by_a_function_of_itself(spark, database_dir):
     assert (before.count(), store.read("a").count()) == (3, 2)
 
 
+def test_small_appends_are_merged_and_the_loaded_table_is_not(spark, database_dir, monkeypatch):
+    monkeypatch.setattr("stayledger.sources.store.MERGE_FACTOR", 3)
+    store = TableStore(spark, database_dir)
+    store.commit({"a": Replace(spark.range(100))})
+    loaded, folders = store.parts("a"), []
+    for value in range(100, 110):
+        store.commit({"a": Append(spark.range(value, value + 1))})
+        folders.append(len(store.parts("a")) - 1)
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert store.parts("a")[:1] == loaded
+    assert tuples(store.read("a")) == [(value,) for value in range(110)]
+
+
 def test_a_writer_that_missed_a_commit_fails(spark, database_dir):
     first, second = TableStore(spark, database_dir), TableStore(spark, database_dir)
     first.commit({}, {"by": "first"})
