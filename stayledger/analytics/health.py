@@ -47,7 +47,7 @@ def feed_health(feeds: Mapping[str, DataFrame], late_after_seconds: int) -> Data
         rows.select(F.lit(name).alias("table_name"), SEQ, "sent_at") for name, rows in feeds.items()
     )
     messages = deliveries.groupBy("table_name", SEQ, "sent_at").count()
-    arrivals = OrderedGroups.whole(messages, [SEQ], keys=["table_name"])
+    arrivals = OrderedGroups.few(messages, "table_name", [SEQ])
     lag = seconds_between(F.col("sent_at"), F.col("newest"))
     figures = (
         arrivals.with_running(newest=running_max(F.col("sent_at")))

@@ -9,7 +9,7 @@ from stayledger.analytics.summaries import bookings_with, reviews_per_booking
 from stayledger.database import Database
 from stayledger.functions.text import ascii_lower
 from stayledger.operators.graphs import connected_components, link_by_shared_value, page_rank
-from stayledger.sources.scratch import cut_lineage, stage
+from stayledger.sources.scratch import cut_lineage, scratch_table
 
 SHORTEST_PHONE_DIGITS = 7
 GOOD_RATINGS = (4, 5)
@@ -56,7 +56,7 @@ def mutual_booking_rings(db: Database) -> DataFrame:
 def host_trust_scores(db: Database, iterations: int) -> DataFrame:
     """PageRank over all users, where each good review is a vote from the guest for the host."""
     users = db.users.select(F.col("user_id").alias("node"))
-    votes = stage(
+    votes = scratch_table(
         reviews_per_booking(db.reviews.where(F.col("rating").isin(*GOOD_RATINGS)))
         .join(db.bookings, "booking_id")
         .join(db.properties, "property_id")

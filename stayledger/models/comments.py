@@ -14,7 +14,7 @@ from stayledger.models.terms import fit_ridge, term_encoder
 from stayledger.schema import HIGHEST_RATING, LOWEST_RATING
 from stayledger.sources.scratch import cut_lineage
 
-VOCABULARY_SIZE = 100_000
+VOCABULARY_SIZE = 30_000
 MIN_WORD_ROWS = 2
 WORD_PRIOR_ROWS = 10.0
 

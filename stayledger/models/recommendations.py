@@ -12,6 +12,7 @@ from stayledger.functions.text import spelling_key
 from stayledger.operators.ids import assign_ids
 from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.ordering import OrderedGroups, position, top_per_group
+from stayledger.session import shuffle_partitions
 from stayledger.sources.scratch import cut_lineage
 
 # How many of a guest's cities make up their taste.
@@ -91,7 +92,10 @@ def _popularity(homes: DataFrame, visits: DataFrame) -> DataFrame:
 
 
 def _places(rows: DataFrame, last: Column, name: str) -> DataFrame:
-    """Repeats each row for the places from 1 to ``last``, in blocks so that no array is large."""
+    """Repeats each row for the places from 1 to ``last``, an agency's blocks in different tasks."""
     starts = F.sequence(F.lit(1), last, F.lit(_PLACES_PER_BLOCK))
+    blocks = rows.withColumn("_start", F.explode(starts)).repartition(
+        shuffle_partitions(rows.sparkSession), "guest_id", "_start"
+    )
     block = F.sequence("_start", F.least(F.col("_start") + _PLACES_PER_BLOCK - 1, last))
-    return rows.withColumn("_start", F.explode(starts)).withColumn(name, F.explode(block))
+    return blocks.withColumn(name, F.explode(block))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,7 @@ ADDRESS_ABBREVIATIONS = {
 
 
 def match_listings(properties: DataFrame) -> DataFrame:
-    """Gives every property a ``home_id``, the lowest id among its home's ``listing_count`` listings.
+    """Gives every property a ``home_id``, the lowest id among its home's listings.
 
     Spelling is set aside first: case, accents, punctuation, the order of a title's words and
     abbreviations in addresses. Two listings in one city are then the same home if they have
@@ -52,9 +54,7 @@ def match_listings(properties: DataFrame) -> DataFrame:
         spelling_key(F.col("city")).alias("city"),
         _unless_blank(_address_key(F.col("address"))).alias("address"),
         F.md5(_unless_blank(spelling_key(F.col("description")))).alias("description"),
-        F.sort_array(F.array_except(words(F.col("title")), F.lit(list(TITLE_FILLERS)))).alias(
-            "title"
-        ),
+        _title_words(F.col("title")).alias("title"),
     )
     listings = cut_lineage(listings)
     keys = _address_keys(listings).unionByName(_detail_keys(listings))
@@ -91,8 +91,12 @@ def _key(*parts: Column | str) -> Column:
     return F.md5(F.to_json(F.struct("city", *parts), {"ignoreNullFields": "false"}))
 
 
+def _title_words(title: Column) -> Column:
+    return F.sort_array(F.array_except(words(title), F.lit(list(TITLE_FILLERS))))
+
+
 def _address_key(address: Column) -> Column:
-    expansions = F.create_map(*[F.lit(word) for pair in ADDRESS_ABBREVIATIONS.items() for word in pair])
+    expansions = F.create_map(*map(F.lit, chain(*ADDRESS_ABBREVIATIONS.items())))
     spelled_out = F.transform(words(address), lambda word: F.coalesce(expansions[word], word))
     return F.array_join(spelled_out, " ")
 

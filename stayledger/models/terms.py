@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def term_encoder(rows: DataFrame, vocabulary_size: int, min_rows: int) -> CountVectorizerModel:
-    """Learns the commonest ``terms``. The encoder marks which of them a row has, in ``features``."""
-    return CountVectorizer(
-        inputCol="terms",
-        outputCol="features",
-        vocabSize=vocabulary_size,
-        minDF=min_rows,
-        binary=True,
-    ).fit(rows)
+    """An encoder that marks in ``features`` which of the commonest ``terms`` a row has.
+
+    Unlike ``CountVectorizer.fit``, this breaks ties by the term, so that a rerun picks the same.
+    """
+    counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
+    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "term")
+    vocabulary = [row.term for row in commonest.take(vocabulary_size)] or [""]
+    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
 
 
 def fit_ridge(examples: DataFrame, total_weight: float, prior_rows: float) -> LinearRegressionModel:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from stayledger.operators.joins import lookup, union_all
-from stayledger.sources.scratch import stage
+from stayledger.sources.scratch import scratch_table
 
 # The most claims that one task walks through in one pass.
 WALK_LENGTH = 1_000_000
@@ -39,7 +39,7 @@ def losing_claims(claims: DataFrame, walk_length: int = WALK_LENGTH) -> DataFram
             F.min("turn").alias("_first"), F.count("*").alias("_rivals")
         )
         fronts = queues.where(F.col("_rivals") > 1).drop("_rivals")
-        contested = stage(lookup(claims, fronts, "claim", "inner"))
+        contested = scratch_table(lookup(claims, fronts, "claim", "inner"))
         open_now = contested.count()
         if open_now == 0:
             return union_all(losses)
@@ -47,7 +47,7 @@ def losing_claims(claims: DataFrame, walk_length: int = WALK_LENGTH) -> DataFram
         claims, lost = contested.drop("_first"), _beaten_by_front_runners(contested)
         if open_before is not None and open_now > open_before / 2:
             lost = lost.unionByName(_beaten_among_earliest(claims, walk_length)).distinct()
-        losses.append(stage(lost))
+        losses.append(scratch_table(lost))
         claims = lookup(claims, losses[-1].select("turn").distinct(), "turn", "left_anti")
         open_before = open_now
 

@@ -13,7 +13,7 @@ from stayledger.functions.logic import any_of, is_true
 from stayledger.operators.joins import flag_existing, lookup, union_all
 from stayledger.operators.results import REASON, Mode, Result, enforce
 from stayledger.schema import SEQ, TABLES, TableSpec, children_of
-from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.scratch import scratch_table
 
 
 def flag_referenced(db: Database, spec: TableSpec, rows: DataFrame, flag: str) -> DataFrame:
@@ -33,7 +33,7 @@ def delete_where(
     table = db[spec]
     matched = flag_referenced(db, spec, table.rows.where(condition), "_referenced")
     if children_of(spec):
-        matched = cut_lineage(matched)
+        matched = scratch_table(matched)
     deleted = matched.where(~F.col("_referenced")).drop("_referenced")
     refused = matched.where("_referenced").drop("_referenced")
     rejected = refused.withColumn(REASON, F.lit(reasons.STILL_REFERENCED))
@@ -55,7 +55,7 @@ def delete_requested(db: Database, requests: DataFrame) -> Result:
     specs = [spec for spec in reversed(TABLES) if spec.key in requests.columns]
     gone, accepted, rejected, tables = {}, [], [], []
     for spec in specs:
-        attempts = cut_lineage(_attempts(db, spec, requests, gone))
+        attempts = scratch_table(_attempts(db, spec, requests, gone))
         parents = [field.name for field in spec.foreign_keys]
         first = attempts.where("possible").groupBy("row_id", *parents)
         gone[spec.name] = first.agg(F.min(SEQ).alias("deleted_at"))
@@ -88,7 +88,7 @@ def cascade_plan(db: Database, requests: DataFrame) -> DataFrame:
         plan = rows.where(any_of(map(F.col, causes))).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"), "requested"
         )
-        doomed[spec.name] = cut_lineage(plan) if children_of(spec) else plan
+        doomed[spec.name] = scratch_table(plan) if children_of(spec) else plan
     return union_all(doomed.values())
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup, union_all
-from stayledger.sources.scratch import cut_lineage, stage
+from stayledger.sources.scratch import cut_lineage, scratch_table
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -30,17 +30,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges, stars = stage(edges.where(F.col("high") != F.col("low")).distinct()), []
+    edges, stars = scratch_table(edges.where(F.col("high") != F.col("low")).distinct()), []
     while True:
-        unsettled = stage(_unsettled_nodes(edges))
+        unsettled = scratch_table(_unsettled_nodes(edges))
         if unsettled.isEmpty():
             break
         stars.append(lookup(edges, unsettled, "low", "left_anti"))
-        edges = stage(_small_star(_large_star(edges, unsettled)))
+        edges = scratch_table(_small_star(_large_star(edges, unsettled)))
 
     members = union_all([*stars, edges]).toDF("node", "component")
     if stars:
-        members = cut_lineage(members)
+        members = scratch_table(members)
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
     centres = sizes.withColumn("node", F.col("component"))
     return lookup(members, sizes, "component").unionByName(centres)
@@ -62,7 +62,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
         "source", "target", (F.col("weight") / F.col("total")).alias("share")
     )
     pull = cut_lineage(shares.groupBy("target").agg(F.sum("share").alias("share")))
-    relays = stage(lookup(shares, pull.select(F.col("target").alias("source")), "source", "semi"))
+    targets = pull.select(F.col("target").alias("source"))
+    # Not cached by source: a fixed partitioning would pin all edges of a hub to one task.
+    relays = scratch_table(lookup(shares, targets, "source", "left_semi"))
 
     base, inflow = 1 / node_count, pull.toDF("node", "inflow").limit(0)
     for _ in range(iterations):

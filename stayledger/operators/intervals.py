@@ -67,7 +67,7 @@ def count_overlaps(stays: DataFrame) -> DataFrame:
 
 
 def probe_calendar(stays: DataFrame, requests: DataFrame) -> DataFrame:
-    """For each request, the ``conflict_count`` of stays in its way and the ``held_nights`` in it."""
+    """For each request, the ``conflict_count`` of stays in its way and its ``held_nights``."""
     events = _ends(stays, F.col("booking_id"), _ARRIVAL, _DEPARTURE).unionByName(
         _ends(requests, F.col(SEQ), _QUESTION, _QUESTION)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup, union_all
+from stayledger.session import shuffle_partitions
 from stayledger.sources.scratch import cut_lineage
 
 # Session setting: groups with more rows than this are cut into slices.
@@ -22,6 +23,7 @@ LARGE_GROUP_SETTING = "spark.stayledger.largeGroupRows"
 DEFAULT_LARGE_GROUP_ROWS = 100_000
 
 _SLICE = "_slice"
+_ONLY_GROUP = "_only_group"
 
 
 @dataclass(frozen=True)
@@ -91,31 +93,34 @@ def following(value: Column) -> Running:
 class OrderedGroups:
     """Rows in ascending ``order`` within each group. Rows that tie come in no fixed order."""
 
-    keys: tuple[str, ...]
+    key: str
     order: tuple[str, ...]
     ordinary: DataFrame | None
     sliced: DataFrame | None
 
     @classmethod
-    def whole(
-        cls, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()
-    ) -> OrderedGroups:
-        """All rows as one group, or as the few groups of ``keys`` with a fixed set of values."""
-        return cls(tuple(keys), tuple(order), None, _cut_into_slices(rows, [*keys, *order]))
+    def whole(cls, rows: DataFrame, order: Sequence[str]) -> OrderedGroups:
+        """All rows as one group."""
+        return cls.few(rows.withColumn(_ONLY_GROUP, F.lit(0)), _ONLY_GROUP, order)
+
+    @classmethod
+    def few(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
+        """One group per value of a ``key`` that has a small, fixed set of them. All are sliced."""
+        return cls(key, tuple(order), None, _cut_into_slices(rows, [key, *order]))
 
     @classmethod
     def by(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
         """One group per value of ``key``. ``rows`` is read once more to find the large groups."""
         large = _large_groups(rows, key)
         if large is None:
-            return cls((key,), tuple(order), rows, None)
+            return cls(key, tuple(order), rows, None)
         sliced = _cut_into_slices(lookup(rows, large, key, "left_semi"), [key, *order])
-        return cls((key,), tuple(order), lookup(rows, large, key, "left_anti"), sliced)
+        return cls(key, tuple(order), lookup(rows, large, key, "left_anti"), sliced)
 
     @property
     def rows(self) -> DataFrame:
         parts = (self.ordinary, self.sliced)
-        return union_all(part.drop(_SLICE) for part in parts if part is not None)
+        return union_all(part.drop(_SLICE, _ONLY_GROUP) for part in parts if part is not None)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Drops rows, so that later running values skip them."""
@@ -143,7 +148,7 @@ class OrderedGroups:
                 name: each.merge(each.within(window), F.col("_carry")[name])
                 for name, each in measures.items()
             }
-            return lookup(rows, carries, [*self.keys, _SLICE]).withColumns(merged).drop("_carry")
+            return lookup(rows, carries, [self.key, _SLICE]).withColumns(merged).drop("_carry")
 
         return self._mapped(in_ordinary, in_sliced)
 
@@ -154,25 +159,25 @@ class OrderedGroups:
             return rows.withColumn(name, F.row_number().over(self._window(column)) > 1)
 
         def in_sliced(rows: DataFrame) -> DataFrame:
-            firsts = rows.groupBy(*self.keys, column).agg(F.min(_SLICE).alias("_first_slice"))
+            firsts = rows.groupBy(self.key, column).agg(F.min(_SLICE).alias("_first_slice"))
             in_own_slice = F.row_number().over(self._window(_SLICE, column)) > 1
-            flagged = lookup(rows.withColumn(name, in_own_slice), firsts, [*self.keys, column])
+            flagged = lookup(rows.withColumn(name, in_own_slice), firsts, [self.key, column])
             in_earlier_slice = F.col("_first_slice") < F.col(_SLICE)
             return flagged.withColumn(name, F.col(name) | in_earlier_slice).drop("_first_slice")
 
         return self._mapped(in_ordinary, in_sliced)
 
     def _window(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
+        return Window.partitionBy(self.key, *finer).orderBy(*self.order)
 
     def _carries(self, rows: DataFrame, measures: dict[str, Running]) -> DataFrame:
         order = F.struct(*self.order)
-        summaries = rows.groupBy(*self.keys, _SLICE).agg(
+        summaries = rows.groupBy(self.key, _SLICE).agg(
             *[each.summary(order).alias(name) for name, each in measures.items()]
         )
-        slices = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        slices = Window.partitionBy(self.key).orderBy(_SLICE)
         carried = [each.carried(F.col(name), slices).alias(name) for name, each in measures.items()]
-        return summaries.select(*self.keys, _SLICE, F.struct(*carried).alias("_carry"))
+        return summaries.select(self.key, _SLICE, F.struct(*carried).alias("_carry"))
 
     def _mapped(
         self,
@@ -206,9 +211,8 @@ def _large_groups(rows: DataFrame, key: str) -> DataFrame | None:
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(key).count().where(F.col("count") > threshold)
-    largest = sizes.orderBy(F.desc("count")).limit(partitions).select(key).toArrow()
+    largest = sizes.orderBy(F.desc("count")).limit(shuffle_partitions(spark)).select(key).toArrow()
     return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
 
 

@@ -14,7 +14,7 @@ from stayledger.operators.joins import flag_existing
 from stayledger.operators.results import REASON, Mode, Result, enforce
 from stayledger.operators.validation import Values, check_keys, stored_values, value_reason
 from stayledger.schema import SEQ, Field, TableSpec
-from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.scratch import scratch_table
 
 UPDATED = "updated"
 UNMATCHED = "unmatched"
@@ -103,7 +103,7 @@ def apply_updates(db: Database, spec: TableSpec, updates: DataFrame, sets: Value
         value_reason(updates, table.spec, sets)
     )
     judged = judged.select(*updates.columns, reason.alias(REASON))
-    judged = cut_lineage(check_keys(db, table.spec, judged, new, order=None))
+    judged = scratch_table(check_keys(db, table.spec, judged, new, order=None))
 
     passes = F.col(REASON).isNull()
     accepted = judged.where(passes).withColumns(new).select(SEQ, spec.key, *sets)

@@ -20,7 +20,7 @@ from stayledger.operators.validation import (
     value_reason,
 )
 from stayledger.schema import SEQ, TableSpec
-from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.scratch import scratch_table
 
 
 def upsert_rows(
@@ -44,7 +44,7 @@ def upsert_rows(
     stored = stored_values(rows, spec, values)
     others = {name: value for name, value in stored.items() if name != on}
     judged = rows.withColumn(REASON, value_reason(rows, spec, values))
-    judged = cut_lineage(check_keys(db, spec, judged, others, order=None))
+    judged = scratch_table(check_keys(db, spec, judged, others, order=None))
 
     passes = F.col(REASON).isNull()
     accepted = judged.where(passes).withColumns(stored).select(SEQ, *stored)

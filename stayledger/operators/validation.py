@@ -133,7 +133,9 @@ def check_keys(
             taken = F.col("_taken") | F.col("_stored") | (F.col("_first_turn") < turn)
             rows = lookup(rows, owners, "_claim").withColumn("_taken", taken).select(rows.columns)
 
-    reason = first_that_holds({reasons.DUPLICATE_KEY: F.col("_taken"), reasons.FOREIGN_KEY: dangling})
+    reason = first_that_holds(
+        {reasons.DUPLICATE_KEY: F.col("_taken"), reasons.FOREIGN_KEY: dangling}
+    )
     return rows.withColumn(REASON, F.coalesce(REASON, reason)).select(judged.columns)
 
 

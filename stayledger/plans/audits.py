@@ -18,7 +18,6 @@ from stayledger.schema import (
     USERS,
     TableSpec,
     children_of,
-    table_named,
 )
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import read_database
@@ -148,7 +147,7 @@ def missing_references(spark: SparkSession, input_dir: str) -> DataFrame:
         missing = constraints.missing_references(asked, "missing_id", db[parent].rows, parent.key)
         return missing.select(F.lit(column).alias("column_name"), "*")
 
-    return union_all(findings(key.name, table_named(key.refers_to)) for key in BOOKINGS.foreign_keys)
+    return findings("guest_id", USERS).union(findings("property_id", PROPERTIES))
 
 
 def booking_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ WITH stays AS (
     FROM bookings JOIN rental_properties USING (property_id) WHERE check_in < check_out
 )
 SELECT city, night, count(*) AS stay_count,
-    {money_sum("(cents // nights + if(night + 1 = check_out, cents % nights, 0)) * 0.01")} AS revenue
+    {money_sum("(cents // nights + if(night + 1 = check_out, cents % nights, 0)) * 0.01")}
+        AS revenue
 FROM {_nights_of("stays")} GROUP BY city, night
 """
 

@@ -93,7 +93,8 @@ WITH fates AS (
     SELECT property_id, 'new' AS fate FROM {VALID_REQUESTS}
     UNION ALL
     SELECT property_id, if(
-        booking_id IN (SELECT booking_id FROM delete_requests EXCEPT SELECT booking_id FROM reviews),
+        booking_id IN (
+            SELECT booking_id FROM delete_requests EXCEPT SELECT booking_id FROM reviews),
         'deleted', 'kept')
     FROM bookings
 )

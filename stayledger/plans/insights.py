@@ -34,7 +34,7 @@ def host_revenue_concentration(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def guest_booking_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For each booking: which visit of its guest it is, the pause before it and the spend so far."""
+    """Which visit of its guest each booking is, the pause before it and the spend so far."""
     return guests.guest_booking_history(read_database(spark, input_dir))
 
 

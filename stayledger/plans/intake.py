@@ -84,7 +84,7 @@ def property_intake(
 def booking_import(
     spark: SparkSession, input_dir: str, database_dir: str | None = None
 ) -> DataFrame:
-    """Stores bookings from outside channels in all-or-nothing batches, whatever their date order."""
+    """Stores bookings from outside channels in all-or-nothing batches. Reversed dates pass."""
     folder = open_database(spark, input_dir, database_dir)
     stages.IMPORTED_BOOKINGS.run(folder, input_dir)
     return stages.IMPORTED_BOOKINGS.outcomes(folder, BOOKINGS.columns)

@@ -86,6 +86,7 @@ def truncate_cascade(spark: SparkSession, input_dir: str) -> DataFrame:
         folder = open_database(spark, input_dir)
         folder.save(deletes.truncate_cascade(before, truncated))
         written = folder.load()
+        # Sharing the untouched tables between the trials finds their last ids only once.
         after = [(written if folder.has(spec.name) else before)[spec] for spec in TABLES]
         return union_all(
             table.rows.agg(

@@ -65,7 +65,7 @@ def review_themes(spark: SparkSession, input_dir: str, min_reviews: int = 5) ->
 
 
 def relisted_properties(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The home behind every listing. Listings that share a ``home_id`` are one home listed again."""
+    """The home behind every listing. Those that share a ``home_id`` are one home listed again."""
     homes = relistings.match_listings(read_database(spark, input_dir).properties)
     return homes.select(
         "property_id", "home_id", "listing_count", "host_id", "title", "city", "address"

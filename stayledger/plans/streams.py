@@ -56,7 +56,8 @@ def stream_booking_intake(
 ) -> DataFrame:
     """Books requests as they arrive, and lists the bookings with the counter that each reached."""
     folder = open_database(spark, input_dir, database_dir)
-    _replay(input_dir, inputs.BOOKING_REQUESTS, intake.take_bookings, folder, batches)
+    feed = inputs.BOOKING_REQUESTS
+    _replay(input_dir, feed, intake.take_bookings, folder, batches, in_order=True)
     columns = [SEQ, BOOKINGS.key, *REQUEST_COLUMNS, BOOKING_COUNT.name]
     return intake.counted_bookings(folder).select(columns)
 
@@ -70,9 +71,8 @@ def stream_review_intake(
 ) -> DataFrame:
     """Stores reviews as they arrive, one per booking, and lists what became of each."""
     folder = open_database(spark, input_dir, database_dir)
-    _replay(
-        input_dir, inputs.REVIEW_SUBMISSIONS, intake.take_reviews, folder, batches, now=run_time
-    )
+    feed = inputs.REVIEW_SUBMISSIONS
+    _replay(input_dir, feed, intake.take_reviews, folder, batches, in_order=True, now=run_time)
     sent = ["booking_id", "rating"]
     return stages.NEW_REVIEWS.outcomes(folder, ["review_id", *sent], sent)
 
@@ -119,8 +119,11 @@ def _replay(
     job: Callable[..., DataStreamWriter],
     folder: DatabaseFolder,
     batches: int,
+    in_order: bool = False,
     **options: object,
 ) -> None:
-    rows = inputs.scan(folder.spark, input_dir, source)
+    def writer(stream: DataFrame) -> DataStreamWriter:
+        return job(stream, folder, **options)
+
     work_dir = folder.files.location(f"replays/{job.__name__}")
-    replay(rows, source, work_dir, lambda stream: job(stream, folder, **options), batches)
+    replay(folder.spark, input_dir, source, writer, work_dir, batches, in_order)

@@ -14,6 +14,7 @@ from stayledger.operators.joins import union_all
 from stayledger.operators.loading import create_tables
 from stayledger.plans.defaults import RUN_TIME
 from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, TABLES, USERS, TableSpec
+from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, open_database
 from stayledger.sources.store import Replace, Write
 
@@ -94,8 +95,10 @@ def full_database_run(
             if not folder.has_run(stage.name):
                 stage.run(folder, input_dir, run_time)
 
-    if folder.version == 0:
-        folder.save(create_tables(folder.load()))
+    if not folder.note("rows_loaded"):
+        db = folder.load() if folder.version else create_tables(folder.load())
+        sizes = map_concurrently(spark, lambda spec: (spec.name, db[spec].rows.count()), TABLES)
+        folder.save(db, notes={"rows_loaded": dict(sizes)})
     resume(EDITS)
     if not folder.note("reports_written"):
         folder.commit(_reports(folder), {"reports_written": True})
@@ -117,19 +120,12 @@ def _account(folder: DatabaseFolder, spec: TableSpec) -> DataFrame:
         return folder.receipts(_EFFECTS[spec, effect].name).select(count).scalar()
 
     table = folder.load()[spec]
-    effects = {
-        "inserted": affected("inserted", F.count("*")),
-        "updated": affected("updated", F.count_distinct(spec.key)),
-        "deleted": affected("deleted", F.count("*")),
-    }
-    return (
-        table.rows.agg(F.count("*").alias("rows_after"))
-        .withColumns(effects)
-        .select(
-            F.lit(spec.name).alias("table_name"),
-            (F.col("rows_after") - F.col("inserted") + F.col("deleted")).alias("rows_before"),
-            *effects,
-            "rows_after",
-            F.lit(table.last_id).cast("long").alias("last_id"),
-        )
+    return table.rows.agg(F.count("*").alias("rows_after")).select(
+        F.lit(spec.name).alias("table_name"),
+        F.lit(folder.note("rows_loaded")[spec.name]).cast("long").alias("rows_before"),
+        affected("inserted", F.count("*")).alias("inserted"),
+        affected("updated", F.count_distinct(spec.key)).alias("updated"),
+        affected("deleted", F.count("*")).alias("deleted"),
+        "rows_after",
+        F.lit(table.last_id).cast("long").alias("last_id"),
     )

@@ -14,6 +14,7 @@ from stayledger.database import Database, Table, add_amounts
 from stayledger.operators.results import Result
 from stayledger.schema import TABLES, Field, TableSpec, table_named
 from stayledger.session import map_concurrently
+from stayledger.sources.files import Files
 from stayledger.sources.inputs import read_export, unseen
 from stayledger.sources.scratch import cut_lineage, new_folder
 from stayledger.sources.store import Append, Forget, Replace, TableStore, Write
@@ -27,19 +28,24 @@ Change = Callable[[Database, DataFrame], Result]
 class DatabaseFolder(TableStore):
     """Loads and saves a :class:`Database`.
 
-    A table is read from the export that the folder started from until a job first changes it.
-    From then on the folder holds all of it, and an insert writes only the new rows.
+    A folder starts from ``base_dir``, an export or another database. A table is read from there
+    until a job first changes it. From then on the folder holds all of it, and an insert writes
+    only the new rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, export_dir: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, base_dir: str | None = None):
         super().__init__(spark, folder)
-        self._export_dir = self.note("export_dir", str(export_dir or folder))
+        self._base_dir = self.note("base_dir") or (base_dir and Files(spark, base_dir).root)
         self._watchers: list[Callable[[Database], None]] = []
 
     def load(self, batch_size: int | None = None) -> Database:
+        """The database as of the last commit. Later commits do not change what it reads."""
+        if self._base_dir in (None, self.files.root):
+            base = read_export(self.spark, self.files.root)
+        else:
+            base = read_database(self.spark, self._base_dir)
         held = [self._open(spec) for spec in TABLES if self.has(spec.name)]
-        exported = read_export(self.spark, self._export_dir).tables
-        return Database(exported, batch_size).with_tables(*held)
+        return Database(base.tables, batch_size).with_tables(*held)
 
     def save(
         self,
@@ -59,7 +65,7 @@ class DatabaseFolder(TableStore):
             watcher(self.load())
 
     def commit(self, writes: Mapping[str, Write], notes: Mapping[str, Any] | None = None) -> None:
-        super().commit(writes, {"export_dir": self._export_dir, **(notes or {})})
+        super().commit(writes, {"base_dir": self._base_dir, **(notes or {})})
 
     def watch(self, watcher: Callable[[Database], None]) -> None:
         """Shows ``watcher`` the database now and again after every save."""
@@ -119,7 +125,7 @@ class DatabaseFolder(TableStore):
 def open_database(
     spark: SparkSession, input_dir: str, database_dir: str | None = None
 ) -> DatabaseFolder:
-    """The database in ``database_dir``, or a new one. It starts from the export in ``input_dir``."""
+    """The database in ``database_dir``, or in a new scratch folder, based on ``input_dir``."""
     return DatabaseFolder(spark, database_dir or new_folder(spark, "database"), input_dir)
 
 

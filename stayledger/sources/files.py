@@ -11,13 +11,14 @@ class Files:
     """The file system that holds ``folder``. Paths are relative to that folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = str(folder).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(folder))
+        self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.root = self._system.makeQualified(given).toString().rstrip("/")
 
     def location(self, path: str) -> str:
         """The full path, as Spark's readers and writers take it."""
-        return f"{self._folder}/{path}"
+        return f"{self.root}/{path}"
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))

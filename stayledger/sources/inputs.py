@@ -68,9 +68,14 @@ FEEDS = (
 )
 
 
+def path_of(input_dir: str, source: TableSpec | Feed) -> str:
+    """A single Parquet file or a folder of them."""
+    return f"{input_dir}/{source.name}.parquet"
+
+
 def scan(spark: SparkSession, input_dir: str, source: TableSpec | Feed) -> DataFrame:
     """Every row of an exported table or a feed, under its declared schema."""
-    return spark.read.schema(source.schema).parquet(f"{input_dir}/{source.name}.parquet")
+    return spark.read.schema(source.schema).parquet(path_of(input_dir, source))
 
 
 def without_copies(deliveries: DataFrame) -> DataFrame:

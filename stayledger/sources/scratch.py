@@ -41,13 +41,13 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Computes ``rows`` once, now, into a Parquet table that ``spark`` reads back.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Computes ``rows`` once, now, into a Parquet table, for when Spark must know their true size.
 
-    Unlike a checkpoint, the table can be read column by column and has a true size. A checkpoint
-    inherits the size estimate of its plan, which grows without bound in a loop of self-joins.
+    A checkpoint inherits the size estimate of its plan. After a join that is far too high for a
+    few changed rows to be broadcast to their table, and in a loop of self-joins it never stops
+    growing.
     """
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, "stage")
+    folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -1,4 +1,4 @@
-"""Sending exported rows through a streaming job, to catch up on a backlog in bounded batches."""
+"""Sending exported rows through a streaming job, to catch up on a backlog batch by batch."""
 
 from __future__ import annotations
 
@@ -11,12 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger.schema import TableSpec
 from stayledger.sources.files import Files
-from stayledger.sources.inputs import Feed
+from stayledger.sources.inputs import Feed, path_of, scan
 
 
-def read_inbox(spark: SparkSession, inbox_dir: str, source: TableSpec | Feed) -> DataFrame:
+def read_inbox(
+    spark: SparkSession,
+    inbox_dir: str,
+    source: TableSpec | Feed,
+    files_per_batch: int | None = None,
+) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream of declared schema."""
     reader = spark.readStream.schema(source.schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox_dir)
 
 
@@ -26,35 +33,42 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    rows: DataFrame,
+    spark: SparkSession,
+    input_dir: str,
     source: TableSpec | Feed,
-    work_dir: str,
     job: Callable[[DataFrame], DataStreamWriter],
+    work_dir: str,
     batches: int,
+    in_order: bool = False,
 ) -> None:
-    """Delivers ``rows`` to ``job`` in about equal batches, in the order of the source's key.
+    """Delivers an exported table or feed to ``job`` in about ``batches`` parts.
 
-    The batches are cut once and then moved to the inbox one by one. So a replay that was stopped
-    goes on where it left off when it is started again on the same ``work_dir``.
+    An export of enough files is streamed where it lies. If it has fewer, or must arrive
+    ``in_order`` of its key, it is cut into ranges of the key once, and these are moved to an inbox
+    one by one. Either way, a replay that was stopped goes on where it left off.
     """
-    files = Files(rows.sparkSession, work_dir)
+    rows, files = scan(spark, input_dir, source), Files(spark, work_dir)
     if not files.exists("waiting"):
+        if not in_order and (file_count := len(rows.inputFiles())) > batches:
+            export = path_of(input_dir, source)
+            catch_up(job(read_inbox(spark, export, source, file_count // batches)))
+            return
         draft = f"_drafts/{uuid.uuid4().hex}"
-        _write_batches(rows, source.key, batches, files.location(draft))
+        _write_ranges(rows, source.key, batches, files.location(draft))
         files.move(draft, "waiting")
 
     def run() -> None:
-        catch_up(job(read_inbox(rows.sparkSession, files.location("inbox"), source)))
+        catch_up(job(read_inbox(spark, files.location("inbox"), source)))
 
     if files.exists("inbox"):
         run()
     for name in files.names_in("waiting"):
-        files.move(f"waiting/{name}", f"inbox/{name.replace('=', '-')}")
+        files.move(f"waiting/{name}", f"inbox/{name}")
         run()
 
 
-def _write_batches(rows: DataFrame, key: str, batches: int, folder: str) -> None:
-    starts = rows.approxQuantile(key, [place / batches for place in range(batches)], 0.1 / batches)
+def _write_ranges(rows: DataFrame, key: str, count: int, folder: str) -> None:
+    starts = rows.approxQuantile(key, [place / count for place in range(count)], 0.1 / count)
     if not starts:
         rows.write.parquet(f"{folder}/empty")
         return

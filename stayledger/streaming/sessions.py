@@ -58,6 +58,7 @@ def _revised_sessions(store: TableStore, arrived: DataFrame, gap: timedelta) ->
         .select("guest_id", "started_at")
     )
     since = reopened.groupBy("guest_id").agg(F.min("started_at").alias("since"))
-    earlier = lookup(store.read(SESSION_REQUESTS), since, "guest_id", "inner")
-    earlier = earlier.where(F.col("sent_at") >= F.col("since")).drop("since")
-    return union_all([sessionize(earlier.unionByName(arrived), gap), reopened])
+    sent_at, earliest = F.col("sent_at"), reopened.agg(F.min("started_at")).scalar()
+    recent = store.read(SESSION_REQUESTS).where(sent_at >= earliest)
+    earlier = lookup(recent, since, "guest_id", "inner").where(sent_at >= F.col("since"))
+    return union_all([sessionize(earlier.drop("since").unionByName(arrived), gap), reopened])

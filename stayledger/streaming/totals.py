@@ -54,6 +54,7 @@ def count_request_outcomes(requests: DataFrame, folder: DatabaseFolder) -> DataS
             hour_start(F.col("sent_at")).alias("hour_start"),
             F.coalesce(REASON, F.lit(reasons.ACCEPTED)).alias("outcome"),
         ).agg(F.count("*").alias("request_count"))
-        return {COUNTED_REQUESTS: Append(arrived.select(SEQ)), **REQUEST_OUTCOMES.merge(folder, counts)}
+        counted = {COUNTED_REQUESTS: Append(arrived.select(SEQ))}
+        return {**counted, **REQUEST_OUTCOMES.merge(folder, counts)}
 
     return commit_each_batch(requests, folder, REQUEST_OUTCOMES.name, writes_for)

@@ -15,7 +15,7 @@ from tests.rows import day
 CITIES = ["Aÿr", "Aÿr", "aÿr", "Aÿr ", "", None, "Brim", "Коль"]
 TITLES = ["Loft", "loft", "Loft ", "", "Café Room", "Café Room", "NULL", "🏠"]
 TEXTS = [None, "", " ", "NULL", "\\N", 'say "hi", \\', "a\r\nb\rc\n", "\0", "Warm bread. Cold bath"]
-STATUSES = ["confirmed", "cancelled", " CANCELLED ", "cancelled\t", "Confirmed", "pending", "", None]
+STATUSES = ["confirmed", "cancelled", " CANCELLED ", "cancelled\t", "Confirmed", "pending", ""]
 PHONES = [None, None, None, "", "n/a", "12 34 56", "123-4567", "(123) 4567", "٠١٢٣٤٥٦٧", "7654321"]
 PRICES = ["80", "80", "79.99", "0", "-0.05", "0.04", "10.01", "99999999.99", "-99999999.99", "120"]
 NEW_PRICES = [None, "80", "80.004", "80.005", "-1.005", "99999999.994", "99999999.995", "-1e8"]
@@ -73,8 +73,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         rows += rng.sample(rows, count // 5) + [rows[0]] * (count // 2)
         return rng.sample(rows, len(rows))
 
-    def rating():
-        return usually(rng.randint(1, 5), [None, 0, 6, -7, 2**31 - 1])
+    def opinion() -> dict:
+        rating = usually(rng.randint(1, 5), [None, 0, 6, -7, 2**31 - 1])
+        return {"rating": rating, "comment": rng.choice(TEXTS)}
 
     return {
         "users": [
@@ -107,7 +108,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 "guest_id": one_of(users[:30]),
                 **usually(dates(), [{"check_in": day(0), "check_out": day(9)}]),
                 "total_price": money([None, *PRICES]),
-                "status": rng.choice(STATUSES),
+                "status": rng.choice([*STATUSES, None]),
             }
             for booking_id in stays
         ],
@@ -115,8 +116,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             {
                 "review_id": review_id,
                 "booking_id": sent_id(stays),
-                "rating": rating(),
-                "comment": rng.choice(TEXTS),
+                **opinion(),
                 "created_at": moment(),
             }
             for review_id in reviews
@@ -165,17 +165,11 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
                 **usually(dates(), [{"check_in": date(2025, 1, 1)}, {}]),
             },
         ),
-        "review_submissions": feed(
-            150,
-            lambda: {"booking_id": sent_id(stays), "rating": rating(), "comment": rng.choice(TEXTS)},
-        ),
+        "review_submissions": feed(150, lambda: {"booking_id": sent_id(stays), **opinion()}),
         "price_changes": feed(
             150, lambda: {"property_id": sent_id(homes), "new_price": money(NEW_PRICES)}
         ),
-        "review_edits": feed(
-            150,
-            lambda: {"review_id": sent_id(reviews), "rating": rating(), "comment": rng.choice(TEXTS)},
-        ),
+        "review_edits": feed(150, lambda: {"review_id": sent_id(reviews), **opinion()}),
         "delete_requests": feed(
             400,
             lambda: {

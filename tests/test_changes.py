@@ -80,7 +80,8 @@ def test_rows_may_bring_their_own_ids_in_strict_mode(spark, db):
         return literal_rows(spark, [{"review_id": review_id} for review_id in ids])
 
     assert insert_rows(db, REVIEWS, reviews(50, -4)).db[REVIEWS].last_id == 50
-    for ids, reason in (((1,), "duplicate_key"), ((9, 9), "duplicate_key"), ((9, None), "not_null")):
+    refused = {(1,): "duplicate_key", (9, 9): "duplicate_key", (9, None): "not_null"}
+    for ids, reason in refused.items():
         with pytest.raises(ConstraintViolation, match=reason):
             insert_rows(db, REVIEWS, reviews(*ids))
     with pytest.raises(ValueError, match="strict mode"):
@@ -149,7 +150,10 @@ def test_an_update_sees_old_values_and_gives_a_unique_value_to_one_row(db):
     assert tuples(result.accepted, "user_id", "name", "phone") == [(2, "N", "U2")]
 
     result = update_where(db, USERS, F.lit(True), {"email": F.lit("new")}, Mode.QUARANTINE)
-    assert tuples(result.rejected, "user_id", "reason") == [(2, "duplicate_key"), (7, "duplicate_key")]
+    assert tuples(result.rejected, "user_id", "reason") == [
+        (2, "duplicate_key"),
+        (7, "duplicate_key"),
+    ]
 
 
 def test_an_id_that_nothing_refers_to_can_change(db):
@@ -196,7 +200,11 @@ def test_a_merge_keeps_creation_times_and_changes_nothing_the_second_time(spark,
 def test_a_merge_never_matches_nulls(spark, db):
     rows = literal_rows(spark, [{"booking_id": key, "rating": 2} for key in (None, None, 1)])
     merged = upsert_rows(db, REVIEWS, rows, "booking_id", ["rating"]).db.reviews
-    assert tuples(merged, "review_id", "booking_id", "rating") == [(1, 1, 2), (2, None, 2), (3, None, 2)]
+    assert tuples(merged, "review_id", "booking_id", "rating") == [
+        (1, 1, 2),
+        (2, None, 2),
+        (3, None, 2),
+    ]
 
 
 def test_an_added_column_fills_old_and_new_rows_and_is_added_once(spark, db):

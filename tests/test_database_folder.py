@@ -191,7 +191,8 @@ def test_the_full_run_survives_a_stop_before_every_commit(
 
 def test_scratch_space_is_the_configured_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
-    places = [*scratch.stage(spark.range(3)).inputFiles(), spark.sparkContext.getCheckpointDir()]
+    table = scratch.scratch_table(spark.range(3))
+    places = [*table.inputFiles(), spark.sparkContext.getCheckpointDir()]
     assert len(places) > 1 and all(shared in place for place in places)
 
 

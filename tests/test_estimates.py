@@ -41,8 +41,8 @@ def test_city_guests(spark, input_dir):
 def test_sketches_of_parts_merge_into_those_of_the_whole(spark, awkward_dir):
     db = read_export(spark, awkward_dir)
     early, late = (
-        sketches.city_guest_sketches(db.with_tables(db[BOOKINGS].with_rows(db.bookings.where(part))))
-        for part in ("booking_id < 150", "booking_id >= 150")
+        sketches.city_guest_sketches(db.with_tables(db[BOOKINGS].with_rows(part)))
+        for part in map(db.bookings.where, ["booking_id < 150", "booking_id >= 150"])
     )
     whole = sketches.city_guest_estimates(sketches.city_guest_sketches(db))
     assert tuples(sketches.city_guest_estimates(early.union(late))) == tuples(whole)

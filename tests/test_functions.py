@@ -16,6 +16,7 @@ from stayledger.schema import BOOKINGS, PROPERTIES, USERS
 from stayledger.sources.inputs import literal_rows
 
 PRICE, GUESTS = PROPERTIES.field("price_per_night"), PROPERTIES.field("max_guests")
+DAY, TIME = BOOKINGS.field("check_in"), USERS.field("created_at")
 
 
 def evaluate(spark, expression, **columns):
@@ -29,10 +30,11 @@ def evaluate(spark, expression, **columns):
         (PRICE, {" 1.005 ": Decimal("1.01"), "-1.005": Decimal("-1.01"), "0" * 50 + "7": 7}),
         (PRICE, {"0.004" + "9" * 60: 0, "99999999.994": Decimal("99999999.99")}),
         (PRICE, dict.fromkeys(["99999999.995", "1e3", "12,50", ".5", "5.", "", "5\n", "NaN"])),
-        (GUESTS, {"4.5": 5, "-4.5": -5, "4.49": 4, "2147483647.4": 2**31 - 1, "2147483647.5": None}),
-        (BOOKINGS.field("check_in"), {" 2024-02-29": date(2024, 2, 29), "2025-02-29": None}),
-        (BOOKINGS.field("check_in"), dict.fromkeys(["2026", "2026-1-1", "0000-01-01", "2026-01-01T"])),
-        (USERS.field("created_at"), {"2026-03-08 02:30": datetime(2026, 3, 8, 2, 30), "2026": None}),
+        (GUESTS, {"4.5": 5, "-4.5": -5, "4.49": 4}),
+        (GUESTS, {"2147483647.4": 2**31 - 1, "2147483647.5": None}),
+        (DAY, {" 2024-02-29": date(2024, 2, 29), "2025-02-29": None}),
+        (DAY, dict.fromkeys(["2026", "2026-1-1", "0000-01-01", "2026-01-01T"])),
+        (TIME, {"2026-03-08 02:30": datetime(2026, 3, 8, 2, 30), "2026": None}),
     ],
 )
 def test_text_conversions(spark, field, expected):
@@ -41,8 +43,8 @@ def test_text_conversions(spark, field, expected):
 
 
 def test_fractions_are_rounded_to_whole_numbers_rather_than_cut(spark):
-    sent = [4.5, -0.5, 1e30, float("nan")]
-    assert evaluate(spark, convert(F.col("sent"), DoubleType(), GUESTS), sent=sent) == [5, -1, None, None]
+    whole = convert(F.col("sent"), DoubleType(), GUESTS)
+    assert evaluate(spark, whole, sent=[4.5, -0.5, 1e30, float("nan")]) == [5, -1, None, None]
 
 
 def exact_mean(total, count):
@@ -77,7 +79,8 @@ def test_times_ignore_the_change_of_clocks(spark):
     start = datetime(2026, 3, 8, 1, 45)
     moments = [start + timedelta(minutes=30 * step) for step in range(4)]
     at = F.col("at")
-    assert evaluate(spark, times.hour_start(at), at=moments) == [m.replace(minute=0) for m in moments]
+    hours = [moment.replace(minute=0) for moment in moments]
+    assert evaluate(spark, times.hour_start(at), at=moments) == hours
     since = times.seconds_between(times.timestamp(start), at)
     assert evaluate(spark, since, at=moments) == [0, 1800, 3600, 5400]
     slots = evaluate(spark, times.time_slot(at, timedelta(minutes=30)), at=moments)

@@ -43,5 +43,6 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 
 def test_cities_come_largest_first(spark, medium_dir):
-    counts = [row.property_count for row in JOBS["cities_by_property_count"](spark, medium_dir).collect()]
+    cities = JOBS["cities_by_property_count"](spark, medium_dir).collect()
+    counts = [city.property_count for city in cities]
     assert counts == sorted(counts, reverse=True)

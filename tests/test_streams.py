@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of arrival and wherever they fail."""
 
+import os
 import random
 from functools import partial
 
@@ -127,6 +128,19 @@ def test_a_failure_around_a_commit_loses_and_repeats_nothing(
     check_final(JOBS[name](spark, awkward_dir, database_dir), name, awkward_dir)
 
 
+def test_an_export_of_many_old_files_is_streamed_where_it_lies(spark, tmp_path, database_dir):
+    export = tmp_path / "bookings.parquet"
+    export.mkdir()
+    for number in range(6):
+        pq.write_table(arrow_table("bookings", [stay(number, 1, 1)]), export / f"{number}.parquet")
+        months_apart = 1e9 + number * 1e7
+        os.utime(export / f"{number}.parquet", (months_apart, months_apart))
+    for _ in range(2):
+        assert tuples(JOBS["stream_booking_count"](spark, str(tmp_path), database_dir)) == [(1, 6)]
+    folder = DatabaseFolder(spark, database_dir)
+    assert folder.version == 3 and not folder.files.exists("replays")
+
+
 def test_counts_are_current_after_each_batch(empty_dir, deliver):
     def counts_after(*property_ids):
         rows = [stay(0, property_id, 1) for property_id in property_ids]

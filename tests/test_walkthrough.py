@@ -79,7 +79,8 @@ def test_reports_on_the_seed(states):
         (2, "U3"),
         (3, "U1"),
     ]
-    assert tuples(reports.property_owners(db)) == [("Flat", "U1"), ("House", "U2"), ("Studio", "U1")]
+    owners = tuples(reports.property_owners(db))
+    assert owners == [("Flat", "U1"), ("House", "U2"), ("Studio", "U1")]
     assert tuples(reports.booking_reviews(db)) == [(1, 5, "great"), (2, 4, "good"), (3, None, None)]
     assert tuples(reports.property_revenue(db)) == [("Flat", 320), ("House", 900), ("Studio", 120)]
     assert tuples(reports.property_ratings(db)) == [("Flat", 5), ("Studio", 4)]
@@ -115,7 +116,8 @@ def test_sql_sees_tables_views_and_functions_and_their_replacements(spark, state
     activity = ask("SELECT is_user_active(1), is_user_active(4), is_user_active(NULL)")
     assert activity == (True, False, False)
     assert ask("SELECT count(*) FROM users WHERE is_user_active(user_id)") == (3,)
-    assert ask("SELECT sum(total_income) FROM property_revenue JOIN properties USING (title)") == (1340,)
+    income = ask("SELECT sum(total_income) FROM property_revenue JOIN properties USING (title)")
+    assert income == (1340,)
 
 
 def test_the_rating_is_checked_before_the_second_review_is_noticed(spark, states):
