@@ -8,13 +8,8 @@ from pyspark.sql import functions as F
 from stayledger.database import Database
 from stayledger.functions.numbers import ratio
 from stayledger.functions.times import month_number, month_start
-from stayledger.operators.ordering import (
-    OrderedGroups,
-    position,
-    previous,
-    running_sum,
-    top_per_group,
-)
+from stayledger.operators.groups import per_group, top_per_group
+from stayledger.operators.ordering import OrderedGroups, position, previous, running_sum
 from stayledger.schema import MONEY_TOTAL
 
 
@@ -71,14 +66,19 @@ def also_booked_properties(db: Database, count: int, agency_above: int) -> DataF
         .agg(F.collect_list("property_id").alias("basket"))
         .where(F.size("basket").between(2, agency_above))
     )
-    shared = (
-        baskets.select(F.explode("basket").alias("property_id"), "basket")
-        .select("property_id", F.explode("basket").alias("other_property_id"))
-        .where(F.col("property_id") != F.col("other_property_id"))
-        .groupBy("property_id", "other_property_id")
-        .agg(F.count("*").alias("shared_guests"))
-    )
-    order = [F.desc("shared_guests"), "other_property_id"]
-    return top_per_group(shared, "property_id", order, count).select(
-        "property_id", "position", "other_property_id", "shared_guests"
-    )
+
+    def most_shared(rows: DataFrame) -> DataFrame:
+        shared = (
+            rows.select("property_id", F.explode("basket").alias("other_property_id"))
+            .where(F.col("property_id") != F.col("other_property_id"))
+            .groupBy("property_id", "other_property_id")
+            .agg(F.count("*").alias("shared_guests"))
+        )
+        order = [F.desc("shared_guests"), "other_property_id"]
+        return top_per_group(shared, "property_id", order, count).select(
+            "property_id", "position", "other_property_id", "shared_guests"
+        )
+
+    # Baskets travel whole, and are only unpacked where their property is counted.
+    holders = baskets.select(F.explode("basket").alias("property_id"), "basket")
+    return per_group(holders, "property_id", most_shared, sized_by=db.bookings)

@@ -14,7 +14,7 @@ from stayledger.functions.stays import dates_in_order
 from stayledger.functions.times import seconds_between
 from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.ordering import OrderedGroups, running_max
-from stayledger.schema import SEQ
+from stayledger.schema import SEQ, TABLES, TableSpec
 
 
 def booking_anomalies(db: Database) -> DataFrame:
@@ -71,6 +71,26 @@ def describe_tables(db: Database) -> DataFrame:
     return union_all(_describe(table) for table in db.tables.values())
 
 
+def count_differences(before: Database, after: Database) -> DataFrame:
+    """For each table, how many rows were inserted, updated, deleted or left alone in between."""
+
+    def counts(spec: TableSpec) -> DataFrame:
+        # A digest stands in for the row, so that long texts are not shuffled.
+        content = F.to_json(F.array(*[F.col(name).cast("string") for name in spec.columns]))
+        old, new = F.col("old"), F.col("new")
+        earlier = before[spec].rows.select(spec.key, F.xxhash64(content).alias("old"))
+        later = after[spec].rows.select(spec.key, F.xxhash64(content).alias("new"))
+        return earlier.join(later, spec.key, "full").agg(
+            F.lit(spec.name).alias("table_name"),
+            F.count_if(old.isNull()).alias("inserted"),
+            F.count_if(old != new).alias("updated"),
+            F.count_if(new.isNull()).alias("deleted"),
+            F.count_if(old == new).alias("unchanged"),
+        )
+
+    return union_all(map(counts, TABLES))
+
+
 def _describe(table: Table) -> DataFrame:
     columns = [
         F.struct(

@@ -10,9 +10,10 @@ from stayledger.database import Database
 from stayledger.functions.numbers import money_sum, ratio
 from stayledger.functions.stays import dates_in_order, nights
 from stayledger.functions.times import month_start
+from stayledger.operators.groups import top_per_group
 from stayledger.operators.intervals import step_spans
 from stayledger.operators.joins import union_all
-from stayledger.operators.ordering import OrderedGroups, position, running_sum, top_per_group
+from stayledger.operators.ordering import OrderedGroups, position, running_sum
 from stayledger.schema import MONEY_TOTAL
 
 

@@ -15,6 +15,15 @@ from stayledger.functions.numbers import money_sum, ratio
 REVIEW_TALLIES = ("review_count", "rating_count", "rating_sum")
 
 
+def review_tallies() -> list[Column]:
+    """Aggregates that count a group's reviews, and count and sum their ratings."""
+    return [
+        F.count("*").alias("review_count"),
+        F.count("rating").alias("rating_count"),
+        F.sum("rating").alias("rating_sum"),
+    ]
+
+
 def pooled_reviews() -> list[Column]:
     """Aggregates that add up the review tallies of a group; 0 where it has no review."""
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in REVIEW_TALLIES]
@@ -26,16 +35,8 @@ def mean_rating() -> Column:
 
 
 def reviews_per_booking(reviews: DataFrame, *more: Column) -> DataFrame:
-    return (
-        reviews.where(F.col("booking_id").isNotNull())
-        .groupBy("booking_id")
-        .agg(
-            F.count("*").alias("review_count"),
-            F.count("rating").alias("rating_count"),
-            F.sum("rating").alias("rating_sum"),
-            *more,
-        )
-    )
+    attached = reviews.where(F.col("booking_id").isNotNull())
+    return attached.groupBy("booking_id").agg(*review_tallies(), *more)
 
 
 def reviews_per_property(db: Database) -> DataFrame:

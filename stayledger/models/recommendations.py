@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from stayledger.database import Database
 from stayledger.functions.text import spelling_key
+from stayledger.operators.groups import per_group, top_per_group
 from stayledger.operators.ids import assign_ids
 from stayledger.operators.joins import lookup, union_all
-from stayledger.operators.ordering import OrderedGroups, position, top_per_group
+from stayledger.operators.ordering import OrderedGroups, position
 from stayledger.session import shuffle_partitions
-from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.scratch import scratch_table
 
-# How many of a guest's cities make up their taste.
-FAVOURITE_CITIES = 2
 # Everybody's bookings count as this many of the guest's own.
 CROWD_WEIGHT = 2.0
 # A single visit to a city may be chance, so this much is taken off the visits to each.
@@ -32,24 +31,22 @@ def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
     the crowd's weight times its share of all guests.
 
     Guests are never paired with all properties. Scores fall along the popularity ranking of each
-    favourite city and of the whole market, so the best ones lie within ``count`` places of the
-    top of those rankings, plus one place for each property that the guest knows already.
+    city and of the whole market, so the best ones are certain to lie within ``count`` places of
+    the top of those rankings, plus one place for each property that the guest knows already.
     """
-    homes = db.properties.select("property_id", spelling_key(F.col("city")).alias("city"))
+    city = F.xxhash64(spelling_key(F.col("city"))).alias("city")
+    homes = db.properties.select("property_id", city)
     past = db.bookings.where(F.col("check_in") < cutoff).select("guest_id", "property_id")
-    visits = cut_lineage(past.distinct().join(homes, "property_id"))
+    visits = scratch_table(past.distinct().join(homes, "property_id"))
     ranking = _popularity(homes, visits)
 
     cities = visits.groupBy("guest_id", "city").agg(F.count("*").alias("known"))
-    favourites = top_per_group(cities, "guest_id", [F.desc("known"), "city"], FAVOURITE_CITIES)
     guests = visits.groupBy("guest_id").agg(F.count("*").alias("known"))
     reach = F.col("known") + count
 
     crowd = CROWD_WEIGHT * F.col("market_share")
     taste = (F.col("known") - CHANCE_VISITS) * F.col("city_share")
-    nearby = lookup(
-        _places(favourites, reach, "city_place"), ranking, ["city", "city_place"], "inner"
-    )
+    nearby = lookup(_places(cities, reach, "city_place"), ranking, ["city", "city_place"], "inner")
     popular = lookup(_places(guests, reach, "market_place"), ranking, "market_place", "inner")
     candidates = union_all(
         [
@@ -58,13 +55,17 @@ def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
             visits.select("guest_id", "property_id", F.lit(True).alias("is_known")),
         ]
     )
-    fresh = (
-        candidates.groupBy("guest_id", "property_id")
-        .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
-        .where(F.col("is_known").isNull())
-    )
-    best = top_per_group(fresh, "guest_id", [F.desc("score"), "property_id"], count)
-    return best.select("guest_id", "position", "property_id")
+
+    def best(rows: DataFrame) -> DataFrame:
+        fresh = (
+            rows.groupBy("guest_id", "property_id")
+            .agg(F.max("score").alias("score"), F.max("is_known").alias("is_known"))
+            .where(F.col("is_known").isNull())
+        )
+        top = top_per_group(fresh, "guest_id", [F.desc("score"), "property_id"], count)
+        return top.select("guest_id", "position", "property_id")
+
+    return per_group(candidates, "guest_id", best, sized_by=visits)
 
 
 def _popularity(homes: DataFrame, visits: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _popularity(homes: DataFrame, visits: DataFrame) -> DataFrame:
     market = assign_ids(counted, "market_place", 0, "order").rows
     ranked = OrderedGroups.by(market, "city", ["market_place"]).with_running(city_place=position())
     city_guests = market.groupBy("city").agg(F.sum("guests").alias("city_guests"))
-    return cut_lineage(
+    return scratch_table(
         lookup(ranked.rows, city_guests, "city").select(
             "property_id",
             "city",

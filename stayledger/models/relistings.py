@@ -39,11 +39,12 @@ def match_listings(properties: DataFrame) -> DataFrame:
     Spelling is set aside first: case, accents, punctuation, the order of a title's words and
     abbreviations in addresses. Two listings in one city are then the same home if they have
 
-    * the same address and host, and the same description or a similar title and the same size;
-    * the same address, description and title, under any host; or
-    * the same host, title, description, size and price, and addresses that do not disagree.
+    * the same host and address, and the same description or a similar title and the same size;
+    * the same host, title, description and size, and a similar address with the same numbers;
+    * the same host, title, description, size and price, and no two addresses that differ; or
+    * the same address, title and description, under any host.
 
-    Titles are similar if they are equal once each has lost at most one word. Every rule is a key
+    Texts are similar if they are equal once each has lost at most one word. Every rule is a key
     that matching listings share, so listings are grouped by keys and never compared in pairs.
     """
     listings = properties.select(
@@ -57,7 +58,7 @@ def match_listings(properties: DataFrame) -> DataFrame:
         _title_words(F.col("title")).alias("title"),
     )
     listings = cut_lineage(listings)
-    keys = _address_keys(listings).unionByName(_detail_keys(listings))
+    keys = cut_lineage(_address_keys(listings).unionByName(_detail_keys(listings)))
     homes = connected_components(link_by_shared_value(keys, "property_id", "key"))
     return properties.join(homes, F.col("property_id") == F.col("node"), "left").select(
         *properties.columns,
@@ -67,14 +68,20 @@ def match_listings(properties: DataFrame) -> DataFrame:
 
 
 def _address_keys(listings: DataFrame) -> DataFrame:
-    shortened = F.transform("title", lambda word: F.array_remove("title", word))
-    titles = F.array_append(F.filter(shortened, lambda title: F.size(title) > 0), F.col("title"))
-    by_title = F.transform(titles, lambda title: _key("address", "host_id", "max_guests", title))
+    by_title = F.transform(
+        _variants(F.col("title")), lambda title: _key("address", "host_id", "max_guests", title)
+    )
+    numbers = F.regexp_extract_all("address", F.lit(r"\p{N}+"), 0)
+    names = F.sort_array(F.array_except(F.split("address", " "), numbers))
+    by_address = F.transform(
+        _variants(names),
+        lambda street: _key("host_id", "title", "description", "max_guests", numbers, street),
+    )
     by_description = F.array(
         _key("address", "host_id", "description"), _key("address", "title", "description")
     )
     described = F.col("description").isNotNull()
-    keys = F.when(described, F.concat(by_title, by_description)).otherwise(by_title)
+    keys = F.when(described, F.concat(by_title, by_address, by_description)).otherwise(by_title)
     located = listings.where(F.col("address").isNotNull())
     return located.select("property_id", F.explode(keys).alias("key"))
 
@@ -87,6 +94,12 @@ def _detail_keys(listings: DataFrame) -> DataFrame:
     return lookup(keyed, disagreeing, "key", "left_anti").drop("address")
 
 
+def _variants(text: Column) -> Column:
+    """A list of distinct words, and each non-empty list that is one word shorter."""
+    shortened = F.transform(text, lambda word: F.array_remove(text, word))
+    return F.array_append(F.filter(shortened, lambda rest: F.size(rest) > 0), text)
+
+
 def _key(*parts: Column | str) -> Column:
     return F.md5(F.to_json(F.struct("city", *parts), {"ignoreNullFields": "false"}))
 

@@ -6,12 +6,13 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.analytics.summaries import mean_rating, pooled_reviews, review_tallies
 from stayledger.database import Database
 from stayledger.functions.numbers import ratio
 from stayledger.functions.stays import rating_in_range
 from stayledger.functions.text import words
 from stayledger.operators.joins import lookup, union_all
-from stayledger.sources.scratch import cut_lineage
+from stayledger.sources.scratch import scratch_table
 
 STOP_WORD_LANGUAGES = ("english", "russian")
 # Stop words that turn a phrase's meaning and therefore stay in it.
@@ -32,41 +33,35 @@ def review_themes(db: Database, min_reviews: int) -> DataFrame:
     reviews there that raise the theme, and ``lift`` compares that with its overall share. ``tone``
     comes from the ratings that go with the theme, and ``example`` is its commonest wording.
     """
-    commented = db.reviews.where(F.col("comment").rlike(r"\p{L}"))
-    sentences = F.transform(F.split("comment", SENTENCE_END), lambda text: F.trim(text))
-    reviews = cut_lineage(
-        commented.join(db.bookings, "booking_id", "left")
-        .join(db.properties, "property_id", "left")
-        .select(
-            "review_id",
-            "property_id",
-            "city",
-            F.when(rating_in_range(F.col("rating")), F.col("rating")).alias("rating"),
-            F.array_distinct(sentences).alias("sentences"),
-        )
+    rating = F.when(rating_in_range(F.col("rating")), F.col("rating")).alias("rating")
+    reviews = db.reviews.where(F.col("comment").rlike(r"\p{L}")).select(
+        "review_id", "booking_id", rating, "comment"
     )
-    said = reviews.withColumn("sentence", F.explode("sentences")).where(F.col("sentence") != "")
-    filed = cut_lineage(_file_sentences(said.groupBy("sentence").count()))
-    mentions = lookup(said, filed, "sentence", "inner")
-    mentions = mentions.select("review_id", "property_id", "city", "rating", "theme").distinct()
-
-    spread = cut_lineage(_at_each_level(mentions, "theme"))
-    audiences = _at_each_level(reviews).select(
-        "level", "city", "property_id", F.col("review_count").alias("audience")
+    said = (
+        reviews.withColumn("sentence", F.explode(F.split("comment", SENTENCE_END)))
+        .withColumn("sentence", F.trim("sentence"))
+        .where(F.col("sentence") != "")
     )
-    themes = _describe_themes(spread, filed, reviews, min_reviews)
-    placed = lookup(spread, audiences, ["level", "city", "property_id"])
-    share = ratio(F.col("review_count"), F.col("audience"))
-    return lookup(placed, themes, "theme", "inner").select(
+    filed = scratch_table(_file_sentences(said.groupBy("sentence").count()))
+    mentions = lookup(said, filed, "sentence", "inner").drop("comment", "sentence", "count")
+
+    # The null theme stands for all commented reviews, which the themes are measured against.
+    spread = scratch_table(_at_each_level(db, union_all([mentions.distinct(), reviews])))
+    place = ["level", "city", "property_id"]
+    audiences = spread.where(F.col("theme").isNull()).select(
+        *place, F.col("review_count").alias("audience"), F.col("avg_rating").alias("usual_rating")
+    )
+    measured = lookup(spread, audiences, place).withColumn(
+        "share", ratio(F.col("review_count"), F.col("audience"))
+    )
+    return lookup(measured, _describe(measured, filed, min_reviews), "theme", "inner").select(
         "theme",
         "tone",
         "example",
-        "level",
-        "city",
-        "property_id",
+        *place,
         "review_count",
-        share.alias("share"),
-        (share / F.col("overall_share")).alias("lift"),
+        "share",
+        (F.col("share") / F.col("overall_share")).alias("lift"),
         "avg_rating",
     )
 
@@ -91,38 +86,33 @@ def _file_sentences(sentences: DataFrame) -> DataFrame:
     )
 
 
-def _at_each_level(reviews: DataFrame, *keys: str) -> DataFrame:
-    """Reviews counted per property, per city and overall, where the property or city is known."""
-
-    def figures(level: str, *place: str) -> DataFrame:
-        known = reviews.dropna(subset=place[-1]) if place else reviews
-        return known.groupBy(*keys, *place).agg(
-            F.lit(level).alias("level"),
-            F.count("*").alias("review_count"),
-            F.avg("rating").alias("avg_rating"),
-        )
-
-    return union_all(
-        [figures("property", "city", "property_id"), figures("city", "city"), figures("overall")]
+def _at_each_level(db: Database, mentions: DataFrame) -> DataFrame:
+    """Each theme's reviews overall, and per city and property where these are known."""
+    per_property = (
+        mentions.join(db.bookings, "booking_id", "left")
+        .groupBy("theme", "property_id")
+        .agg(*review_tallies())
+        .join(db.properties.select("property_id", "city"), "property_id", "left")
+    )
+    columns = ["theme", "city", "property_id"]
+    level = F.when(F.grouping("city") == 1, "overall").when(F.grouping("property_id") == 1, "city")
+    return (
+        per_property.groupingSets([columns, columns[:2], columns[:1]], *columns)
+        .agg(level.otherwise("property").alias("level"), *pooled_reviews())
+        .where("level = 'overall' OR city IS NOT NULL OR property_id IS NOT NULL")
+        .select("level", *columns, "review_count", mean_rating())
     )
 
 
-def _describe_themes(
-    spread: DataFrame, filed: DataFrame, reviews: DataFrame, min_reviews: int
-) -> DataFrame:
-    total, usual_rating = reviews.agg(F.count("*"), F.avg("rating")).first()
+def _describe(measured: DataFrame, filed: DataFrame, min_reviews: int) -> DataFrame:
     examples = filed.groupBy("theme").agg(
         F.max_by("sentence", F.struct("count", "sentence")).alias("example")
     )
+    tone = _tone(F.col("avg_rating") - F.col("usual_rating")).alias("tone")
     return (
-        spread.where((F.col("level") == "overall") & (F.col("review_count") >= min_reviews))
+        measured.where((F.col("level") == "overall") & (F.col("review_count") >= min_reviews))
         .join(examples, "theme")
-        .select(
-            "theme",
-            "example",
-            _tone(F.col("avg_rating") - F.lit(usual_rating)).alias("tone"),
-            ratio(F.col("review_count"), F.lit(total)).alias("overall_share"),
-        )
+        .select("theme", "example", tone, F.col("share").alias("overall_share"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger import reasons
-from stayledger.database import Database
+from stayledger.database import Database, Table
 from stayledger.functions.logic import any_of, is_true
 from stayledger.operators.joins import flag_existing, lookup, union_all
 from stayledger.operators.results import REASON, Mode, Result, enforce
@@ -92,6 +92,16 @@ def cascade_plan(db: Database, requests: DataFrame) -> DataFrame:
     return union_all(doomed.values())
 
 
+def delete_planned(db: Database, plan: DataFrame) -> Database:
+    """Removes the rows of a :func:`cascade_plan`."""
+
+    def remaining(spec: TableSpec) -> Table:
+        ids = plan.where(F.col("table_name") == spec.name).select(F.col("row_id").alias(spec.key))
+        return db[spec].with_rows(db[spec].rows.join(ids, spec.key, "left_anti"))
+
+    return db.with_tables(*map(remaining, TABLES))
+
+
 def truncate_cascade(db: Database, *specs: TableSpec) -> Database:
     """Empties the tables and all that refer to them, and restarts their ids."""
     emptied = {spec.name for spec in specs}

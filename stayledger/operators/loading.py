@@ -16,7 +16,6 @@ from stayledger.operators.inserts import append_rows
 from stayledger.operators.results import REASON, ConstraintViolation
 from stayledger.operators.validation import apply_defaults
 from stayledger.schema import TABLES, TableSpec
-from stayledger.session import map_concurrently
 
 
 class Reload(NamedTuple):
@@ -48,16 +47,6 @@ def create_table(rows: DataFrame, spec: TableSpec) -> Table:
     return Table.open(spec, lambda: rows, last_id or 0).with_rows(rows)
 
 
-def create_tables(source: Database) -> Database:
-    """A checked copy of all four tables, to be saved in a new database folder."""
-    tables = map_concurrently(
-        source.users.sparkSession,
-        lambda table: create_table(table.rows, table.spec),
-        source.tables.values(),
-    )
-    return source.with_tables(*tables)
-
-
 def reload(db: Database, source: Database) -> Reload:
     """Empties ``db`` and loads ``source`` into it, parents first, with ids from 1 in the old order.
 

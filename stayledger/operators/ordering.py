@@ -14,14 +14,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stayledger.operators.groups import split_large_groups
 from stayledger.operators.joins import lookup, union_all
-from stayledger.session import shuffle_partitions
 from stayledger.sources.scratch import cut_lineage
 
-# Session setting: groups with more rows than this are cut into slices.
-LARGE_GROUP_SETTING = "spark.stayledger.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 100_000
-
 _SLICE = "_slice"
 _ONLY_GROUP = "_only_group"
 
@@ -111,11 +107,9 @@ class OrderedGroups:
     @classmethod
     def by(cls, rows: DataFrame, key: str, order: Sequence[str]) -> OrderedGroups:
         """One group per value of ``key``. ``rows`` is read once more to find the large groups."""
-        large = _large_groups(rows, key)
-        if large is None:
-            return cls(key, tuple(order), rows, None)
-        sliced = _cut_into_slices(lookup(rows, large, key, "left_semi"), [key, *order])
-        return cls(key, tuple(order), lookup(rows, large, key, "left_anti"), sliced)
+        ordinary, large = split_large_groups(rows, key)
+        sliced = None if large is None else _cut_into_slices(large, [key, *order])
+        return cls(key, tuple(order), ordinary, sliced)
 
     @property
     def rows(self) -> DataFrame:
@@ -191,31 +185,6 @@ class OrderedGroups:
         )
 
 
-def top_per_group(
-    rows: DataFrame, key: str, order: Sequence[Column | str], count: int
-) -> DataFrame:
-    """The first ``count`` rows of each group, with their ``position``.
-
-    Spark trims each group to ``count`` rows in every task before it shuffles, so large groups need
-    no slices here.
-    """
-    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    return rows.withColumn("position", place).where(F.col("position") <= count)
-
-
-def _large_groups(rows: DataFrame, key: str) -> DataFrame | None:
-    """The keys of the groups to slice, or ``None`` if there is none.
-
-    At most one per shuffle partition is taken, which bounds the broadcast. Any other group has no
-    more rows than an average partition, so the plain window handles it well.
-    """
-    spark = rows.sparkSession
-    threshold = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
-    sizes = rows.groupBy(key).count().where(F.col("count") > threshold)
-    largest = sizes.orderBy(F.desc("count")).limit(shuffle_partitions(spark)).select(key).toArrow()
-    return F.broadcast(spark.createDataFrame(largest)) if largest.num_rows else None
-
-
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range boundaries are sampled. The checkpoint fixes them for everything that reads the slices.
     return cut_lineage(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))

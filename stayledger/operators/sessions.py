@@ -4,36 +4,30 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.logic import is_true
-from stayledger.functions.times import time_slot
-from stayledger.operators.joins import lookup
+from stayledger.operators.ordering import OrderedGroups, previous, running_max
+from stayledger.schema import SEQ
 
 
 def sessionize(requests: DataFrame, gap: timedelta) -> DataFrame:
     """One row per run of a guest's requests in which no pause is longer than ``gap``.
 
     ``repeat_count`` is the number of requests that ask for a stay which the session has asked for
-    already. Spark's ``session_window`` would send all requests of a guest to one task. Requests
-    in one time slot as long as the gap always share a session, so here the window runs over slots.
+    already. Spark's ``session_window`` is not used as it sends all of a guest's rows to one task.
     """
-    slotted = requests.withColumn("slot", time_slot(F.col("sent_at"), gap))
-    slots = slotted.groupBy("guest_id", "slot").agg(
-        F.min("sent_at").alias("first"), F.max("sent_at").alias("last")
-    )
-    in_time = Window.partitionBy("guest_id").orderBy("slot")
-    continues = is_true(F.col("first") <= F.lag("last").over(in_time) + F.lit(gap))
-    starts = slots.withColumn("opens_at", F.when(~continues, F.col("first"))).select(
-        "guest_id", "slot", F.max("opens_at").over(in_time).alias("started_at")
-    )
+    sent_at = F.col("sent_at")
+    continues = is_true(sent_at <= F.col("sent_before") + F.lit(gap))
     stay = F.struct("property_id", "check_in", "check_out")
     return (
-        lookup(slotted, starts, ["guest_id", "slot"])
-        .groupBy("guest_id", "started_at")
+        OrderedGroups.by(requests, "guest_id", ["sent_at", SEQ])
+        .with_running(sent_before=previous(sent_at))
+        .with_running(started_at=running_max(F.when(~continues, sent_at)))
+        .rows.groupBy("guest_id", "started_at")
         .agg(
-            F.max("sent_at").alias("ended_at"),
+            F.max(sent_at).alias("ended_at"),
             F.count("*").alias("request_count"),
             (F.count("*") - F.count_distinct(stay)).alias("repeat_count"),
         )

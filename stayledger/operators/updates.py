@@ -13,7 +13,7 @@ from stayledger.operators.deletes import flag_referenced
 from stayledger.operators.joins import flag_existing
 from stayledger.operators.results import REASON, Mode, Result, enforce
 from stayledger.operators.validation import Values, check_keys, stored_values, value_reason
-from stayledger.schema import SEQ, Field, TableSpec
+from stayledger.schema import SEQ, Field, TableSpec, children_of
 from stayledger.sources.scratch import scratch_table
 
 UPDATED = "updated"
@@ -112,6 +112,21 @@ def apply_updates(db: Database, spec: TableSpec, updates: DataFrame, sets: Value
     return Result(db.with_tables(table.with_rows(rows)), accepted, judged.where(~passes))
 
 
+def merge_rows(db: Database, spec: TableSpec, merges: DataFrame) -> Database:
+    """Deletes rows in favour of others, and points their children at those.
+
+    ``merges`` has two columns: each id that goes, once, and a remaining id that takes its place.
+    """
+    merges = merges.toDF("_old_id", "_new_id")
+    remaining = db[spec].rows.join(merges, F.col(spec.key) == F.col("_old_id"), "left_anti")
+    db = db.with_tables(db[spec].with_rows(remaining))
+    for child, field in children_of(spec):
+        matched = db[child].rows.join(merges, F.col(field.name) == F.col("_old_id"), "left")
+        moved = matched.withColumn(field.name, F.coalesce("_new_id", field.name))
+        db = db.with_tables(db[child].with_rows(moved))
+    return db
+
+
 def overwrite_from(rows: DataFrame, struct: str) -> DataFrame:
     """Where the column ``struct`` is not null, its fields replace the columns of the same name."""
     new = F.col(struct)

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger import reasons, stages
+from stayledger.analytics import health, networks
 from stayledger.functions.stays import nights, status_is
 from stayledger.operators import deletes, updates
 from stayledger.operators.booking import backfill_prices
 from stayledger.operators.counter import repair_booking_count
 from stayledger.operators.results import REASON, Mode, Result
 from stayledger.plans.defaults import RUN_TIME
-from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS
+from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, USERS
 from stayledger.sources.database_folder import (
     DatabaseFolder,
     open_database,
@@ -23,6 +24,8 @@ from stayledger.sources.database_folder import (
     read_database,
 )
 from stayledger.sources.inputs import DELETE_REQUESTS, scan
+from stayledger.sources.scratch import scratch_table
+from stayledger.sources.store import Append
 
 PRICE = "price_per_night"
 
@@ -106,6 +109,29 @@ def cascade_delete_plan(spark: SparkSession, input_dir: str) -> DataFrame:
     return deletes.cascade_plan(read_database(spark, input_dir), requests)
 
 
+def delete_rows_cascading(
+    spark: SparkSession, input_dir: str, database_dir: str | None = None
+) -> DataFrame:
+    """Forces the delete requests through, as an erasure must, and counts what each table loses."""
+    folder = open_database(spark, input_dir, database_dir)
+    before = folder.load()
+    plan = deletes.cascade_plan(before, scan(spark, input_dir, DELETE_REQUESTS))
+    folder.save(deletes.delete_planned(before, plan), {"erased_rows": Append(plan)})
+    return health.count_differences(before, folder.load())
+
+
+def merge_duplicate_accounts(
+    spark: SparkSession, input_dir: str, database_dir: str | None = None
+) -> DataFrame:
+    """Moves each person's homes and bookings to their first account, and deletes the others."""
+    folder = open_database(spark, input_dir, database_dir)
+    before = folder.load()
+    people = networks.duplicate_accounts(before).select("user_id", "person_id")
+    extra = scratch_table(people.where(F.col("user_id") != F.col("person_id")))
+    folder.save(updates.merge_rows(before, USERS, extra), {"merged_accounts": Append(extra)})
+    return health.count_differences(before, folder.load())
+
+
 def purge_reviews_where(
     spark: SparkSession,
     input_dir: str,

@@ -1,5 +1,6 @@
 """What the jobs in :mod:`stayledger.plans.edits` return, in DuckDB SQL."""
 
+from stayledger.plans.insights_sql import DUPLICATE_ACCOUNTS
 from stayledger.plans.shared_sql import ROUNDED_CHANGES, VALID_REQUESTS, messages
 
 REPRICE_PROPERTIES = f"""
@@ -78,6 +79,34 @@ UNION ALL SELECT 'bookings', * FROM gone_bookings
 UNION ALL SELECT 'reviews', * FROM gone_reviews
 """
 
+_KEYS = {
+    "users": "user_id",
+    "rental_properties": "property_id",
+    "bookings": "booking_id",
+    "reviews": "review_id",
+}
+
+
+def _differences(table: str, updated: str = "false", deleted: str = "false") -> str:
+    return f"""SELECT '{table}' AS table_name, CAST(0 AS BIGINT) AS inserted,
+        count(*) FILTER (moves) AS updated, count(*) FILTER (goes) AS deleted,
+        count(*) - updated - deleted AS unchanged
+    FROM (SELECT {updated} AS moves, {deleted} AS goes FROM {table})"""
+
+
+DELETE_ROWS_CASCADING = f"WITH doomed AS ({CASCADE_DELETE_PLAN}) " + " UNION ALL ".join(
+    _differences(name, deleted=f"{key} IN (SELECT row_id FROM doomed WHERE table_name = '{name}')")
+    for name, key in _KEYS.items()
+)
+
+MERGE_DUPLICATE_ACCOUNTS = f"""
+WITH extra AS (SELECT user_id FROM ({DUPLICATE_ACCOUNTS}) WHERE user_id <> person_id)
+{_differences("users", deleted="user_id IN (FROM extra)")}
+UNION ALL {_differences("rental_properties", updated="host_id IN (FROM extra)")}
+UNION ALL {_differences("bookings", updated="guest_id IN (FROM extra)")}
+UNION ALL {_differences("reviews")}
+"""
+
 PURGE_REVIEWS_WHERE = """
 SELECT * FROM reviews WHERE (rating = 1 OR created_at < TIMESTAMP '2024-01-01') IS NOT TRUE
 """

@@ -14,7 +14,6 @@ from stayledger.schema import BOOKINGS, TABLES, TableSpec, table_named
 from stayledger.session import map_concurrently
 from stayledger.sources import csv_dump
 from stayledger.sources.database_folder import open_database, read_database
-from stayledger.sources.inputs import scan
 from stayledger.sources.scratch import new_folder
 from stayledger.sources.store import Replace
 
@@ -25,7 +24,7 @@ def create_database(
     """Loads an export into a new database folder and describes it. An existing one is kept."""
     folder = open_database(spark, input_dir, database_dir)
     if folder.version == 0:
-        folder.save(loading.create_tables(folder.load()))
+        folder.create_tables(folder.load())
     return describe_tables(folder.load())
 
 
@@ -38,8 +37,7 @@ def create_table(
     """Loads one exported table into a database folder, unless it is there, and reads it back."""
     folder, spec = open_database(spark, input_dir, database_dir), table_named(table)
     if not folder.has(spec.name):
-        created = loading.create_table(scan(spark, input_dir, spec), spec)
-        folder.save(folder.load().with_tables(created))
+        folder.create_tables(read_database(spark, input_dir), [spec])
     return folder.load()[spec].rows
 
 
@@ -112,7 +110,7 @@ def dump_and_restore_csv(
     dump_dir = dump_dir or new_folder(spark, "dump")
     csv_dump.dump_database(read_database(spark, input_dir), dump_dir)
     folder = open_database(spark, input_dir, database_dir)
-    folder.save(loading.create_tables(csv_dump.restore_database(spark, dump_dir)))
+    folder.create_tables(csv_dump.restore_database(spark, dump_dir))
 
     db = folder.load()
     guests = db.users.select(F.col("user_id").alias("guest_id"), F.col("name").alias("guest_name"))

@@ -11,10 +11,8 @@ from stayledger import stages
 from stayledger.analytics import catalog, scorecards
 from stayledger.analytics.reports import STANDARD_REPORTS
 from stayledger.operators.joins import union_all
-from stayledger.operators.loading import create_tables
 from stayledger.plans.defaults import RUN_TIME
 from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, TABLES, USERS, TableSpec
-from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, open_database
 from stayledger.sources.store import Replace, Write
 
@@ -95,10 +93,10 @@ def full_database_run(
             if not folder.has_run(stage.name):
                 stage.run(folder, input_dir, run_time)
 
-    if not folder.note("rows_loaded"):
-        db = folder.load() if folder.version else create_tables(folder.load())
-        sizes = map_concurrently(spark, lambda spec: (spec.name, db[spec].rows.count()), TABLES)
-        folder.save(db, notes={"rows_loaded": dict(sizes)})
+    if folder.version == 0:
+        folder.create_tables(folder.load())
+    if any(folder.rows_loaded(spec) is None for spec in TABLES):
+        raise ValueError(f"{database_dir} is in use, but was not created as a whole database")
     resume(EDITS)
     if not folder.note("reports_written"):
         folder.commit(_reports(folder), {"reports_written": True})
@@ -122,7 +120,7 @@ def _account(folder: DatabaseFolder, spec: TableSpec) -> DataFrame:
     table = folder.load()[spec]
     return table.rows.agg(F.count("*").alias("rows_after")).select(
         F.lit(spec.name).alias("table_name"),
-        F.lit(folder.note("rows_loaded")[spec.name]).cast("long").alias("rows_before"),
+        F.lit(folder.rows_loaded(spec)).cast("long").alias("rows_before"),
         affected("inserted", F.count("*")).alias("inserted"),
         affected("updated", F.count_distinct(spec.key)).alias("updated"),
         affected("deleted", F.count("*")).alias("deleted"),

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from copy import copy
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from stayledger.database import Database, Table, add_amounts
+from stayledger.operators.loading import create_table
 from stayledger.operators.results import Result
 from stayledger.schema import TABLES, Field, TableSpec, table_named
 from stayledger.session import map_concurrently
@@ -61,14 +63,34 @@ class DatabaseFolder(TableStore):
                 changed.append(table)
         table_notes = dict(map_concurrently(self.spark, _table_note, changed))
         self.commit(writes, {**table_notes, **(notes or {})})
+
+    def create_tables(self, source: Database, specs: Sequence[TableSpec] = TABLES) -> None:
+        """Stores tables of ``source`` as they are, or none if :func:`create_table` refuses one.
+
+        The source is read once; the checks run on what was written, before it is published.
+        """
+        draft = self.draft(
+            {spec.name: Replace(source[spec].rows.to(source[spec].spec.schema)) for spec in specs}
+            | {_increments(spec): Forget() for spec in specs}
+        )
+
+        def checked_notes(spec: TableSpec) -> list[tuple[str, Any]]:
+            table = create_table(draft.read(spec.name), source[spec].spec)
+            return [_table_note(table), (f"rows_loaded/{spec.name}", table.rows.count())]
+
+        self.publish(draft, dict(chain(*map_concurrently(self.spark, checked_notes, specs))))
+
+    def rows_loaded(self, spec: TableSpec) -> int | None:
+        """The rows that a table was created with; ``None`` if it was not created here."""
+        return self.note(f"rows_loaded/{spec.name}")
+
+    def publish(self, draft: TableStore, notes: Mapping[str, Any] | None = None) -> None:
+        super().publish(draft, {"base_dir": self._base_dir, **(notes or {})})
         for watcher in self._watchers:
             watcher(self.load())
 
-    def commit(self, writes: Mapping[str, Write], notes: Mapping[str, Any] | None = None) -> None:
-        super().commit(writes, {"base_dir": self._base_dir, **(notes or {})})
-
     def watch(self, watcher: Callable[[Database], None]) -> None:
-        """Shows ``watcher`` the database now and again after every save."""
+        """Shows ``watcher`` the database now and again after every commit."""
         self._watchers.append(watcher)
         watcher(self.load())
 
@@ -116,7 +138,7 @@ class DatabaseFolder(TableStore):
         name, increments = table.spec.name, _increments(table.spec)
         pending = {name: table.added, increments: table.increments}
         appends = {target: Append(rows) for target, rows in pending.items() if rows is not None}
-        can_append = self.has(name) and len(self.parts(increments)) < MAX_PENDING_INCREMENTS
+        can_append = self.has(name) and self.write_count(increments) < MAX_PENDING_INCREMENTS
         if table.rewritten or (appends and not can_append):
             return {name: Replace(table.rows), increments: Forget()}
         return appends

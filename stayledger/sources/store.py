@@ -7,8 +7,10 @@ lists the folders of each table, so a job that stops half-way leaves the previou
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import dataclass
 from typing import Any
 
@@ -49,12 +51,14 @@ class TableStore:
     """The latest commit of a folder, and the way to make the next.
 
     A folder takes one writer at a time. A writer that has missed a commit fails with
-    ``FileExistsError`` rather than undo it.
+    ``FileExistsError`` rather than undo it. Streams that share this object hold its ``lock`` from
+    their first read to their commit, and so take turns.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.files = Files(spark, folder)
+        self.lock = threading.RLock()
         self._state = {"version": 0, "tables": {}, "notes": {}}
         if commits := self.files.names_in("commits"):
             self._state = json.loads(self.files.read_text(f"commits/{commits[-1]}"))
@@ -75,6 +79,10 @@ class TableStore:
         """The Parquet folders that make up a table, oldest first."""
         return [self.files.location(part["folder"]) for part in self._parts(name)]
 
+    def write_count(self, name: str) -> int:
+        """How many writes a table's present rows come from."""
+        return sum(max(part["appends"], 1) for part in self._parts(name))
+
     def read(self, name: str) -> DataFrame:
         return self._read(name, self.parts(name))
 
@@ -87,6 +95,10 @@ class TableStore:
 
     def commit(self, writes: Mapping[str, Write], notes: Mapping[str, Any] | None = None) -> None:
         """Writes all tables side by side, then makes them and the notes visible in one step."""
+        self.publish(self.draft(writes), notes)
+
+    def draft(self, writes: Mapping[str, Write]) -> TableStore:
+        """The first half of a commit: a view of the written tables, to check before publishing."""
         tables = {
             name: entry for name, entry in self._state["tables"].items() if name not in writes
         }
@@ -94,12 +106,14 @@ class TableStore:
         entries = map_concurrently(
             self.spark, lambda name: self._write(name, writes[name]), written
         )
-        state = {
-            "version": self.version + 1,
-            "tables": {**tables, **dict(zip(written, entries, strict=True))},
-            "notes": {**self._state["notes"], **(notes or {})},
-        }
-        self.files.publish_text(f"commits/{state['version']:012d}.json", json.dumps(state))
+        tables.update(zip(written, entries, strict=True))
+        draft = copy(self)
+        draft._state = {**self._state, "version": self.version + 1, "tables": tables}
+        return draft
+
+    def publish(self, draft: TableStore, notes: Mapping[str, Any] | None = None) -> None:
+        state = {**draft._state, "notes": {**draft._state["notes"], **(notes or {})}}
+        self.files.publish_text(f"commits/{draft.version:012d}.json", json.dumps(state))
         self._state = state
 
     def _schema(self, name: str) -> StructType:

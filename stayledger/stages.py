@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -19,7 +19,7 @@ from stayledger.operators.joins import union_all
 from stayledger.operators.results import REASON, Mode, Result
 from stayledger.operators.updates import apply_updates
 from stayledger.operators.upserts import upsert_rows
-from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, SEQ, USERS
+from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, SEQ, TABLES, USERS
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder
 
@@ -29,17 +29,22 @@ class Stage:
     """A feed and what its messages do. ``name`` files the receipts and the quarantine.
 
     ``change`` takes the database, the new messages and the time for ``created_at`` defaults.
+    With ``only``, the stage reads just those columns, and skips messages that set none of them.
     """
 
     name: str
     feed: inputs.Feed
     change: Callable[[Database, DataFrame, datetime | None], Result]
+    only: tuple[str, ...] = ()
 
     def apply(
         self, folder: DatabaseFolder, deliveries: DataFrame, now: datetime | None = None
     ) -> None:
         """Commits the effect of those deliveries that the folder has not handled yet."""
-        folder.apply(self.name, deliveries, lambda db, messages: self.change(db, messages, now))
+        if self.only:
+            deliveries = deliveries.select(SEQ, *self.only).dropna(how="all", subset=self.only)
+        with folder.lock:
+            folder.apply(self.name, deliveries, lambda db, new: self.change(db, new, now))
 
     def run(self, folder: DatabaseFolder, input_dir: str, now: datetime | None = None) -> None:
         self.apply(folder, inputs.scan(folder.spark, input_dir, self.feed), now)
@@ -107,14 +112,11 @@ EDITED_REVIEWS = Stage(
         db, REVIEWS, rows, {"rating": F.col("rating"), "comment": F.col("comment")}
     ),
 )
-DELETES = Stage("deletes", inputs.DELETE_REQUESTS, lambda db, rows, _: delete_requested(db, rows))
-REVIEW_DELETES = Stage(
-    "review_deletes",
+DELETES = Stage(
+    "deletes",
     inputs.DELETE_REQUESTS,
-    lambda db, rows, _: delete_requested(db, rows.select(SEQ, REVIEWS.key)),
-)
-BOOKING_DELETES = Stage(
-    "booking_deletes",
-    inputs.DELETE_REQUESTS,
-    lambda db, rows, _: delete_requested(db, rows.select(SEQ, BOOKINGS.key)),
+    lambda db, rows, _: delete_requested(db, rows),
+    only=tuple(spec.key for spec in TABLES),
 )
+REVIEW_DELETES = replace(DELETES, name="review_deletes", only=(REVIEWS.key,))
+BOOKING_DELETES = replace(DELETES, name="booking_deletes", only=(BOOKINGS.key,))

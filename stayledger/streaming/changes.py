@@ -70,12 +70,13 @@ def update_ratings(edits: DataFrame, folder: DatabaseFolder) -> DataStreamWriter
             check_rating(batch)
             .where(F.col(REASON).isNull())
             .groupBy("review_id")
-            .agg(F.max_by("rating", SEQ).alias("rating"), F.max(SEQ).alias(SEQ))
+            .agg(F.max_by("rating", SEQ).alias("new_rating"), F.max(SEQ).alias("new_seq"))
         )
-        current = REVIEW_RATINGS.read(folder, among=latest.select("review_id"))
-        current = current.withColumnsRenamed({"rating": "before", SEQ: "set_by"})
-        newer = latest.join(current, "review_id").where(~is_true(F.col("set_by") >= F.col(SEQ)))
-        return _rating_writes(folder, newer)
+        newer = REVIEW_RATINGS.read(folder, among=latest).where(
+            ~is_true(F.col(SEQ) >= F.col("new_seq"))
+        )
+        edited = {"before": F.col("rating"), "rating": F.col("new_rating"), SEQ: F.col("new_seq")}
+        return _rating_writes(folder, newer.withColumns(edited))
 
     return commit_each_batch(edits, folder, RATING_TALLIES.name, writes_for)
 

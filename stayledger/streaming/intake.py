@@ -28,16 +28,24 @@ from stayledger.streaming.tables import checkpointed, commit_each_batch
 GATED_REVIEWS = {"accepted": "gated_reviews/accepted", "rejected": "gated_reviews/rejected"}
 
 
+def follow_stage(
+    stream: DataFrame, folder: DatabaseFolder, stage: stages.Stage, now: datetime | None = None
+) -> DataStreamWriter:
+    """Runs any stage on each batch of its feed."""
+    writer = checkpointed(stream, folder, stage.name)
+    return writer.foreachBatch(lambda batch, _: stage.apply(folder, batch, now))
+
+
 def take_bookings(requests: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
     """Books valid requests. Bookings, last id, counters and quarantine are one commit per batch."""
-    return _run_stage(requests, folder, stages.NEW_BOOKINGS)
+    return follow_stage(requests, folder, stages.NEW_BOOKINGS)
 
 
 def take_reviews(
     submissions: DataFrame, folder: DatabaseFolder, now: datetime | None = None
 ) -> DataStreamWriter:
     """Stores sound reviews, one per booking, stamped with ``now`` or the time of their batch."""
-    return _run_stage(submissions, folder, stages.NEW_REVIEWS, now)
+    return follow_stage(submissions, folder, stages.NEW_REVIEWS, now)
 
 
 def gate_ratings(submissions: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
@@ -64,10 +72,3 @@ def counted_bookings(folder: DatabaseFolder) -> DataFrame:
     """The booked requests, each with the number booked at its property up to and including it."""
     receipts = OrderedGroups.by(folder.receipts(stages.NEW_BOOKINGS.name), "property_id", [SEQ])
     return receipts.with_running(**{BOOKING_COUNT.name: position()}).rows
-
-
-def _run_stage(
-    stream: DataFrame, folder: DatabaseFolder, stage: stages.Stage, now: datetime | None = None
-) -> DataStreamWriter:
-    writer = checkpointed(stream, folder, stage.name)
-    return writer.foreachBatch(lambda batch, _: stage.apply(folder, batch, now))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayledger.functions.times import timestamp
 from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.sessions import sessionize
 from stayledger.sources.inputs import unseen
@@ -53,12 +54,17 @@ def current_sessions(store: TableStore, among: DataFrame | None = None) -> DataF
 def _revised_sessions(store: TableStore, arrived: DataFrame, gap: timedelta) -> DataFrame:
     reach = arrived.groupBy("guest_id").agg((F.min("sent_at") - F.lit(gap)).alias("reach"))
     reopened = cut_lineage(
-        lookup(current_sessions(store, among=reach.select("guest_id")), reach, "guest_id")
+        current_sessions(store, among=reach)
         .where(F.col("ended_at") >= F.col("reach"))
         .select("guest_id", "started_at")
     )
+    earliest = reopened.agg(F.min("started_at")).first()[0]
+    if earliest is None:
+        return sessionize(arrived, gap)
+
+    sent_at = F.col("sent_at")
+    recent = store.read(SESSION_REQUESTS).where(sent_at >= timestamp(earliest))
     since = reopened.groupBy("guest_id").agg(F.min("started_at").alias("since"))
-    sent_at, earliest = F.col("sent_at"), reopened.agg(F.min("started_at")).scalar()
-    recent = store.read(SESSION_REQUESTS).where(sent_at >= earliest)
     earlier = lookup(recent, since, "guest_id", "inner").where(sent_at >= F.col("since"))
-    return union_all([sessionize(earlier.drop("since").unionByName(arrived), gap), reopened])
+    requests = cut_lineage(earlier.drop("since")).unionByName(arrived)
+    return union_all([sessionize(requests, gap), reopened])

@@ -32,15 +32,19 @@ class KeyedTable:
     newest_by: tuple[str, ...] = ()
 
     def read(self, store: TableStore, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match the distinct key columns in ``among``."""
+        """The current rows, or only those that match ``among``, joined to its other columns.
+
+        ``among`` is grouped by some of the key columns.
+        """
         rows = store.read(self.name)
         if among is not None:
-            rows = lookup(rows, among, among.columns, "left_semi")
-        return rows if len(store.parts(self.name)) == 1 else self._fold(rows)
+            shared = [name for name in self.key if name in among.columns]
+            rows = lookup(rows, among, shared, "inner")
+        return rows if store.write_count(self.name) == 1 else self._fold(rows)
 
     def merge(self, store: TableStore, changes: DataFrame) -> dict[str, Write]:
         """The write that merges ``changes``, one row per key, into the table."""
-        if len(store.parts(self.name)) < MAX_UNFOLDED_BATCHES:
+        if store.write_count(self.name) < MAX_UNFOLDED_BATCHES:
             return {self.name: Append(changes)}
         return {self.name: Replace(self._fold(store.read(self.name).unionByName(changes)))}
 
@@ -77,7 +81,8 @@ def commit_each_batch(
 
     def process(batch: DataFrame, number: int) -> None:
         if number > store.note(progress, -1):
-            store.commit(writes_for(batch, number), {progress: number})
+            with store.lock:
+                store.commit(writes_for(batch, number), {progress: number})
         else:
             # Stateful operators only save their state when their output is read to the end.
             batch.write.format("noop").mode("append").save()

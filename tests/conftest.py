@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from stayledger.operators.ordering import LARGE_GROUP_SETTING
+from stayledger.operators.groups import LARGE_GROUP_SETTING
 from stayledger.session import build_session
 from stayledger.sources.inputs import read_export
 from tests.awkward import awkward_tables

@@ -11,7 +11,6 @@ from stayledger.operators.booking import add_booking
 from stayledger.operators.counter import add_booking_counter, repair_booking_count
 from stayledger.operators.deletes import delete_where
 from stayledger.operators.inserts import insert_rows
-from stayledger.operators.loading import create_tables
 from stayledger.operators.results import ConstraintViolation, Mode
 from stayledger.operators.updates import add_column, apply_updates, update_where
 from stayledger.operators.upserts import upsert_rows
@@ -212,12 +211,3 @@ def test_an_added_column_fills_old_and_new_rows_and_is_added_once(spark, db):
     db = add_column(db, USERS, "language", StringType(), "de")
     db = insert_rows(db, USERS, literal_rows(spark, [{"name": "A", "email": "a"}])).db
     assert tuples(db.users, "language") == [("en",)] * 4
-
-
-@pytest.mark.parametrize(
-    "users, reason",
-    [([user(1), user(1)], "duplicate_key"), ([user(1), user(2, name=None)], "not_null")],
-)
-def test_a_broken_export_is_refused(make_db, users, reason):
-    with pytest.raises(ConstraintViolation, match=reason):
-        create_tables(make_db(users=users))

@@ -78,6 +78,16 @@ def test_rows_of_another_shape_are_not_appended(spark, database_dir):
         store.commit({"a": Append(spark.range(1).toDF("other"))})
 
 
+@pytest.mark.parametrize(
+    "users, reason",
+    [([user(1), user(1)], "duplicate_key"), ([user(1), user(2, name=None)], "not_null")],
+)
+def test_a_broken_export_creates_nothing(spark, make_input, database_dir, users, reason):
+    with pytest.raises(ConstraintViolation, match=reason):
+        lifecycle.create_database(spark, make_input(users=users), database_dir)
+    assert DatabaseFolder(spark, database_dir).table_names == []
+
+
 def test_an_existing_database_is_left_alone(spark, make_input, database_dir):
     described = tuples(lifecycle.create_database(spark, make_input(**STORED), database_dir))
     assert tuples(lifecycle.create_database(spark, make_input(), database_dir)) == described

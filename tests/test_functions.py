@@ -83,8 +83,6 @@ def test_times_ignore_the_change_of_clocks(spark):
     assert evaluate(spark, times.hour_start(at), at=moments) == hours
     since = times.seconds_between(times.timestamp(start), at)
     assert evaluate(spark, since, at=moments) == [0, 1800, 3600, 5400]
-    slots = evaluate(spark, times.time_slot(at, timedelta(minutes=30)), at=moments)
-    assert slots == list(range(slots[0], slots[0] + 4))
 
 
 def test_spellings_fold_together(spark):

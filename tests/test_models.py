@@ -219,6 +219,9 @@ def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_inp
         home(11, 3, **{**cabin, "title": "New! Snug Cabin", "address": "1 Row"}),
         home(12, 3, 300, **{**cabin, "description": None}),
         home(13, 3, title=""),
+        home(20, 4, **cabin, address="5 Upper Quay Road"),
+        home(21, 4, 90, **cabin, address="Quay Rd. 5"),
+        home(22, 4, **cabin, address="6 Upper Quay Road"),
     ]
     input_dir = make_input(
         rental_properties=listings,
@@ -227,6 +230,7 @@ def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_inp
     )
     matched = predictions.relisted_properties(spark, input_dir)
     homes = dict(tuples(matched, "property_id", "home_id"))
-    assert homes == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6, 7: 7, 10: 10, 11: 10, 12: 12, 13: 13}
+    repeats = {2: 1, 3: 1, 11: 10, 21: 20}
+    assert homes == {row["property_id"]: row["property_id"] for row in listings} | repeats
     pooled = tuples(predictions.home_scorecard(spark, input_dir))[0]
     assert pooled == (1, "Bright Loft", 3, 2, 30, 2, 3.5)

@@ -73,10 +73,19 @@ def test_a_search_reaches_the_files(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(max_guests,2)" in pushed
 
 
-@pytest.mark.parametrize("name", ["top_properties_per_city", "also_booked_properties"])
-def test_top_lists_are_trimmed_before_they_are_shuffled(spark, small_dir, plan_of, name):
+@pytest.mark.parametrize(
+    "name, keys",
+    [
+        ("top_properties_per_city", {"city"}),
+        ("also_booked_properties", {"guest_id", "property_id"}),
+        ("recommend_properties", {"guest_id"}),
+    ],
+)
+def test_large_groups_are_trimmed_before_they_are_shuffled(
+    spark, small_dir, as_if_large, plan_of, name, keys
+):
     plan = final(plan_of(JOBS[name](spark, small_dir)))
-    assert len(re.findall(r"WindowGroupLimit .* Partial", plan)) == plan.count("Window [") > 0
+    assert set(re.findall(r"WindowGroupLimit \[(\w+)#.* Partial", plan)) == keys
 
 
 @pytest.mark.parametrize(

@@ -1,9 +1,12 @@
 """Every job whose result SQL can state gives that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stayledger.jobs import JOBS
 from tests.comparison import assert_same_table, run_sql, stated_sql
+from tests.conftest import AS_IF_LARGE
 
 STATED = [name for name in JOBS if stated_sql(name)]
 
@@ -21,25 +24,38 @@ TRICKY_WHEN_EMPTY = [
     "stream_booking_count",
     "stream_rating_gate",
 ]
+CASES = [
+    *[(tables, name) for tables in ("medium_dir", "awkward_dir") for name in STATED],
+    *[("empty_dir", name) for name in TRICKY_WHEN_EMPTY],
+]
 
 
-def check(spark, name, input_dir):
-    assert_same_table(JOBS[name](spark, input_dir).toArrow(), run_sql(stated_sql(name), input_dir))
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected cases, running a few at a time, each in a session of its own."""
 
+    def run(name, input_dir, settings):
+        session = spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        return JOBS[name](session, input_dir).toArrow()
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_spread_over_tasks(spark, awkward_dir, as_if_large, name):
-    check(spark, name, awkward_dir)
+    selected = {item.name for item in request.session.items}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (tables, name): pool.submit(
+            run, name, request.getfixturevalue(tables), AS_IF_LARGE if "awkward" in tables else {}
+        )
+        for tables, name in CASES
+        if f"test_result[{tables}-{name}]" in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", TRICKY_WHEN_EMPTY)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+@pytest.mark.parametrize("tables, name", CASES)
+def test_result(request, results, tables, name):
+    expected = run_sql(stated_sql(name), request.getfixturevalue(tables))
+    assert_same_table(results[tables, name].result(), expected)
 
 
 def test_cities_come_largest_first(spark, medium_dir):

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from stayledger import stages
 from stayledger.jobs import JOBS
 from stayledger.schema import BOOKINGS
+from stayledger.session import map_concurrently
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder, open_database
 from stayledger.sources.files import Files
@@ -106,6 +107,9 @@ def test_ordered_arrival_with_late_copies(awkward_dir, deliver, name):
         copies = rng.sample(rows[:start], start // 2)
         folder = deliver(awkward_dir, source, job, rows[start:end][::-1] + copies)
     check_final(read(folder), name, awkward_dir)
+    if job is intake.take_bookings:
+        check_final(folder.load().bookings, "bookings_after_requests", awkward_dir)
+        check_final(folder.load().properties, "counters_after_requests", awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["stream_request_outcomes", "stream_booking_intake"])
@@ -141,6 +145,24 @@ def test_an_export_of_many_old_files_is_streamed_where_it_lies(spark, tmp_path,
     assert folder.version == 3 and not folder.files.exists("replays")
 
 
+def test_two_streams_take_turns_on_one_database(spark, awkward_dir, tmp_path, database_dir):
+    folder, writers = open_database(spark, awkward_dir, database_dir), []
+    for source, job in [
+        (inputs.BOOKING_REQUESTS, intake.take_bookings),
+        (inputs.PRICE_CHANGES, partial(intake.follow_stage, stage=stages.NEW_PRICES)),
+    ]:
+        inbox = str(tmp_path / source.name)
+        inputs.scan(spark, awkward_dir, source).write.parquet(inbox)
+        writers.append(job(read_inbox(spark, inbox, source), folder))
+    map_concurrently(spark, catch_up, writers)
+
+    properties = DatabaseFolder(spark, database_dir).load().properties
+    check_final(properties, "counters_after_requests", awkward_dir)
+    prices = ["property_id", "price_per_night"]
+    repriced = run_sql(stated_sql("reprice_properties"), awkward_dir)
+    assert_same_table(properties.select(prices).toArrow(), repriced.select(prices))
+
+
 def test_counts_are_current_after_each_batch(empty_dir, deliver):
     def counts_after(*property_ids):
         rows = [stay(0, property_id, 1) for property_id in property_ids]
