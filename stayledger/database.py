@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, replace
 from functools import cache
 
@@ -80,10 +80,12 @@ class Table:
 class Database:
     """Users, properties, bookings and reviews at one moment.
 
-    ``batch_size`` is the number of rows about to be checked against them, if it was counted.
+    ``revision`` tells a database folder which of its states this one stems from. ``batch_size`` is
+    the number of rows about to be checked against the tables, if it was counted.
     """
 
     tables: Mapping[str, Table]
+    revision: Hashable = None
     batch_size: int | None = None
 
     @classmethod

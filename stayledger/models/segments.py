@@ -44,7 +44,8 @@ def segment_guests(bookings: DataFrame, segments: int) -> DataFrame:
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
     points = guests.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.01).fit(points)
+    # The block solver fails when there are fewer different guests than segments.
+    model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.01, solver="row").fit(points)
 
     centres = model.clusterCenters()
     by_bookings = sorted(range(len(centres)), key=lambda cluster: tuple(centres[cluster]))

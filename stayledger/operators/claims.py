@@ -74,5 +74,6 @@ def _beaten_among_earliest(claims: DataFrame, count: int) -> DataFrame:
                 taken.update(row["claim"] for row in wanted)
         yield pa.RecordBatch.from_pylist(beaten, schema)
 
+    # The limit bounds the one task. Claims behind it are left for the next pass, not dropped.
     earliest = claims.orderBy("turn").limit(count)
     return earliest.repartition(1).sortWithinPartitions("turn").mapInArrow(walk, claims.schema)

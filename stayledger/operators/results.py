@@ -21,6 +21,9 @@ class Mode(str, Enum):
     QUARANTINE = "quarantine"
     """Each row is a statement of its own: the bad one is set aside and the others go through."""
 
+    def __str__(self) -> str:
+        return self.value
+
 
 class ConstraintViolation(Exception):
     """A write was refused. ``row`` is the first row that breaks a rule."""

@@ -38,7 +38,7 @@ def upsert_rows(
     """
     table = db[spec]
     spec = table.spec
-    if not spec.field(on).unique or spec.key in rows.columns:
+    if not spec.field(on).unique or spec.key in (on, *rows.columns):
         raise ValueError(f"{spec.name} can only be merged on a unique column other than its id")
     values = inserted_values(rows, spec, now)
     stored = stored_values(rows, spec, values)

@@ -71,7 +71,8 @@ def reset_and_reload(
             *[F.when(loaded, F.col(f"new_{field.name}")).alias(name) for field, name in parents],
         )
 
-    folder.save(db, {f"quarantine/reload_{spec.name}": Replace(left_out(spec)) for spec in TABLES})
+    quarantine = {f"quarantine/reload_{spec.name}": Replace(left_out(spec)) for spec in TABLES}
+    folder.save(db, {**folder.forgetting_messages(), **quarantine})
     return union_all(id_map(spec) for spec in TABLES)
 
 
@@ -82,7 +83,7 @@ def truncate_cascade(spark: SparkSession, input_dir: str) -> DataFrame:
 
     def trial(truncated: TableSpec) -> DataFrame:
         folder = open_database(spark, input_dir)
-        folder.save(deletes.truncate_cascade(before, truncated))
+        folder.save(deletes.truncate_cascade(folder.load(), truncated))
         written = folder.load()
         # Sharing the untouched tables between the trials finds their last ids only once.
         after = [(written if folder.has(spec.name) else before)[spec] for spec in TABLES]

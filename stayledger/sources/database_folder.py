@@ -47,31 +47,29 @@ class DatabaseFolder(TableStore):
         else:
             base = read_database(self.spark, self._base_dir)
         held = [self._open(spec) for spec in TABLES if self.has(spec.name)]
-        return Database(base.tables, batch_size).with_tables(*held)
-
-    def save(
-        self,
-        db: Database,
-        also: Mapping[str, Write] | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
+        return Database(base.tables, self._revision(), batch_size).with_tables(*held)
+
+    def save(self, db: Database, also: Mapping[str, Write] | None = None) -> None:
         """Commits what has changed in ``db`` since :meth:`load`, together with ``also``."""
+        if db.revision != self._revision():
+            raise ValueError("this is not the folder's present database; load it again")
         writes, changed = dict(also or {}), []
         for table in db.tables.values():
             if table_writes := self._writes(table):
                 writes.update(table_writes)
                 changed.append(table)
-        table_notes = dict(map_concurrently(self.spark, _table_note, changed))
-        self.commit(writes, {**table_notes, **(notes or {})})
+        self.commit(writes, dict(map_concurrently(self.spark, _table_note, changed)))
 
     def create_tables(self, source: Database, specs: Sequence[TableSpec] = TABLES) -> None:
         """Stores tables of ``source`` as they are, or none if :func:`create_table` refuses one.
 
         The source is read once; the checks run on what was written, before it is published.
         """
+        if existing := [spec.name for spec in specs if self.has(spec.name)]:
+            raise FileExistsError(f"{self.files.root} already holds {existing}")
+        tables = [source[spec] for spec in specs]
         draft = self.draft(
-            {spec.name: Replace(source[spec].rows.to(source[spec].spec.schema)) for spec in specs}
-            | {_increments(spec): Forget() for spec in specs}
+            {table.spec.name: Replace(table.rows.to(table.spec.schema)) for table in tables}
         )
 
         def checked_notes(spec: TableSpec) -> list[tuple[str, Any]]:
@@ -111,6 +109,11 @@ class DatabaseFolder(TableStore):
         receipts = {f"receipts/{stage}": Append(result.accepted)}
         self.save(result.db, {**receipts, **quarantined(stage, result.rejected)})
 
+    def forgetting_messages(self) -> dict[str, Write]:
+        """The writes that drop all receipts and quarantines, so that feeds can be applied anew."""
+        logs = [name for name in self.table_names if name.startswith(("receipts/", "quarantine/"))]
+        return dict.fromkeys(logs, Forget())
+
     def has_run(self, stage: str) -> bool:
         return self.has(f"receipts/{stage}")
 
@@ -122,6 +125,10 @@ class DatabaseFolder(TableStore):
         """What ``stage`` has rejected, as it was sent, with a ``reason``."""
         return self.read(f"quarantine/{stage}")
 
+    def _revision(self) -> tuple[str, ...]:
+        names = [name for spec in TABLES for name in (spec.name, _increments(spec))]
+        return (self.files.root, *chain(*map(self.parts, names)))
+
     def _open(self, spec: TableSpec) -> Table:
         note = self.note(f"tables/{spec.name}")
         for name, dtype, default in note["added_columns"]:

@@ -12,7 +12,7 @@ from stayledger.analytics.reports import STANDARD_REPORTS
 from stayledger.operators.inserts import insert_rows
 from stayledger.operators.results import ConstraintViolation, Mode
 from stayledger.operators.updates import add_column
-from stayledger.plans import edits, intake, lifecycle, reports, workflows
+from stayledger.plans import audits, edits, intake, lifecycle, reports, workflows
 from stayledger.schema import BOOKINGS, REVIEWS, TABLES, USERS
 from stayledger.sources import database_folder, scratch
 from stayledger.sources.database_folder import DatabaseFolder, open_database
@@ -139,6 +139,38 @@ def test_an_added_column_keeps_its_default_in_the_folder(spark, make_input, data
     assert tuples(result.accepted, "user_id", "language") == [(3, "en")]
 
 
+def test_a_change_cannot_be_saved_twice(spark, make_input):
+    folder = open_database(spark, make_input(**STORED))
+    db = insert_rows(folder.load(), USERS, literal_rows(spark, [{"name": "A", "email": "a"}])).db
+    folder.commit({"unrelated": Replace(spark.range(1))})
+    folder.save(db)
+    with pytest.raises(ValueError, match="load it again"):
+        folder.save(db)
+
+
+def test_a_restore_never_replaces_stored_tables(spark, make_input, database_dir):
+    lifecycle.create_table(spark, make_input(**STORED), database_dir)
+    with pytest.raises(FileExistsError, match="bookings"):
+        lifecycle.dump_and_restore_csv(spark, make_input(), database_dir)
+
+
+def test_feeds_apply_anew_after_a_reload(spark, make_input, database_dir):
+    input_dir = make_input(**STORED, booking_requests=[request(1, 2, 1)])
+    assert tuples(intake.booking_intake(spark, input_dir, database_dir), "booking_id") == [(6,)]
+    lifecycle.reset_and_reload(spark, input_dir, database_dir)
+    assert tuples(intake.booking_intake(spark, input_dir, database_dir), "booking_id") == [(2,)]
+
+
+@pytest.mark.parametrize("job", [edits.delete_rows_cascading, edits.merge_duplicate_accounts])
+def test_removing_parents_leaves_no_new_orphans(spark, awkward_dir, database_dir, job):
+    assert job(spark, awkward_dir, database_dir).where("table_name = 'users'").first().deleted > 0
+    before, after = (
+        set(tuples(audits.foreign_key_violations(spark, folder)))
+        for folder in (awkward_dir, database_dir)
+    )
+    assert after <= before
+
+
 def test_a_purge_keeps_the_last_id(spark, make_input, database_dir):
     input_dir = make_input(**STORED)
     for _ in range(2):

@@ -172,9 +172,12 @@ def test_segments_explain_half_of_the_spread(spark, request, folder):
     assert scores.unexplained_spread(result.to_pandas()) < 0.5
 
 
-def test_equal_guests_share_a_segment(spark, make_input):
-    input_dir = make_input(bookings=[stay(guest, 1, guest) for guest in range(7)])
-    assert tuples(predictions.guest_segments(spark, input_dir), "segment") == [(0,)] * 7
+@pytest.mark.parametrize("nights", [[1], [1] * 7, [1, 1, 5], [1, 3, 9, 27]])
+def test_fewer_kinds_of_guest_than_segments(spark, make_input, nights):
+    input_dir = make_input(bookings=[stay(key, 1, key, 0, n) for key, n in enumerate(nights)])
+    result = predictions.guest_segments(spark, input_dir)
+    kinds = sorted(set(nights))
+    assert tuples(result, "mean_nights", "segment") == [(n, kinds.index(n)) for n in nights]
 
 
 def test_a_planted_complaint_is_found_where_it_was_planted(spark, make_input):
