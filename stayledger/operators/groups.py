@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from stayledger.operators.joins import lookup
 from stayledger.session import shuffle_partitions
 
-# Session setting: a group with more rows than this is spread over several tasks.
+# A group is large if it has more rows than an average shuffle partition, and more than this.
+SMALLEST_LARGE_GROUP = 10_000
+# Session setting for a fixed number of rows in place of that rule.
 LARGE_GROUP_SETTING = "spark.stayledger.largeGroupRows"
-DEFAULT_LARGE_GROUP_ROWS = 100_000
 
 
 def split_large_groups(
@@ -25,10 +26,15 @@ def split_large_groups(
     than an average partition, so one task handles it well.
     """
     spark = rows.sparkSession
-    threshold = int(spark.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
     sizes = (rows if sized_by is None else sized_by).groupBy(key).count()
+    partitions = shuffle_partitions(spark)
+    if fixed := spark.conf.get(LARGE_GROUP_SETTING, None):
+        threshold = F.lit(int(fixed))
+    else:
+        average = sizes.agg(F.sum("count")).scalar() / partitions
+        threshold = F.greatest(average, F.lit(SMALLEST_LARGE_GROUP))
     largest = sizes.where(F.col("count") > threshold).orderBy(F.desc("count"))
-    keys = largest.limit(shuffle_partitions(spark)).select(key).toArrow()
+    keys = largest.limit(partitions).select(key).toArrow()
     if keys.num_rows == 0:
         return rows, None
     large = F.broadcast(spark.createDataFrame(keys))

@@ -65,10 +65,10 @@ def review_themes(spark: SparkSession, input_dir: str, min_reviews: int = 5) ->
 
 
 def relisted_properties(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The home behind every listing. Those that share a ``home_id`` are one home listed again."""
+    """The listings of homes that are on offer more than once. Each home has one ``home_id``."""
     homes = relistings.match_listings(read_database(spark, input_dir).properties)
-    return homes.select(
-        "property_id", "home_id", "listing_count", "host_id", "title", "city", "address"
+    return homes.where("listing_count > 1").select(
+        "home_id", "listing_count", "property_id", "host_id", "title", "city", "address"
     )
 
 

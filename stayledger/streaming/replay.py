@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -44,27 +45,42 @@ def replay(
     """Delivers an exported table or feed to ``job`` in about ``batches`` parts.
 
     An export of enough files is streamed where it lies. If it has fewer, or must arrive
-    ``in_order`` of its key, it is cut into ranges of the key once, and these are moved to an inbox
-    one by one. Either way, a replay that was stopped goes on where it left off.
+    ``in_order`` of its key, a copy is first cut into ranges of the key. Either way, a replay that
+    was stopped goes on where it left off when it is started again on the same ``work_dir``.
     """
     rows, files = scan(spark, input_dir, source), Files(spark, work_dir)
-    if not files.exists("waiting"):
+    _bind_to_export(files, Files(spark, path_of(input_dir, source)).root)
+
+    def run(folder: str, files_per_batch: int | None = None) -> None:
+        catch_up(job(read_inbox(spark, folder, source, files_per_batch)))
+
+    if not files.exists("ranges"):
         if not in_order and (file_count := len(rows.inputFiles())) > batches:
-            export = path_of(input_dir, source)
-            catch_up(job(read_inbox(spark, export, source, file_count // batches)))
+            run(path_of(input_dir, source), math.ceil(file_count / batches))
             return
         draft = f"_drafts/{uuid.uuid4().hex}"
         _write_ranges(rows, source.key, batches, files.location(draft))
-        files.move(draft, "waiting")
-
-    def run() -> None:
-        catch_up(job(read_inbox(spark, files.location("inbox"), source)))
+        files.move(draft, "ranges")
 
+    ranges = files.names_in("ranges")
+    if not in_order:
+        file_count = sum(len(files.names_in(f"ranges/{name}")) for name in ranges)
+        run(files.location("ranges"), math.ceil(file_count / batches))
+        return
+    # A file source goes by modification time, so each range is only shown to it in its turn.
     if files.exists("inbox"):
-        run()
-    for name in files.names_in("waiting"):
-        files.move(f"waiting/{name}", f"inbox/{name}")
-        run()
+        run(files.location("inbox"))
+    for name in ranges:
+        files.move(f"ranges/{name}", f"inbox/{name}")
+        run(files.location("inbox"))
+
+
+def _bind_to_export(files: Files, export: str) -> None:
+    """A checkpoint belongs to one source, so a second export would be skipped without a word."""
+    if not files.exists("export"):
+        files.publish_text("export", export)
+    elif (first := files.read_text("export")) != export:
+        raise ValueError(f"this stream replays {first}; use read_inbox to follow new files")
 
 
 def _write_ranges(rows: DataFrame, key: str, count: int, folder: str) -> None:

@@ -6,18 +6,11 @@ from contextlib import contextmanager
 
 import pytest
 
-from stayledger.operators.groups import LARGE_GROUP_SETTING
 from stayledger.session import build_session
 from stayledger.sources.inputs import read_export
 from tests.awkward import awkward_tables
 from tests.rows import arrow_table, write_input
-
-# Small inputs then take the paths that large ones take on a cluster.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    LARGE_GROUP_SETTING: "3",
-}
+from tests.tuning import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -233,7 +233,7 @@ def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_inp
     )
     matched = predictions.relisted_properties(spark, input_dir)
     homes = dict(tuples(matched, "property_id", "home_id"))
-    repeats = {2: 1, 3: 1, 11: 10, 21: 20}
-    assert homes == {row["property_id"]: row["property_id"] for row in listings} | repeats
-    pooled = tuples(predictions.home_scorecard(spark, input_dir))[0]
-    assert pooled == (1, "Bright Loft", 3, 2, 30, 2, 3.5)
+    assert homes == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 20: 20, 21: 20}
+    pooled = tuples(predictions.home_scorecard(spark, input_dir))
+    assert [row[0] for row in pooled] == [1, 4, 5, 6, 7, 10, 12, 13, 20, 22]
+    assert pooled[0] == (1, "Bright Loft", 3, 2, 30, 2, 3.5)

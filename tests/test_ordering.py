@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stayledger.operators import ordering
+from stayledger.operators.groups import split_large_groups
 from stayledger.operators.ids import assign_ids
 from tests.rows import tuples
 
@@ -67,3 +68,11 @@ def test_values_carry_over_slices_that_a_filter_has_emptied(rows):
     window = Window.partitionBy("key").orderBy("at")
     plain = rows.where(filled).select("*", F.row_number().over(window), F.lead("at").over(window))
     assert tuples(sliced.rows) == tuples(plain)
+
+
+def test_a_group_is_large_when_it_outgrows_an_average_partition(spark):
+    number = F.col("id")
+    key = F.when(number < 15_000, -1).when(number < 60_000, number).alias("key")
+    ordinary, large = split_large_groups(spark.range(90_000).select(key), "key")
+    assert (ordinary.count(), tuples(large.groupBy("key").count())) == (60_000, [(None, 30_000)])
+    assert split_large_groups(spark.range(900).select(key), "key")[1] is None

@@ -6,7 +6,7 @@ import pytest
 
 from stayledger.jobs import JOBS
 from tests.comparison import assert_same_table, run_sql, stated_sql
-from tests.conftest import AS_IF_LARGE
+from tests.tuning import AS_IF_LARGE
 
 STATED = [name for name in JOBS if stated_sql(name)]
 

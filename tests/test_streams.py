@@ -132,7 +132,7 @@ def test_a_failure_around_a_commit_loses_and_repeats_nothing(
     check_final(JOBS[name](spark, awkward_dir, database_dir), name, awkward_dir)
 
 
-def test_an_export_of_many_old_files_is_streamed_where_it_lies(spark, tmp_path, database_dir):
+def test_many_old_files_are_streamed_where_they_lie(spark, tmp_path, empty_dir, database_dir):
     export = tmp_path / "bookings.parquet"
     export.mkdir()
     for number in range(6):
@@ -142,7 +142,9 @@ def test_an_export_of_many_old_files_is_streamed_where_it_lies(spark, tmp_path,
     for _ in range(2):
         assert tuples(JOBS["stream_booking_count"](spark, str(tmp_path), database_dir)) == [(1, 6)]
     folder = DatabaseFolder(spark, database_dir)
-    assert folder.version == 3 and not folder.files.exists("replays")
+    assert folder.version == 3 and folder.files.names_in("replays/count_bookings") == ["export"]
+    with pytest.raises(ValueError, match="this stream replays"):
+        JOBS["stream_booking_count"](spark, empty_dir, database_dir)
 
 
 def test_two_streams_take_turns_on_one_database(spark, awkward_dir, tmp_path, database_dir):
