@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.operators.joins import lookup, union_all
 from stayledger.sources.scratch import cut_lineage, scratch_table
 
+# How many Arrow batches of edges, of 10,000 by default, a task holds at a time.
+BATCHES_IN_MEMORY = 200
+
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
     """Edges that connect all nodes with the same non-null value.
@@ -36,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if unsettled.isEmpty():
             break
         stars.append(lookup(edges, unsettled, "low", "left_anti"))
-        edges = scratch_table(_small_star(_large_star(edges, unsettled)))
+        edges = scratch_table(_local_stars(_small_star(_large_star(edges, unsettled))))
 
     members = union_all([*stars, edges]).toDF("node", "component")
     if stars:
@@ -52,33 +60,45 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ``edges`` has one row per ``source`` and ``target``, with a ``weight``, and is read several
     times. A node without outgoing edges spreads its score over all nodes.
 
-    A score is a base, equal for all nodes, plus what arrives along edges. Nodes that nothing
-    points to never hold more than the base, so their edges are summed once and only the edges
-    that start at a target take part in the iterations.
+    Each iteration hands every node the same base amount, which then travels along the edges. So a
+    score is the last base plus all earlier ones, each as many hops on as it is old. The loop only
+    follows an even amount hop by hop. After the first hop, that leaves out the many edges from
+    nodes that nothing points to, and no iteration has to wait for a global sum.
     """
-    node_count = max(nodes.count(), 1)
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = lookup(edges, totals, "source").select(
-        "source", "target", (F.col("weight") / F.col("total")).alias("share")
-    )
-    pull = cut_lineage(shares.groupBy("target").agg(F.sum("share").alias("share")))
-    targets = pull.select(F.col("target").alias("source"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    shares = lookup(edges, totals, "source").select("source", "target", share)
+
+    def hop(loaded_edges: DataFrame) -> DataFrame:
+        arriving = F.sum(F.col("share") * F.col("amount")).alias("amount")
+        return cut_lineage(loaded_edges.groupBy("target").agg(arriving).toDF("source", "amount"))
+
+    waves = [hop(shares.withColumn("amount", F.lit(1.0)))]
     # Not cached by source: a fixed partitioning would pin all edges of a hub to one task.
-    relays = scratch_table(lookup(shares, targets, "source", "left_semi"))
+    relays = scratch_table(lookup(shares, waves[0], "source", "left_semi"))
+    while len(waves) < iterations:
+        waves.append(hop(relays.join(waves[-1], "source")))
+    travelled = union_all(wave.withColumn("hops", F.lit(n)) for n, wave in enumerate(waves, 1))
+
+    sizes = dict(travelled.groupBy("hops").agg(F.sum("amount")).collect())
+    bases = F.lit(_bases_by_age(sizes, max(nodes.count(), 1), iterations))
+    inflows = travelled.groupBy(F.col("source").alias("node")).agg(
+        F.sum(F.col("amount") * F.get(bases, "hops")).alias("inflow")
+    )
+    score = bases[0] + F.coalesce("inflow", F.lit(0.0))
+    return nodes.join(inflows, "node", "left").select(*nodes.columns, score.alias("score"))
 
-    base, inflow = 1 / node_count, pull.toDF("node", "inflow").limit(0)
-    for _ in range(iterations):
-        relayed = relays.join(inflow, F.col("source") == F.col("node")).select(
-            "target", (F.col("share") * F.col("inflow")).alias("amount")
-        )
-        amounts = pull.select("target", (F.col("share") * base).alias("amount")).union(relayed)
-        received = amounts.groupBy(F.col("target").alias("node"))
-        inflow = cut_lineage(received.agg((damping * F.sum("amount")).alias("inflow")))
-        # Scores add up to 1, so whatever does not arrive along an edge is spread evenly.
-        base = (1 - (inflow.agg(F.sum("inflow")).first()[0] or 0)) / node_count
 
-    score = base + F.coalesce("inflow", F.lit(0.0))
-    return nodes.join(inflow, "node", "left").select(*nodes.columns, score.alias("score"))
+def _bases_by_age(sizes: dict[int, float], node_count: int, iterations: int) -> list[float]:
+    """The base of each iteration, last first. ``sizes`` is what a base of 1 yields after each hop.
+
+    Scores add up to 1, so a base spreads whatever does not arrive along an edge.
+    """
+    bases = []
+    for _ in range(iterations + 1):
+        arriving = sum(base * sizes.get(age, 0) for age, base in enumerate(bases, start=1))
+        bases.insert(0, (1 - arriving) / node_count)
+    return bases
 
 
 def _unsettled_nodes(edges: DataFrame) -> DataFrame:
@@ -103,3 +123,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     moved = lookup(edges, edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("lowest").alias("low")).distinct()
+
+
+def _local_stars(edges: DataFrame) -> DataFrame:
+    """Turns edges that happen to be in the same task into stars, keeping what is connected.
+
+    As the loop goes on, the remaining edges fill ever fewer tasks, so this saves most late passes.
+    """
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := list(islice(batches, BATCHES_IN_MEMORY)):
+            table = pa.Table.from_batches(held)
+            nodes, ends = np.unique(np.concatenate(table.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root != root[root]).any():
+                    root = root[root]
+            moved = nodes != nodes[root]
+            yield pa.record_batch([nodes[moved], nodes[root][moved]], names=table.column_names)
+
+    return edges.mapInArrow(shrink, edges.schema)

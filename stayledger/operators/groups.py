@@ -59,8 +59,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position``.
 
-    Spark trims each group to ``count`` rows in every task before it shuffles, so this is safe for
-    groups of any size.
+    For a ``count`` of up to 1,000, Spark trims each group in every task before it shuffles, so
+    this is safe for groups of any size.
     """
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("position", place).where(F.col("position") <= count)

@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
-from stayledger.operators.graphs import connected_components, link_by_shared_value
+from stayledger.operators.graphs import connected_components, link_by_shared_value, page_rank
 from stayledger.plans.insights import duplicate_accounts
 from tests.rows import tuples, user
 
@@ -24,7 +26,11 @@ def components_by_loop(edges):
     return sorted((node, root(node), sizes[root(node)]) for node in parents)
 
 
-def test_components_of_chains_hubs_and_tangles(spark, as_if_large):
+@pytest.mark.parametrize("edges_in_memory", [1, 50, 10_000])
+def test_components_of_chains_hubs_and_tangles(
+    spark, as_if_large, settings, monkeypatch, edges_in_memory
+):
+    monkeypatch.setattr("stayledger.operators.graphs.BATCHES_IN_MEMORY", edges_in_memory)
     rng = random.Random(1)
     shuffled = rng.sample(range(200), 200)
     edges = [
@@ -35,10 +41,26 @@ def test_components_of_chains_hubs_and_tangles(spark, as_if_large):
         (5000, 5000),
     ]
     table = pa.table(list(map(list, zip(*edges))), names=["one", "other"])
-    found = connected_components(spark.createDataFrame(table))
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        found = connected_components(spark.createDataFrame(table))
     assert tuples(found, "node", "component", "size") == components_by_loop(edges)
 
 
+@pytest.mark.parametrize("iterations", [0, 1, 5])
+def test_page_rank_equals_the_power_method(spark, iterations):
+    edges = {"source": [0, 1, 1, 2, 3], "target": [1, 2, 4, 1, 3], "weight": [1, 3, 1, 2, 7]}
+    weights = np.zeros((6, 6))
+    weights[edges["source"], edges["target"]] = edges["weight"]
+    weights[weights.sum(axis=1) == 0] = 1
+    scores = np.full(6, 1 / 6)
+    for _ in range(iterations):
+        scores = 0.2 / 6 + 0.8 * scores @ (weights / weights.sum(axis=1, keepdims=True))
+
+    nodes = spark.range(6).toDF("node")
+    ranked = page_rank(nodes, spark.createDataFrame(pa.table(edges)), iterations, damping=0.8)
+    assert [score for _, score in tuples(ranked)] == pytest.approx(scores, rel=1e-12)
+
+
 def test_a_value_shared_by_many_gives_one_edge_each(spark):
     rows = spark.range(1000).selectExpr("id", "'same' AS value")
     assert link_by_shared_value(rows, "id", "value").count() == 1000
