@@ -231,6 +231,13 @@ def test_the_full_run_survives_a_stop_before_every_commit(
     assert all(folder.has(f"reports/{report.__name__}") for report in STANDARD_REPORTS)
 
 
+def test_the_full_run_refuses_a_half_made_database(spark, make_input, database_dir):
+    input_dir = make_input(**STORED)
+    lifecycle.add_booking_counter(spark, input_dir, database_dir)
+    with pytest.raises(ValueError, match="not created as a whole"):
+        workflows.full_database_run(spark, input_dir, database_dir)
+
+
 def test_scratch_space_is_the_configured_folder(spark):
     shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     table = scratch.scratch_table(spark.range(3))
@@ -238,6 +245,14 @@ def test_scratch_space_is_the_configured_folder(spark):
     assert len(places) > 1 and all(shared in place for place in places)
 
 
+def test_a_local_session_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -182,5 +182,6 @@ def test_a_late_request_unites_two_sessions(empty_dir, deliver):
         return [row[1:] for row in tuples(sessions.current_sessions(folder))]
 
     apart = [(minute(at), minute(at), 1, 0) for at in (0, 100, 160, 191)]
-    assert sessions_after(0, 100, 160, 191) == apart
+    assert sessions_after(0, 100, 160) == apart[:3]
+    assert sessions_after(191) == apart
     assert sessions_after(130) == [apart[0], (minute(100), minute(160), 3, 2), apart[3]]
