@@ -31,6 +31,8 @@ ADDRESS_ABBREVIATIONS = {
     "st": "street",
     "ter": "terrace",
 }
+# Words that an address can lose or swap and still lead to the same door.
+ADDRESS_FILLERS = (*ADDRESS_ABBREVIATIONS.values(), "flat", "no", "number", "unit")
 
 
 def match_listings(properties: DataFrame) -> DataFrame:
@@ -40,11 +42,11 @@ def match_listings(properties: DataFrame) -> DataFrame:
     abbreviations in addresses. Two listings in one city are then the same home if they have
 
     * the same host and address, and the same description or a similar title and the same size;
-    * the same host, title, description and size, and a similar address with the same numbers;
+    * the same host, title, description, size, street name and numbers;
     * the same host, title, description, size and price, and no two addresses that differ; or
     * the same address, title and description, under any host.
 
-    Texts are similar if they are equal once each has lost at most one word. Every rule is a key
+    Titles are similar if they are equal once each has lost at most one word. Every rule is a key
     that matching listings share, so listings are grouped by keys and never compared in pairs.
     """
     listings = properties.select(
@@ -72,16 +74,15 @@ def _address_keys(listings: DataFrame) -> DataFrame:
         _variants(F.col("title")), lambda title: _key("address", "host_id", "max_guests", title)
     )
     numbers = F.regexp_extract_all("address", F.lit(r"\p{N}+"), 0)
-    names = F.sort_array(F.array_except(F.split("address", " "), numbers))
-    by_address = F.transform(
-        _variants(names),
-        lambda street: _key("host_id", "title", "description", "max_guests", numbers, street),
-    )
+    fillers = F.concat(numbers, F.lit(list(ADDRESS_FILLERS)))
+    street = F.sort_array(F.array_except(F.split("address", " "), fillers))
     by_description = F.array(
-        _key("address", "host_id", "description"), _key("address", "title", "description")
+        _key("address", "host_id", "description"),
+        _key("host_id", "title", "description", "max_guests", street, numbers),
+        _key("address", "title", "description"),
     )
     described = F.col("description").isNotNull()
-    keys = F.when(described, F.concat(by_title, by_address, by_description)).otherwise(by_title)
+    keys = F.when(described, F.concat(by_title, by_description)).otherwise(by_title)
     located = listings.where(F.col("address").isNotNull())
     return located.select("property_id", F.explode(keys).alias("key"))
 

@@ -32,10 +32,11 @@ def insert_rows(
     mode: Mode = Mode.STRICT,
     now: datetime | None = None,
 ) -> Result:
-    """Inserts rows that give some of a table's columns, in any convertible type.
+    """Inserts rows that give some of a table's columns, in any type that converts.
 
     Accepted rows get their defaults and consecutive ids in ``seq`` order; rejected ones use up no
     id. Rows may bring their own ids in strict mode only, and then raise the table's last id.
+    Columns that the table does not have are not stored, but stay on the rejected rows.
     """
     spec = db[spec].spec
     if spec.key in rows.columns and Mode(mode) is not Mode.STRICT:

@@ -46,13 +46,11 @@ def preview_update(db: Database, spec: TableSpec, condition: Column, sets: Value
 
     # A key that keeps its value is not checked again.
     changed = {name: F.when(~value.eqNullSafe(F.col(name)), value) for name, value in new.items()}
+    orphans_children = None
     if spec.key in sets:
         judged = flag_referenced(db, spec, judged, "_referenced")
-        pinned = F.when(
-            F.col("_referenced") & changed[spec.key].isNotNull(), reasons.STILL_REFERENCED
-        )
-        judged = judged.withColumn(REASON, F.coalesce(REASON, pinned))
-    judged = check_keys(db, spec, judged, changed, order=spec.key)
+        orphans_children = F.col("_referenced") & changed[spec.key].isNotNull()
+    judged = check_keys(db, spec, judged, changed, spec.key, orphans_children)
 
     applies = matched & F.col(REASON).isNull()
     outcome = F.when(applies, UPDATED).when(matched, F.col(REASON)).otherwise(UNMATCHED)

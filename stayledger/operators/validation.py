@@ -109,13 +109,19 @@ def flag_parents(db: Database, spec: TableSpec, rows: DataFrame, new: Values) ->
 
 
 def check_keys(
-    db: Database, spec: TableSpec, judged: DataFrame, new: Values, order: str | None
+    db: Database,
+    spec: TableSpec,
+    judged: DataFrame,
+    new: Values,
+    order: str | None,
+    orphans_children: Column | None = None,
 ) -> DataFrame:
     """Adds duplicate and foreign key failures to the ``reason`` of rows that have none yet.
 
     ``new`` holds converted values; null is never checked. A unique value belongs to the stored
     row that has it, or else to the first row by ``order`` that passes every other check, so a
     rejected row blocks nothing. Without ``order``, rows are compared with stored ones only.
+    ``orphans_children`` marks the rows that would give up an id which others refer to.
     """
     rows = flag_parents(db, spec, judged, new).withColumn("_taken", F.lit(False))
     dangling = any_of(
@@ -123,8 +129,12 @@ def check_keys(
         for name, value in new.items()
         if spec.field(name).refers_to
     )
+    broken_link = F.when(dangling, reasons.FOREIGN_KEY)
+    if orphans_children is not None:
+        broken_link = broken_link.when(orphans_children, reasons.STILL_REFERENCED)
+
     turn = F.col(order) if order else F.lit(None).cast("long")
-    eligible_turn = F.when(F.col(REASON).isNull() & ~dangling, turn).alias("_turn")
+    eligible_turn = F.when(F.col(REASON).isNull() & broken_link.isNull(), turn).alias("_turn")
     for name, value in new.items():
         if spec.field(name).unique:
             rows = rows.withColumn("_claim", value)
@@ -133,10 +143,8 @@ def check_keys(
             taken = F.col("_taken") | F.col("_stored") | (F.col("_first_turn") < turn)
             rows = lookup(rows, owners, "_claim").withColumn("_taken", taken).select(rows.columns)
 
-    reason = first_that_holds(
-        {reasons.DUPLICATE_KEY: F.col("_taken"), reasons.FOREIGN_KEY: dangling}
-    )
-    return rows.withColumn(REASON, F.coalesce(REASON, reason)).select(judged.columns)
+    reason = F.coalesce(REASON, F.when(F.col("_taken"), reasons.DUPLICATE_KEY), broken_link)
+    return rows.withColumn(REASON, reason).select(judged.columns)
 
 
 def classify_rejects(

@@ -19,7 +19,7 @@ from stayledger.schema import BOOKING_COUNT, BOOKINGS, SEQ, TableSpec
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder, open_database
 from stayledger.streaming import changes, intake, sessions, totals
-from stayledger.streaming.replay import replay
+from stayledger.streaming.replay import replay, state_sized_for
 
 BATCHES = 3
 
@@ -29,7 +29,8 @@ def stream_booking_count(
 ) -> DataFrame:
     """A live count of the bookings that arrive for each property."""
     folder = open_database(spark, input_dir, database_dir)
-    _replay(input_dir, BOOKINGS, totals.count_bookings, folder, batches)
+    with state_sized_for(inputs.scan(spark, input_dir, BOOKINGS)):
+        _replay(input_dir, BOOKINGS, totals.count_bookings, folder, batches)
     return totals.BOOKING_COUNTS.read(folder)
 
 

@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Outcome = TypeVar("Outcome")
 
 MAX_CONCURRENT_ACTIONS = 8
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # No result depends on these settings; they only make the jobs faster and tidier.
 SETTINGS = {
@@ -36,7 +37,7 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def map_concurrently(

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger.schema import TableSpec
+from stayledger.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from stayledger.sources.files import Files
 from stayledger.sources.inputs import Feed, path_of, scan
 
@@ -33,6 +35,22 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
+@contextmanager
+def state_sized_for(rows: DataFrame) -> Iterator[None]:
+    """Streams started within get no more state partitions than a replay of ``rows`` can use.
+
+    Adaptive execution cannot merge state partitions, and each costs several files per batch.
+    """
+    spark = rows.sparkSession
+    configured = shuffle_partitions(spark)
+    useful = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
+    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(configured, useful))
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+
+
 def replay(
     spark: SparkSession,
     input_dir: str,

@@ -26,7 +26,10 @@ COUNTED_REQUESTS = "counted_requests"
 
 
 def count_bookings(bookings: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
-    """Keeps :data:`BOOKING_COUNTS`, the bookings that have arrived for each property id."""
+    """Keeps :data:`BOOKING_COUNTS`, the bookings that have arrived for each property id.
+
+    The counts live in Spark's streaming state. Use its RocksDB store if they outgrow memory.
+    """
     return commit_each_batch(
         bookings_per_property(bookings),
         folder,

@@ -136,6 +136,7 @@ def test_one_overflowing_price_cancels_a_strict_update_only(db):
         (BOOKINGS, "guest_id", 99, "foreign_key"),
         (BOOKINGS, "check_in", "2026", "invalid_value"),
         (USERS, "user_id", 50, "still_referenced"),
+        (USERS, "user_id", 2, "duplicate_key"),
     ],
 )
 def test_updated_values_are_checked(db, spec, column, value, reason):

@@ -222,9 +222,10 @@ def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_inp
         home(11, 3, **{**cabin, "title": "New! Snug Cabin", "address": "1 Row"}),
         home(12, 3, 300, **{**cabin, "description": None}),
         home(13, 3, title=""),
-        home(20, 4, **cabin, address="5 Upper Quay Road"),
-        home(21, 4, 90, **cabin, address="Quay Rd. 5"),
-        home(22, 4, **cabin, address="6 Upper Quay Road"),
+        home(20, 4, **cabin, address="5 Quay Road, flat 1"),
+        home(21, 4, 90, **cabin, address="Quay 5/1"),
+        home(22, 4, **cabin, address="6 Quay Road, flat 1"),
+        home(23, 4, **cabin, address="5 Mill Road, flat 1"),
     ]
     input_dir = make_input(
         rental_properties=listings,
@@ -235,5 +236,5 @@ def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_inp
     homes = dict(tuples(matched, "property_id", "home_id"))
     assert homes == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 20: 20, 21: 20}
     pooled = tuples(predictions.home_scorecard(spark, input_dir))
-    assert [row[0] for row in pooled] == [1, 4, 5, 6, 7, 10, 12, 13, 20, 22]
+    assert [row[0] for row in pooled] == [1, 4, 5, 6, 7, 10, 12, 13, 20, 22, 23]
     assert pooled[0] == (1, "Bright Loft", 3, 2, 30, 2, 3.5)

@@ -165,6 +165,14 @@ def test_two_streams_take_turns_on_one_database(spark, awkward_dir, tmp_path, da
     assert_same_table(properties.select(prices).toArrow(), repriced.select(prices))
 
 
+def test_a_small_replay_keeps_few_state_partitions(spark, settings, small_dir, database_dir):
+    with settings({"spark.sql.shuffle.partitions": "5000"}):
+        JOBS["stream_booking_count"](spark, small_dir, database_dir, batches=1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    partitions = Files(spark, database_dir).names_in("streams/booking_counts/checkpoint/state/0")
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_counts_are_current_after_each_batch(empty_dir, deliver):
     def counts_after(*property_ids):
         rows = [stay(0, property_id, 1) for property_id in property_ids]
