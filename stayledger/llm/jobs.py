@@ -9,16 +9,26 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger.llm.chat import expand_replies, restore_conversations
 from stayledger.llm.decontamination import find_contamination
+from stayledger.llm.line_dedup import dedup_lines
 from stayledger.llm.mixing import Source, plan_mix
 from stayledger.llm.near_duplicates import near_duplicate_groups
+from stayledger.llm.quality_classifier import score_quality
 from stayledger.llm.quality_rules import judge_documents
 from stayledger.llm.token_output import read_token_ids, write_token_ids
+from stayledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from stayledger.sources.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 2
 WEIGHT_CYCLE = (5, 2, 1)
+URL_RULES = (
+    Rule("net", "/", BLOCK),
+    Rule("example.net", "/en/", ALLOW),
+    Rule("example.com", "/de/", BLOCK),
+    Rule("org", "/fr/", ALLOW),
+)
 
 
 def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -45,6 +55,27 @@ def export_token_ids(
     return read_token_ids(spark, output_dir, with_ids=False)
 
 
+def audit_chat_examples(turns: DataFrame) -> DataFrame:
+    """Formats ``turns`` and reads the examples back, as counts and digests to hold against them."""
+    restored = restore_conversations(expand_replies(turns, keep_unanswered=True))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return restored.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("trained_text").cast("long").alias("loss_chars"),
+        F.sha2("trained_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def cotrained_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Scores every document by its text and by its source, language and length."""
+    docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
+    length_class = F.floor(2 * F.log2(F.col("n_chars") + 1.0))
+    return score_quality(docs, labels, metadata=[F.col("source"), F.col("lang"), length_class])
+
+
 def packed_token_ids(
     spark: SparkSession,
     input_dir: str,
@@ -61,6 +92,13 @@ def host_quality_rules(spark: SparkSession, input_dir: str, host: str = "source"
     return judge_documents(read_corpus_table(spark, input_dir, "documents"), F.col(host))
 
 
+def fuzzy_line_dedup(
+    spark: SparkSession, input_dir: str, radius: int = 3, min_similarity: float = 0.8
+) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
+    return dedup_lines(read_corpus_table(spark, input_dir, "documents"), radius, min_similarity)
+
+
 def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:
     """How much of each document repeats benchmark items, which items, and where."""
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
@@ -76,6 +114,12 @@ def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 1
     )
 
 
+def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    judged = judge_urls(read_corpus_table(spark, input_dir, "pages"), rule_table(spark, URL_RULES))
+    return judged.select("row.page_id", "host", "path", "rule", "verdict")
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, by source weights."""
     return plan_mix(read_corpus_table(spark, input_dir, "documents"), cycling_weights).usage()
