@@ -31,7 +31,7 @@ class Limits:
 
     min_words: int = 10
     max_repeat_words: int = 20
-    max_symbols: int = 50
+    max_symbols: int = 25
     max_dup_lines: int = 60
     max_host_failure_rate: float = 0.5
 
