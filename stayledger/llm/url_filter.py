@@ -45,14 +45,14 @@ def judge_urls(
     long list. Only the few that pass are joined to the rules, on the whole digest.
 
     A null URL, or one without ``://``, has an empty host and path. Ports and user names are part of
-    the host. Rules without a host are ignored, a null path is empty, and an unknown action is an
-    error. Repeated pages each get their row, and repeated rules count once.
+    the host. Rules without a host or action are ignored, a null path is empty, and an unknown action
+    is an error. Repeated pages each get their row, and repeated rules count once.
     """
     listed = _listed(rules)
     depths, lengths, unknown = listed.agg(
         F.collect_set(F.size(_labels())),
         F.collect_set(F.length("path")),
-        F.count_if(~F.coalesce(F.col("action").isin(ALLOW, BLOCK), F.lit(False))),
+        F.count_if(~F.col("action").isin(ALLOW, BLOCK)),
     ).first()
     if unknown or default not in (ALLOW, BLOCK):
         raise ValueError(f"an action must be {ALLOW!r} or {BLOCK!r}")
@@ -91,10 +91,10 @@ def _digest(host: str, path: str) -> Column:
 
 
 def _listed(rules: DataFrame) -> DataFrame:
-    plain = rules.select(
-        ascii_lower(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "action"
-    )
-    return scratch_table(plain.where("host != ''").distinct().select("*", _digest("host", "path")))
+    host, path = ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
+    usable = rules.where("host != '' AND action IS NOT NULL")
+    plain = usable.select(host.alias("host"), path.alias("path"), "action").distinct()
+    return scratch_table(plain.select("*", _digest("host", "path")))
 
 
 def _expressions(addressed: DataFrame, depths: list[int], lengths: list[int]) -> DataFrame:
