@@ -2,39 +2,25 @@
 
 from __future__ import annotations
 
-import math
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.frames import broadcast_if_few
-from stayledger.sources.scratch import scratch_table
+from stayledger.llm.frames import broadcast_if_few, stored
 
-LINKS_PER_TASK = 500_000
+# Links mostly form stars around their lowest node, which these first passes close at once.
+PASSES_BY_NODE_ORDER = 3
 
 
 def label_components(links: DataFrame) -> DataFrame:
     """Gives every linked ``node`` a ``component``, which is one of the nodes connected to it.
 
-    ``links`` has the long columns ``a`` and ``b``. This is the randomised contraction of Bögeholz,
-    Brand and Todor, "In-database connected component analysis" (2020): every node merges into the
-    first of itself and its neighbours, in an order that is drawn anew for each pass. Chains need
-    logarithmically many passes, and the links of a hub are reduced before they are shuffled.
+    ``links`` is a stored table with the long columns ``a`` and ``b``. This is the randomised
+    contraction of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020):
+    every node merges into the first of itself and its neighbours, in an order that is drawn anew
+    for each pass. Chains need logarithmically many passes, and the links of a hub are reduced
+    before they are shuffled.
     """
-    links, merges = scratch_table(_simplified(links)), []
-    while count := links.count():
-        tasks = math.ceil(count / LINKS_PER_TASK)
-        leaders = scratch_table(_leaders(links, seed=len(merges)).coalesce(tasks))
-        merges.append(leaders)
-        leaders = broadcast_if_few(leaders, at_most=2 * count)
-        contracted = relabel(relabel(links, "a", leaders), "b", leaders)
-        links = scratch_table(_simplified(contracted).coalesce(tasks))
-    if not merges:
-        return links.toDF("node", "component")
-    # Last pass first, so that each join is only as large as its own pass.
-    labels = reduce(lambda later, earlier: compose(earlier, later), reversed(merges))
-    return labels if len(merges) == 1 else scratch_table(labels)
+    return _contracted(links.select("a", "b"), links.count(), passes=0)
 
 
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -48,14 +34,25 @@ def compose(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return relabel(earlier, "component", later)
 
 
-def _simplified(links: DataFrame) -> DataFrame:
-    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+def _contracted(links: DataFrame, count: int, passes: int) -> DataFrame:
+    if not count:
+        return links.toDF("node", "component").limit(0)
+    leaders = stored(_leaders(links, passes), 2 * count)
+    few_leaders = broadcast_if_few(leaders, 2 * count)
+    moved = relabel(relabel(links, "a", few_leaders), "b", few_leaders).where("a != b")
+    moved = moved.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    remaining = stored(moved.distinct(), count)
+    if not (left := remaining.count()):
+        return leaders
+    later = broadcast_if_few(_contracted(remaining, left, passes + 1), 2 * left)
+    return stored(compose(leaders, later), 2 * count)
+
 
+def _leaders(links: DataFrame, passes: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        # The hash of one long is a bijection, so no two nodes tie.
+        return F.col(node) if passes < PASSES_BY_NODE_ORDER else F.xxhash64(F.lit(passes), node)
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    # The hash of one long is a bijection, so no two nodes tie.
-    rank = {name: F.xxhash64(F.lit(seed), name) for name in ("a", "b", "leader")}
-    leader = F.when(rank["a"] < rank["b"], F.col("a")).otherwise(F.col("b"))
+    leader = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), leader.alias("leader"))
-    return ends.groupBy("node").agg(F.min_by("leader", rank["leader"]).alias("component"))
+    return ends.groupBy("node").agg(F.min_by("leader", rank("leader")).alias("component"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The most rows, each of a few numbers, that are sent to every executor.
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_SETTING = "spark.stayledger.llm.maxBroadcastRows"
+ROWS_PER_FILE = 200_000
 
 
 def whole_text() -> Column:
@@ -62,6 +64,11 @@ def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= limit else rows
 
 
+def stored(rows: DataFrame, at_most: int) -> DataFrame:
+    """A scratch table made from at most so many narrow rows, in no more files than those fill."""
+    return scratch_table(rows.coalesce(math.ceil(max(at_most, 1) / ROWS_PER_FILE)))
+
+
 def with_start(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
     """Adds ``start``, the sum of ``size`` over all rows that come earlier in ``order``.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.components import compose, label_components, relabel
-from stayledger.llm.frames import broadcast_if_few
+from stayledger.llm.frames import broadcast_if_few, stored
 from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
 
@@ -60,24 +60,26 @@ def group_close(
     """The ``component`` of every ``node`` that is linked to another.
 
     ``items`` is a stored table with a unique long ``node`` and its ``fingerprint``. Two nodes are
-    linked if they differ in at most ``radius`` bits and ``confirm``, a filter on rows with the
-    nodes ``a`` and ``b``, keeps them.
+    linked if they differ in at most ``radius`` bits and ``confirm`` keeps them. That takes a stored
+    table of pairs of nodes ``a`` and ``b``, and returns a stored table of some of its rows.
 
     The components are exact, yet a large group of near copies is never expanded into its pairs.
     First each member of a bucket is compared with the bucket's pivot alone, which connects nearly
     all of such a group. Then only those members are compared that are still in different groups.
     """
     members = _shared_buckets(items, masks)
+    n_members = members.count()
     close = members.where(_distance("fingerprint", "pivot_fingerprint") <= radius)
     with_pivot = close.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    rough = label_components(confirm(with_pivot))
+    rough = label_components(confirm(stored(with_pivot, n_members)))
+    few_rough = broadcast_if_few(rough)
 
     # In a bucket of two, the pivot has met the only other member.
     unsettled = members.where(F.col("size") > 2).withColumn("component", F.col("node"))
-    bridges = confirm(_bridges(relabel(unsettled, "component", broadcast_if_few(rough)), radius))
+    bridges = confirm(_bridges(relabel(unsettled, "component", few_rough), n_members, radius))
     merged = label_components(bridges.select("a_component", "b_component").toDF("a", "b"))
-    newly_linked = merged.join(rough, "node", "left_anti")
-    return scratch_table(compose(rough, merged).unionByName(newly_linked))
+    newly_linked = merged.join(few_rough, "node", "left_anti")
+    return scratch_table(compose(rough, broadcast_if_few(merged)).unionByName(newly_linked))
 
 
 def _distance(left: str, right: str) -> Column:
@@ -94,15 +96,15 @@ def _shared_buckets(items: DataFrame, masks: Sequence[int]) -> DataFrame:
     ]
     entries = items.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = scratch_table(sizes.where(F.col("size") > 1))
+    shared = stored(sizes.where(F.col("size") > 1), items.count() * len(masks))
     members = scratch_table(entries.join(broadcast_if_few(shared), "bucket"))
     pivots = members.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.min_by("fingerprint", "node").alias("pivot_fingerprint")
     )
-    return scratch_table(lookup(members, pivots, "bucket").where(F.col("node") != F.col("pivot")))
+    return stored(lookup(members, pivots, "bucket").where("node != pivot"), members.count())
 
 
-def _bridges(members: DataFrame, radius: int) -> DataFrame:
+def _bridges(members: DataFrame, at_most: int, radius: int) -> DataFrame:
     """The close pairs ``a``, ``b`` of bucket mates that lie in different components.
 
     Such a pair has an end outside the largest component of its bucket, so only those members
@@ -117,15 +119,16 @@ def _bridges(members: DataFrame, radius: int) -> DataFrame:
         return columns.toDF("bucket", "slice", name, f"{name}_fingerprint", f"{name}_component")
 
     outside = lookup(members, largest, "bucket").where("component != largest.component")
-    searchers = side(outside, "a", F.explode(F.sequence(F.lit(0), slices - 1)))
+    searchers = side(stored(outside, at_most), "a", F.explode(F.sequence(F.lit(0), slices - 1)))
     searched = side(members, "b", F.pmod(F.xxhash64("node"), slices))
     pairs = searchers.join(searched, ["bucket", "slice"]).where(
         (F.col("a_component") != F.col("b_component"))
         & (_distance("a_fingerprint", "b_fingerprint") <= radius)
     )
-    return pairs.select(
+    unordered = pairs.select(
         F.least("a", "b").alias("a"),
         F.greatest("a", "b").alias("b"),
         F.least("a_component", "b_component").alias("a_component"),
         F.greatest("a_component", "b_component").alias("b_component"),
-    ).distinct()
+    )
+    return scratch_table(unordered.distinct())

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.components import relabel
-from stayledger.llm.frames import broadcast_if_few, document_key, one_per_key, whole_text
+from stayledger.llm.frames import broadcast_if_few, document_key, one_per_key, stored, whole_text
 from stayledger.llm.hamming import BITS, covering_masks, group_close
 from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
@@ -66,7 +66,7 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, radius: int) -> Da
         raise ValueError("a shingle needs a word, and the radius cannot be negative")
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     prints = scratch_table(docs.select(document_key().alias("doc"), fingerprint))
-    distinct = scratch_table(prints.select("fingerprint").distinct())
+    distinct = stored(prints.select("fingerprint").distinct(), prints.count())
     groups = group_close(
         distinct.withColumn("node", F.col("fingerprint")), covering_masks(radius), radius
     )
