@@ -96,17 +96,16 @@ def unescaped(text: Column) -> Column:
 def parsed(formatted: Column) -> Column:
     """The original ``role`` and ``text`` of each turn in a formatted text."""
 
-    def original(fields: Column) -> Column:
+    def original(turn: Column) -> Column:
+        fields = F.split(turn, f"{TURN_START}|{TEXT_START}")
         return F.struct(unescaped(fields[1]).alias("role"), unescaped(fields[2]).alias("text"))
 
-    turns = F.array_remove(F.split(formatted, TURN_END), "")
-    return F.transform(turns, lambda turn: let(F.split(turn, f"{TURN_START}|{TEXT_START}"), original))
+    return F.transform(F.array_remove(F.split(formatted, TURN_END), ""), original)
 
 
 def _formatted(turn: Column) -> Column:
-    return F.concat(
-        F.lit(TURN_START), escaped(turn.role), F.lit(TEXT_START), escaped(turn.text), F.lit(TURN_END)
-    )
+    role, text = escaped(turn.role), escaped(turn.text)
+    return F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
 
 
 def _spread(conversations: DataFrame, bytes_per_task: int) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.chat import expand_replies, restore_conversations
 from stayledger.llm.decontamination import find_contamination
+from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.line_dedup import dedup_lines
 from stayledger.llm.mixing import Source, plan_mix
 from stayledger.llm.near_duplicates import near_duplicate_groups
@@ -76,6 +77,11 @@ def cotrained_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     return score_quality(docs, labels, metadata=[F.col("source"), F.col("lang"), length_class])
 
 
+def license_scan(spark: SparkSession, input_dir: str, table: str = "files") -> DataFrame:
+    """The licence of every file in a table of ids, paths and texts."""
+    return scan_licenses(read_corpus_table(spark, input_dir, table))
+
+
 def packed_token_ids(
     spark: SparkSession,
     input_dir: str,
@@ -92,6 +98,11 @@ def host_quality_rules(spark: SparkSession, input_dir: str, host: str = "source"
     return judge_documents(read_corpus_table(spark, input_dir, "documents"), F.col(host))
 
 
+def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A training example for every reply in the conversations, with the span to train on."""
+    return expand_replies(read_corpus_table(spark, input_dir, "conversations"))
+
+
 def fuzzy_line_dedup(
     spark: SparkSession, input_dir: str, radius: int = 3, min_similarity: float = 0.8
 ) -> DataFrame:
@@ -132,3 +143,20 @@ def simhash_groups(
     docs = read_corpus_table(spark, input_dir, "documents")
     groups = near_duplicate_groups(docs, shingle_words, radius)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        cotrained_quality,
+        license_scan,
+        packed_token_ids,
+        host_quality_rules,
+        chat_examples,
+        fuzzy_line_dedup,
+        benchmark_overlap,
+        url_verdicts,
+        source_mix,
+        simhash_groups,
+    )
+}

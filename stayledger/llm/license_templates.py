@@ -6,7 +6,12 @@ from __future__ import annotations
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # The usual ways to name a licence in one sentence.
-_NOTICES = ("{}", "Licensed under the {}", "Released under the {}", "This work is licensed under {}")
+_NOTICES = (
+    "{}",
+    "Licensed under the {}",
+    "Released under the {}",
+    "This work is licensed under {}",
+)
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
 software and associated documentation files (the "Software"), to deal in the Software without
@@ -81,8 +86,8 @@ def _wordings(identifier: str, names: list[str], *texts: str) -> tuple[str, list
 
 
 def _gnu(identifier: str, name: str, version: str, date: str) -> tuple[str, list[str]]:
-    title = f"{name}, version {version}"
-    return _wordings(identifier, [title], f"{title}, {date}", _GNU.format(name=name, version=version))
+    title, header = f"{name}, version {version}", _GNU.format(name=name, version=version)
+    return _wordings(identifier, [title], f"{title}, {date}", header)
 
 
 def _creative_commons(code: str, name: str) -> tuple[str, list[str]]:

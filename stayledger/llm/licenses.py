@@ -159,7 +159,7 @@ def _directory(path: Column) -> Column:
 
 
 def _nearest_license_files(files: DataFrame) -> DataFrame:
-    """What each ``directory`` has ``inherited``. Directories, not files, look up their ancestors."""
+    """What each ``directory`` has ``inherited``. Each looks up its ancestors once."""
     declaring = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor"))
     declared = declaring.agg(F.min("own").alias("declared"))
     depths = F.sequence(F.lit(0), F.size("directory"))

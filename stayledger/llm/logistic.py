@@ -15,7 +15,7 @@ REMEMBERED_STEPS = 8
 
 @dataclass(frozen=True)
 class Features:
-    """Rows of features: the ``terms`` of all rows in a line, ``counts`` of them, and ``measures``."""
+    """The ``terms`` of several rows in one line, their ``counts`` per row, and ``measures``."""
 
     terms: np.ndarray
     counts: np.ndarray

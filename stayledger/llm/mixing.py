@@ -23,6 +23,7 @@ from stayledger.llm.frames import (
     with_start,
     words_of,
 )
+from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
 
 Source = str | None
@@ -68,7 +69,7 @@ class Mix:
         """For each input row, its source's ``target`` and the tokens ``taken``, repeats counted."""
         # A document that has a token has a start of its own, so these two name one row.
         taken = self.pieces.groupBy("start", "size").agg(F.sum("n_tokens").alias("taken"))
-        used = self.layout.join(taken, ["start", "size"], "left").fillna({"taken": 0})
+        used = lookup(self.layout, taken, ["start", "size"]).fillna({"taken": 0})
         return used.select("doc.doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
@@ -233,11 +234,11 @@ def _draw_counts(sources: DataFrame, plan: list[dict], recipe: Recipe) -> DataFr
 
 def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Turns the counts into slots, and the n-th draw from a source into one of its blocks."""
-    by_shard = Window.partitionBy("shard")
+    by_shard, by_source = Window.partitionBy("shard"), Window.partitionBy("source_no")
     count, epoch, seed = F.col("count"), F.col("epoch"), F.lit(recipe.seed)
     runs = counts.withColumns(
         {
-            "first_draw": F.sum(count).over(Window.partitionBy("source_no").orderBy("shard")) - count,
+            "first_draw": F.sum(count).over(by_source.orderBy("shard")) - count,
             "first_slot": F.sum(count).over(by_shard.orderBy("source_no")) - count,
             "shard_size": F.sum(count).over(by_shard),
         }

@@ -202,14 +202,14 @@ def _with_log_odds(views: DataFrame, models: Mapping[str, LinearModel]) -> DataF
 def _confident_guesses(
     pool: DataFrame, models: Mapping[str, LinearModel], good_share: float, settings: CoTraining
 ) -> DataFrame:
-    """The documents that each view is surest of, with its ``label`` for them and its ``student``."""
+    """The documents that each view is surest of, with its ``label`` and its ``student``."""
     scores = scratch_table(_with_log_odds(pool, models).select("sample_key", *STUDENTS).distinct())
 
     def surest(teacher: str, label: float, share: float) -> DataFrame:
         evidence = F.col(teacher) * (1 if label else -1)
         confident = scores.where(_probability(evidence) >= settings.min_confidence)
-        count = math.ceil(share * settings.per_exchange)
-        return confident.orderBy(evidence.desc(), "sample_key").limit(count).select(
+        ranked = confident.orderBy(evidence.desc(), "sample_key")
+        return ranked.limit(math.ceil(share * settings.per_exchange)).select(
             "sample_key",
             F.lit(label).alias("label"),
             F.lit(float(settings.pseudo_weight)).alias("importance"),

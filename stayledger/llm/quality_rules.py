@@ -60,11 +60,9 @@ def judge_documents(docs: DataFrame, host: Column, limits: Limits = Limits()) ->
 
 def drop_rejected(docs: DataFrame, host: Column, limits: Limits = Limits()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``judge_documents`` keeps."""
-    rejected = _judged(docs, host, limits).where(~F.col("kept")).select("doc")
+    rejected = _judged(docs, host, limits).where(~F.col("kept")).select("doc").distinct()
     rows = keyed(docs, document_key(host.cast("string")))
-    return rows.join(broadcast_if_few(scratch_table(rejected.distinct())), "doc", "left_anti").select(
-        "row.*"
-    )
+    return rows.join(broadcast_if_few(scratch_table(rejected)), "doc", "left_anti").select("row.*")
 
 
 def measure(text: Column) -> Column:
@@ -142,10 +140,8 @@ def _judged(docs: DataFrame, host: Column, limits: Limits) -> DataFrame:
         | over("n_symbols", "n_words", limits.max_symbols)
         | over("n_dup_lines", "n_lines", limits.max_dup_lines)
     )
-    host = host.cast("string")
-    measured = docs.select(
-        document_key(host).alias("doc"), host.alias("host"), F.inline(F.array(measure(whole_text())))
-    )
+    host, measures = host.cast("string"), F.inline(F.array(measure(whole_text())))
+    measured = docs.select(document_key(host).alias("doc"), host.alias("host"), measures)
     # Stored, since both the hosts and the documents need what took a pass over all texts.
     measured = scratch_table(measured).withColumns({"base_failed": base_failed, "failed": failed})
     hosts = judge_hosts(measured, limits.max_host_failure_rate)

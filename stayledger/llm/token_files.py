@@ -3,7 +3,7 @@
     blocks          ids of ``bits`` bits each, lowest bit first; all but the last hold ``block_ids``
     block offsets   the byte at which each block begins, and the one after the last, as uint64
     documents       for each: its id as int64, whether it has one, and its end in ids as int64
-    footer          the magic bytes, ``bits``, ``block_ids``, and the numbers of blocks and documents
+    footer          the magic bytes, ``bits``, ``block_ids``, and how many blocks and documents
 """
 
 from __future__ import annotations

@@ -45,8 +45,8 @@ def judge_urls(
     long list. Only the few that pass are joined to the rules, on the whole digest.
 
     A null URL, or one without ``://``, has an empty host and path. Ports and user names are part of
-    the host. Rules without a host or action are ignored, a null path is empty, and an unknown action
-    is an error. Repeated pages each get their row, and repeated rules count once.
+    the host. Rules without a host or action are ignored, a null path is empty, and an unknown
+    action is an error. Repeated pages each get their row, and repeated rules count once.
     """
     listed = _listed(rules)
     depths, lengths, unknown = listed.agg(

@@ -35,7 +35,9 @@ ODD_TEXTS = [
 ]
 
 
-def table(spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema = DOCUMENTS) -> DataFrame:
+def table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: pa.Schema = DOCUMENTS
+) -> DataFrame:
     """The rows, with null for the columns that they leave out."""
     named = [dict(zip(schema.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, schema))

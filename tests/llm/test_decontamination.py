@@ -38,16 +38,15 @@ def test_hits_equal_those_of_trying_every_window(spark, max_pattern_bytes):
 
     docs, benchmark = with_clashes(table(spark, rows)), with_clashes(table(spark, items, BENCHMARK))
     found = find_contamination(docs, benchmark, max_pattern_bytes=max_pattern_bytes)
-    assert in_order(found.select("row.doc_id", "n_words", "n_hit", "item_ids").collect()) == in_order(
-        (key, *plain_overlap(text, items)) for key, text in rows
-    )
+    found = found.select("row.doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert in_order(found) == in_order((key, *plain_overlap(text, items)) for key, text in rows)
 
 
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     schema = pa.schema([(name, pa.string()) for name in ("item_id", "question", "answer")])
     benchmark = table(spark, [("q1", "How tall is Zürich's tower?", "forty two metres")], schema)
     text = "😀 Quiz:\n  HOW   tall is Zürich's tower?! Überraschung: Forty-two metres"
-    (row,) = find_contamination(table(spark, [(1, text)]), benchmark, ["question", "answer"]).collect()
+    row = find_contamination(table(spark, [(1, text)]), benchmark, ["question", "answer"]).first()
     passages = [text[span.start : span.end] for span in row.spans]
     assert passages == ["HOW   tall is Zürich's tower", "Forty-two metres"]
     assert row.item_ids == ["q1"]

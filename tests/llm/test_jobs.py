@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from stayledger import cli
 from stayledger.llm import jobs, jobs_sql
 from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import in_order
@@ -22,6 +23,12 @@ def documents(small_dir):
     return sorted((row["doc_id"], row["text"]) for row in read_rows(small_dir, "documents"))
 
 
+def test_jobs_run_from_the_command_line(spark, small_dir, tmp_path):
+    cli.main(["chat_examples", small_dir, "--output", f"{tmp_path}/examples.parquet"], jobs.JOBS)
+    replies = [row for row in read_rows(small_dir, "conversations") if row["role"] == "assistant"]
+    assert len(read_rows(tmp_path, "examples")) == len(replies)
+
+
 def test_url_verdicts(spark, medium_dir):
     expected = run_sql(jobs_sql.URL_VERDICTS, medium_dir)
     assert_same_table(jobs.url_verdicts(spark, medium_dir).toArrow(), expected)
@@ -35,18 +42,19 @@ def test_host_quality_rules(spark, small_dir, documents):
 
 def test_benchmark_overlap(spark, small_dir, documents):
     items = [(row["item_id"], row["text"]) for row in read_rows(small_dir, "benchmark")]
-    expected = [
-        (key, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), n_hit > 0)
-        for key, text in documents
-        for n_words, n_hit, ids in [plain_overlap(text, items)]
-    ]
+    expected = []
+    for key, text in documents:
+        n_words, n_hit, item_ids = plain_overlap(text, items)
+        digest = hashlib.sha256(",".join(item_ids).encode()).hexdigest()
+        expected.append((key, n_words, n_hit, len(item_ids), digest, n_hit > 0))
     assert any(row[-1] for row in expected)
-    assert in_order(row[:6] for row in jobs.benchmark_overlap(spark, small_dir).collect()) == expected
+    assert in_order(jobs.benchmark_overlap(spark, small_dir).drop("spans").collect()) == expected
 
 
 def test_simhash_groups(spark, small_dir, documents):
     found = in_order(jobs.simhash_groups(spark, small_dir).collect())
-    assert [row[:2] for row in found] == [(key, f"{plain_fingerprint(t):016x}") for key, t in documents]
+    expected = [(key, f"{plain_fingerprint(text):016x}") for key, text in documents]
+    assert [row[:2] for row in found] == expected
     assert any(key > first for key, _, first in found)
 
 

@@ -28,7 +28,8 @@ def test_similarities_are_the_cosines_of_dense_vectors(spark):
         for term, count in Counter(text.split()).items():
             holders = sum(term in " ".join(wordings).split() for wordings in templates.values())
             weights[term] = (1 + math.log(count)) * (1 + math.log(4 / (1 + holders)))
-        return Counter({term: value / math.hypot(*weights.values()) for term, value in weights.items()})
+        length = math.hypot(*weights.values())
+        return Counter({term: value / length for term, value in weights.items()})
 
     def cosine(a, b):
         return sum(value * vector(b)[term] for term, value in vector(a).items())

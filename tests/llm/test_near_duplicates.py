@@ -47,16 +47,11 @@ def test_one_whole_row_of_each_group_stays(spark):
     docs = with_clashes(table(spark, [*rows, (None, None), (None, ""), (None, "three more words")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert in_order((row.doc_id, row.text or "", row.source, row.first) for row in kept.collect()) == (
-        in_order(
-            [
-                (None, "", None, "extra"),
-                (None, "three more words", None, "extra"),
-                (7, copied, "a", "extra"),
-                (7, single, None, "extra"),
-            ]
-        )
-    )
+    assert in_order((r.doc_id, r.text or "", r.source, r.first) for r in kept.collect()) == [
+        (None, "", None, "extra"),
+        (None, "three more words", None, "extra"),
+        *sorted([(7, copied, "a", "extra"), (7, single, None, "extra")]),
+    ]
 
 
 def test_an_empty_table_has_no_groups(spark):

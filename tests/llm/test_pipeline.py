@@ -11,7 +11,8 @@ QUESTION = prose("question", 15)
 
 @pytest.fixture
 def input_dir(spark, tmp_path):
-    table(spark, [(1, QUESTION), (None, None)], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    benchmark = table(spark, [(1, QUESTION), (None, None)], BENCHMARK)
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
     return str(tmp_path)
 
 

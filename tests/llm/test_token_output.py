@@ -72,7 +72,7 @@ def test_files_give_back_the_ids_of_every_text(
     assert in_order((row.doc_id, row.ids) for row in found) == in_order(
         (key, [*encode(text or "", add_special_tokens=False).ids, end_id]) for key, text in rows
     )
-    assert [row.doc_id for row in found] == [*sorted(key for key, _ in rows if key is not None), None]
+    assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows if n is not None), None]
     assert [row.start for row in found] == [0, *accumulate(len(row.ids) for row in found[:-1])]
     for row in found:
         assert (row.n_tokens, row.ids_crc32) == (len(row.ids), zlib.crc32(np.array(row.ids, "<u4")))
