@@ -27,8 +27,10 @@ FILE_TOKENS = 2**27
 CHUNK_SIZE = 2**21
 MAX_REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 40
+WORDS_PER_CALL = 256
 
-_PROBE = "It's 42  naïve\twords,\n\n (café ́x) ΟΔΟΣ 東京 ... !"
+_MARK = "^"
+_PROBE = "It's 42  naïve\twords,\n\n (cafe\u0301 \u0301x) ΟΔΟΣ 東京 ... !"
 
 
 def write_token_ids(
@@ -140,6 +142,20 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    """Like ``_encode``, but in runs with marks between the words, since each call has its cost.
+
+    A run in which the mark's ids occur elsewhere too is encoded word by word.
+    """
+    (mark,) = _encode(tokenizer, [_MARK])
+    for first in range(0, len(words), WORDS_PER_CALL):
+        run = words[first : first + WORDS_PER_CALL]
+        (ids,) = _encode(tokenizer, [f" {_MARK} ".join(run)])
+        parts = ids.split(mark) if mark else []
+        is_clear = len(parts) == len(run) and not any(len(part) % 4 for part in parts)
+        yield from parts if is_clear else _encode(tokenizer, run)
+
+
 def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
@@ -147,8 +163,11 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, byte
     encoded = list(map(known.get, distinct))
     missing = [place for place, ids in enumerate(encoded) if ids is None]
     if len(known) + len(missing) > MAX_REMEMBERED_WORDS:
-        known.clear()
-    for place, ids in zip(missing, _encode(tokenizer, [distinct[place] for place in missing])):
+        # Common words are met early, so it is the later ones that make room.
+        for _ in range(len(known) - MAX_REMEMBERED_WORDS // 2):
+            known.popitem()
+    new_words = [distinct[place] for place in missing]
+    for place, ids in zip(missing, _encode_words(tokenizer, new_words), strict=True):
         encoded[place] = ids
         if len(distinct[place]) <= LONGEST_REMEMBERED_WORD:
             known[distinct[place]] = ids
