@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayledger.llm.frames import let
 from stayledger.session import shuffle_partitions
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
