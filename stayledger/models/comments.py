@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from stayledger.functions.logic import is_true
 from stayledger.functions.stays import rating_in_range
 from stayledger.functions.text import words
-from stayledger.models.terms import fit_ridge, term_encoder
+from stayledger.models.terms import fit_ridge, hashed, term_encoder
 from stayledger.schema import HIGHEST_RATING, LOWEST_RATING
 from stayledger.sources.scratch import cut_lineage
 
-VOCABULARY_SIZE = 30_000
 MIN_WORD_ROWS = 2
 WORD_PRIOR_ROWS = 10.0
 
@@ -25,9 +24,8 @@ def predict_ratings(reviews: DataFrame, cutoff: date) -> DataFrame:
     The examples are the reviews with a comment and a valid rating written before ``cutoff``.
     Comments with the same words are merged into one weighted example, so stock phrases cost little.
     """
-    commented = reviews.where(F.col("comment").isNotNull()).withColumn(
-        "terms", F.sort_array(F.array_distinct(words(F.col("comment"))))
-    )
+    comment = F.col("comment")
+    commented = reviews.where(comment.isNotNull()).withColumn("terms", hashed(words(comment)))
     teaches = rating_in_range(F.col("rating")) & (F.col("created_at").cast("date") < cutoff)
     examples = cut_lineage(
         commented.where(teaches)
@@ -37,7 +35,7 @@ def predict_ratings(reviews: DataFrame, cutoff: date) -> DataFrame:
     scored = commented.where(~is_true(teaches))
 
     if total_weight := examples.agg(F.sum("weight")).first()[0]:
-        encoder = term_encoder(examples, VOCABULARY_SIZE, MIN_WORD_ROWS)
+        encoder = term_encoder(examples, MIN_WORD_ROWS)
         model = fit_ridge(encoder.transform(examples), total_weight, WORD_PRIOR_ROWS)
         scored = model.transform(encoder.transform(scored))
     else:

@@ -13,9 +13,7 @@ from stayledger.database import Database
 from stayledger.functions.times import month_number
 from stayledger.sources.scratch import cut_lineage
 
-# The months before the cutoff that trend and seasons are learned from.
-HISTORY_MONTHS = 48
-# A month counts this much less than the next for a city's share of the market.
+# All earlier months are learned from, each counting this much of the month after it.
 MONTHLY_DECAY = 0.97
 # The expected arrivals at which a city's own season weighs as much as the market's.
 SEASON_PRIOR_ARRIVALS = 200.0
@@ -35,19 +33,20 @@ def forecast_arrivals(db: Database, cutoff: date, months: int) -> DataFrame:
     monthly = cut_lineage(arrivals.groupBy("city", offset).agg(F.count("*").alias("arrivals")))
 
     offset, count = F.col("offset"), F.col("arrivals")
-    in_history = offset.between(-HISTORY_MONTHS, -1)
+    in_history = offset < 0
     totals = dict(monthly.where(in_history).groupBy("offset").agg(F.sum(count)).collect())
     market = _market_forecast(totals, months)
 
     def total_where(condition: Column, value: Column = count) -> Column:
         return F.coalesce(F.sum(F.when(condition, value)), F.lit(0))
 
-    decayed_market = sum(total * MONTHLY_DECAY**-month for month, total in totals.items())
-    share = total_where(in_history, count * F.pow(MONTHLY_DECAY, -offset)) / (decayed_market or 1)
+    decayed = {month: total * MONTHLY_DECAY**-month for month, total in totals.items()}
+    decayed_count = count * F.pow(MONTHLY_DECAY, -offset)
+    share = total_where(in_history, decayed_count) / (sum(decayed.values()) or 1)
 
     def month_ahead(ahead: int) -> Column:
-        usual = share * sum(total for month, total in totals.items() if (month - ahead) % 12 == 0)
-        seen = total_where(in_history & (F.pmod(offset - ahead, 12) == 0))
+        usual = share * sum(total for month, total in decayed.items() if (month - ahead) % 12 == 0)
+        seen = total_where(in_history & (F.pmod(offset - ahead, 12) == 0), decayed_count)
         season = (seen + SEASON_PRIOR_ARRIVALS) / (usual + SEASON_PRIOR_ARRIVALS)
         return F.struct(
             F.add_months(F.lit(first_month), ahead).alias("month"),
@@ -67,19 +66,27 @@ def forecast_arrivals(db: Database, cutoff: date, months: int) -> DataFrame:
 def _market_forecast(totals: dict[int, int], months: int) -> list[float]:
     """Extends monthly totals, keyed by their negative offset, by a growth rate and twelve seasons.
 
-    Growth can only be told from the seasons once a month has come twice; before that it is zero.
+    A month counts by its arrivals and its age, so a stray date of long ago bends nothing. Growth
+    can only be told from the seasons once a month has come twice; before that it is zero. A market
+    that has fallen silent fades with every month since its last arrival.
     """
     if not totals:
         return [0.0] * months
-    past = np.arange(min(totals), 0)
-
-    def design(offsets: np.ndarray) -> np.ndarray:
-        years = (offsets - past.mean()) / 12 * (len(past) > 12)
-        return np.column_stack([years, np.eye(12)[offsets % 12]])
-
-    logs = np.log1p([totals.get(offset, 0) for offset in past])
-    known = design(past)
+    past, counts = np.array(sorted(totals.items())).T
+    last = past[-1]
+    weights = counts * MONTHLY_DECAY ** (last - past)
+    weights /= weights.max()
+
+    def design(since_last: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        years = (since_last + np.average(last - past, weights=weights)) / 12
+        return np.column_stack([years * (last - past[0] >= 12), np.eye(12)[offsets % 12]])
+
+    logs, known = np.log(counts), design(past - last, past)
+    level = np.average(logs, weights=weights)
+    weighted = known.T * weights
     effects = np.linalg.solve(
-        known.T @ known + _RIDGE * np.eye(known.shape[1]), known.T @ (logs - logs.mean())
+        weighted @ known + _RIDGE * np.eye(known.shape[1]), weighted @ (logs - level)
     )
-    return np.expm1(logs.mean() + design(np.arange(months)) @ effects).clip(min=0).tolist()
+    ahead = np.arange(months)
+    fading = MONTHLY_DECAY ** (-1 - last)
+    return (fading * np.exp(level + design(ahead + 1, ahead) @ effects)).tolist()

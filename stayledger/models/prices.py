@@ -4,21 +4,23 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import spelling_key, words
-from stayledger.models.terms import fit_ridge, term_encoder
+from stayledger.models.terms import fit_ridge, hashed, term_encoder
 from stayledger.operators.joins import lookup, union_all
 from stayledger.session import map_concurrently
 from stayledger.sources.scratch import cut_lineage
 
 FOLDS = 4
-VOCABULARY_SIZE = 1000
 MIN_TERM_ROWS = 5
 TERM_PRIOR_ROWS = 5.0
 CITY_PRIOR_ROWS = 1.0
+# Each number of guests has an effect of its own; larger homes share that of this size.
+LARGEST_SIZE = 30
 # Prices are clipped at this quantile on either side, so that typing errors teach nothing.
 TAIL = 0.02
 # Suggested when there is no price at all to learn from.
@@ -44,9 +46,10 @@ def suggest_prices(properties: DataFrame) -> DataFrame:
             spelling_key(F.col("city")).alias("city"),
             F.pmod(F.xxhash64("property_id"), FOLDS).alias("fold"),
             _terms().alias("terms"),
+            F.array(_size_class().cast("string")).alias("size"),
         )
     )
-    homes = term_encoder(described, VOCABULARY_SIZE, MIN_TERM_ROWS).transform(described)
+    homes = _with_features(described)
 
     def price_fold(fold: int) -> DataFrame:
         own = F.col("fold") == fold
@@ -67,8 +70,20 @@ def _terms() -> Column:
     def tagged(column: str) -> Column:
         return F.transform(words(F.col(column)), lambda word: F.concat(F.lit(f"{column} "), word))
 
-    size = F.concat_ws(" ", F.lit("sleeps"), F.col("max_guests"))
-    return F.array_distinct(F.concat(F.array(size), tagged("title"), tagged("description")))
+    return hashed(F.concat(tagged("title"), tagged("description")))
+
+
+def _size_class() -> Column:
+    """0 stands for a size that is unknown or makes no sense."""
+    return F.least(F.greatest("max_guests", F.lit(0)), F.lit(LARGEST_SIZE))
+
+
+def _with_features(described: DataFrame) -> DataFrame:
+    """Sizes get features beside those of the words, so that no word can hide them."""
+    worded = term_encoder(described, MIN_TERM_ROWS).setOutputCol("words").transform(described)
+    classes = list(map(str, range(LARGEST_SIZE + 1)))
+    sized = CountVectorizerModel.from_vocabulary(classes, "size", "sizes").transform(worded)
+    return VectorAssembler(inputCols=["words", "sizes"], outputCol="features").transform(sized)
 
 
 def _fit(priced: DataFrame) -> _Fit | None:

@@ -21,6 +21,7 @@ CROWD_WEIGHT = 2.0
 # A single visit to a city may be chance, so this much is taken off the visits to each.
 CHANCE_VISITS = 0.5
 _PLACES_PER_BLOCK = 1000
+_LEADING_PLACES = 1000
 
 
 def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
@@ -47,7 +48,14 @@ def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
     crowd = CROWD_WEIGHT * F.col("market_share")
     taste = (F.col("known") - CHANCE_VISITS) * F.col("city_share")
     nearby = lookup(_places(cities, reach, "city_place"), ranking, ["city", "city_place"], "inner")
-    popular = lookup(_places(guests, reach, "market_place"), ranking, "market_place", "inner")
+    # Every guest asks for the first places, so a fixed number of them is broadcast.
+    wanted, leads = _places(guests, reach, "market_place"), F.col("market_place") <= _LEADING_PLACES
+    popular = union_all(
+        [
+            wanted.where(leads).join(F.broadcast(ranking.where(leads)), "market_place"),
+            lookup(wanted.where(~leads), ranking, "market_place", "inner"),
+        ]
+    )
     candidates = union_all(
         [
             nearby.select("guest_id", "property_id", (crowd + taste).alias("score")),

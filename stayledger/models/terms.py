@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Terms are hashed into this many buckets, which bounds the model however many terms there are.
+TERM_BUCKETS = 2**18
 
-def term_encoder(rows: DataFrame, vocabulary_size: int, min_rows: int) -> CountVectorizerModel:
-    """An encoder that marks in ``features`` which of the commonest ``terms`` a row has.
 
-    Unlike ``CountVectorizer.fit``, this breaks ties by the term, so that a rerun picks the same.
+def hashed(terms: Column) -> Column:
+    """The distinct buckets of an array of terms, sorted."""
+    buckets = F.transform(terms, lambda term: F.pmod(F.xxhash64(term), TERM_BUCKETS))
+    return F.sort_array(F.array_distinct(buckets)).cast("array<string>")
+
+
+def term_encoder(rows: DataFrame, min_rows: int) -> CountVectorizerModel:
+    """An encoder that marks in ``features`` which of the :func:`hashed` ``terms`` a row has.
+
+    Every bucket that ``min_rows`` rows have gets a feature. Leaving out the empty buckets keeps a
+    small vocabulary within reach of the single-pass solver.
     """
     counts = rows.select(F.explode("terms").alias("term")).groupBy("term").count()
-    commonest = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "term")
-    vocabulary = [row.term for row in commonest.take(vocabulary_size)] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features", binary=True)
+    used = sorted(row.term for row in counts.where(F.col("count") >= min_rows).collect())
+    return CountVectorizerModel.from_vocabulary(used or [""], "terms", "features", binary=True)
 
 
 def fit_ridge(examples: DataFrame, total_weight: float, prior_rows: float) -> LinearRegressionModel:

@@ -20,14 +20,17 @@ NEGATIONS = ("no", "not", "nor", "не", "нет")
 SENTENCE_END = r"[.!?;\n\p{So}]+"
 # A theme is praise or a complaint if its reviews are rated this far above or below the usual.
 TONE_MARGIN = 0.5
+# A word is part of a theme's name if this share of the theme's sentences have it.
+NAMING_SHARE = 0.9
 
 
 def review_themes(db: Database, min_reviews: int) -> DataFrame:
     """The recurring themes of comments, overall and in each city and property that has them.
 
-    A theme is a pair of neighbouring words, stop words aside. Each sentence is filed under its
-    most widespread pair, so different wordings of one remark meet in one theme. Themes of fewer
-    than ``min_reviews`` reviews are one-off remarks.
+    Stop words aside, each sentence is filed under its most widespread pair of neighbouring words,
+    or under its only word, so different wordings of one remark meet in one theme. The theme is
+    named by all the words that those wordings share. Themes of fewer than ``min_reviews`` reviews
+    are one-off remarks.
 
     ``level`` is ``overall``, ``city`` or ``property``. ``share`` is the part of the commented
     reviews there that raise the theme, and ``lift`` compares that with its overall share. ``tone``
@@ -43,6 +46,7 @@ def review_themes(db: Database, min_reviews: int) -> DataFrame:
         .where(F.col("sentence") != "")
     )
     filed = scratch_table(_file_sentences(said.groupBy("sentence").count()))
+    filed = scratch_table(lookup(filed, _names(filed), "phrase").drop("phrase", "content"))
     mentions = lookup(said, filed, "sentence", "inner").drop("comment", "sentence", "count")
 
     # The null theme stands for all commented reviews, which the themes are measured against.
@@ -67,25 +71,41 @@ def review_themes(db: Database, min_reviews: int) -> DataFrame:
 
 
 def _file_sentences(sentences: DataFrame) -> DataFrame:
-    """Adds a ``theme`` to distinct sentences with their ``count``; ties go to the earlier pair."""
+    """Adds the ``content`` words and ``phrase`` to distinct sentences; ties go to the earlier."""
     languages = map(StopWordsRemover.loadDefaultStopWords, STOP_WORD_LANGUAGES)
     stop_words = sorted({word for listed in languages for word in listed} - set(NEGATIONS))
     content = F.filter(words(F.col("sentence")), lambda word: ~word.isin(stop_words))
     next_words = F.slice("content", 2, F.size("content"))
     pairs = F.zip_with("content", next_words, lambda word, after: F.concat(word, F.lit(" "), after))
+    candidates = F.when(F.size("content") == 1, F.col("content")).otherwise(F.array_compact(pairs))
     phrases = sentences.withColumn("content", content).select(
-        "sentence",
-        "count",
-        F.posexplode(F.array_distinct(F.array_compact(pairs))).alias("place", "theme"),
+        "sentence", "count", F.posexplode(F.array_distinct(candidates)).alias("place", "phrase")
     )
-    reach = phrases.groupBy("theme").agg(F.sum("count").alias("reach"))
+    reach = phrases.groupBy("phrase").agg(F.sum("count").alias("reach"))
     return (
-        lookup(phrases, reach, "theme")
+        lookup(phrases, reach, "phrase")
         .groupBy("sentence", "count")
-        .agg(F.max_by("theme", F.struct("reach", -F.col("place"))).alias("theme"))
+        .agg(F.max_by("phrase", F.struct("reach", -F.col("place"))).alias("phrase"))
+        .withColumn("content", F.array_distinct(content))
     )
 
 
+def _names(filed: DataFrame) -> DataFrame:
+    """The ``theme`` of each phrase: the shared words, in the order of the commonest wording."""
+    wordings = filed.groupBy("phrase").agg(
+        F.sum("count").alias("sentences"),
+        F.max_by("content", F.struct("count", "sentence")).alias("commonest"),
+    )
+    uses = filed.withColumn("word", F.explode("content")).groupBy("phrase", "word").sum("count")
+    shared = lookup(uses.toDF("phrase", "word", "uses"), wordings, "phrase").where(
+        (F.col("uses") >= NAMING_SHARE * F.col("sentences"))
+        & F.array_contains("commonest", F.col("word"))
+    )
+    placed = F.struct(F.array_position("commonest", F.col("word")), "word")
+    name = F.concat_ws(" ", F.sort_array(F.collect_list(placed))["word"])
+    return shared.groupBy("phrase").agg(name.alias("theme"))
+
+
 def _at_each_level(db: Database, mentions: DataFrame) -> DataFrame:
     """Each theme's reviews overall, and per city and property where these are known."""
     per_property = (

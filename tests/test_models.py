@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from stayledger.models.terms import hashed, term_encoder
 from stayledger.plans import predictions
 from stayledger.plans.defaults import TRAINING_CUTOFF
 from tests import model_scores as scores
@@ -42,6 +44,26 @@ def test_prices_from_next_to_nothing(spark, make_input, prices):
     assert usable == [True] * len(rows)
 
 
+def test_size_and_rare_words_count_among_any_number_of_commoner_words(spark, make_input):
+    common = " ".join(map(str, range(1100)))
+
+    def listing(key):
+        large, sauna = key % 2, key % 4 < 2
+        about = {"max_guests": 2 + 4 * large, "description": common + " sauna" * sauna}
+        return home(key, 1, 50 * 2**large * 3**sauna, title="", **about)
+
+    input_dir = make_input(rental_properties=map(listing, range(400)))
+    for row in predictions.suggest_nightly_prices(spark, input_dir).collect():
+        assert row.suggested_price == pytest.approx(float(row.price_per_night), rel=0.1)
+
+
+def test_no_term_is_dropped_for_being_less_common_than_others(spark):
+    numbers = F.sequence(F.lit(0), F.when(F.col("id") < 2, 50_000).otherwise(40_000))
+    rows = spark.range(3).select(hashed(numbers).alias("terms"))
+    for row in term_encoder(rows, min_rows=2).transform(rows).collect():
+        assert row.features.numNonzeros() == len(row.terms) > 36_000
+
+
 def test_cancellations_are_ranked_better_than_by_chance(spark, medium_dir):
     result = predictions.predict_cancellations(spark, medium_dir).toPandas()
     bookings = scores.table(medium_dir, "bookings")
@@ -156,6 +178,22 @@ def test_a_forecast_from_one_arrival(spark, make_input, arrival):
     assert [0 <= forecast <= 2 for (forecast,) in forecasts] == [True] * 6
 
 
+def test_old_arrivals_count_for_less_but_still_count(spark, make_input):
+    days = {
+        1: [date(year, month, 1) for year in (2019, 2020) for month in range(1, 13)] * 20,
+        2: [date(year, month, 1) for year in range(2021, 2026) for month in range(1, 13)] * 20,
+        3: [date(1900, 1, 1)],
+    }
+    input_dir = make_input(
+        rental_properties=[home(key, 1, city=str(key)) for key in days],
+        bookings=[stay(0, key, 1, check_in=day) for key in days for day in days[key]],
+    )
+    result = predictions.forecast_city_demand(spark, input_dir).where("month = '2025-07-01'")
+    former, present, mistyped = (value for _, value in tuples(result, "city", "forecast_arrivals"))
+    assert mistyped < 0.01 and 1 < former < present / 4
+    assert former + present == pytest.approx(20, rel=0.05)
+
+
 GUEST_HABITS = """
 SELECT guest_id, count(*) AS booking_count, avg(check_out - check_in) AS mean_nights,
     CAST(max(max(check_in)) OVER () - max(check_in) AS INT) AS idle_days
@@ -206,6 +244,24 @@ def test_a_planted_complaint_is_found_where_it_was_planted(spark, make_input):
     assert tuples(themes.where("level = 'city'"), "share", "lift") == [(1, pytest.approx(2.05))] * 2
 
 
+def test_short_remarks_are_themes_and_names_keep_their_negation(spark, make_input):
+    # Made-up comments.
+    said = {"It was dirty.": 1, "Very noisy!": 1, "No real sea view": 1, "Lovely garden": 5}
+    said |= {"No proper sea view.": 1, "Spotless": 5}
+    reviews = [
+        review(key, None, rating, comment=comment)
+        for key, (comment, rating) in enumerate([*said.items()] * 20)
+    ]
+    themes = predictions.review_themes(spark, make_input(reviews=reviews))
+    assert tuples(themes, "theme", "tone", "review_count") == [
+        ("dirty", "complaint", 20),
+        ("lovely garden", "praise", 20),
+        ("no sea view", "complaint", 40),
+        ("noisy", "complaint", 20),
+        ("spotless", "praise", 20),
+    ]
+
+
 def test_relisted_homes_are_matched_and_their_neighbours_are_not(spark, make_input):
     # Made-up listings.
     loft = {"title": "Airy Loft", "city": "Grün", "address": "7 Mill Lane, floor 2"}
