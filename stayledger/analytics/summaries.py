@@ -54,9 +54,13 @@ def income_per_property(bookings: DataFrame) -> DataFrame:
 
 def income_by(properties: DataFrame, bookings: DataFrame, column: str) -> DataFrame:
     """:func:`income_per_property`, pooled by a column of the properties."""
+    return pool_incomes(properties, income_per_property(bookings), column)
+
+
+def pool_incomes(properties: DataFrame, incomes: DataFrame, column: str) -> DataFrame:
     return (
         properties.select("property_id", column)
-        .join(income_per_property(bookings), "property_id")
+        .join(incomes, "property_id")
         .groupBy(column)
         .agg(
             F.sum("booking_count").alias("booking_count"),

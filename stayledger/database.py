@@ -5,15 +5,32 @@ from __future__ import annotations
 from collections.abc import Callable, Hashable, Mapping
 from dataclasses import dataclass, replace
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
+from stayledger.functions.logic import any_of
 from stayledger.functions.numbers import increment
-from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, TABLES, USERS, TableSpec
+from stayledger.schema import (
+    BOOKINGS,
+    ID,
+    PROPERTIES,
+    REVIEWS,
+    TABLES,
+    USERS,
+    Field,
+    TableSpec,
+    table_named,
+)
 
 # The most rows whose keys are sent to every executor. A key is an id or an email of limited length.
 MAX_BROADCAST_BATCH = 500_000
+# A batch's ids are summed up in blocks of 2^16, and those in a few ranges that a scan can test.
+ID_BLOCK_BITS = 16
+MAX_ID_BLOCKS = 10_000
+MAX_ID_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -54,6 +71,16 @@ class Table:
         """The highest id ever given out. Deletes do not lower it, so ids are never reused."""
         return self.fetch_last_id()
 
+    def description(self) -> dict[str, Any]:
+        """What must be kept beside the rows, as JSON values: the last id and the added columns."""
+        declared = table_named(self.spec.name).columns
+        added = [
+            (field.name, field.dtype.simpleString(), _as_text(field.default))
+            for field in self.spec.fields
+            if field.name not in declared
+        ]
+        return {"last_id": self.last_id, "added_columns": added}
+
     def with_last_id(self, last_id: int) -> Table:
         return replace(self, fetch_last_id=lambda: last_id)
 
@@ -102,16 +129,13 @@ class Database:
     def with_tables(self, *changed: Table) -> Database:
         return replace(self, tables={**self.tables, **{each.spec.name: each for each in changed}})
 
-    def values_for(self, spec: TableSpec, column: str, asked: DataFrame) -> DataFrame:
-        """The stored values of a column that a batch must be compared with, as a single column.
+    def rows_for(self, spec: TableSpec, column: str, asked: DataFrame) -> DataFrame:
+        """The stored rows that a batch may concern: at least those with an ``asked`` value."""
+        return narrowed(self[spec].rows, column, asked, self.batch_size)
 
-        For a batch counted as small, they are narrowed to its ``asked`` values while the table is
-        scanned, so that a few new rows never make a large table go through a shuffle.
-        """
-        values = self[spec].rows.select(column)
-        if self.batch_size is None or self.batch_size > MAX_BROADCAST_BATCH:
-            return values
-        return values.join(F.broadcast(asked.toDF(column)), column, "left_semi")
+    def values_for(self, spec: TableSpec, column: str, asked: DataFrame) -> DataFrame:
+        """The stored values of a column that a batch must be compared with, as a single column."""
+        return self.rows_for(spec, column, asked).select(column)
 
     @property
     def users(self) -> DataFrame:
@@ -130,6 +154,35 @@ class Database:
         return self[REVIEWS].rows
 
 
+def described_spec(spec: TableSpec, description: Mapping[str, Any]) -> TableSpec:
+    """A declared table with the added columns of a :meth:`Table.description`."""
+    for name, dtype, default in description["added_columns"]:
+        spec = spec.with_field(Field(name, DataType.fromDDL(dtype), default=default))
+    return spec
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """Marks narrow rows for a broadcast join if ``count``, a bound on their number, allows it."""
+    return F.broadcast(rows) if count <= MAX_BROADCAST_BATCH else rows
+
+
+def narrowed(rows: DataFrame, column: str, asked: DataFrame, count: int | None) -> DataFrame:
+    """At least those ``rows`` whose ``column`` is among ``count`` or fewer ``asked`` values.
+
+    Files outside the ranges of the asked ids are skipped unread. If the values are few, the other
+    rows are dropped during the scan, so a small batch never makes a large table go through a
+    shuffle. Values that were not counted narrow nothing.
+    """
+    if count is None:
+        return rows
+    asked = asked.toDF(column)
+    if rows.schema[column].dataType == ID and len(rows.inputFiles()) > 1:
+        rows = rows.where(_in_ranges_of(asked, column))
+    if count > MAX_BROADCAST_BATCH:
+        return rows
+    return rows.join(F.broadcast(asked), column, "left_semi")
+
+
 def add_amounts(rows: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
     """Raises columns of ``rows`` by the sums of the same columns in ``amounts``, key by key."""
     names = [name for name in amounts.columns if name != key]
@@ -138,5 +191,21 @@ def add_amounts(rows: DataFrame, amounts: DataFrame, key: str) -> DataFrame:
     return rows.join(sums, key, "left").withColumns(raised).select(rows.columns)
 
 
+def _in_ranges_of(ids: DataFrame, column: str) -> Column:
+    """A condition that holds for all ``ids`` and leaves out the widest gaps between them."""
+    per_block = ids.dropna().groupBy(F.shiftright(column, ID_BLOCK_BITS))
+    found = per_block.agg(F.min(column), F.max(column)).take(MAX_ID_BLOCKS + 1)
+    if not found or len(found) > MAX_ID_BLOCKS:
+        return F.lit(bool(found))
+    _, lows, highs = zip(*sorted(found), strict=True)
+    by_gap = sorted(range(1, len(lows)), key=lambda block: highs[block - 1] - lows[block])
+    cuts = [0, *sorted(by_gap[: MAX_ID_RANGES - 1]), len(lows)]
+    return any_of(F.col(column).between(lows[a], highs[b - 1]) for a, b in zip(cuts, cuts[1:]))
+
+
+def _as_text(default: object) -> str | None:
+    return None if default is None else str(default)
+
+
 def _extended(rows: DataFrame | None, more: DataFrame) -> DataFrame:
     return more if rows is None else rows.unionByName(more)

@@ -6,6 +6,8 @@ repeats, past dates and hosts booking their own homes all go through.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from stayledger import reasons
 from stayledger.database import Database
 from stayledger.functions.logic import first_that_holds
 from stayledger.functions.stays import dates_in_order, nights
+from stayledger.operators.counter import add_booking_counter
 from stayledger.operators.inserts import store_accepted
 from stayledger.operators.joins import lookup
 from stayledger.operators.results import REASON, Mode, Result
@@ -22,7 +25,7 @@ from stayledger.operators.validation import (
     stored_values,
     value_reason,
 )
-from stayledger.schema import BOOKINGS, MONEY
+from stayledger.schema import BOOKING_COUNT, BOOKINGS, MONEY, PROPERTIES
 from stayledger.sources.scratch import cut_lineage
 
 REQUEST_COLUMNS = ("guest_id", "property_id", "check_in", "check_out")
@@ -60,6 +63,22 @@ def add_booking(db: Database, requests: DataFrame, mode: Mode = Mode.STRICT) ->
     return store_accepted(db, BOOKINGS, validate_bookings(db, requests), values, mode)
 
 
+def book_and_count(db: Database, requests: DataFrame) -> Result:
+    """Books the valid requests and raises the counters, which are added if need be.
+
+    Each booking notes its batch, as the last id before it, and its property's counter at that time.
+    """
+    result = add_booking(add_booking_counter(db), requests, Mode.QUARANTINE)
+    booked = result.accepted.withColumn("batch_after_id", F.lit(db[BOOKINGS].last_id).cast("long"))
+    if BOOKING_COUNT.name in db[PROPERTIES].spec.columns:
+        asked = db.rows_for(PROPERTIES, "property_id", booked.select("property_id"))
+        before = asked.select("property_id", F.col(BOOKING_COUNT.name).alias("count_before"))
+        noted = booked.join(before, "property_id")
+    else:
+        noted = booked.withColumn("count_before", F.lit(BOOKING_COUNT.default).cast("long"))
+    return replace(result, accepted=noted.select(*booked.columns, "count_before"))
+
+
 def backfill_prices(db: Database) -> Result:
     """Prices the bookings that have no price at nights times their property's nightly price.
 

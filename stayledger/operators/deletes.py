@@ -117,25 +117,29 @@ def _attempts(
 ) -> DataFrame:
     """The deletes of one table: whether the row is ``stored``, and its delete ``possible`` then."""
     asked = requests.select(SEQ, F.col(spec.key).alias("row_id")).where("row_id IS NOT NULL")
-    stored = db[spec].rows.select(spec.key, *[field.name for field in spec.foreign_keys])
+    ids, parents = asked.select("row_id"), [field.name for field in spec.foreign_keys]
+    stored = db.rows_for(spec, spec.key, ids).select(spec.key, *parents)
     attempts = asked.join(stored, F.col("row_id") == F.col(spec.key), "left")
     attempts = attempts.withColumn("stored", F.col(spec.key).isNotNull()).drop(spec.key)
     if not children_of(spec):
         return attempts.withColumn("possible", F.col("stored"))
 
     blocked = (F.col("children_left") > 0) | (F.col("last_child_deleted_at") > F.col(SEQ))
-    attempts = lookup(attempts, _children_by_parent(db, spec, gone), "row_id")
+    attempts = lookup(attempts, _children_by_parent(db, spec, ids, gone), "row_id")
     attempts = attempts.withColumn("possible", F.col("stored") & ~is_true(blocked))
     return attempts.drop("children_left", "last_child_deleted_at")
 
 
-def _children_by_parent(db: Database, spec: TableSpec, gone: Mapping[str, DataFrame]) -> DataFrame:
+def _children_by_parent(
+    db: Database, spec: TableSpec, ids: DataFrame, gone: Mapping[str, DataFrame]
+) -> DataFrame:
     """Counts stored children up and deleted ones down, which spares a join on the child's id."""
     entries = []
     for child, field in children_of(spec):
         parent = F.col(field.name).alias("row_id")
         never = F.lit(None).cast("long").alias("deleted_at")
-        entries.append(db[child].rows.select(parent, F.lit(1).alias("change"), never))
+        children = db.rows_for(child, field.name, ids)
+        entries.append(children.select(parent, F.lit(1).alias("change"), never))
         if child.name in gone:
             entries.append(gone[child.name].select(parent, F.lit(-1).alias("change"), "deleted_at"))
     return (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.functions.logic import is_true
@@ -12,23 +12,24 @@ from stayledger.operators.ordering import OrderedGroups, previous, running_max
 from stayledger.schema import SEQ
 
 
-def sessionize(requests: DataFrame, gap: timedelta) -> DataFrame:
-    """One row per run of a guest's requests in which no pause is longer than ``gap``.
+def requested_stay() -> Column:
+    """What makes two requests the same. Inside the struct, null equals null."""
+    return F.struct("property_id", "check_in", "check_out").alias("stay")
 
-    ``repeat_count`` is the number of requests that ask for a stay which the session has asked for
-    already. Spark's ``session_window`` is not used as it sends all of a guest's rows to one task.
+
+def chain_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Adds ``session``, the start of the run of spans in which no pause is longer than ``gap``.
+
+    A span of a ``guest_id`` lasts from ``started_at`` to ``ended_at``, and is a request with its
+    ``seq`` or a whole session without one. Spark's ``session_window`` is not used as it sends all
+    of a guest's rows to one task.
     """
-    sent_at = F.col("sent_at")
-    continues = is_true(sent_at <= F.col("sent_before") + F.lit(gap))
-    stay = F.struct("property_id", "check_in", "check_out")
+    start = F.col("started_at")
+    continues = is_true(start <= F.col("reached_before") + F.lit(gap))
     return (
-        OrderedGroups.by(requests, "guest_id", ["sent_at", SEQ])
-        .with_running(sent_before=previous(sent_at))
-        .with_running(started_at=running_max(F.when(~continues, sent_at)))
-        .rows.groupBy("guest_id", "started_at")
-        .agg(
-            F.max(sent_at).alias("ended_at"),
-            F.count("*").alias("request_count"),
-            (F.count("*") - F.count_distinct(stay)).alias("repeat_count"),
-        )
+        OrderedGroups.by(spans, "guest_id", ["started_at", SEQ])
+        .with_running(reached=running_max(F.col("ended_at")))
+        .with_running(reached_before=previous(F.col("reached")))
+        .with_running(session=running_max(F.when(~continues, start)))
+        .rows.drop("reached", "reached_before")
     )

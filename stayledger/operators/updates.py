@@ -96,7 +96,8 @@ def apply_updates(db: Database, spec: TableSpec, updates: DataFrame, sets: Value
     if unique := [name for name in sets if table.spec.field(name).unique]:
         raise ValueError(f"a feed cannot update the unique columns {unique}; use update_where")
     new = stored_values(updates, table.spec, sets)
-    judged = flag_existing(updates, F.col(spec.key), table.rows, spec.key, "_found")
+    ids = db.values_for(spec, spec.key, updates.select(spec.key))
+    judged = flag_existing(updates, F.col(spec.key), ids, spec.key, "_found")
     reason = F.when(~F.col("_found"), reasons.NOT_FOUND).otherwise(
         value_reason(updates, table.spec, sets)
     )

@@ -53,7 +53,10 @@ def add_booking_counter(
 def reset_and_reload(
     spark: SparkSession, input_dir: str, database_dir: str | None = None
 ) -> DataFrame:
-    """Replaces the database by an export under fresh ids, and maps the old ids to the new."""
+    """Replaces the database by an export under fresh ids, and maps the old ids to the new.
+
+    Reports, receipts and the tables and progress of streams are forgotten along with the old ids.
+    """
     folder = open_database(spark, input_dir, database_dir)
     db, renumbered = loading.reload(folder.load(), read_database(spark, input_dir))
 
@@ -72,18 +75,27 @@ def reset_and_reload(
         )
 
     quarantine = {f"quarantine/reload_{spec.name}": Replace(left_out(spec)) for spec in TABLES}
-    folder.save(db, {**folder.forgetting_messages(), **quarantine})
+    sizes = {f"rows_loaded/{spec.name}": db[spec].last_id for spec in TABLES}
+    folder.start_over(db, quarantine, sizes)
     return union_all(id_map(spec) for spec in TABLES)
 
 
-def truncate_cascade(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Truncates each table in a trial database of its own, to show what would go with it."""
-    before = read_database(spark, input_dir)
+def truncate_cascade(
+    spark: SparkSession, input_dir: str, database_dir: str | None = None, table: str | None = None
+) -> DataFrame:
+    """Empties a table and all that refer to it, restarts their ids, and shows what went.
+
+    Reports and the tables of streams are forgotten, but handled messages stay handled. Without a
+    ``table``, each one is truncated in a trial database of its own, and nothing is changed.
+    """
+    if database_dir and not table:
+        raise ValueError(f"name the table to truncate in {database_dir}")
+    before = open_database(spark, input_dir, database_dir).load()
     sizes = map_concurrently(spark, lambda spec: before[spec].rows.count(), TABLES)
 
-    def trial(truncated: TableSpec) -> DataFrame:
-        folder = open_database(spark, input_dir)
-        folder.save(deletes.truncate_cascade(folder.load(), truncated))
+    def truncate(truncated: TableSpec) -> DataFrame:
+        folder = open_database(spark, input_dir, database_dir)
+        folder.start_over(deletes.truncate_cascade(folder.load(), truncated), keep_messages=True)
         written = folder.load()
         # Sharing the untouched tables between the trials finds their last ids only once.
         after = [(written if folder.has(spec.name) else before)[spec] for spec in TABLES]
@@ -98,7 +110,7 @@ def truncate_cascade(spark: SparkSession, input_dir: str) -> DataFrame:
             for table, size in zip(after, sizes, strict=True)
         )
 
-    return union_all(map_concurrently(spark, trial, TABLES))
+    return union_all(map_concurrently(spark, truncate, [table_named(table)] if table else TABLES))
 
 
 def dump_and_restore_csv(

@@ -1,12 +1,13 @@
 """Jobs that replay exported rows through a stream, batch by batch, and return its final table.
 
-Started again with the same ``database_dir`` and input, a job resumes where it stopped. To follow
-live files instead, hand a streaming DataFrame to the functions in :mod:`stayledger.streaming`.
+Started again with the same ``database_dir`` and input, a job resumes where it stopped and takes in
+the files that were added since. To follow live files instead, hand a streaming DataFrame to the
+functions in :mod:`stayledger.streaming`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,21 +17,29 @@ from stayledger import stages
 from stayledger.operators.booking import REQUEST_COLUMNS
 from stayledger.plans.defaults import RUN_TIME
 from stayledger.schema import BOOKING_COUNT, BOOKINGS, SEQ, TableSpec
+from stayledger.session import with_shuffle_partitions
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder, open_database
 from stayledger.streaming import changes, intake, sessions, totals
-from stayledger.streaming.replay import replay, state_sized_for
+from stayledger.streaming.replay import replay
 
 BATCHES = 3
 
 
 def stream_booking_count(
-    spark: SparkSession, input_dir: str, database_dir: str | None = None, batches: int = BATCHES
+    spark: SparkSession,
+    input_dir: str,
+    database_dir: str | None = None,
+    batches: int = BATCHES,
+    state_partitions: int | None = None,
 ) -> DataFrame:
-    """A live count of the bookings that arrive for each property."""
-    folder = open_database(spark, input_dir, database_dir)
-    with state_sized_for(inputs.scan(spark, input_dir, BOOKINGS)):
-        _replay(input_dir, BOOKINGS, totals.count_bookings, folder, batches)
+    """A live count of the bookings that arrive for each property.
+
+    The first run fixes the number of state partitions; by default, that of shuffle partitions.
+    """
+    own_session = with_shuffle_partitions(spark, state_partitions) if state_partitions else spark
+    folder = open_database(own_session, input_dir, database_dir)
+    _replay(input_dir, BOOKINGS, totals.count_bookings, folder, batches, columns=["property_id"])
     return totals.BOOKING_COUNTS.read(folder)
 
 
@@ -39,7 +48,8 @@ def stream_property_revenue(
 ) -> DataFrame:
     """Live bookings and income for each title."""
     folder = open_database(spark, input_dir, database_dir)
-    _replay(input_dir, BOOKINGS, totals.sum_title_incomes, folder, batches)
+    needed = ["property_id", "total_price"]
+    _replay(input_dir, BOOKINGS, totals.sum_title_incomes, folder, batches, columns=needed)
     return totals.TITLE_INCOMES.read(folder)
 
 
@@ -93,7 +103,7 @@ def stream_price_updates(
     """Live nightly prices, in which a change that comes late cannot undo a newer one."""
     folder = open_database(spark, input_dir, database_dir)
     _replay(input_dir, inputs.PRICE_CHANGES, changes.update_prices, folder, batches)
-    return changes.CURRENT_PRICES.read(folder).drop(SEQ)
+    return changes.current_prices(folder)
 
 
 def stream_property_ratings(
@@ -121,10 +131,11 @@ def _replay(
     folder: DatabaseFolder,
     batches: int,
     in_order: bool = False,
+    columns: Sequence[str] = ("*",),
     **options: object,
 ) -> None:
     def writer(stream: DataFrame) -> DataStreamWriter:
         return job(stream, folder, **options)
 
-    work_dir = folder.files.location(f"replays/{job.__name__}")
-    replay(folder.spark, input_dir, source, writer, work_dir, batches, in_order)
+    work_dir = folder.files.location(f"replays/{folder.of_this_generation(job.__name__)}")
+    replay(folder.spark, input_dir, source, writer, work_dir, batches, in_order, columns)

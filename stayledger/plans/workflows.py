@@ -83,25 +83,25 @@ def full_database_run(
 ) -> DataFrame:
     """Creates the database, edits it, reports, and takes in bookings and reviews, restartably.
 
-    Each step is one commit. Started again on the same folder, the run skips the committed steps.
-    The result says for each table what the steps did to it.
+    Each step is one commit, and handles only the messages that it has not seen. So a stopped run
+    resumes at its first unfinished step, and the feeds of another input folder are applied on top.
+    The result says for each table what all runs so far did to it.
     """
     folder = open_database(spark, input_dir, database_dir)
-
-    def resume(steps: tuple[stages.Stage, ...]) -> None:
-        for stage in steps:
-            if not folder.has_run(stage.name):
-                stage.run(folder, input_dir, run_time)
-
     if folder.version == 0:
         folder.create_tables(folder.load())
     if any(folder.rows_loaded(spec) is None for spec in TABLES):
         raise ValueError(f"{database_dir} is in use, but was not created as a whole database")
-    resume(EDITS)
-    if not folder.note("reports_written"):
-        folder.commit(_reports(folder), {"reports_written": True})
+
+    for stage in EDITS:
+        stage.run(folder, input_dir, run_time)
+    reported = folder.of_this_generation("reported_edits")
+    edits = sum(folder.write_count(f"receipts/{stage.name}") for stage in EDITS)
+    if folder.note(reported) != edits:
+        folder.commit(_reports(folder), {reported: edits})
     folder.watch(catalog.register_views)
-    resume(DESK)
+    for stage in DESK:
+        stage.run(folder, input_dir, run_time)
     catalog.register_functions(folder.load())
     return union_all(_account(folder, spec) for spec in TABLES)
 

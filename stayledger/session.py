@@ -40,6 +40,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A copy of the session with another number of shuffle partitions, for one job's own use."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name) or name.startswith("spark.stayledger."):
+            session.conf.set(name, value)
+    session.conf.set(SHUFFLE_PARTITIONS_SETTING, count)
+    return session
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Outcome], items: Iterable[Item]
 ) -> list[Outcome]:

@@ -6,13 +6,19 @@ Null is an empty field and empty text is ``""``.
 
 from __future__ import annotations
 
+import json
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.database import Database
+from stayledger.database import Database, Table, described_spec
 from stayledger.schema import TABLES, TableSpec
 from stayledger.session import map_concurrently
+from stayledger.sources.files import Files
+
+# The file beside the tables with their last ids and added columns.
+DESCRIPTIONS = "tables.json"
 
 DIALECT = {
     "header": True,
@@ -49,13 +55,26 @@ def restore_table(spark: SparkSession, spec: TableSpec, folder: str) -> DataFram
 
 
 def dump_database(db: Database, dump_dir: str) -> None:
-    """Writes the declared columns of each table to a new folder named after it."""
+    """Writes each table to a new folder named after it, and then what the rows do not tell."""
+    spark = db.users.sparkSession
 
-    def dump(spec: TableSpec) -> None:
-        dump_table(db[spec].rows.select(spec.columns), f"{dump_dir}/{spec.name}")
+    def dump(table: Table) -> tuple[str, dict]:
+        dump_table(table.rows.select(table.spec.columns), f"{dump_dir}/{table.spec.name}")
+        return table.spec.name, table.description()
 
-    map_concurrently(db.users.sparkSession, dump, TABLES)
+    descriptions = dict(map_concurrently(spark, dump, db.tables.values()))
+    Files(spark, dump_dir).publish_text(DESCRIPTIONS, json.dumps(descriptions, indent=2))
 
 
 def restore_database(spark: SparkSession, dump_dir: str) -> Database:
-    return Database.of(*[restore_table(spark, spec, f"{dump_dir}/{spec.name}") for spec in TABLES])
+    """Reads a dump. Without descriptions, columns are as declared and the highest ids are last."""
+    files = Files(spark, dump_dir)
+    descriptions = json.loads(files.read_text(DESCRIPTIONS)) if files.exists(DESCRIPTIONS) else {}
+
+    def restore(spec: TableSpec) -> Table:
+        description = descriptions.get(spec.name, {"added_columns": [], "last_id": None})
+        spec = described_spec(spec, description)
+        read = partial(restore_table, spark, spec, f"{dump_dir}/{spec.name}")
+        return Table.open(spec, read, description["last_id"])
+
+    return Database({spec.name: restore(spec) for spec in TABLES})

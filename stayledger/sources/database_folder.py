@@ -9,17 +9,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
-from stayledger.database import Database, Table, add_amounts
+from stayledger.database import Database, Table, add_amounts, described_spec
 from stayledger.operators.loading import create_table
 from stayledger.operators.results import Result
-from stayledger.schema import TABLES, Field, TableSpec, table_named
+from stayledger.schema import TABLES, TableSpec
 from stayledger.session import map_concurrently
 from stayledger.sources.files import Files
 from stayledger.sources.inputs import read_export, unseen
 from stayledger.sources.scratch import cut_lineage, new_folder
-from stayledger.sources.store import Append, Forget, Replace, TableStore, Write
+from stayledger.sources.store import GENERATION, Append, Forget, Replace, TableStore, Write
 
 # Raised counters are appended as small side files, and folded into their table after this many.
 MAX_PENDING_INCREMENTS = 16
@@ -49,8 +48,13 @@ class DatabaseFolder(TableStore):
         held = [self._open(spec) for spec in TABLES if self.has(spec.name)]
         return Database(base.tables, self._revision(), batch_size).with_tables(*held)
 
-    def save(self, db: Database, also: Mapping[str, Write] | None = None) -> None:
-        """Commits what has changed in ``db`` since :meth:`load`, together with ``also``."""
+    def save(
+        self,
+        db: Database,
+        also: Mapping[str, Write] | None = None,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
+        """Commits what has changed in ``db`` since :meth:`load`, with ``also`` and ``notes``."""
         if db.revision != self._revision():
             raise ValueError("this is not the folder's present database; load it again")
         writes, changed = dict(also or {}), []
@@ -58,12 +62,32 @@ class DatabaseFolder(TableStore):
             if table_writes := self._writes(table):
                 writes.update(table_writes)
                 changed.append(table)
-        self.commit(writes, dict(map_concurrently(self.spark, _table_note, changed)))
+        table_notes = dict(map_concurrently(self.spark, _table_note, changed))
+        self.commit(writes, {**table_notes, **(notes or {})})
+
+    def start_over(
+        self,
+        db: Database,
+        also: Mapping[str, Write] | None = None,
+        notes: Mapping[str, Any] | None = None,
+        keep_messages: bool = False,
+    ) -> None:
+        """Saves a database whose ids have restarted, and forgets all that was made from old ids.
+
+        The same commit begins a new generation, in which every stream starts from nothing. Unless
+        ``keep_messages``, receipts and quarantines go too, so that feeds can be applied anew.
+        """
+        kept = [spec.name for spec in TABLES] + ["increments"]
+        if keep_messages:
+            kept += ["receipts", "quarantine"]
+        outdated = [name for name in self.table_names if name.partition("/")[0] not in kept]
+        writes = {**dict.fromkeys(outdated, Forget()), **(also or {})}
+        self.save(db, writes, {GENERATION: self.note(GENERATION, 0) + 1, **(notes or {})})
 
     def create_tables(self, source: Database, specs: Sequence[TableSpec] = TABLES) -> None:
         """Stores tables of ``source`` as they are, or none if :func:`create_table` refuses one.
 
-        The source is read once; the checks run on what was written, before it is published.
+        The checks run on what was written, before it is published. Last ids carry over.
         """
         if existing := [spec.name for spec in specs if self.has(spec.name)]:
             raise FileExistsError(f"{self.files.root} already holds {existing}")
@@ -74,6 +98,7 @@ class DatabaseFolder(TableStore):
 
         def checked_notes(spec: TableSpec) -> list[tuple[str, Any]]:
             table = create_table(draft.read(spec.name), source[spec].spec)
+            table = table.with_last_id(max(table.last_id, source[spec].last_id))
             return [_table_note(table), (f"rows_loaded/{spec.name}", table.rows.count())]
 
         self.publish(draft, dict(chain(*map_concurrently(self.spark, checked_notes, specs))))
@@ -99,24 +124,13 @@ class DatabaseFolder(TableStore):
         commit. So a message takes effect once, however often it is delivered or the job is rerun.
         """
         handled = self.read_existing(f"receipts/{stage}", f"quarantine/{stage}")
-        messages, count = unseen(deliveries, handled), None
-        if handled:
-            # What follows the first load is often small, which is worth knowing, or nothing at all.
-            messages = cut_lineage(messages)
-            if (count := messages.count()) == 0:
-                return
+        messages = cut_lineage(unseen(deliveries, handled))
+        if not (count := messages.count()) and handled:
+            return
         result = change(self.load(batch_size=count), messages)
         receipts = {f"receipts/{stage}": Append(result.accepted)}
         self.save(result.db, {**receipts, **quarantined(stage, result.rejected)})
 
-    def forgetting_messages(self) -> dict[str, Write]:
-        """The writes that drop all receipts and quarantines, so that feeds can be applied anew."""
-        logs = [name for name in self.table_names if name.startswith(("receipts/", "quarantine/"))]
-        return dict.fromkeys(logs, Forget())
-
-    def has_run(self, stage: str) -> bool:
-        return self.has(f"receipts/{stage}")
-
     def receipts(self, stage: str) -> DataFrame:
         """What ``stage`` has accepted, in all runs."""
         return self.read(f"receipts/{stage}")
@@ -131,9 +145,7 @@ class DatabaseFolder(TableStore):
 
     def _open(self, spec: TableSpec) -> Table:
         note = self.note(f"tables/{spec.name}")
-        for name, dtype, default in note["added_columns"]:
-            spec = spec.with_field(Field(name, DataType.fromDDL(dtype), default=default))
-        snapshot = copy(self)
+        spec, snapshot = described_spec(spec, note), copy(self)
 
         def read() -> DataFrame:
             rows, *increments = snapshot.read_existing(spec.name, _increments(spec))
@@ -173,14 +185,4 @@ def _increments(spec: TableSpec) -> str:
 
 
 def _table_note(table: Table) -> tuple[str, dict[str, Any]]:
-    declared = table_named(table.spec.name).columns
-    added = [
-        (field.name, field.dtype.simpleString(), _as_text(field.default))
-        for field in table.spec.fields
-        if field.name not in declared
-    ]
-    return f"tables/{table.spec.name}", {"last_id": table.last_id, "added_columns": added}
-
-
-def _as_text(default: object) -> str | None:
-    return None if default is None else str(default)
+    return f"tables/{table.spec.name}", table.description()

@@ -30,6 +30,25 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(path)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def sizes(self) -> dict[str, int]:
+        """The location and bytes of every file at or below the root, hidden ones aside."""
+        found, folders = {}, [self._hadoop_path(self.root)]
+        while folders:
+            for entry in self._system.listStatus(folders.pop()):
+                path = entry.getPath()
+                if path.getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    folders.append(path)
+                else:
+                    found[path.toString()] = entry.getLen()
+        return found
+
+    def make_folder(self, path: str) -> str:
+        """The location of a folder, which is created if need be."""
+        self._system.mkdirs(self._path(path))
+        return self.location(path)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -55,5 +74,9 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {self.location(source)} to {self.location(target)}")
 
+    def remove_at_exit(self) -> None:
+        """Has the root removed when the application ends. Only for a folder that it has made."""
+        self._system.deleteOnExit(self._hadoop_path(self.root))
+
     def _path(self, path: str):
         return self._hadoop_path(self.location(path))

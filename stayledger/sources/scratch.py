@@ -8,6 +8,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayledger.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -46,8 +48,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     A checkpoint inherits the size estimate of its plan. After a join that is far too high for a
     few changed rows to be broadcast to their table, and in a loop of self-joins it never stops
-    growing.
+    growing. The table lasts until the application ends.
     """
     folder = new_folder(rows.sparkSession, "scratch")
     rows.write.parquet(folder)
+    Files(rows.sparkSession, folder).remove_at_exit()
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

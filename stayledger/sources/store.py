@@ -23,6 +23,7 @@ from stayledger.sources.files import Files
 # This many appends are merged into one folder, as many of those into a larger one, and so on. A
 # stream thus leaves a few dozen folders rather than one per batch, and rarely rewrites a row.
 MERGE_FACTOR = 10
+GENERATION = "generation"
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,11 @@ class TableStore:
         """A small value that was committed along with the tables."""
         return self._state["notes"].get(name, default)
 
+    def of_this_generation(self, name: str) -> str:
+        """A name for a stream's progress that changes whenever the folder starts over."""
+        generation = self.note(GENERATION)
+        return f"{name}-{generation}" if generation else name
+
     def commit(self, writes: Mapping[str, Write], notes: Mapping[str, Any] | None = None) -> None:
         """Writes all tables side by side, then makes them and the notes visible in one step."""
         self.publish(self.draft(writes), notes)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stayledger import reasons
 from stayledger.database import Database
-from stayledger.operators.booking import add_booking
+from stayledger.operators.booking import book_and_count
 from stayledger.operators.counter import add_booking_counter
 from stayledger.operators.deletes import delete_requested
 from stayledger.operators.inserts import insert_rows, insert_statements
@@ -91,7 +91,7 @@ IMPORTED_BOOKINGS = Stage(
 NEW_BOOKINGS = Stage(
     "new_bookings",
     inputs.BOOKING_REQUESTS,
-    lambda db, rows, _: add_booking(add_booking_counter(db), rows, Mode.QUARANTINE),
+    lambda db, rows, _: book_and_count(db, rows),
 )
 NEW_REVIEWS = Stage(
     "new_reviews",

@@ -1,16 +1,19 @@
 """Current prices and ratings under streams of changes that may come late, twice or out of order.
 
-Each row remembers the change that set it, and only a newer change replaces it.
+Only changed rows are kept, and laid over the stored ones. Each remembers the change that set it,
+and only a newer change replaces it.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger import reasons
-from stayledger.database import Database
+from stayledger.database import Database, broadcast_if_small, narrowed
 from stayledger.functions.logic import first_that_holds, is_true
 from stayledger.functions.numbers import round_mean
 from stayledger.operators.joins import flag_existing
@@ -20,21 +23,19 @@ from stayledger.schema import MONEY, PROPERTIES, SEQ
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
 from stayledger.sources.inputs import unseen
 from stayledger.sources.scratch import cut_lineage
-from stayledger.sources.store import Write
+from stayledger.sources.store import Replace, Write
 from stayledger.streaming.tables import KeyedTable, commit_each_batch
 
-CURRENT_PRICES = KeyedTable("current_prices", ("property_id",), newest_by=("changed_at", SEQ))
-REVIEW_RATINGS = KeyedTable("review_ratings", ("review_id",), newest_by=(SEQ,))
+CHANGED_PRICES = KeyedTable("changed_prices", ("property_id",), newest_by=("changed_at", SEQ))
+EDITED_RATINGS = KeyedTable("edited_ratings", ("review_id",), newest_by=(SEQ,))
 RATING_TALLIES = KeyedTable("rating_tallies", ("property_id",))
+# The property and rating of every stored review, in files by id.
+STORED_RATINGS = "stored_ratings"
 
 
 def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
-    """Keeps :data:`CURRENT_PRICES`, which start as the stored ones. The change sent last wins."""
-    name = CURRENT_PRICES.name
-    if not folder.has(name):
-        never = F.lit(None).cast("timestamp_ntz").alias("changed_at")
-        stored = folder.load().properties.select("property_id", "price_per_night", never, _no_seq())
-        folder.commit(CURRENT_PRICES.merge(folder, stored))
+    """Keeps :data:`CHANGED_PRICES`, in which the change that was sent last wins."""
+    name = CHANGED_PRICES.name
 
     def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
         # A usable change does no harm when it comes again, so only the quarantine is consulted.
@@ -49,34 +50,48 @@ def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWrite
             .select("property_id", "change.*")
         )
         rejected = judged.where(F.col(REASON).isNotNull())
-        return {**CURRENT_PRICES.merge(folder, newest), **quarantined(name, rejected)}
+        return {**CHANGED_PRICES.merge(folder, newest), **quarantined(name, rejected)}
 
     return commit_each_batch(changes, folder, name, writes_for)
 
 
+def current_prices(folder: DatabaseFolder) -> DataFrame:
+    """Every property that is stored now, at its changed price or else at its stored one."""
+    changed = CHANGED_PRICES.read(folder).withColumnRenamed("price_per_night", "changed_price")
+    price = F.coalesce("changed_price", "price_per_night").alias("price_per_night")
+    priced = folder.load().properties.join(changed, "property_id", "left")
+    return priced.select("property_id", price, "changed_at")
+
+
 def update_ratings(edits: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
-    """Keeps each review's rating and each property's tally. The edit with the highest seq wins.
+    """Keeps the edited ratings and each property's tally. The edit with the highest seq wins.
 
-    A property is never recounted: an edit takes the old rating out of its tally and adds the new.
+    An edit takes the old rating out of its property's tally and adds the new. Properties are only
+    recounted when another job has changed the stored reviews or bookings.
     """
-    if not folder.has(REVIEW_RATINGS.name):
-        db = folder.load()
-        linked = db.reviews.join(db.bookings, "booking_id")
-        stored = linked.select("review_id", "property_id", "rating", _no_seq())
-        folder.commit(_rating_writes(folder, stored.withColumn("before", F.lit(None).cast("int"))))
+    with folder.lock:
+        _follow_stored_reviews(folder)
 
     def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
-        latest = (
+        _follow_stored_reviews(folder)
+        latest = cut_lineage(
             check_rating(batch)
             .where(F.col(REASON).isNull())
             .groupBy("review_id")
             .agg(F.max_by("rating", SEQ).alias("new_rating"), F.max(SEQ).alias("new_seq"))
         )
-        newer = REVIEW_RATINGS.read(folder, among=latest).where(
-            ~is_true(F.col(SEQ) >= F.col("new_seq"))
+        ids, count = latest.select("review_id"), latest.count()
+        stored = narrowed(folder.read(STORED_RATINGS), "review_id", ids, count)
+        edited = EDITED_RATINGS.read(folder, among=broadcast_if_small(ids, count))
+        newer = _as_edited(stored, edited).join(latest, "review_id")
+        newer = cut_lineage(newer.where(~is_true(F.col(SEQ) >= F.col("new_seq"))))
+
+        differences = newer.groupBy("property_id").agg(
+            (F.count("new_rating") - F.count("rating")).alias("rating_count"),
+            (_total("new_rating") - _total("rating")).alias("rating_sum"),
         )
-        edited = {"before": F.col("rating"), "rating": F.col("new_rating"), SEQ: F.col("new_seq")}
-        return _rating_writes(folder, newer.withColumns(edited))
+        ratings = newer.select("review_id", "new_rating", "new_seq").toDF(*edited.columns)
+        return EDITED_RATINGS.merge(folder, ratings) | RATING_TALLIES.merge(folder, differences)
 
     return commit_each_batch(edits, folder, RATING_TALLIES.name, writes_for)
 
@@ -97,21 +112,32 @@ def _judge_price_changes(db: Database, changes: DataFrame) -> DataFrame:
     return known.withColumn(REASON, F.coalesce(unplaceable, unstorable)).drop("_found")
 
 
-def _rating_writes(folder: DatabaseFolder, changed: DataFrame) -> dict[str, Write]:
-    """The writes for reviews whose rating goes from ``before`` to ``rating``."""
-    changed = cut_lineage(changed)
+def _follow_stored_reviews(folder: DatabaseFolder) -> None:
+    """Recounts the tallies, with all edits so far, unless they stem from the present files."""
+    db = folder.load()
+    linked = db.reviews.join(db.bookings, "booking_id").select("review_id", "property_id", "rating")
+    origin = hashlib.sha256("\n".join(sorted(linked.inputFiles())).encode()).hexdigest()
+    if folder.has(STORED_RATINGS) and folder.note(STORED_RATINGS) == origin:
+        return
+    stored = cut_lineage(linked.repartitionByRange("review_id").sortWithinPartitions("review_id"))
+    if folder.has(EDITED_RATINGS.name):
+        edited = EDITED_RATINGS.read(folder)
+    else:
+        edited = stored.limit(0).select("review_id", "rating", F.lit(None).cast("long").alias(SEQ))
+    per_property = _as_edited(stored, edited).groupBy("property_id")
+    tallies = per_property.agg(
+        F.count("rating").alias("rating_count"), _total("rating").alias("rating_sum")
+    )
+    tables = {STORED_RATINGS: stored, EDITED_RATINGS.name: edited, RATING_TALLIES.name: tallies}
+    folder.commit({name: Replace(rows) for name, rows in tables.items()}, {STORED_RATINGS: origin})
 
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
 
-    differences = changed.groupBy("property_id").agg(
-        (F.count("rating") - F.count("before")).alias("rating_count"),
-        (total("rating") - total("before")).alias("rating_sum"),
-    )
-    ratings = changed.select("review_id", "property_id", "rating", SEQ)
-    return {**REVIEW_RATINGS.merge(folder, ratings), **RATING_TALLIES.merge(folder, differences)}
+def _as_edited(stored: DataFrame, edited: DataFrame) -> DataFrame:
+    """The stored ratings with the edited ones in their place. ``seq`` is null without an edit."""
+    both = stored.join(edited.withColumnRenamed("rating", "edited"), "review_id", "left")
+    rating = F.when(F.col(SEQ).isNull(), F.col("rating")).otherwise(F.col("edited"))
+    return both.withColumn("rating", rating).drop("edited")
 
 
-def _no_seq() -> Column:
-    """Null sorts first, so any change replaces a stored value."""
-    return F.lit(None).cast("long").alias(SEQ)
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0))

@@ -69,6 +69,9 @@ def gated_reviews(folder: DatabaseFolder) -> DataFrame:
 
 
 def counted_bookings(folder: DatabaseFolder) -> DataFrame:
-    """The booked requests, each with the number booked at its property up to and including it."""
-    receipts = OrderedGroups.by(folder.receipts(stages.NEW_BOOKINGS.name), "property_id", [SEQ])
-    return receipts.with_running(**{BOOKING_COUNT.name: position()}).rows
+    """The booked requests, each with its property's stored counter just after it was booked."""
+    receipts = folder.receipts(stages.NEW_BOOKINGS.name)
+    batched = receipts.withColumn("together", F.struct("property_id", "batch_after_id"))
+    placed = OrderedGroups.by(batched, "together", [SEQ]).with_running(place=position()).rows
+    reached = F.col("count_before") + F.col("place")
+    return placed.select(*receipts.columns, reached.alias(BOOKING_COUNT.name))

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger.schema import TableSpec
-from stayledger.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from stayledger.sources.files import Files
-from stayledger.sources.inputs import Feed, path_of, scan
+from stayledger.sources.inputs import Feed, path_of
 
 
 def read_inbox(
@@ -35,22 +34,6 @@ def catch_up(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-@contextmanager
-def state_sized_for(rows: DataFrame) -> Iterator[None]:
-    """Streams started within get no more state partitions than a replay of ``rows`` can use.
-
-    Adaptive execution cannot merge state partitions, and each costs several files per batch.
-    """
-    spark = rows.sparkSession
-    configured = shuffle_partitions(spark)
-    useful = max(len(rows.inputFiles()), spark.sparkContext.defaultParallelism)
-    spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(configured, useful))
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
-
-
 def replay(
     spark: SparkSession,
     input_dir: str,
@@ -59,38 +42,58 @@ def replay(
     work_dir: str,
     batches: int,
     in_order: bool = False,
+    columns: Sequence[str] = ("*",),
 ) -> None:
-    """Delivers an exported table or feed to ``job`` in about ``batches`` parts.
+    """Delivers the files of an exported table or feed to ``job``, in about ``batches`` parts.
 
-    An export of enough files is streamed where it lies. If it has fewer, or must arrive
-    ``in_order`` of its key, a copy is first cut into ranges of the key. Either way, a replay that
-    was stopped goes on where it left off when it is started again on the same ``work_dir``.
-    """
-    rows, files = scan(spark, input_dir, source), Files(spark, work_dir)
-    _bind_to_export(files, Files(spark, path_of(input_dir, source)).root)
+    Started again on the same ``work_dir``, a replay goes on where it stopped and then delivers the
+    files that were added since, so every file counts once. Files must not change once written.
 
-    def run(folder: str, files_per_batch: int | None = None) -> None:
-        catch_up(job(read_inbox(spark, folder, source, files_per_batch)))
+    A folder is streamed where it lies. A stream cannot follow a lone file or keep rows ``in_order``
+    of their key, so for those the ``columns`` that the job needs are copied into ranges of the key.
+    """
+    files, export = Files(spark, work_dir), Files(spark, path_of(input_dir, source))
+    _bind_to_export(files, export.root)
+    exported = export.sizes()
 
-    if not files.exists("ranges"):
-        if not in_order and (file_count := len(rows.inputFiles())) > batches:
-            run(path_of(input_dir, source), math.ceil(file_count / batches))
-            return
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        _write_ranges(rows, source.key, batches, files.location(draft))
-        files.move(draft, "ranges")
+    def run(folder: str, file_count: int = 0) -> None:
+        catch_up(job(read_inbox(spark, folder, source, math.ceil(file_count / batches))))
 
-    ranges = files.names_in("ranges")
-    if not in_order:
-        file_count = sum(len(files.names_in(f"ranges/{name}")) for name in ranges)
-        run(files.location("ranges"), math.ceil(file_count / batches))
+    if not in_order and export.root not in exported and not files.exists("taken"):
+        run(export.root, len(exported))
         return
-    # A file source goes by modification time, so each range is only shown to it in its turn.
-    if files.exists("inbox"):
-        run(files.location("inbox"))
-    for name in ranges:
-        files.move(f"ranges/{name}", f"inbox/{name}")
-        run(files.location("inbox"))
+
+    if new_files := _untaken(files, exported):
+        draft = f"_drafts/{uuid.uuid4().hex}"
+        rows = spark.read.schema(source.schema).parquet(*new_files)
+        _write_ranges(rows, source.key, columns, batches, files.location(draft))
+        # The ranges and the record of the files in them appear in one step.
+        files.publish_text(f"{draft}/_files.json", json.dumps(new_files))
+        files.move(draft, f"taken/{len(files.names_in('taken')):06d}")
+
+    inbox = Files(spark, files.make_folder("inbox"))
+    copies = files.names_in("taken")
+    waiting = [f"{copy}/{name}" for copy in copies for name in files.names_in(f"taken/{copy}")]
+    # A file source goes by modification time, so an ordered range is only shown to it in its turn,
+    # which comes after whatever a stopped run left in the inbox.
+    turns = [[name] for name in waiting] if in_order else [waiting]
+    if in_order and (inbox.sizes() or not turns):
+        turns.insert(0, [])
+    for names in turns:
+        shown = len(inbox.sizes())
+        for name in names:
+            files.move(f"taken/{name}", f"inbox/{name}")
+        run(inbox.root, 0 if in_order else len(inbox.sizes()) - shown)
+
+
+def _untaken(files: Files, exported: dict[str, int]) -> dict[str, int]:
+    """Those of the exported files, with their sizes, that no earlier run has copied."""
+    taken = {}
+    for copy in files.names_in("taken"):
+        taken.update(json.loads(files.read_text(f"taken/{copy}/_files.json")))
+    if changed := [path for path, size in exported.items() if taken.get(path, size) != size]:
+        raise ValueError(f"{changed[0]} has changed since it was replayed; add new files instead")
+    return {path: size for path, size in exported.items() if path not in taken}
 
 
 def _bind_to_export(files: Files, export: str) -> None:
@@ -101,11 +104,13 @@ def _bind_to_export(files: Files, export: str) -> None:
         raise ValueError(f"this stream replays {first}; use read_inbox to follow new files")
 
 
-def _write_ranges(rows: DataFrame, key: str, count: int, folder: str) -> None:
+def _write_ranges(
+    rows: DataFrame, key: str, columns: Sequence[str], count: int, folder: str
+) -> None:
     starts = rows.approxQuantile(key, [place / count for place in range(count)], 0.1 / count)
     if not starts:
         rows.write.parquet(f"{folder}/empty")
         return
     number = F.size(F.filter(F.lit(starts), lambda start: start <= F.col(key)))
-    numbered = rows.withColumn("batch", F.lpad(number.cast("string"), 6, "0"))
+    numbered = rows.select(*columns, F.lpad(number.cast("string"), 6, "0").alias("batch"))
     numbered.write.partitionBy("batch").parquet(folder)

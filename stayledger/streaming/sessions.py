@@ -1,20 +1,23 @@
 """Guest sessions that stay right however late a request comes.
 
-A watermark would have to drop very late requests. Instead, requests are kept in a table, and a
-batch reopens only those sessions of its guests that end near or after its earliest request.
+A watermark would have to drop very late requests. Instead, a batch is merged with the spans and
+counts of the stored sessions near it. Earlier requests are never sorted again; they are only asked
+whether their session has seen a stay already.
 """
 
 from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from stayledger.database import broadcast_if_small
 from stayledger.functions.times import timestamp
 from stayledger.operators.joins import lookup, union_all
-from stayledger.operators.sessions import sessionize
+from stayledger.operators.sessions import chain_spans, requested_stay
+from stayledger.schema import SEQ
 from stayledger.sources.inputs import unseen
 from stayledger.sources.scratch import cut_lineage
 from stayledger.sources.store import Append, TableStore, Write
@@ -27,6 +30,8 @@ SESSION_GAP = timedelta(minutes=30)
 SESSIONS = KeyedTable("guest_sessions", ("guest_id", "started_at"), newest_by=("batch", "ended_at"))
 SESSION_REQUESTS = "guest_session_requests"
 
+_SESSION = ["guest_id", "session"]
+
 
 def track_sessions(
     requests: DataFrame, store: TableStore, gap: timedelta = SESSION_GAP
@@ -35,10 +40,19 @@ def track_sessions(
 
     def writes_for(batch: DataFrame, number: int) -> dict[str, Write]:
         arrived = cut_lineage(unseen(batch, store.read_existing(SESSION_REQUESTS)))
+        spans = arrived.select(
+            "guest_id",
+            SEQ,
+            requested_stay(),
+            F.col("sent_at").alias("started_at"),
+            F.col("sent_at").alias("ended_at"),
+            F.lit(1).cast("long").alias("request_count"),
+        )
         if store.has(SESSIONS.name):
-            changes = _revised_sessions(store, arrived, gap)
+            changes = _revised_sessions(store, spans, gap)
         else:
-            changes = sessionize(arrived, gap)
+            first = _totals(chain_spans(spans, gap), F.count_distinct("stay").alias("stays"))
+            changes = _as_sessions(first, F.col("stays"))
         changes = changes.withColumn("batch", F.lit(number).cast("long"))
         return {SESSION_REQUESTS: Append(arrived), **SESSIONS.merge(store, changes)}
 
@@ -51,20 +65,59 @@ def current_sessions(store: TableStore, among: DataFrame | None = None) -> DataF
     return SESSIONS.read(store, among).where(F.col("ended_at").isNotNull()).drop("batch")
 
 
-def _revised_sessions(store: TableStore, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    reach = arrived.groupBy("guest_id").agg((F.min("sent_at") - F.lit(gap)).alias("reach"))
-    reopened = cut_lineage(
-        current_sessions(store, among=reach)
-        .where(F.col("ended_at") >= F.col("reach"))
-        .select("guest_id", "started_at")
+def _totals(chained: DataFrame, more: Column) -> DataFrame:
+    return chained.groupBy(_SESSION).agg(
+        F.max("ended_at").alias("ended_at"), F.sum("request_count").alias("request_count"), more
+    )
+
+
+def _as_sessions(totals: DataFrame, stays: Column) -> DataFrame:
+    repeats = (F.col("request_count") - stays).alias("repeat_count")
+    start = F.col("session").alias("started_at")
+    return totals.select("guest_id", start, "ended_at", "request_count", repeats)
+
+
+def _revised_sessions(store: TableStore, spans: DataFrame, gap: timedelta) -> DataFrame:
+    """The sessions that a batch's ``spans`` make with the stored ones, and those ones' withdrawals.
+
+    The largest stored session in a merged one is its ``core``, whose stays are counted already.
+    """
+    reach = spans.groupBy("guest_id").agg(
+        (F.min("started_at") - F.lit(gap)).alias("earliest"),
+        (F.max("ended_at") + F.lit(gap)).alias("latest"),
     )
-    earliest = reopened.agg(F.min("started_at")).first()[0]
-    if earliest is None:
-        return sessionize(arrived, gap)
-
-    sent_at = F.col("sent_at")
-    recent = store.read(SESSION_REQUESTS).where(sent_at >= timestamp(earliest))
-    since = reopened.groupBy("guest_id").agg(F.min("started_at").alias("since"))
-    earlier = lookup(recent, since, "guest_id", "inner").where(sent_at >= F.col("since"))
-    requests = cut_lineage(earlier.drop("since")).unionByName(arrived)
-    return union_all([sessionize(requests, gap), reopened])
+    near = current_sessions(store, among=broadcast_if_small(reach, spans.count()))
+    reopened = cut_lineage(near.where("ended_at >= earliest AND started_at <= latest"))
+    chained = cut_lineage(chain_spans(union_all([spans, reopened]), gap))
+
+    stays = (F.col("request_count") - F.col("repeat_count")).alias("stays")
+    stored = F.when(F.col(SEQ).isNull(), F.struct("request_count", "started_at", "ended_at", stays))
+    totals = cut_lineage(_totals(chained, F.max(stored).alias("core")))
+    added = _added_stays(store, lookup(chained, totals.select(*_SESSION, "core"), _SESSION))
+    all_stays = F.coalesce("core.stays", F.lit(0)) + F.coalesce("added", F.lit(0))
+    sessions = _as_sessions(totals.join(added, _SESSION, "left"), all_stays)
+    return union_all([sessions, reopened.select("guest_id", "started_at")])
+
+
+def _added_stays(store: TableStore, chained: DataFrame) -> DataFrame:
+    """How many distinct stays each session has ``added`` to those of its core."""
+    wish = [*_SESSION, "core", "stay"]
+    wishes = chained.where(F.col(SEQ).isNotNull()).select(wish)
+    absorbed = F.col(SEQ).isNull() & (F.col("started_at") != F.col("core.started_at"))
+    since, n_absorbed = chained.agg(
+        F.min(F.when(F.col(SEQ).isNull(), F.col("started_at"))), F.count_if(absorbed)
+    ).first()
+    if since is None:
+        return wishes.groupBy(_SESSION).agg(F.count_distinct("stay").alias("added"))
+
+    earlier = store.read(SESSION_REQUESTS).where(F.col("sent_at") >= timestamp(since))
+    earlier = earlier.select("guest_id", "sent_at", requested_stay())
+    if n_absorbed:
+        united = broadcast_if_small(chained.where(absorbed).drop("stay"), n_absorbed)
+        theirs = earlier.join(united, "guest_id").where("sent_at BETWEEN started_at AND ended_at")
+        wishes = wishes.unionByName(theirs.select(wish))
+    wishes = cut_lineage(wishes.distinct())
+    seen = earlier.join(broadcast_if_small(wishes, wishes.count()), ["guest_id", "stay"])
+    in_core = seen.where("sent_at BETWEEN core.started_at AND core.ended_at").select(wish)
+    changes = [wishes.withColumn("n", F.lit(1)), in_core.distinct().withColumn("n", F.lit(-1))]
+    return union_all(changes).groupBy(_SESSION).agg(F.sum("n").alias("added"))

@@ -1,7 +1,7 @@
 """Tables that a stream keeps current at a cost that follows the batch, not the table.
 
-A batch appends rows for the keys it touched, and a read folds each key's rows into one. Every few
-batches the folded table is written out, so that reads stay cheap.
+A batch appends rows for the keys it touched, and a read folds each key's rows into one. The folded
+table is written out whenever it has doubled, so reads stay cheap and a batch pays for few rewrites.
 """
 
 from __future__ import annotations
@@ -44,10 +44,15 @@ class KeyedTable:
 
     def merge(self, store: TableStore, changes: DataFrame) -> dict[str, Write]:
         """The write that merges ``changes``, one row per key, into the table."""
-        if store.write_count(self.name) < MAX_UNFOLDED_BATCHES:
+        if store.write_count(self.name) < MAX_UNFOLDED_BATCHES or not self._has_doubled(store):
             return {self.name: Append(changes)}
         return {self.name: Replace(self._fold(store.read(self.name).unionByName(changes)))}
 
+    def _has_doubled(self, store: TableStore) -> bool:
+        rows = store.read(self.name)
+        oldest = store.spark.read.schema(rows.schema).parquet(store.parts(self.name)[0])
+        return rows.count() >= 2 * oldest.count()
+
     def _fold(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]
         groups = rows.groupBy(*self.key)
@@ -62,7 +67,7 @@ class KeyedTable:
 
 def checkpointed(stream: DataFrame, store: TableStore, name: str) -> DataStreamWriter:
     """A writer that keeps its progress next to the tables it feeds."""
-    location = store.files.location(f"streams/{name}/checkpoint")
+    location = store.files.location(f"streams/{store.of_this_generation(name)}/checkpoint")
     return stream.writeStream.option("checkpointLocation", location)
 
 
@@ -77,7 +82,7 @@ def commit_each_batch(
     Spark repeats the last batch after a failure. Its number is committed with its writes, so a
     repeat of a committed batch is recognised.
     """
-    progress = f"streams/{name}"
+    progress = f"streams/{store.of_this_generation(name)}"
 
     def process(batch: DataFrame, number: int) -> None:
         if number > store.note(progress, -1):

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger import reasons
-from stayledger.analytics.summaries import income_by
+from stayledger.analytics.summaries import income_per_property, pool_incomes
 from stayledger.functions.times import hour_start
 from stayledger.operators.booking import validate_bookings
 from stayledger.operators.counter import bookings_per_property
 from stayledger.operators.results import REASON
-from stayledger.schema import SEQ
+from stayledger.schema import PROPERTIES, SEQ
 from stayledger.sources.database_folder import DatabaseFolder
 from stayledger.sources.inputs import unseen
 from stayledger.sources.scratch import cut_lineage
@@ -39,10 +39,13 @@ def count_bookings(bookings: DataFrame, folder: DatabaseFolder) -> DataStreamWri
 
 
 def sum_title_incomes(bookings: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
-    """Keeps :data:`TITLE_INCOMES`. A batch is summed per property before it is joined to titles."""
+    """Keeps :data:`TITLE_INCOMES`. A batch is summed per property, and looks up those titles."""
 
     def writes_for(batch: DataFrame, _: int) -> dict[str, Write]:
-        return TITLE_INCOMES.merge(folder, income_by(folder.load().properties, batch, "title"))
+        incomes = cut_lineage(income_per_property(batch))
+        db = folder.load(batch_size=incomes.count())
+        booked = db.rows_for(PROPERTIES, "property_id", incomes.select("property_id"))
+        return TITLE_INCOMES.merge(folder, pool_incomes(booked, incomes, "title"))
 
     return commit_each_batch(bookings, folder, TITLE_INCOMES.name, writes_for)
 

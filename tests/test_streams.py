@@ -30,11 +30,7 @@ IN_ANY_ORDER = {
         totals.REQUEST_OUTCOMES.read,
     ),
     "stream_rating_gate": (inputs.REVIEW_SUBMISSIONS, intake.gate_ratings, intake.gated_reviews),
-    "stream_price_updates": (
-        inputs.PRICE_CHANGES,
-        changes.update_prices,
-        changes.CURRENT_PRICES.read,
-    ),
+    "stream_price_updates": (inputs.PRICE_CHANGES, changes.update_prices, changes.current_prices),
     "stream_property_ratings": (
         inputs.REVIEW_EDITS,
         changes.update_ratings,
@@ -165,12 +161,20 @@ def test_two_streams_take_turns_on_one_database(spark, awkward_dir, tmp_path, da
     assert_same_table(properties.select(prices).toArrow(), repriced.select(prices))
 
 
-def test_a_small_replay_keeps_few_state_partitions(spark, settings, small_dir, database_dir):
+def test_state_partitions_are_an_option_that_leaves_the_session_alone(
+    spark, settings, small_dir, database_dir, monkeypatch
+):
+    publish, seen_meanwhile = Files.publish_text, set()
+
+    def look_at_the_session(*arguments):
+        seen_meanwhile.add(spark.conf.get("spark.sql.shuffle.partitions"))
+        publish(*arguments)
+
+    monkeypatch.setattr(Files, "publish_text", look_at_the_session)
     with settings({"spark.sql.shuffle.partitions": "5000"}):
-        JOBS["stream_booking_count"](spark, small_dir, database_dir, batches=1)
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        JOBS["stream_booking_count"](spark, small_dir, database_dir, batches=1, state_partitions=3)
     partitions = Files(spark, database_dir).names_in("streams/booking_counts/checkpoint/state/0")
-    assert len(partitions) == spark.sparkContext.defaultParallelism
+    assert len(partitions) == 3 and seen_meanwhile == {"5000"}
 
 
 def test_counts_are_current_after_each_batch(empty_dir, deliver):
@@ -193,3 +197,34 @@ def test_a_late_request_unites_two_sessions(empty_dir, deliver):
     assert sessions_after(0, 100, 160) == apart[:3]
     assert sessions_after(191) == apart
     assert sessions_after(130) == [apart[0], (minute(100), minute(160), 3, 2), apart[3]]
+
+
+def test_a_long_session_is_not_sorted_again(empty_dir, deliver, monkeypatch):
+    chain, sorted_rows = sessions.chain_spans, []
+
+    def counting(spans, gap):
+        sorted_rows.append(spans.count())
+        return chain(spans, gap)
+
+    def sessions_after(minutes):
+        rows = [request(at, 1, at % 130 or None) for at in minutes]
+        folder = deliver(empty_dir, inputs.BOOKING_REQUESTS, sessions.track_sessions, rows)
+        return [row[3:] for row in tuples(sessions.current_sessions(folder))]
+
+    monkeypatch.setattr(sessions, "chain_spans", counting)
+    assert sessions_after(range(100)) == [(100, 0)]
+    assert sessions_after(range(100, 200)) == [(200, 70)]
+    assert sessions_after([*range(200, 250), *range(300, 350)]) == [(250, 120), (50, 0)]
+    assert sessions_after([275]) == [(301, 171)]
+    assert sorted_rows == [100, 101, 101, 3]
+
+
+def test_a_kept_table_is_rewritten_only_once_it_has_doubled(spark, database_dir, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_UNFOLDED_BATCHES", 2)
+    folder, table = DatabaseFolder(spark, database_dir), tables.KeyedTable("sums", ("id",))
+    writes = []
+    for keys in (10, 4, 4, 4, 4):
+        folder.commit(table.merge(folder, spark.range(keys).selectExpr("id", "1 AS n")))
+        writes.append(folder.write_count("sums"))
+    assert writes == [1, 2, 3, 4, 1]
+    assert tuples(table.read(folder)) == [(key, 5 if key < 4 else 1) for key in range(10)]
