@@ -1,6 +1,7 @@
 """Facts about many ids at once, with one join rather than one query per id.
 
-Each lookup keeps all rows and columns of ``ids``. The ids may repeat, or be unknown or null.
+Each lookup keeps all rows and columns of ``ids``. The ids may repeat, or be unknown or null. A
+caller that knows them to be ``distinct`` saves the two shuffles that guard against a hot id.
 """
 
 from __future__ import annotations
@@ -14,17 +15,21 @@ from stayledger.functions.numbers import round_mean
 from stayledger.operators.joins import lookup
 
 
-def guest_booking_count(db: Database, ids: DataFrame, column: str = "user_id") -> DataFrame:
+def guest_booking_count(
+    db: Database, ids: DataFrame, column: str = "user_id", distinct: bool = False
+) -> DataFrame:
     """Adds ``booking_count``, the bookings that each user made as a guest."""
     guests = db.bookings.groupBy(F.col("guest_id").alias(column))
     counts = guests.agg(F.count("*").alias("booking_count"))
-    return lookup(ids, counts, column).fillna(0, "booking_count")
+    return _with_facts(ids, counts, column, distinct).fillna(0, "booking_count")
 
 
-def is_user_active(db: Database, ids: DataFrame, column: str = "user_id") -> DataFrame:
+def is_user_active(
+    db: Database, ids: DataFrame, column: str = "user_id", distinct: bool = False
+) -> DataFrame:
     """Adds ``is_active``: whether the user has ever booked. Hosting does not count."""
     guests = db.bookings.select(F.col("guest_id").alias(column)).distinct()
-    found = lookup(ids, guests.withColumn("is_active", F.lit(True)), column)
+    found = _with_facts(ids, guests.withColumn("is_active", F.lit(True)), column, distinct)
     return found.fillna(False, "is_active")
 
 
@@ -34,6 +39,12 @@ def rounded_ratings(db: Database) -> DataFrame:
     return reviews_per_property(db).select("property_id", mean.alias("avg_rating"))
 
 
-def get_avg_rating(db: Database, ids: DataFrame) -> DataFrame:
+def get_avg_rating(db: Database, ids: DataFrame, distinct: bool = False) -> DataFrame:
     """Adds each ``property_id``'s ``avg_rating``; null if it has none. Namesakes stay apart."""
-    return lookup(ids, rounded_ratings(db), "property_id")
+    return _with_facts(ids, rounded_ratings(db), "property_id", distinct)
+
+
+def _with_facts(ids: DataFrame, facts: DataFrame, column: str, distinct: bool) -> DataFrame:
+    if not distinct:
+        return lookup(ids, facts, column)
+    return ids.join(facts, column, "left").select(*ids.columns, *facts.drop(column).columns)

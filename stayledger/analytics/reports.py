@@ -66,7 +66,8 @@ def booking_reviews(db: Database) -> DataFrame:
     Spark cannot split a hot key on the optional side of an outer join, so the reviewed and the
     unreviewed bookings are found separately.
     """
-    bookings = db.bookings.select("booking_id")
+    # With the filter that the inner join implies, both joins share one shuffle of the bookings.
+    bookings = db.bookings.select("booking_id").where(F.col("booking_id").isNotNull())
     reviews = db.reviews.select("booking_id", "rating", "comment")
     unreviewed = bookings.join(reviews.select("booking_id").distinct(), "booking_id", "left_anti")
     return union_all([reviews.join(bookings, "booking_id"), unreviewed])

@@ -66,7 +66,7 @@ def restrict_violations(removed: DataFrame, key: str, child: DataFrame, column:
     """The rows that cannot go because ``child`` refers to them, with their ``child_count``."""
     referring = child.select(F.col(column).alias(key)).where(F.col(key).isNotNull())
     counts = referring.groupBy(key).agg(F.count("*").alias("child_count"))
-    return lookup(removed, counts, key, "inner")
+    return removed.join(counts, key).select(*removed.columns, "child_count")
 
 
 def check_violations(rows: DataFrame, rule: Column) -> DataFrame:

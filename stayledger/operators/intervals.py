@@ -14,11 +14,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayledger.database import broadcast_if_small
+from stayledger.operators.groups import split_large_groups
 from stayledger.operators.ordering import OrderedGroups, running_sum
 from stayledger.schema import SEQ
+from stayledger.sources.scratch import cut_lineage
 
 # The order of events on one day: leaving on the day another guest arrives is no overlap.
 _DEPARTURE, _QUESTION, _ARRIVAL = -1, 0, 1
+_EVENT_ORDER = ("day", "kind", "id")
 
 
 def step_spans(
@@ -57,13 +61,15 @@ def count_overlaps(stays: DataFrame) -> DataFrame:
 
     Those are the stays that arrive before it leaves, less those that left by the time it arrived.
     """
-    events = _ends(stays, F.col("booking_id"), _ARRIVAL, _DEPARTURE)
+    ordinary, large = split_large_groups(stays, "property_id")
+    events = _ends(ordinary, F.col("booking_id"), _ARRIVAL, _DEPARTURE)
     met = F.when(F.col("is_end"), F.col("arrived")).otherwise(-F.col("departed"))
-    return (
-        _sweep(events)
+    counted = (
+        _sweep(OrderedGroups("property_id", _EVENT_ORDER, events, sliced=None))
         .rows.groupBy(F.col("id").alias("booking_id"), "property_id")
         .agg((F.sum(met) - 1).alias("overlap_count"))
     )
+    return counted if large is None else counted.unionByName(_overlaps_by_calendar(large))
 
 
 def probe_calendar(stays: DataFrame, requests: DataFrame) -> DataFrame:
@@ -78,7 +84,8 @@ def probe_calendar(stays: DataFrame, requests: DataFrame) -> DataFrame:
     edges = running_sum(F.when(fills, -day).when(empties, day).otherwise(0))
     held = F.col("edges") + F.when(load > 0, day).otherwise(0)
 
-    answers = _sweep(events).with_running(edges=edges).rows.where(kind == _QUESTION)
+    swept = _sweep(OrderedGroups.by(events, "property_id", _EVENT_ORDER))
+    answers = swept.with_running(edges=edges).rows.where(kind == _QUESTION)
     is_end = F.col("is_end")
     met = F.when(is_end, F.col("arrived")).otherwise(-F.col("departed"))
     return answers.groupBy(F.col("id").alias(SEQ), "property_id").agg(
@@ -99,9 +106,9 @@ def grant_in_order(requests: DataFrame) -> DataFrame:
     firsts = requests.groupBy("property_id", "check_in", "check_out").agg(F.min(SEQ).alias(SEQ))
     shorter = Window.partitionBy("property_id", "check_in").orderBy("check_out")
     contenders = (
-        firsts.repartition("property_id")
-        .withColumn("_earliest", F.min(SEQ).over(shorter))
+        firsts.withColumn("_earliest", F.min(SEQ).over(shorter))
         .where(F.col(SEQ) == F.col("_earliest"))
+        .repartition("property_id")
         .sortWithinPartitions("property_id", SEQ)
         .select("property_id", SEQ, F.unix_date("check_in"), F.unix_date("check_out"))
     )
@@ -133,9 +140,27 @@ def _ends(rows: DataFrame, row_id: Column, start_kind: int, end_kind: int) -> Da
     return rows.select("property_id", row_id.alias("id"), F.inline(both))
 
 
-def _sweep(events: DataFrame) -> OrderedGroups:
+def _sweep(events: OrderedGroups) -> OrderedGroups:
     """Adds the number of stays that have ``arrived`` and ``departed`` at each event."""
-    return OrderedGroups.by(events, "property_id", ["day", "kind", "id"]).with_running(
+    return events.with_running(
         arrived=running_sum((F.col("kind") == _ARRIVAL).cast("long")),
         departed=running_sum((F.col("kind") == _DEPARTURE).cast("long")),
     )
+
+
+def _overlaps_by_calendar(stays: DataFrame) -> DataFrame:
+    """Busy properties have far fewer days than stays, so the days' totals go to the stays."""
+    events = _ends(stays, F.col("booking_id"), _ARRIVAL, _DEPARTURE)
+    daily = events.groupBy("property_id", "day").agg(
+        F.count_if(~F.col("is_end")).alias("arrivals"), F.count_if("is_end").alias("departures")
+    )
+    so_far = Window.partitionBy("property_id").orderBy("day")
+    arrived = (F.sum("arrivals").over(so_far) - F.col("arrivals")).alias("arrived")
+    departed = F.sum("departures").over(so_far).alias("departed")
+    calendar = cut_lineage(daily.select("property_id", "day", arrived, departed))
+    days = calendar.count()
+    for end, total in (("check_out", "arrived"), ("check_in", "departed")):
+        totals = calendar.select("property_id", F.col("day").alias(end), total)
+        stays = stays.join(broadcast_if_small(totals, days), ["property_id", end])
+    others = (F.col("arrived") - F.col("departed") - 1).alias("overlap_count")
+    return stays.select("booking_id", "property_id", others)

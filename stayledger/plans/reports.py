@@ -93,14 +93,15 @@ def title_figures(spark: SparkSession, input_dir: str) -> DataFrame:
 def guest_booking_count(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many bookings each stored user has made."""
     db = read_database(spark, input_dir)
-    return lookups.guest_booking_count(db, db.users.select("user_id"))
+    return lookups.guest_booking_count(db, db.users.select("user_id"), distinct=True)
 
 
 def is_user_active(spark: SparkSession, input_dir: str) -> DataFrame:
     """Whether each stored user, and each id that sent a booking request, has ever booked."""
     db = read_database(spark, input_dir)
     senders = scan(spark, input_dir, BOOKING_REQUESTS).select("guest_id")
-    counted = lookups.guest_booking_count(db, db.users.select("user_id").union(senders).distinct())
+    ids = db.users.select("user_id").union(senders).distinct()
+    counted = lookups.guest_booking_count(db, ids, distinct=True)
     return counted.withColumn("is_active", counted["booking_count"] > 0)
 
 
@@ -108,7 +109,8 @@ def get_avg_rating(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rating to display for each stored property and each id that a request asks for."""
     db = read_database(spark, input_dir)
     asked = scan(spark, input_dir, BOOKING_REQUESTS).select("property_id")
-    return lookups.get_avg_rating(db, db.properties.select("property_id").union(asked).distinct())
+    ids = db.properties.select("property_id").union(asked).distinct()
+    return lookups.get_avg_rating(db, ids, distinct=True)
 
 
 def register_functions(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -41,15 +41,21 @@ def final(plan):
         ("latest_booking", 0),
         ("raise_prices_where", 0),
         ("city_avg_price", 1),
+        ("double_bookings", 1),
+        ("is_user_active", 2),
+        ("guest_booking_count", 2),
         ("vacancy_gaps", 2),
         ("monthly_occupancy", 2),
         ("available_properties", 2),
         ("property_revenue", 3),
+        ("booking_reviews", 3),
+        ("get_avg_rating", 4),
         ("property_ratings", 5),
+        ("restrict_violations", 10),
     ],
 )
 def test_shuffles_without_any_broadcast(spark, small_dir, as_if_large, plan_of, name, shuffles):
-    assert final(plan_of(JOBS[name](spark, small_dir))).count("Exchange ") == shuffles
+    assert len(re.findall(r"- Exchange ", final(plan_of(JOBS[name](spark, small_dir))))) == shuffles
 
 
 @pytest.mark.parametrize("name", ["guest_booking_history", "double_bookings"])
@@ -112,3 +118,14 @@ def test_only_a_batch_counted_as_small_is_broadcast(spark, small_dir, as_if_larg
 
     sizes = [5, None, database.MAX_BROADCAST_BATCH + 1]
     assert list(map(is_broadcast, sizes)) == [True, False, False]
+
+
+@pytest.mark.parametrize("asked", [[], [None], [7, -1, None, 3_000_007], range(7, 10**8, 10**6)])
+def test_the_ids_of_a_batch_bound_the_scan(spark, plan_of, asked):
+    stored = scratch_table(spark.range(7, 10**8, 10**5, numPartitions=8))
+    ids = spark.range(1).select(F.explode(F.lit(list(asked)).cast("array<long>")))
+    for count in (100, database.MAX_BROADCAST_BATCH + 1):
+        found = database.narrowed(stored, "id", ids, count)
+        assert {row.id for row in found.collect()} >= {key for key in asked if key and key > 0}
+    assert found.count() < (900 if len(asked) > 4 else 3)
+    assert len(asked) < 2 or "Or(" in plan_of(found, "formatted").partition("PushedFilters")[2]
