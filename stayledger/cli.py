@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from stayledger.jobs import JOBS
 from stayledger.session import build_session
+from stayledger.sources.scratch import new_folder
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="stayledger", description="Runs one rental data job.")
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stayledger", description="Runs one data job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("input_dir", help="the folder with the tables and feeds")
@@ -31,10 +33,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
-    job, output = JOBS[options.pop("job")], options.pop("output")
-    result = job(build_session(), **options)
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, output, spark = jobs[options.pop("job")], options.pop("output"), build_session()
+    # A truncation without a table is a set of trials, which keeps no database.
+    if options.get("database_dir", "") is None and options.get("table", "") is not None:
+        options["database_dir"] = new_folder(spark, "database")
+        print(f"No --database-dir given; writing to {options['database_dir']}", file=sys.stderr)
+    result = job(spark, **options)
     if output:
         result.write.parquet(output)
     else:

@@ -24,6 +24,9 @@ from stayledger.operators.validation import (
 from stayledger.schema import BOOKINGS, SEQ, TableSpec
 from stayledger.sources.scratch import cut_lineage
 
+# What a feed says about a message rather than about the row in it.
+ENVELOPE = (SEQ, "sent_at", "batch_id", "proposed_id")
+
 
 def insert_rows(
     db: Database,
@@ -36,11 +39,15 @@ def insert_rows(
 
     Accepted rows get their defaults and consecutive ids in ``seq`` order; rejected ones use up no
     id. Rows may bring their own ids in strict mode only, and then raise the table's last id.
-    Columns that the table does not have are not stored, but stay on the rejected rows.
+    Strict mode refuses columns that the table does not have, except those of ``ENVELOPE``.
+    Otherwise they are not stored, but stay on the rejected rows.
     """
     spec = db[spec].spec
     if spec.key in rows.columns and Mode(mode) is not Mode.STRICT:
         raise ValueError(f"rows with their own {spec.key} can only be inserted in strict mode")
+    unknown = {name.removesuffix("_given") for name in rows.columns} - {*spec.columns, *ENVELOPE}
+    if unknown and Mode(mode) is Mode.STRICT:
+        raise ValueError(f"{spec.name} has no columns {sorted(unknown)}")
     values = inserted_values(rows, spec, now)
     return store_accepted(db, spec, classify_rejects(db, spec, rows, values), values, mode)
 

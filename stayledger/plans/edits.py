@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,13 @@ from pyspark.sql import functions as F
 
 from stayledger import reasons, stages
 from stayledger.analytics import health, networks
-from stayledger.functions.stays import nights, status_is
+from stayledger.functions.stays import nights
 from stayledger.operators import deletes, updates
 from stayledger.operators.booking import backfill_prices
 from stayledger.operators.counter import repair_booking_count
 from stayledger.operators.results import REASON, Mode, Result
 from stayledger.plans.defaults import RUN_TIME
-from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, USERS
+from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, USERS, table_named
 from stayledger.sources.database_folder import (
     DatabaseFolder,
     open_database,
@@ -28,6 +27,8 @@ from stayledger.sources.scratch import scratch_table
 from stayledger.sources.store import Append
 
 PRICE = "price_per_night"
+CANCELLED = r"status RLIKE r'(?i)\A *cancelled *\z'"
+STILL_PENDING = rf"status RLIKE r'(?i)\A *pending *\z' AND check_in < DATE '{RUN_TIME.date()}'"
 
 
 def reprice_properties(
@@ -66,18 +67,26 @@ def raise_prices_where(
     )
 
 
-def expire_pending_bookings(
+def update_where(
     spark: SparkSession,
     input_dir: str,
     database_dir: str | None = None,
-    today: date = RUN_TIME.date(),
+    table: str = BOOKINGS.name,
+    condition: str = STILL_PENDING,
+    values: str = "'expired' AS status",
+    mode: Mode = Mode.STRICT,
 ) -> DataFrame:
-    """Marks bookings as ``expired`` that are still pending after their day of arrival."""
-    folder = open_database(spark, input_dir, database_dir)
-    overdue = status_is("pending") & (F.col("check_in") < today)
-    expired = updates.update_where(folder.load(), BOOKINGS, overdue, {"status": F.lit("expired")})
-    folder.save(expired.db)
-    return folder.load().bookings
+    """Sets columns of a table where a SQL condition is true, and returns the table.
+
+    ``values`` is a SQL list such as ``90 AS price_per_night, trim(city) AS city``. By default,
+    bookings that are still pending after their day of arrival are marked as expired.
+    """
+    folder, spec = open_database(spark, input_dir, database_dir), table_named(table)
+    db, new = folder.load(), F.expr(f"struct({values})")
+    sets = {name: new[name] for name in db[spec].rows.select(new).schema[0].dataType.names}
+    result = updates.update_where(db, spec, F.expr(condition), sets, mode)
+    _commit(folder, f"{table}_updates", result)
+    return folder.load()[spec].rows
 
 
 def backfill_booking_prices(
@@ -144,14 +153,22 @@ def purge_reviews_where(
     return folder.load().reviews
 
 
-def delete_cancelled_bookings(
-    spark: SparkSession, input_dir: str, database_dir: str | None = None
+def delete_where(
+    spark: SparkSession,
+    input_dir: str,
+    database_dir: str | None = None,
+    table: str = BOOKINGS.name,
+    condition: str = CANCELLED,
+    mode: Mode = Mode.QUARANTINE,
 ) -> DataFrame:
-    """Clears out the cancelled bookings, except those that a review refers to."""
-    folder = open_database(spark, input_dir, database_dir)
-    result = deletes.delete_where(folder.load(), BOOKINGS, status_is("cancelled"), Mode.QUARANTINE)
-    _commit(folder, "cancellation_deletes", result)
-    return _outcomes(result, "deleted").select("booking_id", "outcome")
+    """Deletes a table's rows where a SQL condition is true, except those that others refer to.
+
+    By default, the cancelled bookings are cleared out.
+    """
+    folder, spec = open_database(spark, input_dir, database_dir), table_named(table)
+    result = deletes.delete_where(folder.load(), spec, F.expr(condition), mode)
+    _commit(folder, f"{table}_deletes", result)
+    return _outcomes(result, "deleted").select(spec.key, "outcome")
 
 
 def reconcile_booking_counter(

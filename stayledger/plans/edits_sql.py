@@ -37,7 +37,7 @@ FROM (
 )
 """
 
-EXPIRE_PENDING_BOOKINGS = """
+UPDATE_WHERE = """
 SELECT * REPLACE (if(
     lower(trim(status, ' ')) = 'pending' AND check_in < DATE '2026-02-01', 'expired', status
 ) AS status) FROM bookings
@@ -111,7 +111,7 @@ PURGE_REVIEWS_WHERE = """
 SELECT * FROM reviews WHERE (rating = 1 OR created_at < TIMESTAMP '2024-01-01') IS NOT TRUE
 """
 
-DELETE_CANCELLED_BOOKINGS = """
+DELETE_WHERE = """
 SELECT booking_id,
     if(booking_id IN (SELECT booking_id FROM reviews), 'still_referenced', 'deleted') AS outcome
 FROM bookings WHERE lower(trim(status, ' ')) = 'cancelled'

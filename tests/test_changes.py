@@ -212,3 +212,9 @@ def test_an_added_column_fills_old_and_new_rows_and_is_added_once(spark, db):
     db = add_column(db, USERS, "language", StringType(), "de")
     db = insert_rows(db, USERS, literal_rows(spark, [{"name": "A", "email": "a"}])).db
     assert tuples(db.users, "language") == [("en",)] * 4
+
+
+def test_strict_mode_refuses_a_misspelt_column(spark, make_db):
+    rows = literal_rows(spark, [{"name": "A", "email": "a", "phnoe": "1"}])
+    with pytest.raises(ValueError, match="phnoe"):
+        insert_rows(make_db(), USERS, rows)

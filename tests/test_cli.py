@@ -1,8 +1,11 @@
 import pyarrow.parquet as pq
+import pytest
 
 from stayledger import cli
 from stayledger.jobs import JOBS
-from tests.rows import home, stay
+from stayledger.schema import PROPERTIES
+from stayledger.sources.database_folder import read_database
+from tests.rows import home, stay, tuples, user
 
 
 def test_every_job_can_be_called_with_an_input_folder_alone():
@@ -20,3 +23,25 @@ def test_options_reach_the_job_and_the_result_is_written(spark, make_input, tmp_
     cli.main(["available_properties", input_dir, *search, "--output", str(tmp_path / "free")])
     free = pq.read_table(tmp_path / "free", columns=["property_id", "stay_price"])
     assert free.to_pylist() == [{"property_id": 3, "stay_price": 160}]
+
+
+def test_a_database_is_updated_deleted_from_and_truncated_by_options(spark, make_input, capsys):
+    homes = [home(1, 1, 80, city="Berlin"), home(2, 1, 60, city="Berlin"), home(3, 1, 150)]
+    input_dir = make_input(users=[user(1)], rental_properties=homes, bookings=[stay(1, 1, 1)])
+    table = ["--table", PROPERTIES.name]
+
+    reprice = ["--condition", "property_id = 1", "--values", "90 AS price_per_night"]
+    cli.main(["update_where", input_dir, *table, *reprice])
+    database_dir = capsys.readouterr().err.split()[-1]
+    assert tuples(JOBS["city_avg_price"](spark, database_dir)) == [(None, 150), ("Berlin", 75)]
+
+    place = [input_dir, "--database-dir", database_dir]
+    cli.main(["delete_where", *place, *table, "--condition", "price_per_night > 70"])
+    assert tuples(read_database(spark, database_dir).properties, "property_id") == [(1,), (2,)]
+
+    with pytest.raises(ValueError, match="name the table"):
+        cli.main(["truncate_cascade", *place])
+    cli.main(["truncate_cascade", *place, *table])
+    db = read_database(spark, database_dir)
+    assert [rows.count() for rows in (db.users, db.properties, db.bookings)] == [1, 0, 0]
+    assert db[PROPERTIES].last_id == 0
