@@ -111,7 +111,7 @@ def fuzzy_line_dedup(
 
 
 def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:
-    """How much of each document repeats benchmark items, which items, and where."""
+    """How much of each document repeats benchmark items, which items, and where, as JSON."""
     docs = read_corpus_table(spark, input_dir, "documents").select("doc_id", "text")
     benchmark = read_corpus_table(spark, input_dir, "benchmark")
     return find_contamination(docs, benchmark, window_words=window_words).select(
@@ -121,7 +121,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 1
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "spans",
+        F.to_json("spans").alias("spans"),
     )
 
 

@@ -67,7 +67,7 @@ def write_token_ids(
         chunks = _encoded_chunks(batches, *shared.value, by_word, end_id)
         part = TaskContext.get().partitionId()
         for number, first_chunk in enumerate(chunks):
-            name = f"ids/{part:06d}-{number:04d}-{uuid.uuid4().hex}.bin"
+            name = f"ids/{part:09d}-{number:05d}-{uuid.uuid4().hex}.bin"
             sizes = _write_file(f"{root}/{name}", chain([first_chunk], chunks), bits, file_tokens)
             yield pa.RecordBatch.from_pylist([{"file": name, **sizes}])
 
