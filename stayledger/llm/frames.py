@@ -37,11 +37,10 @@ def document_key(*content: Column | str) -> Column:
 
     Keys sort by ``doc_id``, nulls last, and then by a hash of the text and of ``content``.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("anonymous"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(whole_text(), *content).alias("digest"),
-    )
+    doc_id = F.col("doc_id")
+    key = F.struct(doc_id.isNull(), doc_id, F.xxhash64(whole_text(), *content))
+    # The type that keys have when read from a table. With any other, a join would shuffle anew.
+    return key.cast("struct<anonymous: boolean, doc_id: bigint, digest: bigint>")
 
 
 def keyed(docs: DataFrame, key: Column) -> DataFrame:
@@ -64,6 +63,22 @@ def broadcast_if_few(rows: DataFrame, at_most: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= limit else rows
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drops most rows whose ``key`` is not ``wanted``, and no other, before a join shuffles them.
+
+    The wanted keys are broadcast as a Bloom filter of fixed size, with two bits of one long for
+    each. It lets more rows through from some ten million keys on.
+    """
+    code, one = F.xxhash64(key), F.lit(1).cast("long")
+    word = F.pmod(code, F.lit(MAX_BROADCAST_ROWS))
+    places = (F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (52, 58))
+    first, second = (F.call_function("shiftleft", one, place) for place in places)
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def stored(rows: DataFrame, at_most: int) -> DataFrame:
     """A scratch table made from at most so many narrow rows, in no more files than those fill."""
     return scratch_table(rows.coalesce(math.ceil(max(at_most, 1) / ROWS_PER_FILE)))

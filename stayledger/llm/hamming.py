@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger.llm.components import compose, label_components, relabel
-from stayledger.llm.frames import broadcast_if_few, stored
+from stayledger.llm.frames import broadcast_if_few, stored, thinned
 from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
 
@@ -97,7 +97,7 @@ def _shared_buckets(items: DataFrame, masks: Sequence[int]) -> DataFrame:
     entries = items.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     shared = stored(sizes.where(F.col("size") > 1), items.count() * len(masks))
-    members = scratch_table(entries.join(broadcast_if_few(shared), "bucket"))
+    members = scratch_table(thinned(entries, shared, "bucket").join(shared, "bucket"))
     pivots = members.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.min_by("fingerprint", "node").alias("pivot_fingerprint")
     )
