@@ -67,7 +67,7 @@ def group_close(
     First each member of a bucket is compared with the bucket's pivot alone, which connects nearly
     all of such a group. Then only those members are compared that are still in different groups.
     """
-    members = _shared_buckets(items, masks)
+    members = _shared_buckets(items, masks, radius)
     n_members = members.count()
     close = members.where(_distance("fingerprint", "pivot_fingerprint") <= radius)
     with_pivot = close.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
@@ -86,7 +86,7 @@ def _distance(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
 
 
-def _shared_buckets(items: DataFrame, masks: Sequence[int]) -> DataFrame:
+def _shared_buckets(items: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
     """All members of each ``bucket`` but its ``pivot``, the lowest node, with its ``size``."""
     # The hidden bits are filled with a pattern of the table, so that one long names a bucket. If
     # buckets of two tables ever get the same name, their members are merely compared in vain.
@@ -95,8 +95,14 @@ def _shared_buckets(items: DataFrame, masks: Sequence[int]) -> DataFrame:
         F.col("fingerprint").bitwiseAND(mask).bitwiseXOR(F.xxhash64(F.lit(mask))) for mask in signed
     ]
     entries = items.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
-    shared = stored(sizes.where(F.col("size") > 1), items.count() * len(masks))
+    # Most buckets of two hold strangers, which the XOR of their fingerprints gives away. Folded
+    # into 32 bits it is cheaper to shuffle, and never shows more differences than there are.
+    folded = F.shiftright("fingerprint", 32).bitwiseXOR(F.col("fingerprint")).bitwiseAND(2**32 - 1)
+    sizes = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.bit_count(F.bit_xor(folded)).alias("differences")
+    )
+    promising = sizes.where(f"size > 2 OR (size = 2 AND differences <= {radius:d})")
+    shared = stored(promising.drop("differences"), items.count() * len(masks))
     members = scratch_table(thinned(entries, shared, "bucket").join(shared, "bucket"))
     pivots = members.groupBy("bucket").agg(
         F.min("node").alias("pivot"), F.min_by("fingerprint", "node").alias("pivot_fingerprint")
