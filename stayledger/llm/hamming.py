@@ -76,7 +76,8 @@ def group_close(
 
     # In a bucket of two, the pivot has met the only other member.
     unsettled = members.where(F.col("size") > 2).withColumn("component", F.col("node"))
-    bridges = confirm(_bridges(relabel(unsettled, "component", few_rough), n_members, radius))
+    unsettled = relabel(unsettled, "component", few_rough)
+    bridges = confirm(_bridges(unsettled, n_members, masks, radius))
     merged = label_components(bridges.select("a_component", "b_component").toDF("a", "b"))
     newly_linked = merged.join(few_rough, "node", "left_anti")
     return scratch_table(compose(rough, broadcast_if_few(merged)).unionByName(newly_linked))
@@ -86,15 +87,19 @@ def _distance(left: str, right: str) -> Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right)))
 
 
+def _bucket(fingerprint: str, mask: int) -> Column:
+    """One long for a table and the bits under its mask.
+
+    If buckets of two tables ever get the same name, their members are merely compared in vain.
+    """
+    signed = F.lit(mask - (mask >> (BITS - 1) << BITS)).cast("long")
+    return F.col(fingerprint).bitwiseAND(signed).bitwiseXOR(F.xxhash64(signed))
+
+
 def _shared_buckets(items: DataFrame, masks: Sequence[int], radius: int) -> DataFrame:
     """All members of each ``bucket`` but its ``pivot``, the lowest node, with its ``size``."""
-    # The hidden bits are filled with a pattern of the table, so that one long names a bucket. If
-    # buckets of two tables ever get the same name, their members are merely compared in vain.
-    signed = [mask - (mask >> (BITS - 1) << BITS) for mask in masks]
-    buckets = [
-        F.col("fingerprint").bitwiseAND(mask).bitwiseXOR(F.xxhash64(F.lit(mask))) for mask in signed
-    ]
-    entries = items.select("node", "fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+    buckets = F.array(*(_bucket("fingerprint", mask) for mask in masks))
+    entries = items.select("node", "fingerprint", F.explode(buckets).alias("bucket"))
     # Most buckets of two hold strangers, which the XOR of their fingerprints gives away. Folded
     # into 32 bits it is cheaper to shuffle, and never shows more differences than there are.
     folded = F.shiftright("fingerprint", 32).bitwiseXOR(F.col("fingerprint")).bitwiseAND(2**32 - 1)
@@ -110,11 +115,12 @@ def _shared_buckets(items: DataFrame, masks: Sequence[int], radius: int) -> Data
     return stored(lookup(members, pivots, "bucket").where("node != pivot"), members.count())
 
 
-def _bridges(members: DataFrame, at_most: int, radius: int) -> DataFrame:
+def _bridges(members: DataFrame, at_most: int, masks: Sequence[int], radius: int) -> DataFrame:
     """The close pairs ``a``, ``b`` of bucket mates that lie in different components.
 
     Such a pair has an end outside the largest component of its bucket, so only those members
-    search. The bucket is cut into slices, and each searcher visits all of them.
+    search. The bucket is cut into slices, and each searcher visits all of them. A pair comes only
+    from the first table in which it shares a bucket.
     """
     shares = members.groupBy("bucket", "component").count()
     largest = shares.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("largest"))
@@ -127,9 +133,11 @@ def _bridges(members: DataFrame, at_most: int, radius: int) -> DataFrame:
     outside = lookup(members, largest, "bucket").where("component != largest.component")
     searchers = side(stored(outside, at_most), "a", F.explode(F.sequence(F.lit(0), slices - 1)))
     searched = side(members, "b", F.pmod(F.xxhash64("node"), slices))
+    buckets = [[_bucket(f"{name}_fingerprint", mask) for name in "ab"] for mask in masks]
     pairs = searchers.join(searched, ["bucket", "slice"]).where(
         (F.col("a_component") != F.col("b_component"))
         & (_distance("a_fingerprint", "b_fingerprint") <= radius)
+        & (F.coalesce(*(F.when(a == b, a) for a, b in buckets)) == F.col("bucket"))
     )
     unordered = pairs.select(
         F.least("a", "b").alias("a"),
