@@ -24,6 +24,7 @@ from stayledger.llm.frames import (
     words_of,
 )
 from stayledger.operators.joins import lookup
+from stayledger.session import shuffle_partitions
 from stayledger.sources.scratch import scratch_table
 
 Source = str | None
@@ -176,18 +177,27 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     up and swaps each pair on a coin toss, so it works for any size and needs no table or sort.
     """
 
-    def step(place: Column, number: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, number), size) - place, size)
-        swap = F.xxhash64(key, number, F.greatest(place, partner)) < 0
+    def step_keys(own: Column) -> Column:
+        steps = F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS))
+        return F.transform(steps, lambda number: F.shiftrightunsigned(F.xxhash64(own, number), 1))
+
+    def step(place: Column, step_key: Column) -> Column:
+        partner = F.pmod(step_key - place, size)
+        swap = F.xxhash64(step_key, F.greatest(place, partner)) < 0
         return F.when(swap, partner).otherwise(place)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), index.cast("long"), step)
+    return F.aggregate(let(key, step_keys), index.cast("long"), step)
 
 
 def _key() -> Column:
     return document_key(F.col("source").cast("string"))
 
 
+def _once(value: Column) -> Column:
+    """Keeps a later join from computing ``value`` a second time to test it for null."""
+    return F.explode(F.array(value))
+
+
 def _whole_part(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
@@ -219,9 +229,7 @@ def _draw_counts(sources: DataFrame, plan: list[dict], recipe: Recipe) -> DataFr
     total = sum(source["n_draws"] for source in plan)
     ticket = permuted(F.col("id"), F.lit(max(total, 1)), F.lit(recipe.seed))
     shard = _whole_part(F.col("id"), recipe.shard_blocks)
-    draws = sources.sparkSession.range(total).select(
-        shard.alias("shard"), F.explode(F.array(ticket)).alias("ticket")
-    )
+    draws = sources.sparkSession.range(total).select(shard, _once(ticket)).toDF("shard", "ticket")
     # Tickets find their holder by an equi-join on stretches, of which there is one per source.
     stretch = total // max(len(plan), 1) + 1
     first, last = F.col("first_ticket"), F.col("first_ticket") + F.col("n_draws") - 1
@@ -244,8 +252,10 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
         }
     )
     draw = F.col("first_draw") + F.col("step")
+    # The counts are few beside the slots that they become, so Spark would give them too few tasks.
     draws = (
-        runs.join(sources, "source_no")
+        runs.repartition(shuffle_partitions(counts.sparkSession), "shard", "source_no")
+        .join(sources, "source_no")
         .withColumn("step", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumns(
             {"epoch": _whole_part(draw, F.col("n_blocks")), "place": draw % F.col("n_blocks")}
@@ -262,7 +272,7 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
         "source_no",
         "source",
         "epoch",
-        F.when(place < full_blocks, shuffled).otherwise(place).alias("block"),
+        _once(F.when(place < full_blocks, shuffled).otherwise(place)).alias("block"),
         F.least(still_wanted, F.lit(recipe.block_tokens)).alias("capacity"),
     )
 
