@@ -96,6 +96,7 @@ class Mix:
 
         A document that is taken whole is unchanged. Of one that only reaches into drawn blocks,
         ``text`` keeps the words in those blocks with their spacing, and ``n_chars`` follows it.
+        Rows with the same id, text and source all get the other columns of one of them.
         """
 
         def taken(words: Column) -> Column:

@@ -42,6 +42,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     """Keeps one row, with all its columns, of each group of ``near_duplicate_groups``.
 
     That is the row with the smallest id. Null ids come last, and a hash of the text breaks ties.
+    Rows with the same id and text are taken to be the same row.
     """
     firsts = _with_first_of_group(docs, shingle_words, radius).where("doc = first").select("doc")
     return one_per_key(docs, document_key()).join(firsts.distinct(), "doc").select("row.*")
