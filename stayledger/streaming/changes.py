@@ -57,10 +57,12 @@ def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWrite
 
 def current_prices(folder: DatabaseFolder) -> DataFrame:
     """Every property that is stored now, at its changed price or else at its stored one."""
+    stored = folder.load().properties.select("property_id", "price_per_night")
+    if not folder.has(CHANGED_PRICES.name):
+        return stored.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
     changed = CHANGED_PRICES.read(folder).withColumnRenamed("price_per_night", "changed_price")
     price = F.coalesce("changed_price", "price_per_night").alias("price_per_night")
-    priced = folder.load().properties.join(changed, "property_id", "left")
-    return priced.select("property_id", price, "changed_at")
+    return stored.join(changed, "property_id", "left").select("property_id", price, "changed_at")
 
 
 def update_ratings(edits: DataFrame, folder: DatabaseFolder) -> DataStreamWriter:
