@@ -57,6 +57,18 @@ def valid_requests(db: Database, requests: DataFrame) -> DataFrame:
     return lookup(from_guests, db.properties.select("property_id"), "property_id", "inner")
 
 
+def with_requests_counted(db: Database, requests: DataFrame) -> Database:
+    """Raises the counters as booking the requests would, without numbering or storing them.
+
+    Requests are counted before they meet a table. Those for unknown properties raise nothing.
+    """
+    pairs = requests.where(dates_in_order()).groupBy("guest_id", "property_id")
+    counts = pairs.agg(F.count("*").alias(BOOKING_COUNT.name))
+    guests = db.users.select(F.col("user_id").alias("guest_id"))
+    amounts = lookup(counts, guests, "guest_id", "left_semi").drop("guest_id")
+    return db.with_tables(db[PROPERTIES].with_increments(amounts))
+
+
 def add_booking(db: Database, requests: DataFrame, mode: Mode = Mode.STRICT) -> Result:
     """Stores the valid requests as bookings without price or status, with ids in ``seq`` order."""
     values = inserted_values(requests.select(*REQUEST_COLUMNS), db[BOOKINGS].spec)

@@ -128,5 +128,5 @@ def booking_totals_after_requests(spark: SparkSession, input_dir: str) -> DataFr
 
 
 def _raised_counters(db: Database, requests: DataFrame) -> DataFrame:
-    counted = counter.update_booking_count(db, booking.valid_requests(db, requests))
+    counted = booking.with_requests_counted(db, requests)
     return counted.properties.select("property_id", BOOKING_COUNT.name)
