@@ -10,7 +10,7 @@ from stayledger import reasons
 from stayledger.database import Database
 from stayledger.functions.logic import is_true
 from stayledger.operators.deletes import flag_referenced
-from stayledger.operators.joins import flag_existing
+from stayledger.operators.joins import flag_existing, union_all
 from stayledger.operators.results import REASON, Mode, Result, enforce
 from stayledger.operators.validation import Values, check_keys, stored_values, value_reason
 from stayledger.schema import SEQ, Field, TableSpec, children_of
@@ -86,11 +86,18 @@ def update_where(
     return Result(db.with_tables(updated), accepted, rejected)
 
 
-def apply_updates(db: Database, spec: TableSpec, updates: DataFrame, sets: Values) -> Result:
+def apply_updates(
+    db: Database,
+    spec: TableSpec,
+    updates: DataFrame,
+    sets: Values,
+    applied: DataFrame | None = None,
+) -> Result:
     """Applies messages that each name a row by its id and set some columns, in ``seq`` order.
 
     A message that fails is rejected whole. Only a row's last good message shows in the end, so the
-    feed is reduced to one message per row before it meets the table.
+    feed is reduced to one message per row before it meets the table. ``applied`` holds the ``seq``
+    and id of messages that were accepted before: a late one is accepted, but does not undo those.
     """
     table = db[spec]
     if unique := [name for name in sets if table.spec.field(name).unique]:
@@ -106,7 +113,12 @@ def apply_updates(db: Database, spec: TableSpec, updates: DataFrame, sets: Value
 
     passes = F.col(REASON).isNull()
     accepted = judged.where(passes).withColumns(new).select(SEQ, spec.key, *sets)
-    last = accepted.groupBy(spec.key).agg(F.max_by(F.struct(*sets), SEQ).alias("_new"))
+    contenders = accepted.select(SEQ, spec.key, F.struct(*sets).alias("_new"))
+    if applied is not None:
+        # Where one of these wins, its null values leave the row as it is.
+        newer = applied.where(F.col(SEQ) > accepted.agg(F.min(SEQ)).first()[0])
+        contenders = union_all([contenders, newer.select(SEQ, spec.key)])
+    last = contenders.groupBy(spec.key).agg(F.max_by("_new", SEQ).alias("_new"))
     rows = overwrite_from(table.rows.join(last, spec.key, "left"), "_new")
     return Result(db.with_tables(table.with_rows(rows)), accepted, judged.where(~passes))
 

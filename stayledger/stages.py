@@ -24,17 +24,25 @@ from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder
 
 
+@dataclass(frozen=True)
+class Run:
+    """The time for ``created_at`` defaults, and what the stage has accepted before, if it ran."""
+
+    now: datetime | None
+    receipts: DataFrame | None
+
+
 @dataclass(frozen=True)
 class Stage:
     """A feed and what its messages do. ``name`` files the receipts and the quarantine.
 
-    ``change`` takes the database, the new messages and the time for ``created_at`` defaults.
+    ``change`` takes the database, the new messages and the circumstances of the :class:`Run`.
     With ``only``, the stage reads just those columns, and skips messages that set none of them.
     """
 
     name: str
     feed: inputs.Feed
-    change: Callable[[Database, DataFrame, datetime | None], Result]
+    change: Callable[[Database, DataFrame, Run], Result]
     only: tuple[str, ...] = ()
 
     def apply(
@@ -43,8 +51,13 @@ class Stage:
         """Commits the effect of those deliveries that the folder has not handled yet."""
         if self.only:
             deliveries = deliveries.select(SEQ, *self.only).dropna(how="all", subset=self.only)
+
+        def change(db: Database, new: DataFrame) -> Result:
+            receipts = folder.receipts(self.name) if folder.has(f"receipts/{self.name}") else None
+            return self.change(db, new, Run(now, receipts))
+
         with folder.lock:
-            folder.apply(self.name, deliveries, lambda db, new: self.change(db, new, now))
+            folder.apply(self.name, deliveries, change)
 
     def run(self, folder: DatabaseFolder, input_dir: str, now: datetime | None = None) -> None:
         self.apply(folder, inputs.scan(folder.spark, input_dir, self.feed), now)
@@ -66,22 +79,22 @@ class Stage:
 SIGNUPS = Stage(
     "signups",
     inputs.USER_SIGNUPS,
-    lambda db, rows, now: insert_rows(db, USERS, rows, Mode.QUARANTINE, now),
+    lambda db, rows, run: insert_rows(db, USERS, rows, Mode.QUARANTINE, run.now),
 )
 SIGNUP_BATCHES = Stage(
     "signup_batches",
     inputs.USER_SIGNUPS,
-    lambda db, rows, now: insert_statements(db, USERS, rows, "batch_id", now),
+    lambda db, rows, run: insert_statements(db, USERS, rows, "batch_id", run.now),
 )
 SIGNUP_MERGES = Stage(
     "signup_merges",
     inputs.USER_SIGNUPS,
-    lambda db, rows, now: upsert_rows(db, USERS, rows, "email", ["name", "phone"], now),
+    lambda db, rows, run: upsert_rows(db, USERS, rows, "email", ["name", "phone"], run.now),
 )
 NEW_PROPERTIES = Stage(
     "new_properties",
     inputs.PROPERTY_SUBMISSIONS,
-    lambda db, rows, now: insert_rows(db, PROPERTIES, rows, Mode.QUARANTINE, now),
+    lambda db, rows, run: insert_rows(db, PROPERTIES, rows, Mode.QUARANTINE, run.now),
 )
 IMPORTED_BOOKINGS = Stage(
     "imported_bookings",
@@ -96,20 +109,20 @@ NEW_BOOKINGS = Stage(
 NEW_REVIEWS = Stage(
     "new_reviews",
     inputs.REVIEW_SUBMISSIONS,
-    lambda db, rows, now: insert_rows(db, REVIEWS, rows, Mode.QUARANTINE, now),
+    lambda db, rows, run: insert_rows(db, REVIEWS, rows, Mode.QUARANTINE, run.now),
 )
 NEW_PRICES = Stage(
     "new_prices",
     inputs.PRICE_CHANGES,
-    lambda db, rows, _: apply_updates(
-        db, PROPERTIES, rows, {"price_per_night": F.col("new_price")}
+    lambda db, rows, run: apply_updates(
+        db, PROPERTIES, rows, {"price_per_night": F.col("new_price")}, run.receipts
     ),
 )
 EDITED_REVIEWS = Stage(
     "edited_reviews",
     inputs.REVIEW_EDITS,
-    lambda db, rows, _: apply_updates(
-        db, REVIEWS, rows, {"rating": F.col("rating"), "comment": F.col("comment")}
+    lambda db, rows, run: apply_updates(
+        db, REVIEWS, rows, {"rating": F.col("rating"), "comment": F.col("comment")}, run.receipts
     ),
 )
 DELETES = Stage(

@@ -135,3 +135,14 @@ def test_the_full_run_applies_the_feeds_of_a_second_input(spark, make_input, dat
     assert tuples(result.where("table_name = 'bookings'")) == [("bookings", 2, 3, 0, 0, 5, 9)]
     report = DatabaseFolder(spark, database_dir).read("reports/city_avg_price")
     assert tuples(report) == [(None, 70)]
+
+
+def test_a_late_update_is_counted_but_does_not_undo_a_newer_one(add_file, run):
+    def send(seq, value):
+        add_file("price_changes", {"seq": seq, "property_id": 50, "new_price": Decimal(value)})
+        add_file("review_edits", {"seq": seq, "review_id": 3, "rating": value})
+        prices = run("reprice_properties", "price_per_night", "applied_count")
+        assert run("edit_reviews", "rating", "applied_count") == prices
+        return prices
+
+    assert [send(20, 2), send(10, 3), send(30, 4)] == [[(2, 1)], [(2, 2)], [(4, 3)]]
