@@ -15,6 +15,7 @@ from stayledger.plans import (
     insights,
     intake,
     lifecycle,
+    operations,
     predictions,
     previews,
     reports,
@@ -27,6 +28,7 @@ JOB_MODULES = (
     intake,
     edits,
     workflows,
+    operations,
     previews,
     audits,
     reports,

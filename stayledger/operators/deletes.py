@@ -102,13 +102,19 @@ def delete_planned(db: Database, plan: DataFrame) -> Database:
     return db.with_tables(*map(remaining, TABLES))
 
 
+def with_descendants(*specs: TableSpec) -> list[TableSpec]:
+    """The tables and all that refer to them, directly or not, parents first."""
+    names = {spec.name for spec in specs}
+    for spec in TABLES:
+        if any(key.refers_to in names for key in spec.foreign_keys):
+            names.add(spec.name)
+    return [spec for spec in TABLES if spec.name in names]
+
+
 def truncate_cascade(db: Database, *specs: TableSpec) -> Database:
     """Empties the tables and all that refer to them, and restarts their ids."""
-    emptied = {spec.name for spec in specs}
-    for spec in TABLES:
-        if spec.name in emptied or any(key.refers_to in emptied for key in spec.foreign_keys):
-            emptied.add(spec.name)
-            db = db.with_tables(db[spec].with_rows(db[spec].rows.limit(0)).with_last_id(0))
+    for spec in with_descendants(*specs):
+        db = db.with_tables(db[spec].with_rows(db[spec].rows.limit(0)).with_last_id(0))
     return db
 
 

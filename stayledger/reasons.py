@@ -16,6 +16,10 @@ DUPLICATE_KEY = "duplicate_key"
 FOREIGN_KEY = "foreign_key"
 STILL_REFERENCED = "still_referenced"
 
+# A statement names something that the database does not have.
+UNKNOWN_TABLE = "unknown_table"
+UNKNOWN_COLUMN = "unknown_column"
+
 # The row to update or delete does not exist.
 NOT_FOUND = "not_found"
 # The row is sound, but another row of its statement is not.

@@ -38,15 +38,19 @@ def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
     return pa.Table.from_pylist(list(rows), SCHEMAS[name])
 
 
-def write_input(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Writes all tables and feeds; those not given are empty, and columns not given are null."""
-    assert set(tables) <= set(SCHEMAS)
+def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Writes the given tables and feeds; columns not given are null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 
+def write_input(folder: Path, **tables: Sequence[Mapping]) -> str:
+    """Writes all tables and feeds; those not given are empty."""
+    return write_tables(folder, **{**dict.fromkeys(SCHEMAS, ()), **tables})
+
+
 def read_rows(input_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{input_dir}/{name}.parquet").to_pylist()
 

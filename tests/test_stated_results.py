@@ -16,6 +16,7 @@ TRICKY_WHEN_EMPTY = [
     "truncate_cascade",
     "dump_and_restore_csv",
     "full_database_run",
+    "run_change_script",
     "feed_health",
     "total_revenue",
     "latest_booking",
