@@ -28,7 +28,7 @@ GENERATION = "generation"
 
 @dataclass(frozen=True)
 class Append:
-    """Adds rows to a table, creating it if need be."""
+    """Adds rows to a table, creating it if need be. New last columns are null in older rows."""
 
     rows: DataFrame
 
@@ -85,7 +85,7 @@ class TableStore:
         return sum(max(part["appends"], 1) for part in self._parts(name))
 
     def read(self, name: str) -> DataFrame:
-        return self._read(name, self.parts(name))
+        return self.spark.read.schema(self._schema(name)).parquet(*self.parts(name))
 
     def read_existing(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names if self.has(name)]
@@ -130,21 +130,20 @@ class TableStore:
     def _parts(self, name: str) -> list[dict[str, Any]]:
         return self._state["tables"][name]["parts"] if self.has(name) else []
 
-    def _read(self, name: str, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self._schema(name)).parquet(*folders)
-
     def _write(self, name: str, write: Append | Replace) -> dict[str, Any]:
         """Writes one folder and returns the table's new entry. A part counts the appends in it."""
         rows, kept, appends = write.rows, [], 0
         if isinstance(write, Append):
             kept, appends = self._parts(name), 1
-            if kept and rows.schema.simpleString() != self._schema(name).simpleString():
+            held = self._schema(name) if kept else rows.schema
+            if rows.schema[: len(held)].simpleString() != held.simpleString():
                 raise ValueError(f"cannot append rows of {rows.schema.simpleString()} to {name}")
             peers = MERGE_FACTOR - 1
             while [part["appends"] for part in kept[-peers:]] == [appends] * peers:
                 kept, appends = kept[:-peers], appends * MERGE_FACTOR
             if merged := self.parts(name)[len(kept) :]:
-                rows = self._read(name, merged).union(rows).hint("rebalance")
+                older = self.spark.read.schema(rows.schema).parquet(*merged)
+                rows = older.union(rows).hint("rebalance")
 
         part = {"folder": f"data/{name}/{uuid.uuid4().hex}", "appends": appends}
         rows.write.parquet(self.files.location(part["folder"]))

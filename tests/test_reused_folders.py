@@ -146,3 +146,13 @@ def test_a_late_update_is_counted_but_does_not_undo_a_newer_one(add_file, run):
         return prices
 
     assert [send(20, 2), send(10, 3), send(30, 4)] == [[(2, 1)], [(2, 2)], [(4, 3)]]
+
+
+def test_receipts_and_quarantines_go_on_after_a_column_is_added(add_file, run):
+    for seq in (1, 2):
+        listing = {"seq": seq, "host_id": 1, "title": "Loft", "price_per_night": "50"}
+        add_file("property_submissions", listing)
+        assert run("property_intake", "property_id")[-1] == (50 + seq,)
+        refused = run("delete_where", table="rental_properties", condition="property_id = 50")
+        assert refused == [(50, "still_referenced")]
+        run("add_booking_counter")
