@@ -28,7 +28,7 @@ GENERATION = "generation"
 
 @dataclass(frozen=True)
 class Append:
-    """Adds rows to a table, creating it if need be. New last columns are null in older rows."""
+    """Adds rows to a table, creating it if need be. New columns are null in older rows."""
 
     rows: DataFrame
 
@@ -135,8 +135,8 @@ class TableStore:
         rows, kept, appends = write.rows, [], 0
         if isinstance(write, Append):
             kept, appends = self._parts(name), 1
-            held = self._schema(name) if kept else rows.schema
-            if rows.schema[: len(held)].simpleString() != held.simpleString():
+            held = self._schema(name).fields if kept else []
+            if not {(old.name, old.dataType.simpleString()) for old in held} <= set(rows.dtypes):
                 raise ValueError(f"cannot append rows of {rows.schema.simpleString()} to {name}")
             peers = MERGE_FACTOR - 1
             while [part["appends"] for part in kept[-peers:]] == [appends] * peers:
