@@ -8,17 +8,27 @@ import re
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayledger.database import Table
-from stayledger.operators.joins import union_all
 from stayledger.operators.statements import APPLIED, TRUNCATE, Statement, execute, unknown_name
 from stayledger.schema import BOOKINGS, MONEY_TOTAL, PROPERTIES
+from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
+from stayledger.sources.inputs import literal_rows
 from stayledger.sources.store import Append
 
 _PRICES = {PROPERTIES.name: "price_per_night", BOOKINGS.name: "total_price"}
+_LOG_COLUMNS = {
+    "step": "int",
+    "table_name": "string",
+    "outcome": "string",
+    "matched": "long",
+    "row_count": "long",
+    "last_id": "long",
+    "price_sum": MONEY_TOTAL,
+}
 
 
 class Script:
@@ -39,6 +49,7 @@ class Script:
         self._folder = folder
         self._statements = statements
         self._stage = f"scripts/{name or _digest(*statements)}"
+        self._measured: dict[tuple[str, ...], Row] = {}
 
     def run(self) -> DataFrame:
         """Runs the steps that are left, and gives the state of every table after every step.
@@ -81,24 +92,34 @@ class Script:
     def _log_last_step(self) -> None:
         """Measures the committed tables, unless that was done since the last step."""
         steps, log = self._steps(), f"receipts/{self._stage}"
-        if self._folder.write_count(log) < len(steps):
-            tables = self._folder.load().tables.values()
-            figures = union_all(_figures(table, len(steps), steps[-1]) for table in tables)
-            self._folder.commit({log: Append(figures.coalesce(1))})
-
-
-def _figures(table: Table, number: int, step: dict) -> DataFrame:
-    name = table.spec.name
-    price_sum = F.sum(_PRICES[name]) if name in _PRICES else F.lit(None)
-    return table.rows.agg(
-        F.lit(number).alias("step"),
-        F.lit(name).alias("table_name"),
-        F.lit(step["outcome"]).alias("outcome"),
-        F.lit(step["matched"].get(name, 0)).cast("long").alias("matched"),
-        F.count("*").alias("row_count"),
-        F.lit(table.last_id).cast("long").alias("last_id"),
-        price_sum.cast(MONEY_TOTAL).alias("price_sum"),
-    )
+        if self._folder.write_count(log) == len(steps):
+            return
+        spark, tables = self._folder.spark, self._folder.load().tables
+        rows = [
+            {
+                "step": len(steps),
+                "table_name": name,
+                "outcome": steps[-1]["outcome"],
+                "matched": steps[-1]["matched"].get(name, 0),
+                "last_id": tables[name].last_id,
+                **sums.asDict(),
+            }
+            for name, sums in zip(tables, map_concurrently(spark, self._measure, tables.values()))
+        ]
+        figures = literal_rows(spark, rows).select(
+            [F.col(name).cast(dtype) for name, dtype in _LOG_COLUMNS.items()]
+        )
+        self._folder.commit({log: Append(figures.coalesce(1))})
+
+    def _measure(self, table: Table) -> Row:
+        """A table is read again only if a step has written it."""
+        name = table.spec.name
+        files = (name, *self._folder.parts(name))
+        if files not in self._measured:
+            price_sum = F.sum(_PRICES[name]) if name in _PRICES else F.lit(None)
+            sums = table.rows.agg(F.count("*").alias("row_count"), price_sum.alias("price_sum"))
+            self._measured[files] = sums.first()
+        return self._measured[files]
 
 
 def _digest(*statements: Statement) -> str:
