@@ -35,6 +35,9 @@ class Delivery:
     name: str
     feeds: Mapping[Feed, DataFrame]
 
+    def by_stage(self) -> list[tuple[stages.Stage, DataFrame]]:
+        return [(stage, self.feeds[stage.feed]) for stage in STAGES if stage.feed in self.feeds]
+
 
 def read_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
     """The feeds in ``folder`` as one delivery, then those in each subfolder, in order of name."""
@@ -51,7 +54,7 @@ def read_deliveries(spark: SparkSession, folder: str) -> list[Delivery]:
 def apply_deliveries(
     folder: DatabaseFolder, deliveries: Sequence[Delivery], now: datetime | None = None
 ) -> DataFrame:
-    """Applies the deliveries in turn, a commit for each feed, and says what became of each.
+    """Applies the deliveries in turn, each whole or not at all, and says what became of each.
 
     A message is judged once, against the database as it is when the message first arrives. A late
     insert gets the next free id, and a late update never overwrites one with a higher ``seq``.
@@ -62,16 +65,12 @@ def apply_deliveries(
     ``quarantined`` in whole or in part, or ask for nothing. ``first_id`` and ``last_id`` span the
     ids that were given out.
     """
-    arrivals = [
-        (delivery.name, stage, delivery.feeds[stage.feed])
-        for delivery in deliveries
-        for stage in STAGES
-        if stage.feed in delivery.feeds
-    ]
+    arrivals = [(each.name, stage, rows) for each in deliveries for stage, rows in each.by_stage()]
     if not arrivals:
         raise ValueError("no delivery holds a feed")
-    for _, stage, rows in arrivals:
-        stage.apply(folder, rows, now)
+    for delivery in deliveries:
+        with folder.lock:
+            folder.apply(*[stage.batch(folder, rows, now) for stage, rows in delivery.by_stage()])
 
     arrived = union_all(
         rows.select(SEQ).withColumns(

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from copy import copy
+from dataclasses import replace
 from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,13 @@ from stayledger.sources.store import GENERATION, Append, Forget, Replace, TableS
 # Raised counters are appended as small side files, and folded into their table after this many.
 MAX_PENDING_INCREMENTS = 16
 
-Change = Callable[[Database, DataFrame], Result]
+
+class Batch(NamedTuple):
+    """Delivered messages, the stage that files them, and what the new ones do to a database."""
+
+    stage: str
+    deliveries: DataFrame
+    change: Callable[[Database, DataFrame], Result]
 
 
 class DatabaseFolder(TableStore):
@@ -117,19 +124,31 @@ class DatabaseFolder(TableStore):
         self._watchers.append(watcher)
         watcher(self.load())
 
-    def apply(self, stage: str, deliveries: DataFrame, change: Change) -> None:
-        """Runs ``change`` on the messages that ``stage`` has not handled yet.
+    def apply(self, *batches: Batch) -> None:
+        """Runs each batch's change, in turn, on the messages that its stage has not handled yet.
 
         The tables, the receipts of accepted messages and the quarantine of rejected ones are one
-        commit. So a message takes effect once, however often it is delivered or the job is rerun.
+        commit. So a message takes effect once, however often it is delivered or the job is rerun,
+        and a table is written once, however many of the batches change it.
         """
-        handled = self.read_existing(f"receipts/{stage}", f"quarantine/{stage}")
-        messages = cut_lineage(unseen(deliveries, handled))
-        if not (count := messages.count()) and handled:
-            return
-        result = change(self.load(batch_size=count), messages)
-        receipts = {f"receipts/{stage}": Append(result.accepted)}
-        self.save(result.db, {**receipts, **quarantined(stage, result.rejected)})
+        if len({batch.stage for batch in batches}) < len(batches):
+            raise ValueError("a commit takes one batch per stage")
+
+        def new_messages(batch: Batch) -> tuple[DataFrame, int]:
+            handled = self.read_existing(f"receipts/{batch.stage}", f"quarantine/{batch.stage}")
+            messages = cut_lineage(unseen(batch.deliveries, handled))
+            return messages, messages.count()
+
+        arrived = map_concurrently(self.spark, new_messages, batches)
+        db, writes = self.load(), {}
+        for batch, (messages, count) in zip(batches, arrived, strict=True):
+            if count or not self.has(f"receipts/{batch.stage}"):
+                result = batch.change(replace(db, batch_size=count), messages)
+                writes[f"receipts/{batch.stage}"] = Append(result.accepted)
+                writes.update(quarantined(batch.stage, result.rejected))
+                db = result.db
+        if writes:
+            self.save(db, writes)
 
     def receipts(self, stage: str) -> DataFrame:
         """What ``stage`` has accepted, in all runs."""

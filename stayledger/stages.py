@@ -21,7 +21,7 @@ from stayledger.operators.updates import apply_updates
 from stayledger.operators.upserts import upsert_rows
 from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, SEQ, TABLES, USERS
 from stayledger.sources import inputs
-from stayledger.sources.database_folder import DatabaseFolder
+from stayledger.sources.database_folder import Batch, DatabaseFolder
 
 
 @dataclass(frozen=True)
@@ -45,10 +45,10 @@ class Stage:
     change: Callable[[Database, DataFrame, Run], Result]
     only: tuple[str, ...] = ()
 
-    def apply(
+    def batch(
         self, folder: DatabaseFolder, deliveries: DataFrame, now: datetime | None = None
-    ) -> None:
-        """Commits the effect of those deliveries that the folder has not handled yet."""
+    ) -> Batch:
+        """The deliveries as ``folder`` takes them, alone or with those of other stages."""
         if self.only:
             deliveries = deliveries.select(SEQ, *self.only).dropna(how="all", subset=self.only)
 
@@ -56,8 +56,14 @@ class Stage:
             receipts = folder.receipts(self.name) if folder.has(f"receipts/{self.name}") else None
             return self.change(db, new, Run(now, receipts))
 
+        return Batch(self.name, deliveries, change)
+
+    def apply(
+        self, folder: DatabaseFolder, deliveries: DataFrame, now: datetime | None = None
+    ) -> None:
+        """Commits the effect of those deliveries that the folder has not handled yet."""
         with folder.lock:
-            folder.apply(self.name, deliveries, change)
+            folder.apply(self.batch(folder, deliveries, now))
 
     def run(self, folder: DatabaseFolder, input_dir: str, now: datetime | None = None) -> None:
         self.apply(folder, inputs.scan(folder.spark, input_dir, self.feed), now)

@@ -62,7 +62,7 @@ def test_ids_counters_and_quarantine_carry_on_through_a_stop(
     stopping = open_database(spark, input_dir, database_dir)
 
     def stop(_):
-        if stopping.version == 3:
+        if stopping.version == 1:
             raise InterruptedError
 
     stopping.watch(stop)
@@ -74,7 +74,7 @@ def test_ids_counters_and_quarantine_carry_on_through_a_stop(
 
     folder = DatabaseFolder(spark, database_dir)
     db = folder.load()
-    assert folder.version == 11
+    assert folder.version == 2
     assert tuples(db.bookings, "booking_id", "guest_id") == [(5, 1), (6, 2), (8, 3)]
     assert db[BOOKINGS].last_id == 8
     homes = tuples(db.properties, "property_id", "price_per_night", "booking_count")
