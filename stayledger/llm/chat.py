@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.operators.joins import union_all
 from stayledger.session import shuffle_partitions
 
 TURN_START, TEXT_START, TURN_END = "<turn>", "<text>", "</turn>\n"
@@ -31,6 +32,7 @@ def expand_replies(
     ``n_turns`` and formatted ``text``. Only its last reply, from code point ``loss_start`` up to
     ``loss_end``, is to be trained on. With ``keep_unanswered``, a conversation that does not end
     in a reply gives one more example, with all its turns and an empty span, so that none is lost.
+    ``is_last`` marks the longest example of each conversation.
 
     The last example holds the whole conversation, so that must fit in a row. The examples together
     grow with the square of its length; those of a long conversation are spread over the cluster.
@@ -39,6 +41,19 @@ def expand_replies(
     and text. Repeated rows are repeated turns. The rows with a null ``conv_id`` are one
     conversation. Other columns are ignored.
     """
+    return union_all(expand_by_length(turns, reply_role, keep_unanswered, bytes_per_task))
+
+
+def expand_by_length(
+    turns: DataFrame,
+    reply_role: str = "assistant",
+    keep_unanswered: bool = False,
+    bytes_per_task: int = BYTES_PER_TASK,
+) -> list[DataFrame]:
+    """The examples of ``expand_replies`` in two tables: of ordinary and of long conversations.
+
+    The first is still partitioned by ``conv_id``, so grouping it by that needs no further shuffle.
+    """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     entry = F.struct(F.col("turn").isNull(), "turn", role.alias("role"), text.alias("text"))
     gathered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(entry)).alias("turns"))
@@ -54,18 +69,8 @@ def expand_replies(
         F.transform("turns", _formatted).alias("formatted"),
         F.array_compact(F.transform("turns", target)).alias("targets"),
     )
-    prefixes = _spread(conversations, bytes_per_task).select(
-        "conv_id", "formatted", F.inline("targets")
-    )
-    prefixes = prefixes.withColumn("text", F.concat_ws("", F.slice("formatted", 1, "n_turns")))
-    loss_end = F.length("text").cast("long") - len(TURN_END)
-    return prefixes.select(
-        "conv_id",
-        F.col("n_turns").cast("long"),
-        "text",
-        (loss_end - F.col("loss")).alias("loss_start"),
-        loss_end.alias("loss_end"),
-    )
+    conversations = conversations.withColumn("most_turns", F.array_max("targets.n_turns"))
+    return [_prefixes(part) for part in _spread(conversations, bytes_per_task)]
 
 
 def restore_conversations(examples: DataFrame) -> DataFrame:
@@ -75,11 +80,17 @@ def restore_conversations(examples: DataFrame) -> DataFrame:
     masks of all examples, unescaped and in order. ``formatted_chars`` adds up all their lengths.
     """
     masked = F.substring("text", F.col("loss_start") + 1, F.col("loss_end") - F.col("loss_start"))
-    replies = F.sort_array(F.collect_list(F.struct("n_turns", unescaped(masked).alias("reply"))))
-    gathered = examples.groupBy("conv_id").agg(
-        F.max_by("text", "n_turns").alias("longest"),
-        F.concat_ws("", replies["reply"]).alias("trained_text"),
-        F.sum(F.length("text")).alias("formatted_chars"),
+    # Cut down first, or the grouping would sort and spill every context again with each reply.
+    needed = examples.select(
+        "conv_id",
+        F.when(F.col("is_last"), F.col("text")).alias("longest"),
+        F.struct("n_turns", unescaped(masked).alias("reply")).alias("reply"),
+        F.length("text").alias("chars"),
+    )
+    gathered = needed.groupBy("conv_id").agg(
+        F.max("longest").alias("longest"),
+        F.concat_ws("", F.sort_array(F.collect_list("reply"))["reply"]).alias("trained_text"),
+        F.sum("chars").alias("formatted_chars"),
     )
     return gathered.withColumn("turns", parsed(F.col("longest"))).drop("longest")
 
@@ -107,8 +118,22 @@ def _formatted(turn: Column) -> Column:
     return F.concat(F.lit(TURN_START), role, F.lit(TEXT_START), text, F.lit(TURN_END))
 
 
-def _spread(conversations: DataFrame, bytes_per_task: int) -> DataFrame:
-    """Deals the targets of long conversations out to several rows. The others stay in place."""
+def _prefixes(conversations: DataFrame) -> DataFrame:
+    prefixes = conversations.select("conv_id", "formatted", "most_turns", F.inline("targets"))
+    prefixes = prefixes.withColumn("text", F.concat_ws("", F.slice("formatted", 1, "n_turns")))
+    loss_end = F.length("text").cast("long") - len(TURN_END)
+    return prefixes.select(
+        "conv_id",
+        F.col("n_turns").cast("long"),
+        "text",
+        (loss_end - F.col("loss")).alias("loss_start"),
+        loss_end.alias("loss_end"),
+        (F.col("n_turns") == F.col("most_turns")).alias("is_last"),
+    )
+
+
+def _spread(conversations: DataFrame, bytes_per_task: int) -> tuple[DataFrame, DataFrame]:
+    """Ordinary conversations in place, and long ones with their targets dealt to several rows."""
     size = F.aggregate("formatted", F.lit(0).cast("long"), lambda n, turn: n + F.octet_length(turn))
     count = F.size("targets")
     sized = conversations.withColumn("parts", F.least(F.ceil(size * count / bytes_per_task), count))
@@ -119,4 +144,4 @@ def _spread(conversations: DataFrame, bytes_per_task: int) -> DataFrame:
         .withColumn("targets", own_targets)
         .repartition(shuffle_partitions(conversations.sparkSession), "conv_id", "part")
     )
-    return sized.where("parts <= 1").unionByName(dealt.drop("part"))
+    return sized.where("parts <= 1"), dealt

@@ -9,7 +9,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayledger.llm.chat import expand_replies, restore_conversations
+from stayledger.llm.chat import expand_by_length, expand_replies, restore_conversations
 from stayledger.llm.decontamination import find_contamination
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.line_dedup import dedup_lines
@@ -19,6 +19,7 @@ from stayledger.llm.quality_classifier import score_quality
 from stayledger.llm.quality_rules import judge_documents
 from stayledger.llm.token_output import read_token_ids, write_token_ids
 from stayledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
+from stayledger.operators.joins import union_all
 from stayledger.sources.scratch import new_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -58,7 +59,7 @@ def export_token_ids(
 
 def audit_chat_examples(turns: DataFrame) -> DataFrame:
     """Formats ``turns`` and reads the examples back, as counts and digests to hold against them."""
-    restored = restore_conversations(expand_replies(turns, keep_unanswered=True))
+    restored = union_all(map(restore_conversations, expand_by_length(turns, keep_unanswered=True)))
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return restored.select(
         "conv_id",

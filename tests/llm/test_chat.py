@@ -3,7 +3,12 @@ import random
 import pyarrow as pa
 import pytest
 
-from stayledger.llm.chat import BYTES_PER_TASK, expand_replies, restore_conversations
+from stayledger.llm.chat import (
+    BYTES_PER_TASK,
+    expand_by_length,
+    expand_replies,
+    restore_conversations,
+)
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
 # All turns below are made up for the tests.
@@ -22,6 +27,7 @@ def test_each_reply_is_an_example_in_which_only_it_is_trained(spark, assert_nati
     assert second.text == first.text + more
     trained = [row.text[row.loss_start : row.loss_end] for row in (first, second)]
     assert trained == ["a < b", "<\\/turn>"]
+    assert (first.is_last, second.is_last) == (False, True)
     assert_native(result)
 
 
@@ -62,5 +68,15 @@ def test_a_long_conversation_is_expanded_by_several_tasks(spark):
     assert len({row.task for row in found}) > 2
 
 
+def test_ordinary_conversations_are_read_back_where_they_were_formatted(spark):
+    rows = [(key, place, "assistant", "ab") for key in (2, 200) for place in range(key)]
+    parts = expand_by_length(table(spark, rows, TURNS), bytes_per_task=50_000)
+    ordinary, long = map(restore_conversations, parts)
+    assert ordinary._jdf.queryExecution().executedPlan().toString().count("hashpartitioning") == 1
+    for restored, key in [(ordinary, 2), (long, 200)]:
+        (row,) = restored.collect()
+        assert (row.conv_id, len(row.turns), row.trained_text) == (key, key, "ab" * key)
+
+
 def test_an_empty_table_gives_no_example(spark):
     assert restore_conversations(expand_replies(table(spark, [], TURNS))).collect() == []
