@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ UPDATE = "update"
 DELETE = "delete"
 TRUNCATE = "truncate"
 APPLIED = "applied"
+# The SQL standard's class of errors in values, such as a division by zero or a failed cast.
+_DATA_EXCEPTION = "22"
 
 
 @dataclass(frozen=True)
@@ -89,7 +91,11 @@ def unknown_name(db: Database, statement: Statement) -> str | None:
 
 
 def execute(db: Database, statement: Statement) -> Effect:
-    """Applies a statement whole, or refuses it for the reason that most offending rows have."""
+    """Applies a statement whole, or refuses it for the reason that most offending rows have.
+
+    A condition or value that cannot be computed for some row refuses it as ``invalid_value``.
+    Spark does not say which row that was, so none is counted or listed. Other errors raise.
+    """
     if reason := unknown_name(db, statement):
         return Effect(db, reason, {})
     table = db.tables[statement.table]
@@ -99,7 +105,12 @@ def execute(db: Database, statement: Statement) -> Effect:
         return Effect(truncate_cascade(db, spec), APPLIED, sizes)
 
     marked, targeted = _marked(db, statement), F.col("_matched")
-    matched = {spec.name: marked.where(targeted).count()}
+    try:
+        matched = {spec.name: _count_computed(marked.where(targeted), statement)}
+    except PySparkException as error:
+        if not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+            raise
+        return Effect(db, reasons.INVALID_VALUE, {})
     if not matched[spec.name]:
         return Effect(db, APPLIED, matched)
 
@@ -116,6 +127,12 @@ def execute(db: Database, statement: Statement) -> Effect:
     return Effect(db, commonest[REASON], matched, offending)
 
 
+def _count_computed(targets: DataFrame, statement: Statement) -> int:
+    """Counts the rows. Hashing their new values makes a bad one fail now, not during the write."""
+    values = F.xxhash64("_matched", *(F.col(f"_new_{name}") for name in statement.values))
+    return targets.agg(F.count("*"), F.max(values)).first()[0]
+
+
 def _marked(db: Database, statement: Statement) -> DataFrame:
     """The table's rows with ``_matched`` and, where that is true, each ``_new_<column>``.
 

@@ -4,7 +4,7 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import ParseException
+from pyspark.errors import ParseException, PySparkException
 
 from stayledger import cli
 from stayledger.operators.statements import Statement, execute
@@ -69,6 +69,10 @@ def test_the_example_script_by_hand(folder):
     "statement, outcome",
     [
         (("update", "bookings", "true", {"check_in": "'2026'"}), "invalid_value"),
+        (("update", "reviews", "true", {"comment": "string(1 / (rating - 4))"}), "invalid_value"),
+        (("update", "reviews", "true", {"rating": "rating * 2147483647"}), "invalid_value"),
+        (("update", "bookings", "true", {"check_in": "date(status)"}), "invalid_value"),
+        (("delete", "users", "int(email) = 1"), "invalid_value"),
         (("update", "users", "user_id = 1", {"phone": "repeat('1', 21)"}), "too_long"),
         (("update", "users", "user_id = 1", {"name": "NULL"}), "not_null"),
         (("update", "reviews", "true", {"booking_id": "7"}), "duplicate_key"),
@@ -104,6 +108,20 @@ def test_values_are_computed_for_matched_rows_only_and_may_read_other_tables(spa
     ]
 
 
+def test_a_script_goes_on_after_a_value_that_cannot_be_computed(spark, folder, database_dir):
+    values = {"price_per_night": "600 / price_per_night"}
+    log = Script(folder, [Statement("update", "rental_properties", "true", values), DEARER]).run()
+    assert set(tuples(log, "step", "outcome")) == {(1, "invalid_value"), (2, "applied")}
+    assert prices(spark, database_dir) == [81, 1, 61]
+
+
+def test_an_error_that_is_not_about_a_value_refuses_no_step(folder):
+    failing = Statement("delete", "reviews", "assert_true(review_id < 0, 'unwell') IS NULL")
+    with pytest.raises(PySparkException, match="unwell"):
+        Script(folder, [failing]).run()
+    assert folder.version == 0
+
+
 @pytest.mark.parametrize("commits", [1, 2, 3])
 def test_a_stopped_script_resumes_without_repeating_a_statement(
     spark, folder, database_dir, commits
