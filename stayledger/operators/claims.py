@@ -16,24 +16,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stayledger.operators.graphs import connected_components, link_by_shared_value
 from stayledger.operators.joins import lookup, union_all
+from stayledger.operators.ordering import OrderedGroups, position
 from stayledger.sources.scratch import scratch_table
 
-# The most claims that one task walks through in one pass.
+# The most claims of one chain that are walked through in one pass.
 WALK_LENGTH = 1_000_000
 
 
 def losing_claims(claims: DataFrame, walk_length: int = WALK_LENGTH) -> DataFrame:
     """For each statement that fails, at least one claim that an earlier winner holds.
 
-    ``claims`` has one row per statement and value: ``turn`` identifies the statement and gives its
-    place in line, and ``claim`` is the value. Other columns are passed through.
+    ``claims`` has one row per statement and value: the number ``turn`` identifies the statement and
+    gives its place in line, and ``claim`` is the value, never null. Other columns pass through.
 
     In each pass, a statement that is first in line for all of its values wins, and its rivals lose
     and leave. That settles only two links of a chain, so whenever a pass fails to halve the open
-    claims, the next also walks through the earliest ``walk_length`` of them in order.
+    claims, the next also walks through the earliest ``walk_length`` of every chain in order.
+    Chains share no value, so they are walked side by side.
     """
-    losses, open_before = [claims.limit(0)], None
+    losses, open_before, chains = [claims.limit(0)], None, None
     while True:
         queues = claims.groupBy("claim").agg(
             F.min("turn").alias("_first"), F.count("*").alias("_rivals")
@@ -46,7 +49,9 @@ def losing_claims(claims: DataFrame, walk_length: int = WALK_LENGTH) -> DataFram
 
         claims, lost = contested.drop("_first"), _beaten_by_front_runners(contested)
         if open_before is not None and open_now > open_before / 2:
-            lost = lost.unionByName(_beaten_among_earliest(claims, walk_length)).distinct()
+            # Claims only leave, so chains that are apart once stay apart.
+            chains = _chains(claims) if chains is None else chains
+            lost = lost.unionByName(_beaten_among_earliest(claims, chains, walk_length)).distinct()
         losses.append(scratch_table(lost))
         claims = lookup(claims, losses[-1].select("turn").distinct(), "turn", "left_anti")
         open_before = open_now
@@ -59,21 +64,30 @@ def _beaten_by_front_runners(contested: DataFrame) -> DataFrame:
     return lookup(contested.where(~in_front), winners, "_first", "left_semi").drop("_first")
 
 
-def _beaten_among_earliest(claims: DataFrame, count: int) -> DataFrame:
-    """A statement depends only on earlier ones, so the head of the line can be settled alone."""
+def _chains(claims: DataFrame) -> DataFrame:
+    """The ``_chain`` of each ``turn``: the first statement that shared values connect it to."""
+    components = connected_components(link_by_shared_value(claims, "turn", "claim"))
+    return scratch_table(components.select("node", "component").toDF("turn", "_chain"))
+
+
+def _beaten_among_earliest(claims: DataFrame, chains: DataFrame, count: int) -> DataFrame:
+    """A statement depends only on earlier ones, so the head of a chain can be settled alone."""
     schema = to_arrow_schema(claims.schema)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken, beaten = set(), []
         rows = (row for batch in batches for row in batch.to_pylist())
-        for _, statement in groupby(rows, itemgetter("turn")):
-            wanted = list(statement)
-            clashes = [row for row in wanted if row["claim"] in taken]
-            beaten.extend(clashes)
-            if not clashes:
-                taken.update(row["claim"] for row in wanted)
-        yield pa.RecordBatch.from_pylist(beaten, schema)
-
-    # The limit bounds the one task. Claims behind it are left for the next pass, not dropped.
-    earliest = claims.orderBy("turn").limit(count)
-    return earliest.repartition(1).sortWithinPartitions("turn").mapInArrow(walk, claims.schema)
+        for _, chain in groupby(rows, itemgetter("_chain")):
+            taken, beaten = set(), []
+            for _, statement in groupby(chain, itemgetter("turn")):
+                wanted = list(statement)
+                clashes = [row for row in wanted if row["claim"] in taken]
+                beaten.extend(clashes)
+                if not clashes:
+                    taken.update(row["claim"] for row in wanted)
+            yield pa.RecordBatch.from_pylist(beaten, schema)
+
+    lined_up = OrderedGroups.by(lookup(claims, chains, "turn"), "_chain", ["turn", "claim"])
+    # This bounds what a task gets of one chain. The rest is left for the next pass, not dropped.
+    earliest = lined_up.with_running(_place=position()).rows.where(F.col("_place") <= count)
+    in_order = earliest.repartition("_chain").sortWithinPartitions("_chain", "turn")
+    return in_order.mapInArrow(walk, claims.schema)

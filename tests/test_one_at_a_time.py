@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pyarrow as pa
 import pytest
 
+from stayledger.operators import claims as claim_passes
 from stayledger.operators.claims import losing_claims
 from stayledger.plans.calendars import first_come_allocation
 from stayledger.plans.edits import delete_rows_restricted
@@ -138,6 +139,23 @@ def test_a_chain_of_statements_alternates(spark, length, walk_length):
     assert losers == set(range(1, length, 2))
 
 
+def test_chains_are_walked_side_by_side(spark, monkeypatch, as_if_large):
+    walks, walk = [], claim_passes._beaten_among_earliest
+
+    def counted(*arguments):
+        walks.append(walk(*arguments))
+        return walks[-1]
+
+    monkeypatch.setattr(claim_passes, "_beaten_among_earliest", counted)
+    chains, length = 50, 12
+    turns = [turn for turn in range(chains * length) for _ in range(2)]
+    wanted = [turn + step for turn in range(chains * length) for step in (0, chains)]
+    claims = spark.createDataFrame(pa.table({"turn": turns, "claim": wanted}))
+    losers = {row.turn for row in losing_claims(claims, walk_length=2 * length).collect()}
+    assert losers == {turn for turn in turns if turn // chains % 2}
+    assert len(walks) == 1
+
+
 def test_allocation(spark, input_dir):
     assert tuples(first_come_allocation(spark, input_dir)) == allocation_by_loop(input_dir)
 
