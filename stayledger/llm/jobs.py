@@ -104,11 +104,10 @@ def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     return expand_replies(read_corpus_table(spark, input_dir, "conversations"))
 
 
-def fuzzy_line_dedup(
-    spark: SparkSession, input_dir: str, radius: int = 3, min_similarity: float = 0.8
-) -> DataFrame:
+def fuzzy_line_dedup(spark: SparkSession, input_dir: str, min_similarity: float = 0.8) -> DataFrame:
     """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
-    return dedup_lines(read_corpus_table(spark, input_dir, "documents"), radius, min_similarity)
+    docs = read_corpus_table(spark, input_dir, "documents")
+    return dedup_lines(docs, min_similarity=min_similarity)
 
 
 def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:
