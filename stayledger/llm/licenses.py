@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayledger.functions.text import ascii_lower
-from stayledger.llm.frames import whole_text
+from stayledger.llm.frames import let, whole_text
 from stayledger.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
 from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
@@ -18,20 +19,21 @@ from stayledger.sources.scratch import scratch_table
 UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-# Every licence and notice has one of these, so only passages that have one are compared.
-CUES = r"(?i)licen[sc]|copyright|rights reserved|public domain|permission|redistribut|commons"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+# Cosines are rounded, so a bound on them needs this margin.
+_ROUNDING = 1e-6
+
+_Test = Callable[[Column], Column]
 
 
 def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     min_similarity: float = 0.6,
-    cues: str = CUES,
 ) -> DataFrame:
     """The ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
 
-    The whole ``text`` is searched for headers: lines and paragraphs that match ``cues``. A file
+    The whole ``text`` is searched for headers, line by line and paragraph by paragraph. A file
     named like LICENSE or COPYING is also taken as a whole. These passages are compared with the
     wordings in ``templates`` by the cosine of their TF-IDF vectors. The best match of at least
     ``min_similarity`` is the file's own licence, of origin ``header`` or ``license_file``. Other
@@ -45,16 +47,18 @@ def scan_licenses(
     """
     path = F.col("path").cast("string")
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
+    vectors = _template_vectors(files.sparkSession, templates)
+    may_match = _may_match(vectors, min_similarity)
     scanned = scratch_table(
         files.select(
             F.monotonically_increasing_id().alias("file_no"),
             "doc_id",
             path.alias("path"),
             is_license_file.alias("is_license_file"),
-            _passages(whole_text(), is_license_file, cues).alias("passages"),
+            _passages(whole_text(), is_license_file, may_match).alias("passages"),
         )
     )
-    licensed = scratch_table(_with_own_license(scanned, templates, min_similarity))
+    licensed = scratch_table(_with_own_license(scanned, vectors, len(templates), min_similarity))
     placed = licensed.withColumn("directory", _directory(F.col("path")))
     resolved = lookup(placed, _nearest_license_files(placed), "directory")
 
@@ -81,6 +85,17 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     that tell licences apart weigh most, and a file's result does not depend on the other files.
     A term that no template has gets the highest weight, and so counts against every match.
     """
+    return _cosines(passages, _template_vectors(passages.sparkSession, templates), len(templates))
+
+
+def _unit_weight(n_licenses: int) -> Column:
+    rarity = 1 + F.log((1 + n_licenses) / (1 + F.coalesce("licenses", F.lit(0))))
+    weight = (1 + F.log("count")) * rarity
+    return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("key")))
+
+
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The weight ``unit`` of each ``term`` in the unit vector of each ``wording``."""
     rows = [(name, text) for name, wordings in templates.items() for text in wordings]
     table = pa.table(
         {
@@ -89,17 +104,38 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
             "text": pa.array([text for _, text in rows], pa.string()),
         }
     )
-    wordings = _term_counts(passages.sparkSession.createDataFrame(table).coalesce(1), "license")
+    wordings = _term_counts(spark.createDataFrame(table).coalesce(1), "license")
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    rarity = 1 + F.log((1 + len(templates)) / (1 + F.coalesce("licenses", F.lit(0))))
-    weight = (1 + F.log("count")) * rarity
-
-    unit_weight = weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("key")))
-    vectors = scratch_table(
+    unit_weight = _unit_weight(len(templates))
+    return scratch_table(
         wordings.withColumn("licenses", licenses_with_term).select(
             "term", "licenses", "license", F.col("key").alias("wording"), unit_weight.alias("unit")
         )
     )
+
+
+def _cues(vectors: DataFrame, min_similarity: float) -> list[str]:
+    """Terms of which every passage that reaches ``min_similarity`` has at least one.
+
+    A cosine is at most the length of the part of a wording's vector that the passage shares. Terms
+    are left out while that part stays too short in every wording. Short terms are the commonest in
+    prose, so they go first.
+    """
+    squares = defaultdict(Counter)
+    for term, wording, unit in vectors.select("term", "wording", "unit").collect():
+        squares[term][wording] = unit**2
+    cues, left_out = [], Counter()
+    for term in sorted(squares, key=lambda term: (len(term), term)):
+        together = left_out + squares[term]
+        if max(together.values()) ** 0.5 < min_similarity - _ROUNDING:
+            left_out = together
+        else:
+            cues.append(term)
+    return cues
+
+
+def _cosines(passages: DataFrame, vectors: DataFrame, n_licenses: int) -> DataFrame:
+    unit_weight = _unit_weight(n_licenses)
     vocabulary = F.broadcast(vectors.select("term", "licenses").distinct())
     weighted = _term_counts(passages).join(vocabulary, "term", "left")
     products = weighted.select("key", "term", unit_weight.alias("weight")).join(
@@ -111,17 +147,43 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     return cosines.groupBy("key", "license").agg(F.max("similarity").alias("similarity"))
 
 
+def _terms(text: Column) -> Column:
+    spelled_alike = F.replace(ascii_lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled_alike, F.lit(_TERM), 0)
+
+
 def _term_counts(texts: DataFrame, *carried: str) -> DataFrame:
-    spelled_alike = F.replace(ascii_lower(F.col("text")), F.lit("licenc"), F.lit("licens"))
-    terms = F.explode(F.regexp_extract_all(spelled_alike, F.lit(_TERM), 0)).alias("term")
+    terms = F.explode(_terms(F.col("text"))).alias("term")
     return texts.select("key", *carried, terms).groupBy("key", *carried, "term").count()
 
 
-def _passages(text: Column, is_license_file: Column, cues: str) -> Column:
-    parts = F.concat(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"))
-    headers = F.when(text.rlike(cues), F.filter(parts, lambda part: part.rlike(cues)))
+def _may_match(vectors: DataFrame, min_similarity: float) -> _Test:
+    """A cheap test of a passage that fails only if no cosine can reach ``min_similarity``.
+
+    Besides a cue, the passage needs enough of its own vector's length in the templates' terms.
+    Other terms have the highest rarity, and a term that occurs c times has a squared damped
+    frequency of at most 2c - 1.
+    """
+    cues = _cues(vectors, min_similarity)
+    vocabulary = sorted({row.term for row in vectors.select("term").collect()})
+
+    def promising(terms: Column) -> Column:
+        def enough(known: Column) -> Column:
+            most = 2 * F.size(known) - F.size(F.array_distinct(known))
+            others = F.size(F.array_except(terms, known))
+            return F.sqrt(most) >= (min_similarity - _ROUNDING) * F.sqrt(most + others)
+
+        has_cue = F.exists(terms, lambda term: term.isin(cues))
+        return has_cue & let(F.filter(terms, lambda term: term.isin(vocabulary)), enough)
+
+    return lambda text: let(_terms(text), promising)
+
+
+def _passages(text: Column, is_license_file: Column, may_match: _Test) -> Column:
+    parts = F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"))
+    headers = F.filter(parts, may_match)
     whole = F.when(is_license_file, F.array(text))
-    return F.array_union(F.coalesce(headers, F.array()), F.coalesce(whole, F.array()))
+    return F.array_union(headers, F.coalesce(whole, F.array()))
 
 
 def _finding(rank: Column, license: Column, similarity: Column) -> Column:
@@ -135,12 +197,12 @@ def _finding(rank: Column, license: Column, similarity: Column) -> Column:
 
 
 def _with_own_license(
-    scanned: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+    scanned: DataFrame, vectors: DataFrame, n_licenses: int, min_similarity: float
 ) -> DataFrame:
     """Adds each file's ``own`` finding. A passage that many files share is compared once."""
     passages = scanned.select("file_no", F.explode("passages").alias("text"))
     passages = passages.withColumn("key", F.xxhash64("text"))
-    matches = match_templates(passages.select("key", "text").dropDuplicates(["key"]), templates)
+    matches = _cosines(passages.select("key", "text").dropDuplicates(["key"]), vectors, n_licenses)
     rank = (F.col("license") == RIGHTS_RESERVED).cast("int")
     best = F.min(_finding(rank, F.col("license"), F.col("similarity"))).alias("own")
     by_passage = matches.where(F.col("similarity") >= min_similarity).groupBy("key").agg(best)

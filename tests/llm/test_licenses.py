@@ -68,6 +68,18 @@ def test_headers_are_found_anywhere_and_told_apart(spark, assert_native):
     assert_native(result)
 
 
+@pytest.mark.parametrize("templates", [TEMPLATES, {"A": ["do as you like"], "B": ["ask us first"]}])
+def test_no_passage_that_would_match_is_passed_over(spark, templates):
+    wordings = [" ".join(text.split()) for texts in templates.values() for text in texts]
+    texts = [*wordings, *(f"{text.partition(' ')[2]} {prose(text, 1)}" for text in wordings)]
+    matches = match_templates(table(spark, enumerate(texts), PASSAGES), templates)
+    expected = dict(matches.where("similarity >= 0.6").groupBy("key").max("similarity").collect())
+    assert all(expected[key] == 1 for key in range(len(wordings)))
+    files = table(spark, [(key, None, text) for key, text in enumerate(texts)], FILES)
+    found = scan_licenses(files, templates).where("license IS NOT NULL")
+    assert dict(found.select("doc_id", "similarity").collect()) == expected
+
+
 def test_files_inherit_from_the_nearest_license_file(spark, nothing_is_few):
     apache, mit = TEMPLATES["Apache-2.0"][-1], TEMPLATES["MIT"][-1].replace("\n", "\n\n")
     cases = [
