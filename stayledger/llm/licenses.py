@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,6 +21,7 @@ UNKNOWN = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+_SENTENCE_END = r"[.!?;]\s"
 # Cosines are rounded, so a bound on them needs this margin.
 _ROUNDING = 1e-6
 
@@ -41,6 +43,9 @@ def scan_licenses(
     one. An unrecognised licence file is ``NOASSERTION``, and hides those above it. The four columns
     are null if there is nothing to inherit.
 
+    Notices within prose are found too: each sentence is compared, and a wording that occurs word
+    for word counts wherever it stands. As they may be mere mentions, they rank below other matches.
+
     Ties go to the licence, and then the path, that sorts first. A null text is empty, and a file
     with a null path neither inherits nor passes on. Repeated rows and null ids each get their row.
     Other columns are ignored.
@@ -49,13 +54,15 @@ def scan_licenses(
     is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     vectors = _template_vectors(files.sparkSession, templates)
     may_match = _may_match(vectors, min_similarity)
+    verbatim = _verbatim_pattern(files.sparkSession, templates)
+    passages = partial(_passages, is_license_file, may_match, verbatim)
     scanned = scratch_table(
         files.select(
             F.monotonically_increasing_id().alias("file_no"),
             "doc_id",
             path.alias("path"),
             is_license_file.alias("is_license_file"),
-            _passages(whole_text(), is_license_file, may_match).alias("passages"),
+            let(_spelled_alike(whole_text()), passages).alias("passages"),
         )
     )
     licensed = scratch_table(_with_own_license(scanned, vectors, len(templates), min_similarity))
@@ -85,7 +92,9 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     that tell licences apart weigh most, and a file's result does not depend on the other files.
     A term that no template has gets the highest weight, and so counts against every match.
     """
-    return _cosines(passages, _template_vectors(passages.sparkSession, templates), len(templates))
+    vectors = _template_vectors(passages.sparkSession, templates)
+    cosines = _cosines(passages, vectors, len(templates))
+    return cosines.groupBy("key", "license").agg(F.max("similarity").alias("similarity"))
 
 
 def _unit_weight(n_licenses: int) -> Column:
@@ -143,17 +152,19 @@ def _cosines(passages: DataFrame, vectors: DataFrame, n_licenses: int) -> DataFr
     )
     # Rounded, so that the order of the sum cannot decide a tie.
     cosine = F.round(F.sum(F.col("weight") * F.col("unit")), 6).alias("similarity")
-    cosines = products.groupBy("key", "license", "wording").agg(cosine)
-    return cosines.groupBy("key", "license").agg(F.max("similarity").alias("similarity"))
+    return products.groupBy("key", "license", "wording").agg(cosine, F.count("*").alias("shared"))
+
+
+def _spelled_alike(text: Column) -> Column:
+    return F.replace(ascii_lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _terms(text: Column) -> Column:
-    spelled_alike = F.replace(ascii_lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(spelled_alike, F.lit(_TERM), 0)
+    return F.regexp_extract_all(text, F.lit(_TERM), 0)
 
 
 def _term_counts(texts: DataFrame, *carried: str) -> DataFrame:
-    terms = F.explode(_terms(F.col("text"))).alias("term")
+    terms = F.explode(_terms(_spelled_alike(F.col("text")))).alias("term")
     return texts.select("key", *carried, terms).groupBy("key", *carried, "term").count()
 
 
@@ -179,11 +190,33 @@ def _may_match(vectors: DataFrame, min_similarity: float) -> _Test:
     return lambda text: let(_terms(text), promising)
 
 
-def _passages(text: Column, is_license_file: Column, may_match: _Test) -> Column:
-    parts = F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n"))
-    headers = F.filter(parts, may_match)
-    whole = F.when(is_license_file, F.array(text))
-    return F.array_union(headers, F.coalesce(whole, F.array()))
+def _verbatim_pattern(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str:
+    """Captures the wordings in a text of terms that each have a space before and after them."""
+    texts = pa.array([text for wordings in templates.values() for text in wordings], pa.string())
+    terms = F.array_join(_terms(_spelled_alike(F.col("text"))), " ")
+    rows = spark.createDataFrame(pa.table({"text": texts})).select(terms).collect()
+    # In this order, a wording is tried before the shorter ones that it starts with.
+    wordings = sorted({row[0] for row in rows}, reverse=True)
+    return " (?=({}) )".format("|".join(wording.replace(".", r"\.") for wording in wordings))
+
+
+def _passages(is_license_file: Column, may_match: _Test, verbatim: str, text: Column) -> Column:
+    """The ``text`` of each passage to compare, and whether it stands ``in_prose``."""
+
+    def marked(parts: Column, in_prose: bool) -> Column:
+        mark = F.lit(in_prose).alias("in_prose")
+        return F.transform(parts, lambda part: F.struct(part.alias("text"), mark))
+
+    def of_blocks(blocks: Column) -> Column:
+        whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
+        headers = F.array_union(F.filter(blocks, may_match), whole)
+        sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, _SENTENCE_END)))
+        spaced = F.concat(F.lit(" "), F.array_join(_terms(text), " "), F.lit(" "))
+        quoted = F.regexp_extract_all(spaced, F.lit(verbatim), 1)
+        notices = F.array_union(F.filter(F.array_except(sentences, blocks), may_match), quoted)
+        return F.concat(marked(headers, False), marked(notices, True))
+
+    return let(F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n")), of_blocks)
 
 
 def _finding(rank: Column, license: Column, similarity: Column) -> Column:
@@ -200,16 +233,19 @@ def _with_own_license(
     scanned: DataFrame, vectors: DataFrame, n_licenses: int, min_similarity: float
 ) -> DataFrame:
     """Adds each file's ``own`` finding. A passage that many files share is compared once."""
-    passages = scanned.select("file_no", F.explode("passages").alias("text"))
-    passages = passages.withColumn("key", F.xxhash64("text"))
+    passages = scanned.select("file_no", F.inline("passages"))
+    passages = passages.withColumn("key", F.struct(F.xxhash64("text").alias("digest"), "in_prose"))
     matches = _cosines(passages.select("key", "text").dropDuplicates(["key"]), vectors, n_licenses)
-    rank = (F.col("license") == RIGHTS_RESERVED).cast("int")
+    in_prose = F.col("key.in_prose")
+    # One term, such as the German word "mit", does not make a short sentence a notice.
+    matches = matches.where(~in_prose | (F.col("shared") > 1) | (F.col("similarity") == 1))
+    rank = 2 * (F.col("license") == RIGHTS_RESERVED).cast("int") + in_prose.cast("int")
     best = F.min(_finding(rank, F.col("license"), F.col("similarity"))).alias("own")
     by_passage = matches.where(F.col("similarity") >= min_similarity).groupBy("key").agg(best)
     matched = lookup(passages.drop("text"), by_passage, "key", "inner")
     by_file = matched.groupBy("file_no").agg(F.min("own").alias("own"))
 
-    unknown = _finding(F.lit(2), F.lit(UNKNOWN), F.lit(None).cast("double"))
+    unknown = _finding(F.lit(4), F.lit(UNKNOWN), F.lit(None).cast("double"))
     own = F.coalesce("own", F.when(F.col("is_license_file"), unknown))
     files = scanned.drop("passages").join(by_file, "file_no", "left")
     return files.withColumn("own", own.withField("license_path", F.col("path")))

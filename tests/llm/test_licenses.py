@@ -80,6 +80,22 @@ def test_no_passage_that_would_match_is_passed_over(spark, templates):
     assert dict(found.select("doc_id", "similarity").collect()) == expected
 
 
+def test_notices_are_found_within_prose(spark):
+    about = "This small library parses dates and times in many formats and has no dependencies"
+    cases = [
+        (f"{about}. Released under the MIT License.", "MIT"),
+        (f"{about}. Distributed under the Apache License 2.0. {about}.", "Apache-2.0"),
+        (f"{about}, comes under CC BY-NC 4.0 and {prose(1, 40)}", "CC-BY-NC-4.0"),
+        (f"{about} beyond the ISC\nLicence {prose(2, 40)}", "ISC"),
+        (f"MIT License\n\n{about}, unlike its rival with the ISC License.", "MIT"),
+        (f"{about}. Komm mit! {about}.", None),
+        (f"{about}, so nobody has to submit license forms.", None),
+    ]
+    files = table(spark, [(key, None, text) for key, (text, _) in enumerate(cases)], FILES)
+    found = scan_licenses(files).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [name for _, name in cases]
+
+
 def test_files_inherit_from_the_nearest_license_file(spark, nothing_is_few):
     apache, mit = TEMPLATES["Apache-2.0"][-1], TEMPLATES["MIT"][-1].replace("\n", "\n\n")
     cases = [
