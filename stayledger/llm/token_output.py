@@ -9,28 +9,19 @@ from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from stayledger.llm.frames import whole_text, with_start
 from stayledger.llm.token_files import TokenReader, TokenWriter, locate
+from stayledger.llm.tokenizing import Encoder, chunk_ranges
 from stayledger.session import shuffle_partitions
 from stayledger.sources.files import Files
 from stayledger.sources.scratch import scratch_table
 
 MANIFEST = "manifest"
 FILE_TOKENS = 2**27
-# How much a task works on at a time, in bytes of text or in ids. A document is never cut.
-CHUNK_SIZE = 2**21
-MAX_REMEMBERED_WORDS = 600_000
-LONGEST_REMEMBERED_WORD = 40
-WORDS_PER_CALL = 256
-
-_MARK = "^"
-_PROBE = "It's 42  naïve\twords,\n\n (cafe\u0301 \u0301x) ΟΔΟΣ 東京 ... !"
 
 
 def write_token_ids(
@@ -46,10 +37,8 @@ def write_token_ids(
     An id takes as few bits as the vocabulary allows. ``folder`` must be new, and on storage that
     Spark and Arrow both reach. It gets files of about ``file_tokens`` ids at most, and last of all
     a manifest of them, with each one's ``start`` in the corpus. Every attempt of a task writes
-    under new names, so the files of a lost executor are never listed.
-
-    ``by_word`` is for tokenizers that drop white space and never look across it. Each worker then
-    encodes a word once and remembers it, which gives the same ids several times faster.
+    under new names, so the files of a lost executor are never listed. See ``Encoder`` for
+    ``by_word``.
 
     A null text is empty and gives the end id alone. Null ids come last, equal ids are ordered by a
     hash of their texts, and repeated rows are written again. Other columns are ignored.
@@ -58,13 +47,11 @@ def write_token_ids(
     files = Files(spark, folder)
     if files.exists(MANIFEST):
         raise FileExistsError(files.location(MANIFEST))
-    tokenizer = _load_tokenizer(tokenizer_file, by_word)
-    bits = max(end_id, 1, *tokenizer.get_vocab().values()).bit_length()
-    # A worker unpacks a broadcast once, so the words that it remembers serve all its tasks.
-    shared, root = spark.sparkContext.broadcast((tokenizer, {})), files.root
+    encoder = Encoder(spark, tokenizer_file, end_id, by_word)
+    bits, root = encoder.bits, files.root
 
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = _encoded_chunks(batches, *shared.value, by_word, end_id)
+        chunks = encoder.chunks(batches)
         part = TaskContext.get().partitionId()
         for number, first_chunk in enumerate(chunks):
             name = f"ids/{part:09d}-{number:05d}-{uuid.uuid4().hex}.bin"
@@ -103,87 +90,14 @@ def read_token_ids(spark: SparkSession, folder: str, with_ids: bool = True) -> D
     )
 
 
-def _load_tokenizer(path: str, by_word: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, *words = _encode(tokenizer, [_PROBE, *_PROBE.split()])
-    if by_word and whole != b"".join(words):
-        raise ValueError(f"{path} encodes white space, so its texts cannot be encoded by word")
-    return tokenizer
-
-
-def _cuts(ends: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of rows that each add up to about ``CHUNK_SIZE``, given the rows' running total."""
-    steps = np.flatnonzero(np.diff(ends // CHUNK_SIZE)) + 1
-    return pairwise([0, *steps.tolist(), len(ends)] if len(ends) else [])
-
-
-def _encoded_chunks(
-    batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, known: dict, by_word: bool, end_id: int
-) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """The documents of each chunk, all their token ids, and where each document's ids end."""
-    for batch in batches:
-        for first, stop in _cuts(np.cumsum(pc.binary_length(batch["text"]).to_numpy())):
-            texts = batch["text"][first:stop]
-            if by_word:
-                encoded = _encode_by_word(tokenizer, texts, known)
-            else:
-                encoded = _encode(tokenizer, texts.to_pylist())
-            end = end_id.to_bytes(4, "little")
-            ids = np.frombuffer(end.join(encoded) + end, "<u4")
-            ends = np.cumsum([len(one) // 4 + 1 for one in encoded])
-            yield batch["doc_id"][first:stop].to_pylist(), ids, ends
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
-    """The ids of each text as little-endian 32-bit integers."""
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(encoding.ids, "<u4").tobytes() for encoding in encodings]
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
-    """Like ``_encode``, but in runs with marks between the words, since each call has its cost.
-
-    A run in which the mark's ids occur elsewhere too is encoded word by word.
-    """
-    (mark,) = _encode(tokenizer, [_MARK])
-    for first in range(0, len(words), WORDS_PER_CALL):
-        run = words[first : first + WORDS_PER_CALL]
-        (ids,) = _encode(tokenizer, [f" {_MARK} ".join(run)])
-        parts = ids.split(mark) if mark else []
-        is_clear = len(parts) == len(run) and not any(len(part) % 4 for part in parts)
-        yield from parts if is_clear else _encode(tokenizer, run)
-
-
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, known: dict[str, bytes]) -> list[bytes]:
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = list(map(known.get, distinct))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    if len(known) + len(missing) > MAX_REMEMBERED_WORDS:
-        # Common words are met early, so it is the later ones that make room.
-        for _ in range(len(known) - MAX_REMEMBERED_WORDS // 2):
-            known.popitem()
-    new_words = [distinct[place] for place in missing]
-    for place, ids in zip(missing, _encode_words(tokenizer, new_words), strict=True):
-        encoded[place] = ids
-        if len(distinct[place]) <= LONGEST_REMEMBERED_WORD:
-            known[distinct[place]] = ids
-    in_order = pa.array(encoded, pa.large_binary()).take(coded.indices)
-    by_text = pa.ListArray.from_arrays(words.offsets, in_order)
-    return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
-
-
 def _write_file(uri: str, chunks: Iterable[tuple], bits: int, file_tokens: int) -> dict[str, int]:
     """Takes chunks until the file is full, and leaves the others to the next file."""
     system, path = locate(uri)
     system.create_dir(path.rpartition("/")[0])
     with system.open_output_stream(path) as stream:
         writer = TokenWriter(stream, bits)
-        for chunk in chunks:
-            writer.add(*chunk)
+        for rows, ids, ends in chunks:
+            writer.add(rows["doc_id"].to_pylist(), ids, ends)
             if writer.n_tokens >= file_tokens:
                 break
         writer.finish()
@@ -191,7 +105,7 @@ def _write_file(uri: str, chunks: Iterable[tuple], bits: int, file_tokens: int)
 
 
 def _documents(reader: TokenReader, file_start: int, with_ids: bool) -> Iterator[pa.RecordBatch]:
-    for first, stop in _cuts(reader.bounds[1:]):
+    for first, stop in chunk_ranges(reader.bounds[1:]):
         bounds = reader.bounds[first : stop + 1]
         ids, local = reader.read(bounds[0], bounds[-1]), bounds - bounds[0]
         columns = {

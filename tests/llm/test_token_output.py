@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from stayledger.llm import token_output
+from stayledger.llm import tokenizing
 from stayledger.llm.token_files import BLOCK_IDS, TokenReader, TokenWriter, pack, unpack
 from stayledger.llm.token_output import read_token_ids, write_token_ids
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
@@ -55,8 +55,8 @@ def test_any_range_of_a_file_can_be_read(count):
 def test_files_give_back_the_ids_of_every_text(
     spark, tokenizer_dir, tmp_path, monkeypatch, nothing_is_few, name, end_id, bits
 ):
-    monkeypatch.setattr(token_output, "CHUNK_SIZE", 1000)
-    monkeypatch.setattr(token_output, "MAX_REMEMBERED_WORDS", 300)
+    monkeypatch.setattr(tokenizing, "CHUNK_SIZE", 1000)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 300)
     texts = [*ODD_TEXTS, prose("long", 30_000), *(prose(seed, 60) for seed in range(60))]
     rows = [(40 - place, text) for place, text in enumerate(texts)]
     rows += [(None, "no id"), (3, "same id"), (3, "same id")]
@@ -81,15 +81,14 @@ def test_files_give_back_the_ids_of_every_text(
         write_token_ids(docs, folder, tokenizer_file, end_id)
 
 
-def test_encoding_by_word_gives_the_ids_of_the_whole_text(tokenizer_dir):
-    tokenizer, known = Tokenizer.from_file(f"{tokenizer_dir}/{BY_WORD}"), {}
+def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, tokenizer_dir):
+    encoder = tokenizing.Encoder(spark, f"{tokenizer_dir}/{BY_WORD}", 2)
     piece = st.one_of(st.text(max_size=5), st.sampled_from([*" \n\x0b^'sΣ\u0301", "<|endoftext|>"]))
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(piece).map("".join), min_size=1, max_size=3))
     def check(texts):
-        by_word = token_output._encode_by_word(tokenizer, pa.array(texts), known)
-        assert by_word == token_output._encode(tokenizer, texts)
+        assert encoder.encode_by_word(pa.array(texts)) == encoder.encode_whole(texts)
 
     check()
 
