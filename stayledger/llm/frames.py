@@ -32,6 +32,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def whole_part(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, which unlike ``/`` is exact for any long."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def document_key(*content: Column | str) -> Column:
     """A key that is never null and tells documents apart even if their ids are null or equal.
 

@@ -23,6 +23,7 @@ BENCHMARK = pa.schema([("item_id", pa.int64()), ("text", pa.string())])
 CLASHING = (
     *("doc", "row", "size", "start", "kept", "host", "found", "fingerprint", "node", "first"),
     *("n_words", "label", "content", "score", "key", "taken", "rule", "turns", "license", "_range"),
+    *("digest", "tree", "position", "length", "ids", "shard", "block", "n", "count", "mention"),
 )
 ODD_TEXTS = [
     None,
