@@ -13,11 +13,15 @@ from stayledger.llm.chat import expand_by_length, expand_replies, restore_conver
 from stayledger.llm.decontamination import find_contamination
 from stayledger.llm.licenses import scan_licenses
 from stayledger.llm.line_dedup import dedup_lines
+from stayledger.llm.merkle import Manifest, proof_digest, write_manifest
 from stayledger.llm.mixing import Source, plan_mix
 from stayledger.llm.near_duplicates import near_duplicate_groups
+from stayledger.llm.packing import pack_documents
 from stayledger.llm.quality_classifier import score_quality
 from stayledger.llm.quality_rules import judge_documents
+from stayledger.llm.spelling import group_variants, letter_runs
 from stayledger.llm.token_output import read_token_ids, write_token_ids
+from stayledger.llm.tokenizing import Encoder
 from stayledger.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, rule_table
 from stayledger.operators.joins import union_all
 from stayledger.sources.scratch import new_folder
@@ -42,16 +46,19 @@ def cycling_weights(sources: Sequence[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle(WEIGHT_CYCLE)))
 
 
+def tokenizer_path(tokenizer_dir: str | None = None) -> str:
+    """``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def export_token_ids(
     docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Writes the packed ids of ``docs``, and lists each document as the files hold it.
 
     The files go to a new folder in the cluster's shared one unless ``output_dir`` is given.
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    spark = docs.sparkSession
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    spark, tokenizer = docs.sparkSession, tokenizer_path(tokenizer_dir)
     output_dir = output_dir or new_folder(spark, "token-ids")
     write_token_ids(docs, output_dir, tokenizer, END_OF_DOCUMENT_ID, by_word=True)
     return read_token_ids(spark, output_dir, with_ids=False)
@@ -71,6 +78,16 @@ def audit_chat_examples(turns: DataFrame) -> DataFrame:
     )
 
 
+def audit_copy(manifest: Manifest, copy: DataFrame) -> DataFrame:
+    """Checks each row of ``copy`` against a manifest, and gives the digests that were compared."""
+    return manifest.verify(copy).select(
+        *("doc_id", "leaf", "subroot"),
+        F.lit(manifest.root).cast("string").alias("root"),
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        *("folded_root", "verified"),
+    )
+
+
 def cotrained_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Scores every document by its text and by its source, language and length."""
     docs, labels = (read_corpus_table(spark, input_dir, name) for name in ("documents", "labels"))
@@ -145,6 +162,48 @@ def simhash_groups(
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def length_buckets(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    max_length: int = 4096,
+) -> DataFrame:
+    """Cuts all documents into sequences of power-of-two lengths, and lists them as written."""
+    encoder = Encoder(spark, tokenizer_path(tokenizer_dir), END_OF_DOCUMENT_ID, by_word=True)
+    docs = read_corpus_table(spark, input_dir, "documents")
+    packed = pack_documents(docs, output_dir or new_folder(spark, "sequences"), encoder, max_length)
+    return packed.checksums().select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+    )
+
+
+def merkle_manifest(
+    spark: SparkSession, input_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
+    """Writes a Merkle manifest of the documents, and gives each one's proof and the root."""
+    docs = read_corpus_table(spark, input_dir, "documents")
+    manifest = write_manifest(docs, manifest_dir or new_folder(spark, "manifest"))
+    return manifest.proofs().withColumn("root", F.lit(manifest.root).cast("string"))
+
+
+def verify_documents(
+    spark: SparkSession, input_dir: str, manifest_dir: str | None = None
+) -> DataFrame:
+    """Finds the documents that were changed, lost or added since a manifest was written.
+
+    The manifest is sought in the folder ``manifest`` beside the documents, unless one is named.
+    """
+    manifest = Manifest(spark, manifest_dir or f"{input_dir}/manifest")
+    return audit_copy(manifest, read_corpus_table(spark, input_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every longer word of the corpus, with the much commoner spelling that is one edit away."""
+    return group_variants(letter_runs(read_corpus_table(spark, input_dir, "documents")))
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -158,5 +217,9 @@ JOBS = {
         url_verdicts,
         source_mix,
         simhash_groups,
+        length_buckets,
+        merkle_manifest,
+        verify_documents,
+        spelling_variants,
     )
 }
