@@ -20,12 +20,22 @@ from pyspark.sql.types import (
 from stayledger.schema import Field
 
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_TIME_OF_DAY = r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
 
 # How numbers, days and times must be written.
 TEXT_FORMATS = {
     NumericType: r"[+-]?[0-9]+(\.[0-9]+)?",
     DateType: _DAY,
-    TimestampNTZType: _DAY + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?",
+    TimestampNTZType: _DAY + _TIME_OF_DAY,
+}
+
+# The same in data from other programs, which may hold any year. The first type that fits counts.
+_ANY_DAY = "[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}"
+EXACT_FORMATS = {
+    IntegralType: "[+-]?[0-9]+",
+    NumericType: TEXT_FORMATS[NumericType],
+    DateType: _ANY_DAY,
+    TimestampNTZType: _ANY_DAY + _TIME_OF_DAY,
 }
 
 
@@ -47,6 +57,15 @@ def convert(value: Column, source: DataType, field: Field) -> Column:
     return value.try_cast(field.dtype)
 
 
+def parse_exactly(text: Column, dtype: DataType) -> Column:
+    """A number, day or time as a program writes it; null if it is anything else or does not fit.
+
+    Unlike what people type, a whole number may have no fraction, and nothing may be padded.
+    """
+    pattern = next(form for kind, form in EXACT_FORMATS.items() if isinstance(dtype, kind))
+    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(dtype))
+
+
 def is_unconvertible(value: Column, source: DataType, field: Field) -> Column:
     if source == field.dtype:
         return F.lit(False)

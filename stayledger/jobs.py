@@ -12,6 +12,7 @@ from stayledger.plans import (
     calendars,
     edits,
     estimates,
+    exchanges,
     insights,
     intake,
     lifecycle,
@@ -25,6 +26,7 @@ from stayledger.plans import (
 
 JOB_MODULES = (
     lifecycle,
+    exchanges,
     intake,
     edits,
     workflows,

@@ -7,6 +7,11 @@ INVALID_DATES = "invalid_dates"
 USER_NOT_FOUND = "user_not_found"
 PROPERTY_NOT_FOUND = "property_not_found"
 
+# A message or a line of a dump cannot be taken apart into fields.
+MALFORMED = "malformed"
+INVALID_ENCODING = "invalid_encoding"
+WRONG_FIELD_COUNT = "wrong_field_count"
+
 # Checks on every inserted or updated row, in order.
 INVALID_VALUE = "invalid_value"
 TOO_LONG = "too_long"

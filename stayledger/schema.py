@@ -137,6 +137,9 @@ BOOKING_COUNT = Field("booking_count", LongType(), default=0)
 # Parents come before their children.
 TABLES = (USERS, PROPERTIES, BOOKINGS, REVIEWS)
 
+# What SQL users and SQL dumps call each table.
+SQL_NAMES = {**{spec.name: spec.name for spec in TABLES}, PROPERTIES.name: "properties"}
+
 
 def table_named(name: str) -> TableSpec:
     for spec in TABLES:

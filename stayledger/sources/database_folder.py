@@ -60,8 +60,12 @@ class DatabaseFolder(TableStore):
         db: Database,
         also: Mapping[str, Write] | None = None,
         notes: Mapping[str, Any] | None = None,
+        check: Callable[[TableStore], None] = lambda written: None,
     ) -> None:
-        """Commits what has changed in ``db`` since :meth:`load`, with ``also`` and ``notes``."""
+        """Commits what has changed in ``db`` since :meth:`load`, with ``also`` and ``notes``.
+
+        ``check`` sees the written tables before anyone else does, and may raise to drop them.
+        """
         if db.revision != self._revision():
             raise ValueError("this is not the folder's present database; load it again")
         writes, changed = dict(also or {}), []
@@ -70,7 +74,9 @@ class DatabaseFolder(TableStore):
                 writes.update(table_writes)
                 changed.append(table)
         table_notes = dict(map_concurrently(self.spark, _table_note, changed))
-        self.commit(writes, {**table_notes, **(notes or {})})
+        draft = self.draft(writes)
+        check(draft)
+        self.publish(draft, {**table_notes, **(notes or {})})
 
     def start_over(
         self,
@@ -91,7 +97,12 @@ class DatabaseFolder(TableStore):
         writes = {**dict.fromkeys(outdated, Forget()), **(also or {})}
         self.save(db, writes, {GENERATION: self.note(GENERATION, 0) + 1, **(notes or {})})
 
-    def create_tables(self, source: Database, specs: Sequence[TableSpec] = TABLES) -> None:
+    def create_tables(
+        self,
+        source: Database,
+        specs: Sequence[TableSpec] = TABLES,
+        also: Mapping[str, Write] | None = None,
+    ) -> None:
         """Stores tables of ``source`` as they are, or none if :func:`create_table` refuses one.
 
         The checks run on what was written, before it is published. Last ids carry over.
@@ -99,9 +110,8 @@ class DatabaseFolder(TableStore):
         if existing := [spec.name for spec in specs if self.has(spec.name)]:
             raise FileExistsError(f"{self.files.root} already holds {existing}")
         tables = [source[spec] for spec in specs]
-        draft = self.draft(
-            {table.spec.name: Replace(table.rows.to(table.spec.schema)) for table in tables}
-        )
+        writes = {table.spec.name: Replace(table.rows.to(table.spec.schema)) for table in tables}
+        draft = self.draft({**writes, **(also or {})})
 
         def checked_notes(spec: TableSpec) -> list[tuple[str, Any]]:
             table = create_table(draft.read(spec.name), source[spec].spec)
