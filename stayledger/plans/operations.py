@@ -1,4 +1,4 @@
-"""Jobs for a database in daily use: change scripts, periodic deliveries and audits of a run."""
+"""Jobs for a database in daily use: change scripts, deliveries, erasures and audits of a run."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayledger import erasure
 from stayledger.deliveries import apply_deliveries, read_deliveries
 from stayledger.operators.differences import changed_rows
 from stayledger.operators.joins import union_all
@@ -15,6 +16,7 @@ from stayledger.plans.defaults import RUN_TIME
 from stayledger.schema import BOOKINGS, PROPERTIES, REVIEWS, TABLES, USERS
 from stayledger.scripts import Script
 from stayledger.sources.database_folder import DatabaseFolder, open_database, read_database
+from stayledger.sources.inputs import DELETE_REQUESTS, scan
 from stayledger.sources.scratch import new_folder
 from stayledger.sources.store import Replace, TableStore
 
@@ -77,6 +79,22 @@ def apply_feed_deliveries(
     return apply_deliveries(open_database(spark, input_dir, database_dir), deliveries, run_time)
 
 
+def erase_personal_data(
+    spark: SparkSession, input_dir: str, database_dir: str | None = None
+) -> DataFrame:
+    """Removes what is personal about the users who ask to be deleted, and keeps all their rows.
+
+    Names, contact details, addresses, descriptions and comments go from the tables, from copies of
+    the raw feeds and from the folder's receipts. The result is the erasure log, which has no such
+    value. The input files, the files of earlier commits and reports written earlier stay as they
+    are, and are for their owner to remove.
+    """
+    folder = open_database(spark, input_dir, database_dir)
+    feeds = {feed: scan(spark, input_dir, feed) for feed in erasure.IN_FEEDS}
+    erasure.erase_users(folder, scan(spark, input_dir, DELETE_REQUESTS), feeds)
+    return folder.read(erasure.LOG)
+
+
 def database_diff(
     spark: SparkSession,
     input_dir: str,

@@ -46,3 +46,30 @@ FROM (SELECT *, unnest(range(1, 8)) AS number FROM loaded) JOIN outcomes ON numb
     LEFT JOIN fates USING (table_name)
 GROUP BY step, table_name, outcome, highest_id
 """
+
+_EMAIL_KEY = """translate(
+    trim({}.email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+ERASE_PERSONAL_DATA = f"""
+WITH erased AS (FROM users WHERE user_id IN (SELECT user_id FROM delete_requests)),
+stays AS (SELECT booking_id, user_id FROM bookings JOIN erased ON guest_id = user_id),
+reached (table_name, row_id, user_id, personal) AS (
+    SELECT 'users', user_id, user_id, [name, email, phone] FROM erased
+    UNION ALL SELECT 'rental_properties', property_id, user_id, [address, description]
+        FROM rental_properties JOIN erased ON host_id = user_id
+    UNION ALL SELECT 'property_submissions', seq, user_id, [address, description]
+        FROM property_submissions JOIN erased ON host_id = user_id
+    UNION ALL SELECT 'reviews', review_id, user_id, [comment]
+        FROM reviews JOIN stays USING (booking_id)
+    UNION ALL SELECT 'review_submissions', seq, user_id, [comment]
+        FROM review_submissions JOIN stays USING (booking_id)
+    UNION ALL SELECT 'review_edits', seq, user_id, [review_edits.comment]
+        FROM review_edits JOIN reviews USING (review_id) JOIN stays USING (booking_id)
+    UNION ALL SELECT 'user_signups', seq, user_id, [sent.name, sent.email, sent.phone]
+        FROM user_signups AS sent
+        JOIN erased ON {_EMAIL_KEY.format("sent")} = {_EMAIL_KEY.format("erased")}
+)
+SELECT table_name, row_id, min(user_id) AS user_id,
+    CAST(list_count(any_value(personal)) AS INTEGER) AS values_removed
+FROM reached GROUP BY table_name, row_id
+"""
