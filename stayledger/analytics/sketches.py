@@ -15,6 +15,8 @@ from stayledger.schema import MONEY, TABLES
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 DISTINCT_PRECISION = 14
+# A theta sketch keeps the 2^14 lowest hashes, in 128 KB. Up to that many values, it is exact.
+SET_PRECISION = 14
 # The rank of an estimated quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -45,6 +47,33 @@ def city_guest_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def city_guest_sets(db: Database, precision: int = SET_PRECISION) -> DataFrame:
+    """For each city and year of arrival, a sketch of its ``guests`` that allows set algebra."""
+    by_year = bookings_with(db, "city").groupBy("city", F.year("check_in").alias("year"))
+    return by_year.agg(F.theta_sketch_agg("guest_id", precision).alias("guests"))
+
+
+def guest_retention(sets: DataFrame, precision: int = SET_PRECISION) -> DataFrame:
+    """The guests that each city has ``kept``, ``won`` and ``lost`` against the year before.
+
+    A year is listed if it or the one before has guests, up to the latest year of any city. Errors
+    are relative to the guests of both years together. ``sets`` may hold several rows for a city
+    and year, such as one from each daily run.
+    """
+    age = F.col("age")
+    compared = sets.withColumn("age", F.explode(F.lit([0, 1])))
+    compared = compared.withColumn("year", F.col("year") + age)
+    latest = sets.agg(F.max("year")).scalar()
+    this, last = (F.theta_union_agg(F.when(age == n, F.col("guests")), precision) for n in (0, 1))
+    parts = {
+        "kept": F.theta_intersection(this, last),
+        "won": F.theta_difference(this, last),
+        "lost": F.theta_difference(last, this),
+    }
+    sizes = [F.theta_sketch_estimate(part).alias(name) for name, part in parts.items()]
+    return compared.where(F.col("year") <= latest).groupBy("city", "year").agg(*sizes)
+
+
 def booking_price_quantiles(db: Database) -> DataFrame:
     """Estimated quantiles of each city's booking prices. Each is a price that was really paid."""
     cents = (F.col("total_price") * 100).cast("long")

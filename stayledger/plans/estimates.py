@@ -18,6 +18,15 @@ def approx_city_guests(
     return sketches.city_guest_estimates(folder.read("city_guest_sketches"))
 
 
+def approx_guest_retention(
+    spark: SparkSession, input_dir: str, database_dir: str | None = None
+) -> DataFrame:
+    """The guests that each city keeps, wins and loses from year to year, from stored sketches."""
+    folder = open_database(spark, input_dir, database_dir)
+    folder.commit({"city_guest_sets": Replace(sketches.city_guest_sets(folder.load()))})
+    return sketches.guest_retention(folder.read("city_guest_sets"))
+
+
 def approx_booking_price_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """What a typical, a dear and an exceptional booking costs in each city."""
     return sketches.booking_price_quantiles(read_database(spark, input_dir))

@@ -6,11 +6,13 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from stayledger.analytics import sketches
+from stayledger.database import Database
 from stayledger.plans import estimates
 from stayledger.schema import BOOKINGS, TABLES
 from stayledger.sources.inputs import read_export
+from stayledger.sources.scratch import scratch_table
 from tests.comparison import run_sql
-from tests.rows import read_rows, tuples
+from tests.rows import home, read_rows, tuples
 
 PLACED = "bookings JOIN rental_properties USING (property_id)"
 
@@ -89,3 +91,35 @@ def test_column_profile(spark, input_dir):
 def test_profile_of_empty_tables(spark, empty_dir):
     profile = tuples(estimates.approx_column_profile(spark, empty_dir))
     assert [row[2:] for row in profile] == [(0, 0, 0)] * 25
+
+
+def exact_retention(input_dir):
+    sql = f"SELECT city, year(check_in), list(guest_id) FROM {PLACED} GROUP BY ALL"
+    guests = {(city, year): set(ids) for city, year, ids in exact(sql, input_dir)}
+    latest = max(year for _, year in guests)
+    for city, year in {(city, min(year + age, latest)) for city, year in guests for age in (0, 1)}:
+        this, last = (guests.get((city, year - age), set()) for age in (0, 1))
+        yield (city, year), (len(this & last), len(this - last), len(last - this))
+
+
+def test_guest_retention_is_exact_while_the_guests_fit_in_a_sketch(spark, input_dir):
+    found = tuples(estimates.approx_guest_retention(spark, input_dir))
+    assert {row[:2]: row[2:] for row in found} == dict(exact_retention(input_dir))
+
+
+def test_guest_retention_of_a_large_city_from_sketches_of_two_runs(spark, make_db):
+    db = make_db(rental_properties=[home(1, 1)])
+    stays = spark.range(1_000_000).selectExpr(
+        "1L AS property_id",
+        "if(id < 600000, id, id - 150000) AS guest_id",
+        "if(id < 600000, DATE'2024-01-01', DATE'2025-01-01') AS check_in",
+    )
+    runs = [stays.where(f"guest_id % 3 {test}") for test in ("> 0", "< 2")]
+    first, second = (
+        sketches.city_guest_sets(Database.of(db.users, db.properties, run, db.reviews))
+        for run in runs
+    )
+    sets = scratch_table(first.union(second))
+    assert max(len(row.guests) for row in sets.collect()) < 140_000
+    found = tuples(sketches.guest_retention(sets).where("year = 2025"), "kept", "won", "lost")
+    assert found == [pytest.approx((150_000, 250_000, 450_000), abs=0.02 * 850_000)]
