@@ -6,6 +6,7 @@ A name is bound to one state of the database. To keep the names current, hand th
 
 from __future__ import annotations
 
+from stayledger.analytics.billing import register_nightly_bill
 from stayledger.analytics.lookups import rounded_ratings
 from stayledger.analytics.reports import VIEWS
 from stayledger.database import Database
@@ -34,7 +35,8 @@ def register_views(db: Database) -> None:
 
 
 def register_functions(db: Database) -> None:
-    """Makes ``is_user_active`` and ``get_avg_rating`` callable on a literal or a column."""
+    """Lets SQL call ``is_user_active``, ``get_avg_rating`` and ``nightly_bill`` on any column."""
+    register_nightly_bill(db.bookings.sparkSession)
     db.bookings.createOrReplaceTempView("bookings")
     rounded_ratings(db).createOrReplaceTempView("rounded_ratings")
     for definition in FUNCTIONS:

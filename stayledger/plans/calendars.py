@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayledger.analytics import occupancy, pricing, revenue
+from stayledger.analytics import billing, occupancy, pricing, revenue
 from stayledger.plans.defaults import PERIOD_END, PERIOD_START
 from stayledger.sources.database_folder import open_database, read_database
 from stayledger.sources.inputs import BOOKING_REQUESTS, PRICE_CHANGES, read_messages, scan
@@ -33,6 +33,11 @@ def nightly_city_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     return revenue.nightly_city_revenue(read_database(spark, input_dir))
 
 
+def nightly_bills(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The bill of every booking, with a line for each night, adding up to its price to the cent."""
+    return billing.nightly_bills(read_database(spark, input_dir))
+
+
 def available_properties(
     spark: SparkSession,
     input_dir: str,

@@ -47,6 +47,19 @@ SELECT city, night, count(*) AS stay_count,
 FROM {_nights_of("stays")} GROUP BY city, night
 """
 
+NIGHTLY_BILLS = """
+WITH lines AS (
+    SELECT *, CAST(total_price * 100 AS BIGINT) AS cents,
+        greatest(check_out - check_in, 1) AS parts,
+        CAST(unnest(generate_series(1, greatest(check_out - check_in, 1))) AS INTEGER) AS line
+    FROM bookings
+)
+SELECT booking_id, guest_id, property_id, line,
+    if(check_in < check_out, check_in + (line - 1), NULL) AS night,
+    CAST((cents // parts + if(line = parts, cents % parts, 0)) * 0.01 AS DECIMAL(10,2)) AS amount
+FROM lines
+"""
+
 AVAILABLE_PROPERTIES = f"""
 SELECT property_id, title, city, CAST(9 * price_per_night AS DECIMAL(20,2)) AS stay_price
 FROM rental_properties
