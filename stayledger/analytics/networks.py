@@ -1,4 +1,4 @@
-"""Users as a network: shared contact details, mutual bookings and good reviews."""
+"""Users as a network: shared contact details, mutual bookings, referrals and good reviews."""
 
 from __future__ import annotations
 
@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from stayledger.analytics.summaries import bookings_with, reviews_per_booking
 from stayledger.database import Database
 from stayledger.functions.text import ascii_lower
-from stayledger.operators.graphs import connected_components, link_by_shared_value, page_rank
+from stayledger.operators.graphs import (
+    connected_components,
+    link_by_shared_value,
+    page_rank,
+    shortest_paths,
+)
 from stayledger.sources.scratch import cut_lineage, scratch_table
 
 SHORTEST_PHONE_DIGITS = 7
@@ -53,6 +58,36 @@ def mutual_booking_rings(db: Database) -> DataFrame:
     return rings.toDF("user_id", "ring_id", "ring_size", "partner_count")
 
 
+def referral_paths(db: Database, start_user_id: int | None = None) -> DataFrame:
+    """For every user, the shortest chain of acquaintances from a start; null if there is none.
+
+    Two stored users are acquainted if one has booked with the other. The start defaults to the
+    stored user who hosts the most properties, the lowest id among equals.
+    """
+    users = db.users.select("user_id")
+    if start_user_id is None:
+        hosted = db.properties.groupBy(F.col("host_id").alias("user_id")).count()
+        ranked = users.join(hosted, "user_id", "left").orderBy(F.desc("count"), "user_id")
+        start = ranked.limit(1).select("user_id")
+    else:
+        start = users.where(F.col("user_id") == start_user_id)
+        if start.isEmpty():
+            raise ValueError(f"there is no user {start_user_id}")
+
+    guest, host = F.col("guest_id"), F.col("host_id")
+    acquaintances = (
+        bookings_with(db, "host_id")
+        .where(guest != host)
+        .select(F.least(guest, host).alias("one"), F.greatest(guest, host).alias("other"))
+        .distinct()
+        .join(users.toDF("one"), "one")
+        .join(users.toDF("other"), "other")
+    )
+    paths = shortest_paths(acquaintances, start).toDF("user_id", "hops", "via_user_id", "path")
+    written = F.array_join(F.col("path").cast("array<string>"), ",")
+    return users.join(paths.withColumn("path", written), "user_id", "left")
+
+
 def host_trust_scores(db: Database, iterations: int) -> DataFrame:
     """PageRank over all users, where each good review is a vote from the guest for the host."""
     users = db.users.select(F.col("user_id").alias("node"))

@@ -1,4 +1,4 @@
-"""Connected components and PageRank over edge lists, safe for hubs and long chains."""
+"""Components, shortest paths and PageRank over edge lists, safe for hubs and long chains."""
 
 from __future__ import annotations
 
@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayledger.database import broadcast_if_small
 from stayledger.operators.joins import lookup, union_all
 from stayledger.sources.scratch import cut_lineage, scratch_table
 
 # How many Arrow batches of edges, of 10,000 by default, a task holds at a time.
 BATCHES_IN_MEMORY = 200
+# A search drops the edges behind it when it has passed this many times the nodes of its frontier.
+PASSED_PER_PRUNING = 16
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -54,6 +57,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(members, sizes, "component").unionByName(centres)
 
 
+def shortest_paths(edges: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each ``node`` that undirected ``edges`` connect to one of ``starts``, and the way there.
+
+    ``hops`` is the fewest edges on any way, ``via`` the lowest neighbour that is one hop closer,
+    and ``path`` the nodes that this leads through. Both inputs are columns of ids.
+
+    The search goes on level by level until none is left, however many that takes. A neighbour of
+    the frontier is either new or in one of the last two levels, so older ones are never consulted.
+    """
+    one, other = edges.columns
+    ways = F.array(F.struct(one, other), F.struct(F.col(other).alias(one), F.col(one).alias(other)))
+    links = scratch_table(edges.select(F.inline(ways)).toDF("via", "node"))
+    origin = starts.toDF("node").distinct().withColumn("via", F.lit(None).cast("long"))
+    frontier = scratch_table(origin.withColumn("path", F.array("node")))
+    behind, behind_count = frontier.limit(0), 0
+    settled, passed, passed_count, length = [], [], 0, 1
+
+    while count := frontier.count():
+        if passed_count >= PASSED_PER_PRUNING * count:
+            settled.append(scratch_table(union_all(passed)))
+            done = broadcast_if_small(settled[-1].select("node"), passed_count)
+            links = scratch_table(links.join(done, "node", "left_anti"))
+            passed, passed_count = [], 0
+        ends = broadcast_if_small(frontier.drop("via").toDF("via", "path"), count * length)
+        known = broadcast_if_small(frontier.union(behind).select("node"), count + behind_count)
+        onward = links.join(ends, "via").join(known, "node", "left_anti")
+        path = F.array_append(F.min_by("path", "via"), F.col("node")).alias("path")
+        reached = scratch_table(onward.groupBy("node").agg(F.min("via").alias("via"), path))
+        passed, passed_count = [*passed, frontier], passed_count + count
+        behind, behind_count, frontier, length = frontier, count, reached, length + 1
+
+    found = union_all([*settled, *passed, frontier])
+    return found.select("node", (F.size("path") - 1).alias("hops"), "via", "path")
+
+
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """The ``score`` of each ``node`` after a fixed number of iterations from equal scores.
 

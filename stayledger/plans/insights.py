@@ -75,6 +75,13 @@ def mutual_booking_rings(spark: SparkSession, input_dir: str) -> DataFrame:
     return networks.mutual_booking_rings(read_database(spark, input_dir))
 
 
+def referral_paths(
+    spark: SparkSession, input_dir: str, start_user_id: int | None = None
+) -> DataFrame:
+    """Through which guests and hosts a user, by default the largest host, could meet any other."""
+    return networks.referral_paths(read_database(spark, input_dir), start_user_id)
+
+
 def host_trust_scores(spark: SparkSession, input_dir: str, iterations: int = 20) -> DataFrame:
     """A trust score for every user, in which praise from a trusted guest counts for more."""
     return networks.host_trust_scores(read_database(spark, input_dir), iterations)
