@@ -95,7 +95,8 @@ def truncate_cascade(
 
     def truncate(truncated: TableSpec) -> DataFrame:
         folder = open_database(spark, input_dir, database_dir)
-        folder.start_over(deletes.truncate_cascade(folder.load(), truncated), keep_messages=True)
+        emptied = deletes.with_descendants(truncated)
+        folder.save_truncation(deletes.truncate_cascade(folder.load(), truncated), emptied)
         written = folder.load()
         # Sharing the untouched tables between the trials finds their last ids only once.
         after = [(written if folder.has(spec.name) else before)[spec] for spec in TABLES]

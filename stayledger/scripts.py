@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.database import Table
 from stayledger.operators.statements import APPLIED, TRUNCATE, Statement, execute, unknown_name
-from stayledger.schema import BOOKINGS, MONEY_TOTAL, PROPERTIES
+from stayledger.schema import BOOKINGS, MONEY_TOTAL, PROPERTIES, table_named
 from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
 from stayledger.sources.inputs import literal_rows
@@ -85,7 +85,8 @@ class Script:
             offending = effect.offending.withColumn("step", F.lit(len(steps)))
             writes = quarantined(f"{self._stage}/{statement.table}", offending)
         if statement.action == TRUNCATE and effect.outcome == APPLIED:
-            self._folder.start_over(effect.db, notes={self._stage: steps}, keep_messages=True)
+            emptied = [table_named(name) for name in effect.matched]
+            self._folder.save_truncation(effect.db, emptied, {self._stage: steps})
         else:
             self._folder.save(effect.db, writes, {self._stage: steps})
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.database import Database, Table, add_amounts, described_spec
+from stayledger.operators.inserts import ENVELOPE
 from stayledger.operators.loading import create_table
 from stayledger.operators.results import Result
 from stayledger.schema import TABLES, TableSpec
@@ -24,6 +25,8 @@ from stayledger.sources.store import GENERATION, Append, Forget, Replace, TableS
 # Raised counters are appended as small side files, and folded into their table after this many.
 MAX_PENDING_INCREMENTS = 16
 
+_HANDLED = ("receipts", "quarantine", "retired")
+
 
 class Batch(NamedTuple):
     """Delivered messages, the stage that files them, and what the new ones do to a database."""
@@ -83,20 +86,41 @@ class DatabaseFolder(TableStore):
         db: Database,
         also: Mapping[str, Write] | None = None,
         notes: Mapping[str, Any] | None = None,
-        keep_messages: bool = False,
+        keeping: Sequence[str] = (),
     ) -> None:
         """Saves a database whose ids have restarted, and forgets all that was made from old ids.
 
-        The same commit begins a new generation, in which every stream starts from nothing. Unless
-        ``keep_messages``, receipts and quarantines go too, so that feeds can be applied anew.
+        The same commit begins a new generation, in which every stream starts from nothing. Receipts
+        and quarantines go too, so that feeds can be applied anew, unless ``keeping`` names them.
         """
-        kept = [spec.name for spec in TABLES] + ["increments"]
-        if keep_messages:
-            kept += ["receipts", "quarantine"]
+        kept = [*(spec.name for spec in TABLES), "increments", *keeping]
         outdated = [name for name in self.table_names if name.partition("/")[0] not in kept]
         writes = {**dict.fromkeys(outdated, Forget()), **(also or {})}
         self.save(db, writes, {GENERATION: self.note(GENERATION, 0) + 1, **(notes or {})})
 
+    def save_truncation(
+        self, db: Database, emptied: Sequence[TableSpec], notes: Mapping[str, Any] | None = None
+    ) -> None:
+        """Starts over with some tables ``emptied``, while handled messages stay handled.
+
+        Receipts for rows of those tables name ids that will be given out again. They are retired:
+        only what identifies their message is kept.
+        """
+        writes = {}
+        for name in [name for name in self.table_names if name.startswith("receipts/")]:
+            receipts = self.read(name)
+            if any(spec.key in receipts.columns for spec in emptied):
+                is_void = F.lit(True)
+            elif "row_id" in receipts.columns:
+                is_void = F.col("table_name").isin([spec.name for spec in emptied])
+            else:
+                continue
+            envelope = [column for column in ENVELOPE if column in receipts.columns]
+            retired = f"retired/{name.removeprefix('receipts/')}"
+            writes[retired] = Append(receipts.where(is_void).select(envelope))
+            writes[name] = Replace(receipts.where(~is_void))
+        self.start_over(db, writes, notes, keeping=_HANDLED)
+
     def create_tables(
         self,
         source: Database,
@@ -145,8 +169,7 @@ class DatabaseFolder(TableStore):
             raise ValueError("a commit takes one batch per stage")
 
         def new_messages(batch: Batch) -> tuple[DataFrame, int]:
-            handled = self.read_existing(f"receipts/{batch.stage}", f"quarantine/{batch.stage}")
-            messages = cut_lineage(unseen(batch.deliveries, handled))
+            messages = cut_lineage(unseen(batch.deliveries, self.handled(batch.stage)))
             return messages, messages.count()
 
         arrived = map_concurrently(self.spark, new_messages, batches)
@@ -160,8 +183,12 @@ class DatabaseFolder(TableStore):
         if writes:
             self.save(db, writes)
 
+    def handled(self, stage: str) -> list[DataFrame]:
+        """The tables that together have the ``seq`` of every message that ``stage`` has judged."""
+        return self.read_existing(*(f"{kind}/{stage}" for kind in _HANDLED))
+
     def receipts(self, stage: str) -> DataFrame:
-        """What ``stage`` has accepted, in all runs."""
+        """What ``stage`` has accepted, in all runs since its table was last truncated."""
         return self.read(f"receipts/{stage}")
 
     def quarantine(self, stage: str) -> DataFrame:

@@ -156,3 +156,20 @@ def test_receipts_and_quarantines_go_on_after_a_column_is_added(add_file, run):
         refused = run("delete_where", table="rental_properties", condition="property_id = 50")
         assert refused == [(50, "still_referenced")]
         run("add_booking_counter")
+
+
+@pytest.mark.parametrize("name", ["booking_intake", "stream_booking_intake"])
+def test_intake_after_a_truncation_lists_only_rows_that_exist(
+    spark, make_input, database_dir, name
+):
+    def book(*seqs):
+        stored = {"users": [user(1)], "rental_properties": [home(1, 1)]}
+        input_dir = make_input(**stored, booking_requests=[request(seq, 1, 1) for seq in seqs])
+        return JOBS[name](spark, input_dir, database_dir)
+
+    assert tuples(book(1, 2), "seq", "booking_id") == [(1, 1), (2, 2)]
+    JOBS["truncate_cascade"](spark, database_dir, database_dir, "bookings")
+    (booked,) = book(1, 2, 3).collect()
+    db = DatabaseFolder(spark, database_dir).load()
+    assert (booked.seq, booked.booking_id) == (3, 1) and db.bookings.count() == 1
+    assert booked.asDict().get("booking_count", 3) == db.properties.first().booking_count == 3
