@@ -6,11 +6,14 @@ a change of daylight saving time. These do not.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
+
 
 def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
@@ -34,3 +37,17 @@ def hour_start(moment: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """The exact seconds from ``start`` to ``end``, with their fraction."""
     return (end - start).cast("decimal(18,6)")
+
+
+def micros(moment: Column) -> Column:
+    """The microseconds since 1970 began on the same clock."""
+    return (seconds_between(timestamp(EPOCH), moment) * 1_000_000).cast("long")
+
+
+def from_micros(count: Column) -> Column:
+    return timestamp(EPOCH) + F.lit(MICROSECOND) * count
+
+
+def interval(length: timedelta) -> str:
+    """A length of time as windows and watermarks take it."""
+    return f"{length // MICROSECOND} microseconds"

@@ -8,7 +8,7 @@ functions in :mod:`stayledger.streaming`.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -20,8 +20,8 @@ from stayledger.schema import BOOKING_COUNT, BOOKINGS, SEQ, TableSpec
 from stayledger.session import with_shuffle_partitions
 from stayledger.sources import inputs
 from stayledger.sources.database_folder import DatabaseFolder, open_database
-from stayledger.streaming import changes, intake, sessions, totals
-from stayledger.streaming.replay import replay
+from stayledger.streaming import changes, intake, responses, sessions, silences, surges, totals
+from stayledger.streaming.replay import replay, replay_together
 
 BATCHES = 3
 
@@ -37,8 +37,7 @@ def stream_booking_count(
 
     The first run fixes the number of state partitions; by default, that of shuffle partitions.
     """
-    own_session = with_shuffle_partitions(spark, state_partitions) if state_partitions else spark
-    folder = open_database(own_session, input_dir, database_dir)
+    folder = open_database(_for_state(spark, state_partitions), input_dir, database_dir)
     _replay(input_dir, BOOKINGS, totals.count_bookings, folder, batches, columns=["property_id"])
     return totals.BOOKING_COUNTS.read(folder)
 
@@ -124,6 +123,73 @@ def stream_guest_sessions(
     return sessions.current_sessions(folder)
 
 
+def stream_demand_surges(
+    spark: SparkSession,
+    input_dir: str,
+    database_dir: str | None = None,
+    batches: int = BATCHES,
+    lateness_hours: float = 24,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Alerts on cities whose requests in a sliding day have doubled against the day before.
+
+    Requests that are over ``lateness_hours`` late count all the same, but take a slower way.
+    """
+    folder = open_database(_for_state(spark, state_partitions), input_dir, database_dir)
+    feed, lateness = inputs.BOOKING_REQUESTS, timedelta(hours=lateness_hours)
+    _replay(input_dir, feed, surges.watch_demand, folder, batches, lateness=lateness)
+    return surges.current_alerts(folder)
+
+
+def stream_price_change_response(
+    spark: SparkSession,
+    input_dir: str,
+    database_dir: str | None = None,
+    batches: int = BATCHES,
+    lateness_hours: float = 24,
+) -> DataFrame:
+    """How many requests each property got in the day before and the day after a price change.
+
+    Messages that are over ``lateness_hours`` late count all the same, but take a slower way.
+    """
+    folder = open_database(spark, input_dir, database_dir)
+    job, lateness = responses.match_price_changes, timedelta(hours=lateness_hours)
+
+    def writer(price_changes: DataFrame, requests: DataFrame) -> DataStreamWriter:
+        return job(price_changes, requests, folder, lateness=lateness)
+
+    feeds = inputs.PRICE_CHANGES, inputs.BOOKING_REQUESTS
+    replay_together(spark, input_dir, feeds, writer, _work_dir(folder, job), batches)
+    return responses.current_responses(folder)
+
+
+def stream_feed_silences(
+    spark: SparkSession,
+    input_dir: str,
+    database_dir: str | None = None,
+    batches: int = BATCHES,
+    limit_minutes: float = 10,
+) -> DataFrame:
+    """When each feed sent nothing for longer than a limit, and when it went on."""
+    folder = open_database(_for_state(spark, len(inputs.FEEDS)), input_dir, database_dir)
+
+    def writer(*streams: DataFrame) -> DataStreamWriter:
+        named = {feed.name: stream for feed, stream in zip(inputs.FEEDS, streams, strict=True)}
+        return silences.watch_feeds(named, folder, timedelta(minutes=limit_minutes))
+
+    work_dir, needed = _work_dir(folder, silences.watch_feeds), [SEQ, "sent_at"]
+    replay_together(folder.spark, input_dir, inputs.FEEDS, writer, work_dir, batches, needed)
+    return silences.current_silences(folder)
+
+
+def _for_state(spark: SparkSession, partitions: int | None) -> SparkSession:
+    return with_shuffle_partitions(spark, partitions) if partitions else spark
+
+
+def _work_dir(folder: DatabaseFolder, job: Callable[..., DataStreamWriter]) -> str:
+    return folder.files.location(f"replays/{folder.of_this_generation(job.__name__)}")
+
+
 def _replay(
     input_dir: str,
     source: TableSpec | inputs.Feed,
@@ -137,5 +203,5 @@ def _replay(
     def writer(stream: DataFrame) -> DataStreamWriter:
         return job(stream, folder, **options)
 
-    work_dir = folder.files.location(f"replays/{folder.of_this_generation(job.__name__)}")
+    work_dir = _work_dir(folder, job)
     replay(folder.spark, input_dir, source, writer, work_dir, batches, in_order, columns)

@@ -69,3 +69,50 @@ SELECT guest_id, min(sent_at) AS started_at, max(sent_at) AS ended_at, count(*)
     count(*) - count(DISTINCT (property_id, check_in, check_out)) AS repeat_count
 FROM numbered GROUP BY guest_id, visit
 """
+
+STREAM_DEMAND_SURGES = """
+WITH windows AS (
+    SELECT city, time_bucket(INTERVAL 6 HOUR, sent_at) - to_hours(6 * back) AS window_start,
+        count(*) FILTER (back >= 0) AS request_count, count(*) FILTER (back < 0) AS previous_count
+    FROM (SELECT DISTINCT * FROM booking_requests WHERE sent_at IS NOT NULL)
+    JOIN rental_properties USING (property_id), range(-4, 4) AS slides(back)
+    GROUP BY ALL
+)
+FROM windows WHERE request_count >= greatest(5, 2 * previous_count)
+"""
+
+STREAM_PRICE_CHANGE_RESPONSE = """
+WITH changes AS (
+    SELECT DISTINCT seq, property_id, sent_at AS changed_at,
+        CAST(round(new_price, 2) AS DECIMAL(10,2)) AS price_per_night
+    FROM price_changes SEMI JOIN rental_properties USING (property_id)
+    WHERE sent_at IS NOT NULL AND abs(new_price) < 99999999.995
+)
+SELECT changes.seq, changes.property_id, changed_at, price_per_night,
+    count(*) FILTER (sent_at < changed_at) AS requests_before,
+    count(*) FILTER (sent_at >= changed_at) AS requests_after
+FROM changes LEFT JOIN (SELECT DISTINCT * FROM booking_requests) AS requests
+    ON requests.property_id = changes.property_id
+    AND sent_at >= changed_at - INTERVAL 24 HOUR AND sent_at < changed_at + INTERVAL 24 HOUR
+GROUP BY ALL
+"""
+
+STREAM_FEED_SILENCES = """
+WITH messages (table_name, seq, sent_at) AS (
+    SELECT 'user_signups', seq, sent_at FROM user_signups
+    UNION ALL SELECT 'property_submissions', seq, sent_at FROM property_submissions
+    UNION ALL SELECT 'booking_imports', seq, sent_at FROM booking_imports
+    UNION ALL SELECT 'booking_requests', seq, sent_at FROM booking_requests
+    UNION ALL SELECT 'review_submissions', seq, sent_at FROM review_submissions
+    UNION ALL SELECT 'price_changes', seq, sent_at FROM price_changes
+    UNION ALL SELECT 'review_edits', seq, sent_at FROM review_edits
+    UNION ALL SELECT 'delete_requests', seq, sent_at FROM delete_requests
+),
+pauses AS (
+    SELECT table_name, sent_at AS silent_since, max(seq) AS last_seq,
+        lead(sent_at) OVER (PARTITION BY table_name ORDER BY sent_at) AS resumed_at
+    FROM messages WHERE sent_at IS NOT NULL GROUP BY table_name, sent_at
+)
+SELECT *, (epoch_us(resumed_at) - epoch_us(silent_since)) // 1000000 AS silent_seconds
+FROM pauses WHERE resumed_at IS NULL OR resumed_at > silent_since + INTERVAL 10 MINUTE
+"""

@@ -5,13 +5,14 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayledger.schema import TableSpec
+from stayledger.session import map_concurrently
 from stayledger.sources.files import Files
 from stayledger.sources.inputs import Feed, path_of
 
@@ -52,15 +53,48 @@ def replay(
     A folder is streamed where it lies. A stream cannot follow a lone file or keep rows ``in_order``
     of their key, so for those the ``columns`` that the job needs are copied into ranges of the key.
     """
+    for stream in _streams(spark, input_dir, source, work_dir, batches, in_order, columns):
+        catch_up(job(stream))
+
+
+def replay_together(
+    spark: SparkSession,
+    input_dir: str,
+    feeds: Sequence[Feed],
+    job: Callable[..., DataStreamWriter],
+    work_dir: str,
+    batches: int,
+    columns: Sequence[str] = ("*",),
+) -> None:
+    """Like :func:`replay`, for one ``job`` that takes a stream of each of the ``feeds``."""
+
+    def stream_of(feed: Feed) -> DataFrame:
+        own_dir = f"{work_dir}/{feed.name}"
+        (stream,) = _streams(spark, input_dir, feed, own_dir, batches, False, columns)
+        return stream
+
+    catch_up(job(*map_concurrently(spark, stream_of, feeds)))
+
+
+def _streams(
+    spark: SparkSession,
+    input_dir: str,
+    source: TableSpec | Feed,
+    work_dir: str,
+    batches: int,
+    in_order: bool,
+    columns: Sequence[str],
+) -> Iterator[DataFrame]:
+    """The streams to catch up on, one after the other. Unless ``in_order``, there is just one."""
     files, export = Files(spark, work_dir), Files(spark, path_of(input_dir, source))
     _bind_to_export(files, export.root)
     exported = export.sizes()
 
-    def run(folder: str, file_count: int = 0) -> None:
-        catch_up(job(read_inbox(spark, folder, source, math.ceil(file_count / batches))))
+    def stream(folder: str, file_count: int = 0) -> DataFrame:
+        return read_inbox(spark, folder, source, math.ceil(file_count / batches))
 
     if not in_order and export.root not in exported and not files.exists("taken"):
-        run(export.root, len(exported))
+        yield stream(export.root, len(exported))
         return
 
     if new_files := _untaken(files, exported):
@@ -83,7 +117,7 @@ def replay(
         shown = len(inbox.sizes())
         for name in names:
             files.move(f"taken/{name}", f"inbox/{name}")
-        run(inbox.root, 0 if in_order else len(inbox.sizes()) - shown)
+        yield stream(inbox.root, 0 if in_order else len(inbox.sizes()) - shown)
 
 
 def _untaken(files: Files, exported: dict[str, int]) -> dict[str, int]:

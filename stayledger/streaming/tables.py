@@ -75,9 +75,9 @@ def commit_each_batch(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    writes_for: Callable[[DataFrame, int], Mapping[str, Write]],
+    writes_for: Callable[[DataFrame, int], Mapping[str, object]],
 ) -> DataStreamWriter:
-    """Commits the writes of each batch exactly once.
+    """Commits the writes of each batch exactly once. Any other value among them is a note.
 
     Spark repeats the last batch after a failure. Its number is committed with its writes, so a
     repeat of a committed batch is recognised.
@@ -87,7 +87,9 @@ def commit_each_batch(
     def process(batch: DataFrame, number: int) -> None:
         if number > store.note(progress, -1):
             with store.lock:
-                store.commit(writes_for(batch, number), {progress: number})
+                changes = {**writes_for(batch, number), progress: number}
+                writes = {key: each for key, each in changes.items() if isinstance(each, Write)}
+                store.commit(writes, {key: changes[key] for key in changes.keys() - writes.keys()})
         else:
             # Stateful operators only save their state when their output is read to the end.
             batch.write.format("noop").mode("append").save()

@@ -24,6 +24,11 @@ TRICKY_WHEN_EMPTY = [
     "duplicate_accounts",
     "stream_booking_count",
     "stream_rating_gate",
+    "stream_demand_surges",
+    "stream_price_change_response",
+    "stream_feed_silences",
+    "write_sql_dump",
+    "erase_personal_data",
 ]
 CASES = [
     *[(tables, name) for tables in ("medium_dir", "awkward_dir") for name in STATED],
