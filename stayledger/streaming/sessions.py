@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -29,6 +29,8 @@ SESSION_GAP = timedelta(minutes=30)
 # same start, its new row outranks the withdrawal.
 SESSIONS = KeyedTable("guest_sessions", ("guest_id", "started_at"), newest_by=("batch", "ended_at"))
 SESSION_REQUESTS = "guest_session_requests"
+# The requests of this many reopened sessions, the oldest, are looked up by guest and not by time.
+NAMED_SESSIONS = 200
 
 _SESSION = ["guest_id", "session"]
 
@@ -54,7 +56,8 @@ def track_sessions(
             first = _totals(chain_spans(spans, gap), F.count_distinct("stay").alias("stays"))
             changes = _as_sessions(first, F.col("stays"))
         changes = changes.withColumn("batch", F.lit(number).cast("long"))
-        return {SESSION_REQUESTS: Append(arrived), **SESSIONS.merge(store, changes)}
+        by_guest = arrived.sortWithinPartitions("guest_id")
+        return {SESSION_REQUESTS: Append(by_guest), **SESSIONS.merge(store, changes)}
 
     placeable = requests.dropna(subset=["guest_id", "sent_at"])
     return commit_each_batch(placeable, store, SESSIONS.name, writes_for)
@@ -104,15 +107,14 @@ def _added_stays(store: TableStore, chained: DataFrame) -> DataFrame:
     wish = [*_SESSION, "core", "stay"]
     wishes = chained.where(F.col(SEQ).isNotNull()).select(wish)
     absorbed = F.col(SEQ).isNull() & (F.col("started_at") != F.col("core.started_at"))
-    since, n_absorbed = chained.agg(
-        F.min(F.when(F.col(SEQ).isNull(), F.col("started_at"))), F.count_if(absorbed)
-    ).first()
-    if since is None:
+    reopened = chained.where(F.col(SEQ).isNull()).select("guest_id", "started_at")
+    oldest = reopened.orderBy("started_at").take(NAMED_SESSIONS + 1)
+    if not oldest:
         return wishes.groupBy(_SESSION).agg(F.count_distinct("stay").alias("added"))
 
-    earlier = store.read(SESSION_REQUESTS).where(F.col("sent_at") >= timestamp(since))
+    earlier = store.read(SESSION_REQUESTS).where(_covering(oldest))
     earlier = earlier.select("guest_id", "sent_at", requested_stay())
-    if n_absorbed:
+    if n_absorbed := chained.where(absorbed).count():
         united = broadcast_if_small(chained.where(absorbed).drop("stay"), n_absorbed)
         theirs = earlier.join(united, "guest_id").where("sent_at BETWEEN started_at AND ended_at")
         wishes = wishes.unionByName(theirs.select(wish))
@@ -121,3 +123,14 @@ def _added_stays(store: TableStore, chained: DataFrame) -> DataFrame:
     in_core = seen.where("sent_at BETWEEN core.started_at AND core.ended_at").select(wish)
     changes = [wishes.withColumn("n", F.lit(1)), in_core.distinct().withColumn("n", F.lit(-1))]
     return union_all(changes).groupBy(_SESSION).agg(F.sum("n").alias("added"))
+
+
+def _covering(oldest: list[Row]) -> Column:
+    """A condition for the scan that holds for the requests of all reopened sessions.
+
+    A guest who never pauses must not make it read everybody's requests since that guest began.
+    """
+    named, others, sent_at = oldest[:NAMED_SESSIONS], oldest[NAMED_SESSIONS:], F.col("sent_at")
+    guests = F.col("guest_id").isin([session.guest_id for session in named])
+    covered = guests & (sent_at >= timestamp(named[0].started_at))
+    return covered | (sent_at >= timestamp(others[0].started_at)) if others else covered

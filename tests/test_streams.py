@@ -3,6 +3,7 @@
 import os
 import random
 from functools import partial
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,8 +109,15 @@ def test_ordered_arrival_with_late_copies(awkward_dir, deliver, name):
         check_final(folder.load().properties, "counters_after_requests", awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["stream_request_outcomes", "stream_booking_intake"])
-@pytest.mark.parametrize("committed", [False, True])
+@pytest.mark.parametrize(
+    "name, committed",
+    [
+        *product(["stream_request_outcomes", "stream_booking_intake"], [False, True]),
+        ("stream_demand_surges", True),
+        ("stream_price_change_response", False),
+        ("stream_feed_silences", True),
+    ],
+)
 def test_a_failure_around_a_commit_loses_and_repeats_nothing(
     spark, awkward_dir, database_dir, monkeypatch, name, committed
 ):
@@ -219,6 +227,27 @@ def test_a_long_session_is_not_sorted_again(empty_dir, deliver, monkeypatch):
     assert sorted_rows == [100, 101, 101, 3]
 
 
+def test_an_endless_session_does_not_make_others_old_requests_be_read(
+    empty_dir, deliver, monkeypatch
+):
+    cover, conditions = sessions._covering, []
+
+    def recording(oldest):
+        conditions.append(cover(oldest))
+        return conditions[-1]
+
+    monkeypatch.setattr(sessions, "NAMED_SESSIONS", 1)
+    monkeypatch.setattr(sessions, "_covering", recording)
+    earlier = [request(at, 1, 1) for at in range(0, 500, 20)]
+    earlier += [request(5, 2, 1), request(481, 2, 1)]
+    for rows in (earlier, [request(490, 1, 1), request(491, 2, 1)]):
+        folder = deliver(empty_dir, inputs.BOOKING_REQUESTS, sessions.track_sessions, rows)
+    counts = [row[3:] for row in tuples(sessions.current_sessions(folder))]
+    assert counts == [(26, 25), (1, 0), (2, 1)]
+    read = folder.read(sessions.SESSION_REQUESTS).where(*conditions).where("guest_id = 2")
+    assert tuples(read, "seq") == [(481,), (491,)]
+
+
 def test_a_kept_table_is_rewritten_only_once_it_has_doubled(spark, database_dir, monkeypatch):
     monkeypatch.setattr(tables, "MAX_UNFOLDED_BATCHES", 2)
     folder, table = DatabaseFolder(spark, database_dir), tables.KeyedTable("sums", ("id",))
