@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger import reasons
@@ -15,6 +15,8 @@ from stayledger.database import Database
 from stayledger.operators.deletes import delete_where, truncate_cascade, with_descendants
 from stayledger.operators.results import REASON, Mode
 from stayledger.operators.updates import update_where
+from stayledger.operators.validation import stored_values
+from stayledger.schema import SQL_NAMES
 from stayledger.sources.scratch import scratch_table
 
 UPDATE = "update"
@@ -23,6 +25,7 @@ TRUNCATE = "truncate"
 APPLIED = "applied"
 # The SQL standard's class of errors in values, such as a division by zero or a failed cast.
 _DATA_EXCEPTION = "22"
+_TABLE_NAMES = {alias: name for name, in_sql in SQL_NAMES.items() for alias in (name, in_sql)}
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,8 @@ class Statement:
 
     ``condition`` and the ``values`` of columns are deterministic SQL expressions over the row as
     it was. Their subqueries may read any of the four tables by name. To change every row, say so
-    with the condition ``true``; a condition that is null matches nothing.
+    with the condition ``true``; a condition that is null matches nothing. As in SQL, names may be
+    written in any case, and the properties also go by ``properties``.
     """
 
     action: str
@@ -48,6 +52,13 @@ class Statement:
             raise ValueError(f"every statement but a truncation must give a condition: {self}")
         if not all(isinstance(value, str) for value in self.values.values()):
             raise ValueError(f"write each value as a SQL expression in a string: {self}")
+        if len({name.lower() for name in self.values}) < len(self.values):
+            raise ValueError(f"a column is given two values: {self}")
+
+    @property
+    def target(self) -> str | None:
+        """The stored name of ``table``; ``None`` if there is no such table."""
+        return _TABLE_NAMES.get(self.table.lower())
 
 
 @dataclass(frozen=True)
@@ -68,24 +79,36 @@ def read_statements(text: str) -> list[Statement]:
     return [Statement(**fields) for fields in json.loads(text)]
 
 
-def unknown_name(db: Database, statement: Statement) -> str | None:
-    """The reason to refuse a statement for a table or column that is not there, reading no rows.
+def resolved(db: Database, statement: Statement) -> Statement:
+    """The statement with the columns to set spelled as its table spells them."""
+    columns = db.tables[statement.target].spec.columns if statement.target else []
+    spellings = {name.lower(): name for name in columns}
+    values = {spellings.get(name.lower(), name): sql for name, sql in statement.values.items()}
+    return replace(statement, values=values)
+
+
+def refusal_on_sight(db: Database, statement: Statement) -> str | None:
+    """The reason to refuse a statement for an unknown name or a wrong type, reading no rows.
 
     SQL that is malformed in any other way raises.
     """
-    if statement.table not in db.tables:
+    if not statement.target:
         return reasons.UNKNOWN_TABLE
-    if not set(statement.values) <= set(db.tables[statement.table].spec.columns):
+    statement, spec = resolved(db, statement), db.tables[statement.target].spec
+    if not set(statement.values) <= set(spec.columns):
         return reasons.UNKNOWN_COLUMN
     try:
         if statement.action != TRUNCATE:
-            _marked(db, statement).where("_matched")
+            targets = _marked(db, statement).where("_matched")
+            targets.select(*stored_values(targets, spec, _new_values(statement)).values())
     except AnalysisException as error:
         kind = error.getCondition() or ""
         if kind == "TABLE_OR_VIEW_NOT_FOUND":
             return reasons.UNKNOWN_TABLE
         if kind.startswith(("UNRESOLVED_COLUMN", "UNRESOLVED_USING_COLUMN")):
             return reasons.UNKNOWN_COLUMN
+        if kind.startswith("DATATYPE_MISMATCH"):
+            return reasons.INVALID_VALUE
         raise
     return None
 
@@ -96,9 +119,10 @@ def execute(db: Database, statement: Statement) -> Effect:
     A condition or value that cannot be computed for some row refuses it as ``invalid_value``.
     Spark does not say which row that was, so none is counted or listed. Other errors raise.
     """
-    if reason := unknown_name(db, statement):
+    statement = resolved(db, statement)
+    if reason := refusal_on_sight(db, statement):
         return Effect(db, reason, {})
-    table = db.tables[statement.table]
+    table = db.tables[statement.target]
     spec = table.spec
     if statement.action == TRUNCATE:
         sizes = {each.name: db[each].rows.count() for each in with_descendants(spec)}
@@ -116,8 +140,7 @@ def execute(db: Database, statement: Statement) -> Effect:
 
     with_marks = db.with_tables(replace(table, fetch_rows=lambda: marked))
     if statement.action == UPDATE:
-        sets = {name: F.col(f"_new_{name}") for name in statement.values}
-        result = update_where(with_marks, spec, targeted, sets, Mode.QUARANTINE)
+        result = update_where(with_marks, spec, targeted, _new_values(statement), Mode.QUARANTINE)
     else:
         result = delete_where(with_marks, spec, targeted, Mode.QUARANTINE)
     offending = scratch_table(result.rejected.select(*spec.columns, REASON))
@@ -127,9 +150,13 @@ def execute(db: Database, statement: Statement) -> Effect:
     return Effect(db, commonest[REASON], matched, offending)
 
 
+def _new_values(statement: Statement) -> dict[str, Column]:
+    return {name: F.col(f"_new_{name}") for name in statement.values}
+
+
 def _count_computed(targets: DataFrame, statement: Statement) -> int:
     """Counts the rows. Hashing their new values makes a bad one fail now, not during the write."""
-    values = F.xxhash64("_matched", *(F.col(f"_new_{name}") for name in statement.values))
+    values = F.xxhash64("_matched", *_new_values(statement).values())
     return targets.agg(F.count("*"), F.max(values)).first()[0]
 
 
@@ -146,6 +173,7 @@ def _marked(db: Database, statement: Statement) -> DataFrame:
     # Braces in the statement must not be taken for placeholders.
     selection = ", ".join(columns).replace("{", "{{").replace("}", "}}")
     tables = {name: table.rows for name, table in db.tables.items()}
-    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
-    spark = tables[statement.table].sparkSession
+    names = _TABLE_NAMES.items()
+    bindings = ", ".join(f"{alias} AS (SELECT * FROM {{{name}}})" for alias, name in names)
+    spark = tables[statement.target].sparkSession
     return spark.sql(f"WITH {bindings} SELECT *, {selection} FROM {statement.table}", **tables)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stayledger.database import Table
-from stayledger.operators.statements import APPLIED, TRUNCATE, Statement, execute, unknown_name
+from stayledger.operators.statements import APPLIED, TRUNCATE, Statement, execute, refusal_on_sight
 from stayledger.schema import BOOKINGS, MONEY_TOTAL, PROPERTIES, table_named
 from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
@@ -62,7 +62,7 @@ class Script:
             raise ValueError(f"{self._stage} has run other statements; give these another name")
         pending, db = self._statements[len(done) :], self._folder.load()
         for statement in pending:
-            unknown_name(db, statement)
+            refusal_on_sight(db, statement)
 
         self._log_last_step()
         for statement in pending:
@@ -83,7 +83,7 @@ class Script:
         steps, writes = [*self._steps(), step], {}
         if effect.offending is not None:
             offending = effect.offending.withColumn("step", F.lit(len(steps)))
-            writes = quarantined(f"{self._stage}/{statement.table}", offending)
+            writes = quarantined(f"{self._stage}/{statement.target}", offending)
         if statement.action == TRUNCATE and effect.outcome == APPLIED:
             emptied = [table_named(name) for name in effect.matched]
             self._folder.save_truncation(effect.db, emptied, {self._stage: steps})

@@ -168,3 +168,16 @@ def test_a_script_from_the_command_line_changes_a_database_in_use(spark, make_in
     db = read_database(spark, database_dir)
     assert (tuples(db.bookings, "booking_id"), db[BOOKINGS].last_id) == ([(5,), (6,)], 8)
     assert tuples(db.properties, "booking_count") == [(0,), (0,), (1,)]
+
+
+def test_names_are_resolved_as_in_sql_and_a_wrong_type_refuses_only_its_step(
+    spark, folder, database_dir
+):
+    steps = [
+        Statement("update", "Properties", "properties.PROPERTY_ID = 1", {"PRICE_PER_NIGHT": "90"}),
+        Statement("update", "bookings", "true", {"check_in": "5"}),
+        DEARER,
+    ]
+    outcomes = tuples(Script(folder, steps).run().select("step", "outcome").distinct())
+    assert outcomes == [(1, "applied"), (2, "invalid_value"), (3, "applied")]
+    assert prices(spark, database_dir) == [91, 1, 61]
