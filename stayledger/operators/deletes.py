@@ -50,7 +50,7 @@ def delete_requested(db: Database, requests: DataFrame) -> Result:
     delete. Accepted and rejected deletes are listed by ``seq``, ``table_name`` and ``row_id``.
 
     A delete depends only on when the row's children went, so the tables are decided from the
-    leaves up, each in one pass.
+    leaves up, each in one pass. A table that loses no row is left alone.
     """
     specs = [spec for spec in reversed(TABLES) if spec.key in requests.columns]
     gone, accepted, rejected, tables = {}, [], [], []
@@ -69,8 +69,8 @@ def delete_requested(db: Database, requests: DataFrame) -> Result:
         )
         accepted.append(deleted.select(F.col("deleted_at").alias(SEQ), name, "row_id"))
         rejected.append(failed.select(SEQ, name, "row_id", reason.alias(REASON)))
-        remaining = db[spec].rows.join(deleted, F.col(spec.key) == F.col("row_id"), "left_anti")
-        tables.append(db[spec].with_rows(remaining))
+        if not attempts.where("possible").isEmpty():
+            tables.append(_without_ids(db[spec], deleted))
     return Result(db.with_tables(*tables), union_all(accepted), union_all(rejected))
 
 
@@ -93,13 +93,11 @@ def cascade_plan(db: Database, requests: DataFrame) -> DataFrame:
 
 
 def delete_planned(db: Database, plan: DataFrame) -> Database:
-    """Removes the rows of a :func:`cascade_plan`."""
-
-    def remaining(spec: TableSpec) -> Table:
-        ids = plan.where(F.col("table_name") == spec.name).select(F.col("row_id").alias(spec.key))
-        return db[spec].with_rows(db[spec].rows.join(ids, spec.key, "left_anti"))
-
-    return db.with_tables(*map(remaining, TABLES))
+    """Removes the rows of a :func:`cascade_plan`. A table that loses no row is left alone."""
+    doomed = {spec: plan.where(F.col("table_name") == spec.name) for spec in TABLES}
+    return db.with_tables(
+        *(_without_ids(db[spec], ids) for spec, ids in doomed.items() if not ids.isEmpty())
+    )
 
 
 def with_descendants(*specs: TableSpec) -> list[TableSpec]:
@@ -118,6 +116,11 @@ def truncate_cascade(db: Database, *specs: TableSpec) -> Database:
     return db
 
 
+def _without_ids(table: Table, ids: DataFrame) -> Table:
+    named = ids.select(F.col("row_id").alias(table.spec.key))
+    return table.with_rows(table.rows.join(named, table.spec.key, "left_anti"))
+
+
 def _attempts(
     db: Database, spec: TableSpec, requests: DataFrame, gone: Mapping[str, DataFrame]
 ) -> DataFrame:
