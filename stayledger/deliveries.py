@@ -30,7 +30,10 @@ STAGES = (*_INSERTS, stages.NEW_PRICES, stages.EDITED_REVIEWS, stages.DELETES)
 
 @dataclass(frozen=True)
 class Delivery:
-    """What arrived together, feed by feed. A batch of imported bookings must come whole."""
+    """What arrived together, feed by feed.
+
+    A batch of imported bookings is decided when it first arrives. Later rows of it are quarantined.
+    """
 
     name: str
     feeds: Mapping[Feed, DataFrame]

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger import reasons
-from stayledger.database import Database
+from stayledger.database import Database, narrowed
 from stayledger.operators.claims import losing_claims
 from stayledger.operators.counter import update_booking_count
 from stayledger.operators.ids import assign_ids
-from stayledger.operators.joins import lookup
+from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.results import REASON, Mode, Result, enforce
 from stayledger.operators.validation import (
     Values,
@@ -53,18 +53,29 @@ def insert_rows(
 
 
 def insert_statements(
-    db: Database, spec: TableSpec, rows: DataFrame, statement: str, now: datetime | None = None
+    db: Database,
+    spec: TableSpec,
+    rows: DataFrame,
+    statement: str,
+    now: datetime | None = None,
+    decided: Sequence[DataFrame] = (),
 ) -> Result:
     """Inserts groups of rows that share a ``statement`` value, each whole or not at all.
 
     Statements run in order of their lowest ``seq``. A failed one stores nothing, so its unique
-    values stay free for later ones. Its sound rows are rejected as ``rolled_back``.
+    values stay free for later ones. Its sound rows are rejected as ``rolled_back``. A statement
+    is decided once: rows of one that is in a ``decided`` table are ``statement_closed``.
     """
     spec = db[spec].spec
     if spec.key in rows.columns:
         raise ValueError(f"rows with their own {spec.key} can only be inserted in strict mode")
     values = inserted_values(rows, spec, now)
-    judged = cut_lineage(classify_rejects(db, spec, rows, values, order=None))
+    judged = classify_rejects(db, spec, rows, values, order=None)
+    if decided:
+        earlier = union_all(table.select(statement) for table in decided)
+        closed = narrowed(earlier, statement, rows.select(statement), db.batch_size).distinct()
+        judged = _rejecting(judged, closed, reasons.STATEMENT_CLOSED, overrule=True)
+    judged = cut_lineage(judged)
     # Besides its generated id, no table has more than one unique column.
     for name, value in stored_values(rows, spec, values).items():
         if spec.field(name).unique:
@@ -133,7 +144,10 @@ def _with_clashes(judged: DataFrame, statement: str, value: Column) -> DataFrame
     return _rejecting(rows, clashes, reasons.DUPLICATE_KEY).drop("claim")
 
 
-def _rejecting(judged: DataFrame, keys: DataFrame, reason: str) -> DataFrame:
-    """Gives ``reason`` to the rows that match one of ``keys`` and have none yet."""
+def _rejecting(
+    judged: DataFrame, keys: DataFrame, reason: str, overrule: bool = False
+) -> DataFrame:
+    """Gives ``reason`` to the rows that match one of ``keys``, by default if they have none yet."""
     marked = lookup(judged, keys.withColumn("_reason", F.lit(reason)), keys.columns)
-    return marked.withColumn(REASON, F.coalesce(REASON, "_reason")).drop("_reason")
+    chosen = F.coalesce("_reason", REASON) if overrule else F.coalesce(REASON, "_reason")
+    return marked.withColumn(REASON, chosen).drop("_reason")

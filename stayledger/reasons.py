@@ -29,5 +29,7 @@ UNKNOWN_COLUMN = "unknown_column"
 NOT_FOUND = "not_found"
 # The row is sound, but another row of its statement is not.
 ROLLED_BACK = "rolled_back"
+# The row came after the rest of its statement had been stored or refused.
+STATEMENT_CLOSED = "statement_closed"
 # The message takes effect at the time it was sent, and that time is missing.
 UNDATED = "undated"

@@ -26,10 +26,11 @@ from stayledger.sources.database_folder import Batch, DatabaseFolder
 
 @dataclass(frozen=True)
 class Run:
-    """The time for ``created_at`` defaults, and what the stage has accepted before, if it ran."""
+    """The time for ``created_at`` defaults, and what the stage has accepted and handled before."""
 
     now: datetime | None
     receipts: DataFrame | None
+    handled: Sequence[DataFrame]
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class Stage:
 
         def change(db: Database, new: DataFrame) -> Result:
             receipts = folder.receipts(self.name) if folder.has(f"receipts/{self.name}") else None
-            return self.change(db, new, Run(now, receipts))
+            return self.change(db, new, Run(now, receipts, folder.handled(self.name)))
 
         return Batch(self.name, deliveries, change)
 
@@ -90,7 +91,7 @@ SIGNUPS = Stage(
 SIGNUP_BATCHES = Stage(
     "signup_batches",
     inputs.USER_SIGNUPS,
-    lambda db, rows, run: insert_statements(db, USERS, rows, "batch_id", run.now),
+    lambda db, rows, run: insert_statements(db, USERS, rows, "batch_id", run.now, run.handled),
 )
 SIGNUP_MERGES = Stage(
     "signup_merges",
@@ -105,7 +106,9 @@ NEW_PROPERTIES = Stage(
 IMPORTED_BOOKINGS = Stage(
     "imported_bookings",
     inputs.BOOKING_IMPORTS,
-    lambda db, rows, _: insert_statements(add_booking_counter(db), BOOKINGS, rows, "batch_id"),
+    lambda db, rows, run: insert_statements(
+        add_booking_counter(db), BOOKINGS, rows, "batch_id", decided=run.handled
+    ),
 )
 NEW_BOOKINGS = Stage(
     "new_bookings",

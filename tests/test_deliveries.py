@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from stayledger import stages
 from stayledger.deliveries import apply_deliveries, read_deliveries
 from stayledger.plans import operations
 from stayledger.schema import BOOKINGS
@@ -90,3 +91,24 @@ def test_a_folder_of_feeds_is_one_delivery_and_a_folder_without_is_refused(
     assert (delivery.name, len(delivery.feeds)) == (".", 8)
     with pytest.raises(ValueError, match="no delivery"):
         operations.apply_feed_deliveries(spark, empty_dir, deliveries_dir=str(tmp_path))
+
+
+def test_late_rows_of_a_decided_batch_are_quarantined(spark, make_input, make_feed, database_dir):
+    folder = open_database(spark, make_input(**STORED), database_dir)
+    good, bad = ({"property_id": 1, "guest_id": guest, **DATES} for guest in (1, 404))
+    weeks = [[(1, 1, good), (3, 2, bad)], [(2, 1, bad), (4, 2, good), (5, 1, good), (6, 3, good)]]
+    for week in weeks:
+        rows = [{"seq": seq, "batch_id": batch, **values} for seq, batch, values in week]
+        stages.IMPORTED_BOOKINGS.apply(folder, make_feed("booking_imports", rows))
+    assert dict(tuples(stages.IMPORTED_BOOKINGS.outcomes(folder, []))) == {
+        **{1: "accepted", 3: "foreign_key", 6: "accepted"},
+        **dict.fromkeys((2, 4, 5), "statement_closed"),
+    }
+
+
+def test_a_delete_writes_only_the_tables_that_lose_a_row(spark, make_input, database_dir):
+    requests = [{"seq": 1, "review_id": 3}, {"seq": 2, "user_id": 1, "booking_id": 404}]
+    input_dir = make_input(**STORED, delete_requests=requests)
+    folder = open_database(spark, input_dir, database_dir)
+    stages.DELETES.run(folder, input_dir)
+    assert [name for name in STORED if folder.has(name)] == ["reviews"]
