@@ -56,7 +56,12 @@ def update_prices(changes: DataFrame, folder: DatabaseFolder) -> DataStreamWrite
 
 
 def current_prices(folder: DatabaseFolder) -> DataFrame:
-    """Every property that is stored now, at its changed price or else at its stored one."""
+    """Every property that is stored now, at its changed price or else at its stored one.
+
+    These live prices are kept apart from the table: reports do not see them, and an update of the
+    table does not undo them. For one price everywhere, stream the changes into the table itself
+    with ``follow_stage(changes, folder, stages.NEW_PRICES)``.
+    """
     stored = folder.load().properties.select("property_id", "price_per_night")
     if not folder.has(CHANGED_PRICES.name):
         return stored.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
