@@ -1,13 +1,12 @@
 """Groups of 64-bit fingerprints that are connected by small Hamming distances.
 
-Fingerprints that agree under a bit mask share a bucket of that mask's table. Both families of
-masks here guarantee that any two fingerprints within the radius share a bucket in some table.
+Fingerprints that agree under a bit mask share a bucket of that mask's table. Covering masks
+guarantee that any two fingerprints within the radius share a bucket in some table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,20 +36,6 @@ def covering_masks(radius: int) -> list[int]:
     ]
 
 
-def pigeonhole_masks(radius: int, count: int) -> list[int]:
-    """Masks for all ways to leave out ``radius`` blocks of bits; a close pair agrees on the rest.
-
-    There are just enough blocks for most of ``count`` fingerprints to be alone in their buckets,
-    as in Manku, Jain and Das Sarma, "Detecting near-duplicates for web crawling" (2007).
-    """
-    blocks = radius + 1
-    while BITS * (blocks - radius) // blocks < count.bit_length() + 2:
-        blocks += 1
-    edges = [1 << (BITS * block // blocks) for block in range(blocks + 1)]
-    block_masks = [high - low for low, high in zip(edges, edges[1:])]
-    return [sum(kept) for kept in combinations(block_masks, blocks - radius)]
-
-
 def group_close(
     items: DataFrame,
     masks: Sequence[int],
@@ -59,9 +44,9 @@ def group_close(
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another.
 
-    ``items`` is a stored table with a unique long ``node`` and its ``fingerprint``. Two nodes are
-    linked if they differ in at most ``radius`` bits and ``confirm`` keeps them. That takes a stored
-    table of pairs of nodes ``a`` and ``b``, and returns a stored table of some of its rows.
+    ``items`` is a stored table of a long ``node`` and one of its fingerprints. Two nodes are linked
+    if a ``fingerprint`` of each differs in at most ``radius`` bits and ``confirm`` keeps them. That
+    takes a stored table of pairs of nodes ``a`` and ``b``, and returns some of its rows, stored.
 
     The components are exact, yet a large group of near copies is never expanded into its pairs.
     First each member of a bucket is compared with the bucket's pivot alone, which connects nearly

@@ -7,7 +7,7 @@ import pytest
 
 from stayledger.llm import hamming
 from stayledger.llm.components import label_components
-from stayledger.llm.hamming import covering_masks, group_close, pigeonhole_masks
+from stayledger.llm.hamming import covering_masks, group_close
 from stayledger.sources.scratch import scratch_table
 from tests.llm.corpus import lowest_connected, table
 
@@ -22,9 +22,8 @@ def lowest_of_group(labels, count):
 
 
 @pytest.mark.parametrize("radius", [0, 1, 2, 3])
-@pytest.mark.parametrize("count", [None, 10, 10**7, 10**11])
-def test_some_mask_hides_every_possible_difference(radius, count):
-    masks = covering_masks(radius) if count is None else pigeonhole_masks(radius, count)
+def test_some_mask_hides_every_possible_difference(radius):
+    masks = covering_masks(radius)
     flips = [sum(1 << bit for bit in bits) for bits in combinations(range(64), radius)]
     seen = np.array(flips, np.uint64)[:, None] & np.array(masks, np.uint64)
     assert (seen == 0).any(axis=1).all()
@@ -33,7 +32,6 @@ def test_some_mask_hides_every_possible_difference(radius, count):
 def test_masks_keep_enough_bits_to_tell_strangers_apart():
     assert len(covering_masks(3)) == 15
     assert min(mask.bit_count() for mask in covering_masks(3)) >= 32
-    assert min(mask.bit_count() for mask in pigeonhole_masks(3, 10**11)) >= 39
 
 
 def test_components_of_a_sorted_chain_a_hub_and_odd_links(spark):
