@@ -19,6 +19,7 @@ WORDS_PER_CALL = 256
 
 _MARK = "^"
 _PROBE = "It's 42  naïve\twords,\n\n (cafe\u0301 \u0301x) ΟΔΟΣ 東京 ... !"
+_CLAUSES = "Well, it's over... He said so.com,a,'s café.) x"
 
 
 class Encoder:
@@ -34,7 +35,11 @@ class Encoder:
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self.bits = max(end_id, 1, *tokenizer.get_vocab().values()).bit_length()
+        vocabulary = tokenizer.get_vocab()
+        self.bits = max(end_id, 1, *vocabulary.values()).bit_length()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
         self._end, self._by_word = end_id.to_bytes(4, "little"), by_word
         # A worker unpacks a broadcast once, so the words that it remembers serve all its tasks.
         self._shared = spark.sparkContext.broadcast((tokenizer, {}))
@@ -42,6 +47,8 @@ class Encoder:
         whole, *words = self.encode_whole([_PROBE, *_PROBE.split()])
         if by_word and whole != b"".join(words):
             raise ValueError(f"{tokenizer_file} encodes white space, so it cannot go by word")
+        joined, parted = self.encode_whole([_CLAUSES, *_parted(pa.array([_CLAUSES])).to_pylist()])
+        self._parts_clauses = joined == parted
 
     def chunks(
         self, batches: Iterable[pa.RecordBatch]
@@ -66,7 +73,7 @@ class Encoder:
     def encode_by_word(self, texts: pa.Array) -> list[bytes]:
         """Like ``encode_whole``, from the ids of the texts' words."""
         _, known = self._shared.value
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_parted(texts) if self._parts_clauses else texts)
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(known.get, distinct))
@@ -75,6 +82,7 @@ class Encoder:
             # Common words are met early, so it is the later ones that make room.
             for _ in range(len(known) - MAX_REMEMBERED_WORDS // 2):
                 known.popitem()
+        missing.sort(key=lambda place: distinct[place].isalpha())
         new_words = [distinct[place] for place in missing]
         for place, ids in zip(missing, self._encode_words(new_words), strict=True):
             encoded[place] = ids
@@ -85,17 +93,36 @@ class Encoder:
         return pc.binary_join(by_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encodes in runs with marks between the words, since each call has its cost.
-
-        A run in which the mark's ids occur elsewhere too is encoded word by word.
-        """
-        (mark,) = self.encode_whole([_MARK])
+        """Encodes in runs, since each call has its cost. An unclear run goes word by word."""
         for first in range(0, len(words), WORDS_PER_CALL):
             run = words[first : first + WORDS_PER_CALL]
-            (ids,) = self.encode_whole([f" {_MARK} ".join(run)])
-            parts = ids.split(mark) if mark else []
-            is_clear = len(parts) == len(run) and not any(len(part) % 4 for part in parts)
-            yield from parts if is_clear else self.encode_whole(run)
+            yield from self._cut_at_ends(run) or self._cut_at_marks(run) or self.encode_whole(run)
+
+    def _cut_at_ends(self, run: list[str]) -> list[bytes] | None:
+        """For words of letters alone, if the vocabulary tells which tokens end a word."""
+        if not (self._ends_word.any() and all(map(str.isalpha, run))):
+            return None
+        (ids,) = self.encode_whole([" ".join(run)])
+        ends = (4 * np.flatnonzero(self._ends_word[np.frombuffer(ids, "<u4")]) + 4).tolist()
+        return [ids[a:b] for a, b in pairwise([0, *ends])] if len(ends) == len(run) else None
+
+    def _cut_at_marks(self, run: list[str]) -> list[bytes] | None:
+        """For any words, unless the ids of the mark put between them occur elsewhere too."""
+        mark, ids = self.encode_whole([_MARK, f" {_MARK} ".join(run)])
+        parts = ids.split(mark) if mark else []
+        return parts if len(parts) == len(run) and not any(len(p) % 4 for p in parts) else None
+
+
+def _parted(texts: pa.Array) -> pa.Array:
+    """Puts a space between a letter and a comma or full stop, so that fewer words are new."""
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = offsets - offsets[0]
+    buffers = offsets + np.searchsorted(stops, offsets), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 def chunk_ranges(ends: np.ndarray) -> Iterator[tuple[int, int]]:

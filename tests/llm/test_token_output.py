@@ -83,7 +83,7 @@ def test_files_give_back_the_ids_of_every_text(
 
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(spark, tokenizer_dir):
     encoder = tokenizing.Encoder(spark, f"{tokenizer_dir}/{BY_WORD}", 2)
-    piece = st.one_of(st.text(max_size=5), st.sampled_from([*" \n\x0b^'sΣ\u0301", "<|endoftext|>"]))
+    piece = st.text(max_size=5) | st.sampled_from([*".,e \n\x0b^'sΣ\u0301", "<|endoftext|>"])
 
     @settings(deadline=None, database=None)
     @given(st.lists(st.lists(piece).map("".join), min_size=1, max_size=3))
