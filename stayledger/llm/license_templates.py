@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-# Not a grant, but the statement that there is none. Any real licence in the same file outranks it.
+# Not a grant, but the statement that there is none. Many open licences begin with it all the same.
 RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
+# The statement that a work is closed, whatever licences its parts may have.
+PROPRIETARY = "LicenseRef-Proprietary"
 
 # The usual ways to name a licence in one sentence.
 _NOTICES = (
     "{}",
+    "Licensed under {}",
     "Licensed under the {}",
     "Released under the {}",
+    "Distributed under the {}",
     "This work is licensed under {}",
+    "This project is licensed under the {}",
 )
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -63,8 +68,10 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 
 # Identifier, name, version and the date in the title of each GNU licence.
 _GNU_FAMILY = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
     ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
@@ -107,11 +114,13 @@ TEMPLATES: dict[str, list[str]] = dict(
             "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
             _APACHE,
         ),
+        _wordings("MPL-1.1", ["Mozilla Public License, Version 1.1"]),
         _wordings("MPL-2.0", ["Mozilla Public License, Version 2.0"], _MOZILLA),
         _wordings("Unlicense", ["Unlicense"], _UNLICENSE),
         _wordings("CC0-1.0", ["CC0 1.0", "Creative Commons CC0 1.0 Universal"]),
         *(_gnu(*member) for member in _GNU_FAMILY),
         *(_creative_commons(*member) for member in _CREATIVE_COMMONS.items()),
         (RIGHTS_RESERVED, ["All rights reserved", "Copyright (c). All rights reserved"]),
+        (PROPRIETARY, ["Proprietary and confidential", "This software is proprietary"]),
     ]
 )

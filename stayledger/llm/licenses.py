@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from enum import IntEnum
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,22 +13,41 @@ from pyspark.sql import functions as F
 
 from stayledger.functions.text import ascii_lower
 from stayledger.llm.frames import let, whole_text
-from stayledger.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from stayledger.llm.license_templates import PROPRIETARY, RIGHTS_RESERVED, TEMPLATES
 from stayledger.operators.joins import lookup
 from stayledger.sources.scratch import scratch_table
 
 # SPDX's word for a licence file that matches no template.
 UNKNOWN = "NOASSERTION"
+# A wording of up to so many terms is a notice. Any remark about a licence comes near its notices,
+# so a passage declares the licence only if it is this close to one.
+LONGEST_NOTICE = 20
+NOTICE_SIMILARITY = 0.85
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
+_NEGATION = r"\b(?:not|no longer|never|neither|nor|cannot|without|except)\b|n['’]t\b"
+_PARAGRAPH_END = r"\n[ \t\r]*\n"
 _SENTENCE_END = r"[.!?;]\s"
 # Cosines are rounded, so a bound on them needs this margin.
 _ROUNDING = 1e-6
 
+_OF_WORDING = ("license", "n_terms", "own_negations")
+
 _Test = Callable[[Column], Column]
 
 
+class Rank(IntEnum):
+    """What a finding is worth against others in its file or directory. The lowest wins."""
+
+    CLOSED = 0
+    GRANT = 1
+    OTHER_VERSION = 2
+    RESERVED = 3
+    UNRECOGNISED = 4
+    MENTION = 5
+
+
 def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
@@ -35,45 +55,36 @@ def scan_licenses(
 ) -> DataFrame:
     """The ``doc_id``, ``path``, ``license``, ``similarity``, ``origin`` and ``license_path``.
 
-    The whole ``text`` is searched for headers, line by line and paragraph by paragraph. A file
-    named like LICENSE or COPYING is also taken as a whole. These passages are compared with the
-    wordings in ``templates`` by the cosine of their TF-IDF vectors. The best match of at least
-    ``min_similarity`` is the file's own licence, of origin ``header`` or ``license_file``. Other
-    files get, as ``inherited``, that of the best licence file in the nearest directory that has
-    one. An unrecognised licence file is ``NOASSERTION``, and hides those above it. The four columns
-    are null if there is nothing to inherit.
+    Every paragraph, line and sentence of the ``text``, however long that is, and the whole of a
+    file named like LICENSE or COPYING, is compared with the wordings in ``templates`` by the cosine
+    of their TF-IDF vectors. A passage that reaches ``min_similarity`` and does not deny what it
+    names is a finding. It is ``NOASSERTION`` if it lacks the version of the licence that it is
+    closest to. A file's best finding by ``Rank`` is its own licence, of origin ``header`` or
+    ``license_file``.
 
-    Notices within prose are found too: each sentence is compared, and a wording that occurs word
-    for word counts wherever it stands. As they may be mere mentions, they rank below other matches.
+    Other files get, as ``inherited``, that of the best licence file in the nearest directory that
+    has one. An unrecognised licence file is ``NOASSERTION``, and hides those above it. A loose
+    match to a short notice counts only where there is nothing else, with the origin ``mention``.
+    Without that too, the four columns are null. The column ``mentions`` lists, with commas, all
+    licences that the text names anywhere, and decides nothing.
 
     Ties go to the licence, and then the path, that sorts first. A null text is empty, and a file
     with a null path neither inherits nor passes on. Repeated rows and null ids each get their row.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty result.
     """
-    path = F.col("path").cast("string")
-    is_license_file = F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False))
     vectors = _template_vectors(files.sparkSession, templates)
-    may_match = _may_match(vectors, min_similarity)
-    verbatim = _verbatim_pattern(files.sparkSession, templates)
-    passages = partial(_passages, is_license_file, may_match, verbatim)
-    scanned = scratch_table(
-        files.select(
-            F.monotonically_increasing_id().alias("file_no"),
-            "doc_id",
-            path.alias("path"),
-            is_license_file.alias("is_license_file"),
-            let(_spelled_alike(whole_text()), passages).alias("passages"),
-        )
-    )
+    scanned = scratch_table(_scanned(files, templates, vectors, min_similarity))
     licensed = scratch_table(_with_own_license(scanned, vectors, len(templates), min_similarity))
     placed = licensed.withColumn("directory", _directory(F.col("path")))
     resolved = lookup(placed, _nearest_license_files(placed), "directory")
 
-    found = F.coalesce("own", "inherited")
+    is_declared = F.col("own.rank") < Rank.MENTION.value
+    found = F.coalesce(F.when(is_declared, F.col("own")), "inherited", "own")
     origin = (
         F.when(F.col("is_license_file"), "license_file")
-        .when(F.col("own").isNotNull(), "header")
+        .when(is_declared, "header")
         .when(F.col("inherited").isNotNull(), "inherited")
+        .when(F.col("own").isNotNull(), "mention")
     )
     return resolved.select(
         "doc_id",
@@ -82,6 +93,7 @@ def scan_licenses(
         found.similarity.alias("similarity"),
         origin.alias("origin"),
         found.license_path.alias("license_path"),
+        "mentions",
     )
 
 
@@ -97,14 +109,49 @@ def match_templates(passages: DataFrame, templates: Mapping[str, Sequence[str]])
     return cosines.groupBy("key", "license").agg(F.max("similarity").alias("similarity"))
 
 
+def _scanned(
+    files: DataFrame, templates: Mapping[str, Sequence[str]], vectors: DataFrame, least: float
+) -> DataFrame:
+    """Each file with its ``mentions`` and the few ``passages`` that might match a template."""
+    cues, names = _cues(vectors, least), _names(files.sparkSession, templates)
+    may_match = _may_match(vectors, len(templates), least)
+
+    def examined(paragraph: Column) -> Column:
+        def if_cued(terms: Column) -> Column:
+            passages, mentions = _passages(may_match, paragraph), _mentions(names, terms)
+            found = F.struct(passages.alias("passages"), mentions.alias("mentions"))
+            return F.when(F.exists(terms, lambda term: term.isin(cues)), found)
+
+        return let(_terms(paragraph), if_cued)
+
+    path = F.col("path").cast("string")
+    texts = files.select(
+        F.monotonically_increasing_id().alias("file_no"),
+        "doc_id",
+        path.alias("path"),
+        F.coalesce(path.rlike(_LICENSE_FILE), F.lit(False)).alias("is_license_file"),
+        _spelled_alike(whole_text()).alias("text"),
+    )
+    paragraphs = F.array_compact(F.transform(F.split("text", _PARAGRAPH_END), examined))
+    whole = _marked(F.array_compact(F.array(F.when(texts.is_license_file, texts.text))), False)
+    mentions = F.array_join(F.sort_array(F.array_distinct(F.flatten("found.mentions"))), ",")
+    return texts.withColumn("found", paragraphs).select(
+        *texts.drop("text").columns,
+        F.array_union(F.flatten("found.passages"), whole).alias("passages"),
+        F.nullif(mentions, F.lit("")).alias("mentions"),
+    )
+
+
+def _rarity(n_licenses: int) -> Column:
+    return 1 + F.log((1 + n_licenses) / (1 + F.coalesce("licenses", F.lit(0))))
+
+
 def _unit_weight(n_licenses: int) -> Column:
-    rarity = 1 + F.log((1 + n_licenses) / (1 + F.coalesce("licenses", F.lit(0))))
-    weight = (1 + F.log("count")) * rarity
+    weight = (1 + F.log("count")) * _rarity(n_licenses)
     return weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("key")))
 
 
-def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The weight ``unit`` of each ``term`` in the unit vector of each ``wording``."""
+def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     rows = [(name, text) for name, wordings in templates.items() for text in wordings]
     table = pa.table(
         {
@@ -113,14 +160,17 @@ def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]
             "text": pa.array([text for _, text in rows], pa.string()),
         }
     )
-    wordings = _term_counts(spark.createDataFrame(table).coalesce(1), "license")
+    return spark.createDataFrame(table).coalesce(1)
+
+
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The weight ``unit`` of each ``term`` in the unit vector of each ``wording``."""
+    about = {"n_terms": F.size(_terms(F.col("text"))), "own_negations": _negations()}
+    counts = _term_counts(_wordings(spark, templates).withColumns(about), *_OF_WORDING)
     licenses_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    unit_weight = _unit_weight(len(templates))
-    return scratch_table(
-        wordings.withColumn("licenses", licenses_with_term).select(
-            "term", "licenses", "license", F.col("key").alias("wording"), unit_weight.alias("unit")
-        )
-    )
+    wording, unit = F.col("key").alias("wording"), _unit_weight(len(templates)).alias("unit")
+    weighed = counts.withColumn("licenses", licenses_with_term)
+    return scratch_table(weighed.select("term", "licenses", wording, *_OF_WORDING, unit))
 
 
 def _cues(vectors: DataFrame, min_similarity: float) -> list[str]:
@@ -152,7 +202,8 @@ def _cosines(passages: DataFrame, vectors: DataFrame, n_licenses: int) -> DataFr
     )
     # Rounded, so that the order of the sum cannot decide a tie.
     cosine = F.round(F.sum(F.col("weight") * F.col("unit")), 6).alias("similarity")
-    return products.groupBy("key", "license", "wording").agg(cosine, F.count("*").alias("shared"))
+    by_wording = products.groupBy("key", "wording", *_OF_WORDING)
+    return by_wording.agg(cosine, F.count("*").alias("shared"))
 
 
 def _spelled_alike(text: Column) -> Column:
@@ -168,85 +219,122 @@ def _term_counts(texts: DataFrame, *carried: str) -> DataFrame:
     return texts.select("key", *carried, terms).groupBy("key", *carried, "term").count()
 
 
-def _may_match(vectors: DataFrame, min_similarity: float) -> _Test:
-    """A cheap test of a passage that fails only if no cosine can reach ``min_similarity``.
+def _may_match(vectors: DataFrame, n_licenses: int, min_similarity: float) -> _Test:
+    """A test of a passage that fails only if no cosine can reach ``min_similarity``.
 
-    Besides a cue, the passage needs enough of its own vector's length in the templates' terms.
-    Other terms have the highest rarity, and a term that occurs c times has a squared damped
-    frequency of at most 2c - 1.
+    A cosine is at most the share of the passage's vector that lies in the templates' terms. All
+    other terms have the highest rarity, and occur at least once.
     """
-    cues = _cues(vectors, min_similarity)
-    vocabulary = sorted({row.term for row in vectors.select("term").collect()})
+    rarities = dict(vectors.select("term", _rarity(n_licenses)).distinct().collect())
+    rarity_of = F.map_from_arrays(F.lit(list(rarities)), F.lit(list(rarities.values())))
+    least_share = (min_similarity - _ROUNDING) ** 2
 
     def promising(terms: Column) -> Column:
         def enough(known: Column) -> Column:
-            most = 2 * F.size(known) - F.size(F.array_distinct(known))
-            others = F.size(F.array_except(terms, known))
-            return F.sqrt(most) >= (min_similarity - _ROUNDING) * F.sqrt(most + others)
+            def add_square(total: Column, term: Column) -> Column:
+                count = F.size(known) - F.size(F.array_remove(known, term))
+                return total + F.pow((1 + F.log(count)) * rarity_of[term], 2)
+
+            inside = F.aggregate(F.array_distinct(known), F.lit(0.0), add_square)
+            outside = F.size(F.array_except(terms, known)) * (1 + math.log(1 + n_licenses)) ** 2
+            return (F.size(known) > 0) & (inside * (1 - least_share) >= outside * least_share)
 
-        has_cue = F.exists(terms, lambda term: term.isin(cues))
-        return has_cue & let(F.filter(terms, lambda term: term.isin(vocabulary)), enough)
+        return let(F.filter(terms, lambda term: term.isin(list(rarities))), enough)
 
     return lambda text: let(_terms(text), promising)
 
 
-def _verbatim_pattern(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> str:
-    """Captures the wordings in a text of terms that each have a space before and after them."""
-    texts = pa.array([text for wordings in templates.values() for text in wordings], pa.string())
-    terms = F.array_join(_terms(_spelled_alike(F.col("text"))), " ")
-    rows = spark.createDataFrame(pa.table({"text": texts})).select(terms).collect()
-    # In this order, a wording is tried before the shorter ones that it starts with.
-    wordings = sorted({row[0] for row in rows}, reverse=True)
-    return " (?=({}) )".format("|".join(wording.replace(".", r"\.") for wording in wordings))
+def _names(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """The licence of each short wording that holds no shorter one, as its terms with spaces."""
+    terms = _terms(_spelled_alike(F.col("text")))
+    short = _wordings(spark, templates).where(F.size(terms).between(2, LONGEST_NOTICE))
+    named = dict(short.select(F.array_join(terms, " "), "license").collect())
+    return {name: named[name] for name in named if sum(other in name for other in named) == 1}
 
 
-def _passages(is_license_file: Column, may_match: _Test, verbatim: str, text: Column) -> Column:
-    """The ``text`` of each passage to compare, and whether it stands ``in_prose``."""
+def _mentions(names: Mapping[str, str], terms: Column) -> Column:
+    spaced = F.concat(F.lit(" "), F.array_join(terms, " "), F.lit(" "))
+    choices = "|".join(name.replace(".", r"\.") for name in names)
+    license_of = F.map_from_arrays(F.lit(["", *names]), F.lit([None, *names.values()]))
+    quoted = F.regexp_extract_all(spaced, F.lit(f" (?=({choices}) )"), 1)
+    return F.transform(quoted, lambda name: license_of[name].cast("string"))
+
 
-    def marked(parts: Column, in_prose: bool) -> Column:
-        mark = F.lit(in_prose).alias("in_prose")
-        return F.transform(parts, lambda part: F.struct(part.alias("text"), mark))
+def _passages(may_match: _Test, paragraph: Column) -> Column:
+    """The ``text`` of each passage to compare, and whether it stands ``in_prose``."""
 
     def of_blocks(blocks: Column) -> Column:
-        whole = F.when(is_license_file, F.array(text)).otherwise(F.array())
-        headers = F.array_union(F.filter(blocks, may_match), whole)
         sentences = F.flatten(F.transform(blocks, lambda block: F.split(block, _SENTENCE_END)))
-        spaced = F.concat(F.lit(" "), F.array_join(_terms(text), " "), F.lit(" "))
-        quoted = F.regexp_extract_all(spaced, F.lit(verbatim), 1)
-        notices = F.array_union(F.filter(F.array_except(sentences, blocks), may_match), quoted)
-        return F.concat(marked(headers, False), marked(notices, True))
+        notices = F.filter(F.array_except(sentences, blocks), may_match)
+        return F.concat(_marked(F.filter(blocks, may_match), False), _marked(notices, True))
+
+    return let(F.array_union(F.split(paragraph, "\n"), F.array(paragraph)), of_blocks)
+
 
-    return let(F.array_union(F.split(text, "\n"), F.split(text, r"\n[ \t\r]*\n")), of_blocks)
+def _marked(texts: Column, in_prose: bool) -> Column:
+    mark = F.lit(in_prose).alias("in_prose")
+    return F.transform(texts, lambda text: F.struct(text.alias("text"), mark))
 
 
-def _finding(rank: Column, license: Column, similarity: Column) -> Column:
+def _finding(rank: Column, in_prose: Column, license: Column, similarity: Column) -> Column:
     """A struct in which the better of two findings is the smaller."""
     return F.struct(
         rank.alias("rank"),
+        in_prose.alias("in_prose"),
         (-similarity).alias("distance"),
         license.alias("license"),
         similarity.alias("similarity"),
     )
 
 
+def _judged(passages: DataFrame, vectors: DataFrame, n_licenses: int, least: float) -> DataFrame:
+    """What each passage says, by the wording closest to it, as the finding ``own``."""
+    terms, similarity, license = _terms(F.col("text")), F.col("similarity"), F.col("license")
+    numbers = F.transform(F.filter(terms, lambda term: term.rlike("^[0-9]")), _as_version)
+    described = passages.select("key", numbers.alias("numbers"), _negations().alias("negations"))
+    matches = _cosines(passages, vectors, n_licenses).where(similarity >= least)
+
+    in_prose, is_short = F.col("key.in_prose"), F.col("n_terms") <= LONGEST_NOTICE
+    # One term, such as the German word "mit", does not make a short sentence a notice.
+    is_notice = ~in_prose | (F.col("shared") > 1) | (similarity == 1)
+    is_denied = is_short & (F.col("negations") > F.col("own_negations"))
+    version = _as_version(F.regexp_extract(license, r"-([0-9.]+)$", 1))
+    other_version = (version != "") & ~F.array_contains("numbers", version)
+    only_version = other_version & (F.col("shared") == F.col("n_terms") - 1)
+    rank = (
+        F.when(license == PROPRIETARY, Rank.CLOSED.value)
+        .when(license == RIGHTS_RESERVED, Rank.RESERVED.value)
+        .when(is_short & (similarity < NOTICE_SIMILARITY) & ~only_version, Rank.MENTION.value)
+        .when(other_version, Rank.OTHER_VERSION.value)
+        .otherwise(Rank.GRANT.value)
+    )
+    own = _finding(rank, in_prose, F.when(other_version, UNKNOWN).otherwise(license), similarity)
+    said = matches.join(described, "key").where(is_notice & ~is_denied)
+    return said.groupBy("key").agg(F.min_by(own, F.struct(-similarity, own)).alias("own"))
+
+
+def _as_version(number: Column) -> Column:
+    return F.regexp_replace(number, r"\.0$", "")
+
+
+def _negations() -> Column:
+    return F.regexp_count(_spelled_alike(F.col("text")), F.lit(_NEGATION))
+
+
 def _with_own_license(
     scanned: DataFrame, vectors: DataFrame, n_licenses: int, min_similarity: float
 ) -> DataFrame:
     """Adds each file's ``own`` finding. A passage that many files share is compared once."""
     passages = scanned.select("file_no", F.inline("passages"))
     passages = passages.withColumn("key", F.struct(F.xxhash64("text").alias("digest"), "in_prose"))
-    matches = _cosines(passages.select("key", "text").dropDuplicates(["key"]), vectors, n_licenses)
-    in_prose = F.col("key.in_prose")
-    # One term, such as the German word "mit", does not make a short sentence a notice.
-    matches = matches.where(~in_prose | (F.col("shared") > 1) | (F.col("similarity") == 1))
-    rank = 2 * (F.col("license") == RIGHTS_RESERVED).cast("int") + in_prose.cast("int")
-    best = F.min(_finding(rank, F.col("license"), F.col("similarity"))).alias("own")
-    by_passage = matches.where(F.col("similarity") >= min_similarity).groupBy("key").agg(best)
+    distinct = passages.select("key", "text").dropDuplicates(["key"])
+    by_passage = _judged(distinct, vectors, n_licenses, min_similarity)
     matched = lookup(passages.drop("text"), by_passage, "key", "inner")
     by_file = matched.groupBy("file_no").agg(F.min("own").alias("own"))
 
-    unknown = _finding(F.lit(4), F.lit(UNKNOWN), F.lit(None).cast("double"))
-    own = F.coalesce("own", F.when(F.col("is_license_file"), unknown))
+    no_match = F.lit(None).cast("double")
+    unknown = _finding(F.lit(Rank.UNRECOGNISED.value), F.lit(False), F.lit(UNKNOWN), no_match)
+    own = F.least("own", F.when(F.col("is_license_file"), unknown))
     files = scanned.drop("passages").join(by_file, "file_no", "left")
     return files.withColumn("own", own.withField("license_path", F.col("path")))
 

@@ -1,11 +1,12 @@
 import math
+import random
 import textwrap
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from stayledger.llm.license_templates import RIGHTS_RESERVED, TEMPLATES
+from stayledger.llm.license_templates import PROPRIETARY, RIGHTS_RESERVED, TEMPLATES
 from stayledger.llm.licenses import UNKNOWN, match_templates, scan_licenses
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
@@ -19,10 +20,7 @@ def commented(text):
     return "".join(f"# {line}\n" for line in lines) + "\nimport os\n"
 
 
-def test_similarities_are_the_cosines_of_dense_vectors(spark):
-    templates = {"A": ["red red green", "green"], "B": ["green blue"], "C": ["black"]}
-    texts = ["red green green pink", "blue", "pink", "green blue"]
-
+def plain_similarities(texts, templates):
     def vector(text):
         weights = {}
         for term, count in Counter(text.split()).items():
@@ -34,12 +32,18 @@ def test_similarities_are_the_cosines_of_dense_vectors(spark):
     def cosine(a, b):
         return sum(value * vector(b)[term] for term, value in vector(a).items())
 
-    expected = {
+    return {
         (key, name): best
         for key, text in enumerate(texts)
         for name, wordings in templates.items()
         if (best := max(cosine(text, wording) for wording in wordings))
     }
+
+
+def test_similarities_are_the_cosines_of_dense_vectors(spark):
+    templates = {"A": ["red red green", "green"], "B": ["green blue"], "C": ["black"]}
+    texts = ["red green green pink", "blue", "pink", "green blue"]
+    expected = plain_similarities(texts, templates)
     found = match_templates(table(spark, enumerate(texts), PASSAGES), templates).collect()
     assert {row[:2]: row.similarity for row in found} == pytest.approx(expected, abs=1e-6)
 
@@ -85,8 +89,6 @@ def test_notices_are_found_within_prose(spark):
     cases = [
         (f"{about}. Released under the MIT License.", "MIT"),
         (f"{about}. Distributed under the Apache License 2.0. {about}.", "Apache-2.0"),
-        (f"{about}, comes under CC BY-NC 4.0 and {prose(1, 40)}", "CC-BY-NC-4.0"),
-        (f"{about} beyond the ISC\nLicence {prose(2, 40)}", "ISC"),
         (f"MIT License\n\n{about}, unlike its rival with the ISC License.", "MIT"),
         (f"{about}. Komm mit! {about}.", None),
         (f"{about}, so nobody has to submit license forms.", None),
@@ -96,6 +98,63 @@ def test_notices_are_found_within_prose(spark):
     assert [row.license for row in found] == [name for _, name in cases]
 
 
+def test_mentions_denials_and_other_versions_grant_nothing(spark):
+    closed = "All rights reserved.\nThis software is proprietary and confidential.\n"
+    font = "The font is under the MIT License."
+    gnu = "GNU {}GENERAL PUBLIC LICENSE\nVersion {}\n\n"
+    cases = [
+        ("a/LICENSE", f"{closed}One font:\nLicensed under the MIT License.", PROPRIETARY, "MIT"),
+        ("b/LICENSE", f"All rights reserved.\n{font}", RIGHTS_RESERVED, "MIT"),
+        ("c/LICENSE", f"Ask us first.\n{font}", UNKNOWN, "MIT"),
+        ("gpl/COPYING", gnu.format("", "3, 29 June 2007"), "GPL-3.0", "GPL-3.0"),
+        ("gpl/denied", "This is not available under the MIT License.", "GPL-3.0", "MIT"),
+        ("gpl/remark", font, "GPL-3.0", "MIT"),
+        ("denied", "Not licensed under the MIT License.", None, "MIT"),
+        ("remark", font, "MIT", "MIT"),
+        ("news", "The council voted on Tuesday to unlicense three taxi firms.", None, None),
+        ("aside", f"{prose(1, 20)} under CC BY-NC 4.0 and {prose(2, 40)}", None, "CC-BY-NC-4.0"),
+        ("wrapped", f"{prose(3, 20)} beyond the ISC\nLicence {prose(4, 40)}", None, "ISC"),
+        ("d/COPYING", gnu.format("", "1, February 1989"), "GPL-1.0", "GPL-1.0"),
+        ("e/COPYING", gnu.format("LIBRARY ", "2, June 1991"), "LGPL-2.0", "LGPL-2.0"),
+        ("f/COPYING", gnu.format("", "4"), UNKNOWN, None),
+        ("gpl/older", "Licensed under CC BY-NC-SA 3.0", UNKNOWN, None),
+    ]
+    files = table(spark, [(key, *case[:2]) for key, case in enumerate(cases)], FILES)
+    found = scan_licenses(files).orderBy("doc_id").collect()
+    assert [(row.path, row.license) for row in found] == [(case[0], case[2]) for case in cases]
+    assert [row.mentions and row.mentions.split(",")[-1] for row in found] == [c[3] for c in cases]
+
+
+def test_a_tree_equals_a_plain_scan_with_inheritance(spark):
+    templates = {"A": ["red red green", "green black"], "B": ["green blue"], "C": ["black white"]}
+    rng, vocabulary = random.Random(3), ["red", "green", "blue", "black", "white", "x", "y", "z"]
+    texts = {
+        "/".join([*rng.choices("abc", k=rng.randint(1, 4)), rng.choice(["LICENSE", *"fghijk"])]): [
+            " ".join(rng.choices(vocabulary, k=rng.randint(1, 4))) for _ in range(2)
+        ]
+        for _ in range(150)
+    }
+
+    def own(path):
+        passages = [*texts[path], " ".join(texts[path])]
+        scores = plain_similarities(passages, templates)
+        best = min([(0, ""), *((-round(score, 6), name) for (_, name), score in scores.items())])
+        if best[0] <= -0.85:
+            return 0, *best
+        return (1, 0, UNKNOWN) if path.endswith("LICENSE") else (2, *best)
+
+    def expected(path):
+        rank, distance, name = own(path)
+        above = [f"{path.rsplit('/', up)[0]}/LICENSE" for up in range(1, path.count("/") + 1)]
+        inherited = [own(other)[-1] for other in above if other in texts]
+        return name if rank < 2 else next(iter(inherited), name if distance <= -0.6 else None)
+
+    files = table(spark, [(None, path, "\n".join(lines)) for path, lines in texts.items()], FILES)
+    found = scan_licenses(files, templates).collect()
+    assert {row.path: row.license for row in found} == {path: expected(path) for path in texts}
+    assert {row.origin for row in found} >= {"license_file", "header", "inherited"}
+
+
 def test_files_inherit_from_the_nearest_license_file(spark, nothing_is_few):
     apache, mit = TEMPLATES["Apache-2.0"][-1], TEMPLATES["MIT"][-1].replace("\n", "\n\n")
     cases = [
