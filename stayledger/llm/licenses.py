@@ -295,8 +295,8 @@ def _judged(passages: DataFrame, vectors: DataFrame, n_licenses: int, least: flo
     matches = _cosines(passages, vectors, n_licenses).where(similarity >= least)
 
     in_prose, is_short = F.col("key.in_prose"), F.col("n_terms") <= LONGEST_NOTICE
-    # One term, such as the German word "mit", does not make a short sentence a notice.
-    is_notice = ~in_prose | (F.col("shared") > 1) | (similarity == 1)
+    # One term, such as the German word "mit", does not make a short passage a notice.
+    is_notice = (F.col("shared") > 1) | (similarity == 1)
     is_denied = is_short & (F.col("negations") > F.col("own_negations"))
     version = _as_version(F.regexp_extract(license, r"-([0-9.]+)$", 1))
     other_version = (version != "") & ~F.array_contains("numbers", version)

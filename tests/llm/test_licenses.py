@@ -1,5 +1,6 @@
 import math
 import random
+import re
 import textwrap
 from collections import Counter
 
@@ -61,6 +62,7 @@ def test_headers_are_found_anywhere_and_told_apart(spark, assert_native):
         ("ISC License\nMIT License", "ISC"),
         ("My neighbour lost a driving license under the sofa.", None),
         ("Licensed under the Imaginary License", None),
+        ("Mit und\nNd", None),
         *((text, None) for text in ODD_TEXTS),
     ]
     files = table(spark, [(key, None, text) for key, (text, _) in enumerate(cases)], FILES)
@@ -79,6 +81,10 @@ def test_no_passage_that_would_match_is_passed_over(spark, templates):
     matches = match_templates(table(spark, enumerate(texts), PASSAGES), templates)
     expected = dict(matches.where("similarity >= 0.6").groupBy("key").max("similarity").collect())
     assert all(expected[key] == 1 for key in range(len(wordings)))
+    # What is left of a wording may be a single term, which is no notice beside another word.
+    for key, text in enumerate(wordings, start=len(wordings)):
+        if len(re.findall(r"[A-Za-z]+|\d+(?:\.\d+)?", text.partition(" ")[2])) < 2:
+            expected.pop(key, None)
     files = table(spark, [(key, None, text) for key, text in enumerate(texts)], FILES)
     found = scan_licenses(files, templates).where("license IS NOT NULL")
     assert dict(found.select("doc_id", "similarity").collect()) == expected
