@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
 import string
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import repeat
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from stayledger.llm.automaton import Automaton
 from stayledger.llm.frames import whole_text
-from stayledger.sources.scratch import cut_lineage
+from stayledger.llm.tokenizing import chunk_ranges
 
-# An automaton takes about 60 bytes of a worker's memory for each byte of its patterns.
-MAX_PATTERN_BYTES = 4_000_000
+# Every worker holds the automaton, which takes about 25 times the bytes of the benchmark.
+MAX_BENCHMARK_BYTES = 100_000_000
 
 # Words consist of digits, letters and all that is not ASCII. Other bytes become spaces.
 _WORD_BYTES = {*(string.digits + string.ascii_letters).encode(), *range(0x80, 0x100)}
@@ -30,12 +31,21 @@ _FINDINGS = pa.struct(
 )
 
 
+class _Benchmark(NamedTuple):
+    """The id of each word, and for each window, in order of its end state, the item that has it."""
+
+    word_ids: dict[bytes, int]
+    states: np.ndarray
+    owners: np.ndarray
+    item_ids: list[str]
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = 10,
-    max_pattern_bytes: int = MAX_PATTERN_BYTES,
+    max_benchmark_bytes: int = MAX_BENCHMARK_BYTES,
 ) -> DataFrame:
     """For each row of ``docs``, as the struct ``row``, the benchmark passages in its ``text``.
 
@@ -48,31 +58,36 @@ def find_contamination(
       ``start`` up to ``end`` of the original text. All count from 0.
     - ``item_ids``: the items that occur, as sorted strings.
 
-    One automaton holds all patterns, and each text is scanned once, without a shuffle. A benchmark
-    whose patterns exceed ``max_pattern_bytes`` is split, and takes a pass for each part.
+    One automaton holds all patterns, and each text is scanned once, to its end and without a
+    shuffle. The benchmark is measured before it is broadcast, and raises if it is over
+    ``max_benchmark_bytes``; set that to what the workers' memory allows.
 
-    Null texts and fields have no words. Items with the same id count as one, and a null id is the
-    empty string. Repeated documents each get their row, and ``doc_id`` is not looked at.
+    Null and empty texts and fields have no words. Items with the same id count as one, and a null
+    id is the empty string. Repeated documents each get their row, and ``doc_id`` is not looked at.
+    An empty benchmark hits nothing, and an empty table of documents gives no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs a word")
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*(F.col(name).cast("binary") for name in fields))).alias("text"),
-    ).where(F.length("text") > 0)
-    pattern_bytes = window_words * (items.agg(F.sum(F.length("text"))).first()[0] or 1)
-    parts = math.ceil(pattern_bytes / max_pattern_bytes)
-
-    scanned = docs.select(
-        F.struct("*").alias("row"),
-        whole_text().cast("binary").alias("text"),
-        F.lit(None).cast(from_arrow_type(_FINDINGS)).alias("found"),
     )
-    for part in range(parts):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
-        scan = _scanner(docs, _automaton(share.collect(), window_words))
-        scanned = (cut_lineage(scanned) if part else scanned).withColumn("found", scan)
+    items = items.where(F.length("text") > 0).distinct()
+    if (size := items.agg(F.sum(F.length("text"))).first()[0] or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {size} bytes, more than max_benchmark_bytes allows")
+    # As plain tuples, which a worker can unpack without this package.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        list(map(tuple, _indexed(items.collect(), window_words)))
+    )
 
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def scan(texts: pa.Array) -> pa.Array:
+        automaton, known = Automaton(*shared.value[0]), _Benchmark(*shared.value[1])
+        ranges = chunk_ranges(np.cumsum(pc.binary_length(texts).to_numpy()))
+        chunks = (_scan(automaton, known, texts[first:stop].to_pylist()) for first, stop in ranges)
+        return pa.array([findings for chunk in chunks for findings in chunk], _FINDINGS)
+
+    scanned = docs.select(F.struct("*"), scan(whole_text().cast("binary"))).toDF("row", "found")
     n_hit = F.aggregate(
         "found.spans", F.lit(0).cast("long"), lambda n, span: n + span.end_word - span.first_word
     )
@@ -82,10 +97,10 @@ def find_contamination(
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), window_words: int = 10
+    docs: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), **options: int
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` has no hit."""
-    found = find_contamination(docs, benchmark, fields, window_words)
+    found = find_contamination(docs, benchmark, fields, **options)
     return found.where(F.col("n_hit") == 0).select("row.*")
 
 
@@ -93,54 +108,44 @@ def _words(text: bytes) -> list[bytes]:
     return bytes(text).translate(_NORMAL_FORM).split()
 
 
-def _spaced(words: Sequence[bytes]) -> str:
-    """A character per byte, with a space on both sides of each word so that only words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: Iterable[tuple[str, bytes]], window_words: int) -> ahocorasick.Automaton:
-    """Maps each pattern to its length and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := _words(text):
-            for first in range(max(len(words) - window_words, 0) + 1):
-                owners[_spaced(words[first : first + window_words])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (len(pattern), frozenset(item_ids)))
-    automaton.make_automaton()
-    return automaton
-
-
-def _scanner(docs: DataFrame, automaton: ahocorasick.Automaton) -> Column:
-    """What the automaton finds in ``text``, together with what was ``found`` before."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton if len(automaton) else None)
-
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        rows = zip(texts, earlier.to_pylist())
-        return pa.array([_scan(shared.value, text.as_py(), old) for text, old in rows], _FINDINGS)
-
-    return scan("text", "found")
-
-
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> dict:
-    words = _words(text)
-    runs = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    item_ids = set(earlier["item_ids"] if earlier else ())
-    if matches := list(automaton.iter(_spaced(words)) if automaton else ()):
-        # Word i stands between the spaces i and i + 1.
-        spaces = np.cumsum([0, *(len(word) + 1 for word in words)])
-        bounds = [(last - length + 1, last) for last, (length, _) in matches]
-        runs += map(tuple, np.searchsorted(spaces, bounds).tolist())
-        item_ids.update(*{owners for _, (_, owners) in matches})
-    spans = _spans(text, _merged(runs)) if runs else []
-    return {"n_words": len(words), "spans": spans, "item_ids": sorted(item_ids)}
-
-
-def _merged(runs: Iterable[tuple[int, int]]) -> list[list[int]]:
+def _indexed(items: Sequence[tuple[str, bytes]], width: int) -> tuple[Automaton, _Benchmark]:
+    word_ids = {}
+    coded = [[word_ids.setdefault(w, len(word_ids) + 1) for w in _words(text)] for _, text in items]
+    sizes = np.array([len(item) for item in coded], np.int64)
+    counts = np.maximum(sizes - width + 1, sizes > 0)
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+    unstarted = sizes - counts
+    starts = np.arange(len(owners)) + (np.cumsum(unstarted) - unstarted)[owners]
+    words = np.array([word for item in coded for word in item], np.int32)
+    automaton, states = Automaton.build(words, starts, np.minimum(sizes, width)[owners])
+    order = np.argsort(states)
+    return automaton, _Benchmark(word_ids, states[order], owners[order], [key for key, _ in items])
+
+
+def _scan(automaton: Automaton, known: _Benchmark, texts: list[bytes]) -> Iterator[dict]:
+    """The findings of each text. They are scanned as one, with an unknown word after each."""
+    words = ([*_words(text), b""] for text in texts)
+    coded = [np.fromiter(map(known.word_ids.get, own, repeat(0)), np.int32) for own in words]
+    bounds = np.cumsum([0, *map(len, coded)])
+    found = automaton.find(np.concatenate(coded))
+    by_text = np.split(found, np.searchsorted(found[:, 0], bounds[1:-1]))
+    for text, own, start, matches in zip(texts, coded, bounds, by_text):
+        findings = {"n_words": len(own) - 1, "spans": [], "item_ids": []}
+        if len(matches):
+            findings["spans"] = _spans(text, _merged((matches[:, :2] - start).tolist()))
+            findings["item_ids"] = _items_with(known, np.unique(matches[:, 2]))
+        yield findings
+
+
+def _items_with(known: _Benchmark, states: np.ndarray) -> list[str]:
+    ranges = np.searchsorted(known.states, [states, states + 1]).T.tolist()
+    owners = np.unique(np.concatenate([known.owners[first:stop] for first, stop in ranges]))
+    return sorted({known.item_ids[owner] for owner in owners})
+
+
+def _merged(runs: Iterable[Sequence[int]]) -> list[list[int]]:
     merged = []
-    for first, end in sorted(runs):
+    for first, end in runs:
         if merged and first <= merged[-1][1]:
             merged[-1][1] = max(merged[-1][1], end)
         else:

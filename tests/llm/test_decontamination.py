@@ -4,7 +4,8 @@ import re
 import pyarrow as pa
 import pytest
 
-from stayledger.llm.decontamination import MAX_PATTERN_BYTES, drop_contaminated, find_contamination
+from stayledger.llm import automaton
+from stayledger.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import BENCHMARK, ODD_TEXTS, in_order, prose, table, with_clashes
 
 
@@ -26,8 +27,9 @@ def plain_overlap(text, items):
     return len(tokens), len(hit), sorted(found)
 
 
-@pytest.mark.parametrize("max_pattern_bytes", [MAX_PATTERN_BYTES, 2000])
-def test_hits_equal_those_of_trying_every_window(spark, max_pattern_bytes):
+@pytest.mark.parametrize("lane_words", [automaton.LANE_WORDS, 3])
+def test_hits_equal_those_of_trying_every_window(spark, monkeypatch, lane_words):
+    monkeypatch.setattr(automaton, "LANE_WORDS", lane_words)
     rng, question = random.Random(2), prose(1, 25)
     items = [(9, question), (10, question[40:]), (2, "äpfel 東京"), (3, "a b a"), (3, "c c c c")]
     items += [(4, None), (5, " ?! "), (None, "two words"), (9, question)]
@@ -37,11 +39,33 @@ def test_hits_equal_those_of_trying_every_window(spark, max_pattern_bytes):
     rows = [*enumerate(texts), (None, f"{prose(2, 40_000)} {question}"), (1, "a b a"), (1, "a b a")]
 
     docs, benchmark = with_clashes(table(spark, rows)), with_clashes(table(spark, items, BENCHMARK))
-    found = find_contamination(docs, benchmark, max_pattern_bytes=max_pattern_bytes)
+    found = find_contamination(docs, benchmark)
     found = found.select("row.doc_id", "n_words", "n_hit", "item_ids").collect()
     assert in_order(found) == in_order((key, *plain_overlap(text, items)) for key, text in rows)
 
 
+def test_patterns_that_overlap_and_end_in_each_other(spark):
+    rng = random.Random(5)
+    items = [(key, " ".join(rng.choices("ab", k=rng.randint(6, 14)))) for key in range(40)]
+    texts = [" ".join(rng.choices("aaabbbc", k=40)) for _ in range(60)]
+    found = find_contamination(table(spark, enumerate(texts)), table(spark, items, BENCHMARK))
+    found = found.select("row.doc_id", "n_words", "n_hit", "item_ids").collect()
+    assert in_order(found) == [(key, *plain_overlap(text, items)) for key, text in enumerate(texts)]
+
+
+def test_a_large_benchmark_takes_one_scan(spark, capsys):
+    items = [(key, prose(key, 80)) for key in range(4000)]
+    texts = [f"{prose(-key, 30)} {items[key][1][100:300]}" for key in (7, 3999)]
+    docs, benchmark = table(spark, enumerate(texts)), table(spark, items, BENCHMARK)
+    found = find_contamination(docs, benchmark).select("n_words", "n_hit", "item_ids")
+    assert in_order(found.collect()) == in_order(plain_overlap(text, items) for text in texts)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ArrowEvalPython") == 1 and "ExistingRDD" not in plan
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_contamination(docs, benchmark, max_benchmark_bytes=1_000_000)
+
+
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     schema = pa.schema([(name, pa.string()) for name in ("item_id", "question", "answer")])
     benchmark = table(spark, [("q1", "How tall is Zürich's tower?", "forty two metres")], schema)
