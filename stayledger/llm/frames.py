@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayledger.sources.scratch import scratch_table
@@ -90,16 +90,25 @@ def stored(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def with_start(rows: DataFrame, order: Sequence[str], size: str) -> DataFrame:
-    """Adds ``start``, the sum of ``size`` over all rows that come earlier in ``order``.
+    """Adds ``start``, the sum of ``size`` over all rows that come earlier in ``order``."""
+    return with_sums_before(rows, order, start=F.col(size))
+
+
+def with_sums_before(rows: DataFrame, order: Sequence[Column | str], **values: Column) -> DataFrame:
+    """Adds a column for each of ``values``: its sum over all rows that come earlier in ``order``.
 
     The rows are cut into ranges and stored, so that a lost executor cannot move the cuts. Each
     range is summed by itself. Only the totals, one per shuffle partition, meet in one task.
     """
+
+    def before(value: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
+
     ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranges = scratch_table(ranges)
-    totals = ranges.groupBy("_range").agg(F.sum(size).alias("_total"))
-    before = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    offsets = F.broadcast(totals.select("_range", before.alias("start")))
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("start") + F.sum(size).over(so_far) - F.col(size)
-    return ranges.join(offsets, "_range").withColumn("start", start).drop("_range")
+    across, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(*order)
+    totals = ranges.groupBy("_range").agg(*(F.sum(v).alias(name) for name, v in values.items()))
+    offsets = totals.withColumns({name: before(F.col(name), across) for name in values})
+    sums = {name: F.col(name) + before(value, within) for name, value in values.items()}
+    return ranges.join(F.broadcast(offsets), "_range").withColumns(sums).drop("_range")

@@ -6,9 +6,8 @@ numbers and document sizes alone, so texts move only when it is filled. A token
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -16,29 +15,25 @@ from pyspark.sql import functions as F
 
 from stayledger.llm.frames import (
     WORD,
+    broadcast_if_few,
     document_key,
     let,
     one_per_key,
+    whole_part,
     whole_text,
-    with_start,
+    with_sums_before,
     words_of,
 )
 from stayledger.operators.joins import lookup
 from stayledger.session import shuffle_partitions
 from stayledger.sources.scratch import scratch_table
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Callable[[Column], Column]
 
-# The plan has a row per source, which every executor gets. More sources than this are refused.
-MAX_SOURCES = 100_000
 SHUFFLE_STEPS = 32
-
-_PLAN = pa.schema(
-    [("source", pa.string()), ("target", pa.float64())]
-    + [(name, pa.int64()) for name in ("source_no", "source_size", "source_start", "n_blocks")]
-    + [(name, pa.int64()) for name in ("quota", "first_ticket", "n_draws")]
-)
+_STRETCH = 1024
+# Decimal weights add up to the same in any order, so no partitioning changes a target.
+_WEIGHT = "decimal(22,9)"
 
 
 @dataclass(frozen=True)
@@ -92,16 +87,20 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The mix in the columns of the input, with a row for each epoch that takes a document.
+        """The mix in the columns of the input and in the order in which it was drawn.
 
-        A document that is taken whole is unchanged. Of one that only reaches into drawn blocks,
-        ``text`` keeps the words in those blocks with their spacing, and ``n_chars`` follows it.
-        Rows with the same id, text and source all get the other columns of one of them.
+        Each unbroken passage that an epoch takes of a document is a row, placed at the slot of its
+        first block. A document that is taken whole is unchanged. Otherwise ``text`` is the passage
+        with its spacing, and ``n_chars`` follows it. Rows with the same id, text and source all get
+        the other columns of one of them.
         """
+        pieces = F.col("pieces")
+
+        def end_of(piece: Column) -> Column:
+            return piece.first_token + piece.n_tokens
 
-        def taken(words: Column) -> Column:
-            runs = F.transform("pieces", lambda p: F.slice(words, p.first_token + 1, p.n_tokens))
-            return F.concat_ws("", F.flatten(runs))
+        def breaks_before(at: Column) -> Column:
+            return ~end_of(F.get(pieces, at - 1)).eqNullSafe(F.get(pieces, at).first_token)
 
         def with_text(text: Column) -> Column:
             row = F.col("row").withField("text", text)
@@ -110,10 +109,23 @@ class Mix:
             length_type = self.docs.schema["n_chars"].dataType
             return row.withField("n_chars", F.length(text).cast(length_type))
 
+        def placed(piece: Column, row: Column) -> Column:
+            return F.struct(piece.shard.alias("shard"), piece.slot.alias("slot"), row.alias("row"))
+
+        def passages(words: Column) -> Column:
+            def passage(first: Column, last: Column) -> Column:
+                run = F.slice(words, first.first_token + 1, end_of(last) - first.first_token)
+                return placed(first, let(F.concat_ws("", run), with_text))
+
+            firsts = F.filter(pieces, lambda _, at: breaks_before(at))
+            lasts = F.filter(pieces, lambda _, at: breaks_before(at + 1))
+            return F.zip_with(firsts, lasts, passage)
+
         spaced_words = F.regexp_extract_all("row.text", F.lit(rf"{WORD}[\x20\x09-\x0D]*"), 0)
-        shortened = let(let(spaced_words, taken), with_text)
-        row = F.when(F.col("taken") == F.col("size"), F.col("row")).otherwise(shortened)
-        return self._with_rows(self.docs).select(F.inline(F.array(row)))
+        whole = F.when(F.col("taken") == F.col("size"), F.array(placed(pieces[0], F.col("row"))))
+        taken = F.inline(whole.otherwise(let(spaced_words, passages)))
+        in_slots = self._with_rows(self.docs).select("start", taken)
+        return in_slots.orderBy("shard", "slot", "start").select("row.*")
 
     def _with_rows(self, docs: DataFrame) -> DataFrame:
         """The ``pieces`` that an epoch takes of a document, so that its text is split just once."""
@@ -127,15 +139,17 @@ class Mix:
 def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mix:
     """Plans a mix of ``docs`` in which each ``source`` has a share of tokens by its weight.
 
-    ``weights`` maps sources to weights, or makes that mapping from the sources in code point order,
-    null last. A source without a weight is left out. None is used more than ``max_epochs`` times;
-    what it cannot supply is shared among the others. Each source gives its target, rounded to a
-    token, and repeats no block before it has given all. Only the last block of an epoch, and the
-    last one drawn of a source, may be short. The same rows and seed give the same mix.
-
-    A null source is a source like any other. Null and empty texts have size 0 and are never taken.
-    Rows with a null or repeated id, and repeated rows, are documents of their own. Other columns
-    are ignored, and passed on by ``Mix.documents``.
+    ``weights`` maps sources to weights, or computes a weight from a source's rank, counted from 0
+    in code point order with null last. A source without a weight is left out. None is used more
+    than ``max_epochs`` times; what it cannot supply is shared among the others. Each source gives
+    its target, rounded to a token, and repeats no block before it has given all. Only the last
+    block of an epoch, and the last one drawn of a source, may be short. The same rows and seed give
+    the same mix. The sources are a table like any other, so there may be any number of them.
+
+    A null source is a source like any other. Null and empty texts have size 0 and are never taken,
+    and a very long one fills as many blocks as it needs. Rows with a null or repeated id, and
+    repeated rows, are documents of their own. Other columns are ignored, and passed on by
+    ``Mix.documents``. An empty table gives an empty mix.
     """
     if min(recipe.block_tokens, recipe.shard_blocks, recipe.max_epochs) < 1 or recipe.budget < 0:
         raise ValueError(f"sizes must be positive in {recipe}")
@@ -143,32 +157,38 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Mi
     sized = scratch_table(
         docs.select(_key().alias("doc"), F.col("source").cast("string"), size.alias("size"))
     )
-    totals = sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
-    plan = _plan_sources(dict(totals), weights, recipe)
-    sources = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(plan, _PLAN)))
-
-    placed = with_start(sized, ["source", "doc"], "size").withColumnRenamed("source", "of_source")
-    layout = placed.join(sources, F.col("of_source").eqNullSafe(F.col("source")))
-    layout = scratch_table(layout.drop("of_source"))
-    slots = _fill_slots(_draw_counts(sources, plan, recipe), sources, recipe)
+    by_name = F.col("source").asc_nulls_last()
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sums = {"source_no": F.lit(1), "source_start": F.col("source_size")}
+    ranked = with_sums_before(sizes, [by_name], **sums)
+    plan = _with_tickets(share_targets(_with_weights(ranked, weights), recipe), recipe)
+    sources = broadcast_if_few(plan)
+
+    placed = with_sums_before(sized, [by_name, "doc"], start=F.col("size"))
+    layout = scratch_table(lookup(placed, sources, "source", "inner"))
+    slots = _fill_slots(_draw_counts(plan, recipe), sources, recipe)
     return Mix(docs, layout, slots, _join_blocks(slots, layout, recipe.block_tokens))
 
 
-def share_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], recipe: Recipe
-) -> dict[Source, Fraction]:
-    """Shares the budget by weight. Sources run dry in the order of their size per weight."""
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights cannot be negative")
-    weights = {source: Fraction(weights[source]) for source in sizes if weights.get(source)}
-    tokens, weight = Fraction(recipe.budget) * sum(sizes.values()), sum(weights.values())
-    targets = dict.fromkeys(sizes, Fraction(0))
-    for source in sorted(weights, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = min(tokens * weights[source] / weight, recipe.max_epochs * sizes[source])
-        tokens, weight = tokens - targets[source], weight - weights[source]
-    return targets
+def share_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Adds the ``target`` of each source, from its ``source_size`` and ``weight``.
+
+    Sources run dry in the order of their size per weight. Were all those before a source dry, the
+    rest of the budget would give the others a certain level of tokens per weight. That is never
+    above the true level, and equals it at the first source that does not run dry.
+    """
+    size, weight = F.col("source_size"), F.col("weight")
+    order = [size / weight.cast("double"), "source"]
+    weighted = with_sums_before(sources.where(weight > 0), order, dry_size=size, dry_weight=weight)
+    budget = sources.agg(F.sum(size) * float(recipe.budget)).scalar()
+    all_weight = sources.agg(F.sum(weight)).scalar()
+    left = weighted.select(
+        (budget - recipe.max_epochs * F.col("dry_size")).alias("tokens"),
+        (all_weight - F.col("dry_weight")).cast("double").alias("weight"),
+    )
+    tokens, shared_by = left.orderBy((F.col("tokens") / weight).desc(), weight).first() or (0, 1)
+    share = weight.cast("double") * tokens / shared_by
+    return sources.withColumn("target", F.least(share, recipe.max_epochs * size))
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -199,46 +219,51 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _whole_part(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend, F.lit(divisor))
+def _with_weights(sources: DataFrame, weights: Weights) -> DataFrame:
+    if callable(weights):
+        sources = sources.withColumn("weight", weights(F.col("source_no")))
+    else:
+        columns = pa.array(weights, pa.string()), pa.array(weights.values(), pa.float64())
+        given = sources.sparkSession.createDataFrame(pa.table(columns, ["source", "weight"]))
+        sources = lookup(sources, given, "source")
+    weight = F.coalesce("weight", F.lit(0)).cast(_WEIGHT)
+    sources = scratch_table(sources.withColumn("weight", weight))
+    if not sources.where("weight < 0").isEmpty():
+        raise ValueError("weights cannot be negative")
+    return sources
 
 
-def _plan_sources(sizes: dict[Source, int], weights: Weights, recipe: Recipe) -> list[dict]:
-    """A row of ``_PLAN`` per source, in Spark's order, which has null first."""
-    if callable(weights):
-        weights = weights(sorted(sizes, key=lambda source: (source is None, source)))
-    targets = share_targets(sizes, weights, recipe)
-    plan, start, ticket = [], 0, 0
-    for number, source in enumerate(sorted(sizes, key=lambda name: (name is not None, name))):
-        size, quota = sizes[source], round(targets[source])
-        n_blocks = -(-size // recipe.block_tokens)
-        epochs, rest = divmod(quota, size or 1)
-        n_draws = epochs * n_blocks + -(-rest // recipe.block_tokens)
-        values = (source, float(targets[source]), number, size, start, n_blocks, quota, ticket)
-        plan.append(dict(zip(_PLAN.names, (*values, n_draws))))
-        start, ticket = start + size, ticket + n_draws
-    return plan
-
-
-def _draw_counts(sources: DataFrame, plan: list[dict], recipe: Recipe) -> DataFrame:
+def _with_tickets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Adds each source's ``quota`` of tokens, and a run of tickets for the blocks that give it."""
+
+    def blocks_for(tokens: Column) -> Column:
+        return whole_part(tokens + recipe.block_tokens - 1, recipe.block_tokens)
+
+    quota, size = F.bround("target").cast("long"), F.greatest("source_size", F.lit(1))
+    n_draws = whole_part(quota, size) * blocks_for(size) + blocks_for(quota % size)
+    needs = sources.withColumns({"quota": quota, "n_blocks": blocks_for(size), "n_draws": n_draws})
+    return scratch_table(with_sums_before(needs, ["source_no"], first_ticket=F.col("n_draws")))
+
+
+def _draw_counts(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """The ``count`` of blocks that each ``shard`` draws from each source.
 
     Every slot draws a ticket, and a source holds as many tickets as it must give blocks. No ticket
     is drawn twice, so the counts are multinomial given that their totals meet the targets. Free
     draws would miss small targets by far, and could take a source past its last epoch.
     """
-    total = sum(source["n_draws"] for source in plan)
+    total = sources.agg(F.sum("n_draws")).first()[0] or 0
     ticket = permuted(F.col("id"), F.lit(max(total, 1)), F.lit(recipe.seed))
-    shard = _whole_part(F.col("id"), recipe.shard_blocks)
+    shard = whole_part(F.col("id"), recipe.shard_blocks)
     draws = sources.sparkSession.range(total).select(shard, _once(ticket)).toDF("shard", "ticket")
-    # Tickets find their holder by an equi-join on stretches, of which there is one per source.
-    stretch = total // max(len(plan), 1) + 1
+    # Tickets find their holder by an equi-join on stretches. Those are short enough that no ticket
+    # meets many holders, even where tiny sources follow each other.
     first, last = F.col("first_ticket"), F.col("first_ticket") + F.col("n_draws") - 1
-    stretches = F.sequence(_whole_part(first, stretch), _whole_part(last, stretch))
+    stretches = F.sequence(whole_part(first, _STRETCH), whole_part(last, _STRETCH))
     holders = sources.where("n_draws > 0").withColumn("stretch", F.explode(stretches))
-    drawn = draws.withColumn("stretch", _whole_part(F.col("ticket"), stretch))
-    drawn = drawn.join(F.broadcast(holders), "stretch").where(F.col("ticket").between(first, last))
-    return drawn.groupBy("shard", "source_no").count()
+    drawn = draws.withColumn("stretch", whole_part(F.col("ticket"), _STRETCH))
+    held = drawn.join(holders.hint("shuffle_hash"), "stretch")
+    return held.where(F.col("ticket").between(first, last)).groupBy("shard", "source_no").count()
 
 
 def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
@@ -259,11 +284,11 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFr
         .join(sources, "source_no")
         .withColumn("step", F.explode(F.sequence(F.lit(0), count - 1)))
         .withColumns(
-            {"epoch": _whole_part(draw, F.col("n_blocks")), "place": draw % F.col("n_blocks")}
+            {"epoch": whole_part(draw, F.col("n_blocks")), "place": draw % F.col("n_blocks")}
         )
     )
     # A short block keeps the last place, so that the tokens before any draw are known.
-    place, full_blocks = F.col("place"), _whole_part(F.col("source_size"), recipe.block_tokens)
+    place, full_blocks = F.col("place"), whole_part(F.col("source_size"), recipe.block_tokens)
     shuffled = permuted(place, full_blocks, F.xxhash64(seed, "source", epoch))
     still_wanted = F.col("quota") - epoch * F.col("source_size") - place * recipe.block_tokens
     slot = F.col("first_slot") + F.col("step")
@@ -282,7 +307,7 @@ def _join_blocks(slots: DataFrame, layout: DataFrame, block_tokens: int) -> Data
     """Joins each slot to the documents in its block. No key has more rows than a block tokens."""
     begin = F.col("start") - F.col("source_start")
     end = begin + F.col("size")
-    blocks = F.sequence(_whole_part(begin, block_tokens), _whole_part(end - 1, block_tokens))
+    blocks = F.sequence(whole_part(begin, block_tokens), whole_part(end - 1, block_tokens))
     packed = layout.where("size > 0").drop("source").withColumn("block", F.explode(blocks))
 
     block_begin = F.col("block") * block_tokens
