@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayledger.llm.chat import expand_by_length, expand_replies, restore_conversations
 from stayledger.llm.decontamination import find_contamination
 from stayledger.llm.licenses import scan_licenses
-from stayledger.llm.line_dedup import dedup_lines
+from stayledger.llm.line_dedup import SELECTIVE, THOROUGH, dedup_lines
 from stayledger.llm.merkle import Manifest, proof_digest, write_manifest
-from stayledger.llm.mixing import Source, plan_mix
+from stayledger.llm.mixing import plan_mix
 from stayledger.llm.near_duplicates import near_duplicate_groups
 from stayledger.llm.packing import pack_documents
 from stayledger.llm.quality_classifier import score_quality
@@ -41,9 +39,9 @@ def read_corpus_table(spark: SparkSession, input_dir: str, name: str) -> DataFra
     return spark.read.parquet(f"{input_dir}/{name}.parquet")
 
 
-def cycling_weights(sources: Sequence[Source]) -> dict[Source, float]:
+def cycling_weights(rank: Column) -> Column:
     """Gives the sources the weights 5, 2, 1, 5, 2, 1 and so on."""
-    return dict(zip(sources, cycle(WEIGHT_CYCLE)))
+    return F.lit(list(WEIGHT_CYCLE))[rank % len(WEIGHT_CYCLE)]
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
@@ -52,7 +50,10 @@ def tokenizer_path(tokenizer_dir: str | None = None) -> str:
 
 
 def export_token_ids(
-    docs: DataFrame, output_dir: str | None = None, tokenizer_dir: str | None = None
+    docs: DataFrame,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+    keep_order: bool = False,
 ) -> DataFrame:
     """Writes the packed ids of ``docs``, and lists each document as the files hold it.
 
@@ -60,7 +61,9 @@ def export_token_ids(
     """
     spark, tokenizer = docs.sparkSession, tokenizer_path(tokenizer_dir)
     output_dir = output_dir or new_folder(spark, "token-ids")
-    write_token_ids(docs, output_dir, tokenizer, END_OF_DOCUMENT_ID, by_word=True)
+    write_token_ids(
+        docs, output_dir, tokenizer, END_OF_DOCUMENT_ID, by_word=True, keep_order=keep_order
+    )
     return read_token_ids(spark, output_dir, with_ids=False)
 
 
@@ -121,10 +124,16 @@ def chat_examples(spark: SparkSession, input_dir: str) -> DataFrame:
     return expand_replies(read_corpus_table(spark, input_dir, "conversations"))
 
 
-def fuzzy_line_dedup(spark: SparkSession, input_dir: str, min_similarity: float = 0.8) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus, exactly or nearly."""
+def fuzzy_line_dedup(
+    spark: SparkSession, input_dir: str, min_similarity: float = 0.8, search: str = "selective"
+) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus, exactly or nearly.
+
+    The ``search`` is ``selective``, or ``thorough`` for smaller corpora with many typos.
+    """
     docs = read_corpus_table(spark, input_dir, "documents")
-    return dedup_lines(docs, min_similarity=min_similarity)
+    signature = {"selective": SELECTIVE, "thorough": THOROUGH}[search]
+    return dedup_lines(docs, min_similarity=min_similarity, signature=signature)
 
 
 def benchmark_overlap(spark: SparkSession, input_dir: str, window_words: int = 10) -> DataFrame:

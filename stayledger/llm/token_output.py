@@ -31,6 +31,7 @@ def write_token_ids(
     end_id: int,
     by_word: bool = False,
     file_tokens: int = FILE_TOKENS,
+    keep_order: bool = False,
 ) -> None:
     """Writes the token ids of every ``text``, each followed by ``end_id``, in order of ``doc_id``.
 
@@ -38,10 +39,11 @@ def write_token_ids(
     Spark and Arrow both reach. It gets files of about ``file_tokens`` ids at most, and last of all
     a manifest of them, with each one's ``start`` in the corpus. Every attempt of a task writes
     under new names, so the files of a lost executor are never listed. See ``Encoder`` for
-    ``by_word``.
+    ``by_word``. With ``keep_order``, documents stay in the order of their table's files and rows.
 
-    A null text is empty and gives the end id alone. Null ids come last, equal ids are ordered by a
-    hash of their texts, and repeated rows are written again. Other columns are ignored.
+    A null text is empty and gives the end id alone, and a very long one is never cut. Null ids come
+    last, equal ids are ordered by a hash of their texts, and repeated rows are written again. Other
+    columns are ignored. An empty table gives an empty manifest.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -60,6 +62,10 @@ def write_token_ids(
 
     order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    if keep_order:
+        # Spark hands out the files of a table by size, so the order of its tasks says nothing.
+        place = F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id()
+        texts, order = texts.withColumn("place", F.struct(*place)), ["place"]
     written = (
         texts.repartitionByRange(*order)
         .sortWithinPartitions(*order)
