@@ -1,8 +1,7 @@
 """From raw documents to packed token ids: filter, deduplicate, decontaminate, mix and tokenise.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables.
-All but the last return the columns that they were given, extra ones included, and an empty table
-gives an empty table.
+All but the last return the columns that they were given, extra ones included.
 """
 
 from __future__ import annotations
@@ -21,7 +20,8 @@ from stayledger.sources.scratch import scratch_table
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that break a rule, null and empty texts among them, and blocked sources.
 
-    A null source blocks nothing. Repeated rows and null ids are judged like any other row.
+    A null source blocks nothing. Repeated rows and null ids are judged like any other row, and very
+    long texts by all their words. An empty table stays empty.
     """
     return drop_rejected(docs, host=F.col("source"))
 
@@ -29,7 +29,8 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near duplicates: that of the smallest id, null last.
 
-    Repeated rows are one group, and so are all null and empty texts.
+    Repeated rows are one group, and so are all null and empty texts. A very long text is
+    fingerprinted whole. An empty table stays empty.
     """
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
@@ -37,7 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops every row that repeats ten words of a benchmark item, or all of a shorter item.
 
-    Only the text is looked at. Null and empty texts stay.
+    Only the text is looked at, to its end however long it is. Null and empty texts stay, and
+    repeated rows share their fate. An empty table stays empty.
     """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
@@ -45,8 +47,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats, shortens and leaves out documents until every source has its share of the words.
 
-    Repeats keep their ``doc_id``. Null is a source of its own, texts without words go, and
-    repeated rows and null ids are documents like any other.
+    The rows come in the order in which they were drawn, and repeats keep their ``doc_id``. A very
+    long text may give several passages, each a row. Null is a source of its own, texts without
+    words go, and repeated rows and null ids are documents like any other. An empty table stays
+    empty.
     """
     return plan_mix(docs, cycling_weights).documents()
 
@@ -54,9 +58,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the ids of every row to a new ``token-ids-*`` folder, and lists what the files hold.
 
-    Repeats of an id follow each other, null ids come last, and a null text is empty.
+    The files keep the order of the rows, so a trainer that reads them through follows the mix.
+    Repeated rows and null ids are written like any other, a null text is empty, and a very long one
+    is not cut. An empty table gives no files.
     """
-    return export_token_ids(docs)
+    return export_token_ids(docs, keep_order=True)
 
 
 STAGES = [
