@@ -39,7 +39,7 @@ def expand_replies(
 
     Null roles and texts are empty. Null turn numbers come last, and equal ones are ordered by role
     and text. Repeated rows are repeated turns. The rows with a null ``conv_id`` are one
-    conversation. Other columns are ignored.
+    conversation. Other columns are ignored, and an empty table gives no example.
     """
     return union_all(expand_by_length(turns, reply_role, keep_unanswered, bytes_per_task))
 

@@ -31,7 +31,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int =
 
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows and ids each
     get their row. A null id links others but names no component, unless all its ids are null.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    All shingles of a very long text count. Other columns are ignored, and an empty table gives an
+    empty result.
     """
     return _with_first_of_group(docs, shingle_words, radius).select(
         "doc.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id")

@@ -68,7 +68,8 @@ def score_quality(
     A null text is empty, and null is a category of metadata. Null and contradictory labels are
     ignored. Unless both classes are left to fit on, every score is the smoothed share of good
     labels, or 0.5 without any. Repeated rows and null ids are scored like the others, and copies
-    count once in training. Other columns are ignored.
+    count once in training. A very long text is read whole. Other columns are ignored, and an empty
+    table gives an empty result.
     """
     categories = [value.cast("string") for value in metadata]
     views = scratch_table(

@@ -52,7 +52,8 @@ def judge_documents(docs: DataFrame, host: Column, limits: Limits = Limits()) ->
 
     A null text is empty, and fails. Documents with a null host are judged by themselves alone.
     Every row counts and is returned, also if it is repeated or its id is null. A value that just
-    meets a limit passes. Other columns are ignored.
+    meets a limit passes, and a very long text is measured whole. Other columns are ignored, and an
+    empty table gives an empty result.
     """
     verdicts = ("base_failed", "kept", "failed", "host", "host_failure_rate", "host_blocked")
     return _judged(docs, host, limits).select("doc.doc_id", *MEASURES, *verdicts)

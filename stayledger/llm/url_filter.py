@@ -46,7 +46,8 @@ def judge_urls(
 
     A null URL, or one without ``://``, has an empty host and path. Ports and user names are part of
     the host. Rules without a host or action are ignored, a null path is empty, and an unknown
-    action is an error. Repeated pages each get their row, and repeated rules count once.
+    action is an error. Repeated pages each get their row, and repeated rules count once. A very
+    long URL is judged like any other, and an empty table gives an empty result.
     """
     listed = _listed(rules)
     depths, lengths, unknown = listed.agg(

@@ -11,9 +11,11 @@ from tokenizers import Tokenizer
 from stayledger import cli
 from stayledger.llm import jobs, jobs_sql
 from tests.comparison import assert_same_table, run_sql
-from tests.llm.corpus import in_order
+from tests.llm.corpus import DOCUMENTS, in_order
 from tests.llm.test_decontamination import plain_overlap
+from tests.llm.test_merkle import plain_audit
 from tests.llm.test_near_duplicates import plain_fingerprint
+from tests.llm.test_packing import plain_pieces
 from tests.llm.test_quality_rules import plain_measures
 from tests.rows import read_rows
 
@@ -65,3 +67,20 @@ def test_packed_token_ids(spark, small_dir, tokenizer_dir, documents):
         (key, start, len(own), zlib.crc32(np.array(own, "<u4")))
         for (key, _), start, own in zip(documents, accumulate(map(len, ids), initial=0), ids)
     ]
+
+
+def test_length_buckets(spark, small_dir, tokenizer_dir, documents):
+    pieces = plain_pieces(documents, jobs.tokenizer_path(tokenizer_dir), max_length=4096)
+    found = jobs.length_buckets(spark, small_dir).collect()
+    assert in_order(row[:5] for row in found) == [
+        (key, start, length, zlib.crc32(np.array(ids, "<u4")), doc_tokens)
+        for key, start, length, doc_tokens, ids in pieces
+    ]
+    assert in_order(row[5:] for row in found) == [(number, 0) for number in range(len(found))]
+
+
+def test_documents_verify_against_their_own_manifest(spark, small_dir, tmp_path):
+    rows = [tuple(map(row.get, DOCUMENTS.names)) for row in read_rows(small_dir, "documents")]
+    assert jobs.merkle_manifest(spark, small_dir, str(tmp_path)).count() == len(rows)
+    found = jobs.verify_documents(spark, small_dir, str(tmp_path)).collect()
+    assert in_order(found) == in_order(plain_audit(rows, rows))

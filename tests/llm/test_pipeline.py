@@ -40,6 +40,31 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, input_dir):
     assert in_order(row[:1] for row in packed) == in_order(row[:1] for row in mixed)
 
 
+def test_the_token_files_follow_the_order_of_the_mix(spark, input_dir, nothing_is_few):
+    docs = table(spark, [(key, prose(key, 700), "abc"[key % 3]) for key in range(40)])
+    mixed = corpus_pipeline.mix_sources(spark, docs, input_dir)
+    packed = corpus_pipeline.pack_token_ids(spark, scratch_table(mixed), input_dir)
+    drawn = [row.doc_id for row in mixed.collect()]
+    assert [row.doc_id for row in packed.orderBy("start").collect()] == drawn != sorted(drawn)
+
+
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", {3, None}),
+        ("simhash_near_dedup", {0, 3, None}),
+        ("benchmark_decontamination", {0, 1, 2, 3, None}),
+        ("source_mixing", {3, None}),
+        ("token_id_output", {0, 1, 2, 3, None}),
+    ],
+)
+def test_every_stage_meets_odd_rows_itself(spark, input_dir, name, kept):
+    rows = [*enumerate([*ODD_TEXTS[:3], prose("long", 30_000)]), *[(None, prose(1, 50), "a")] * 2]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, with_clashes(table(spark, rows)), input_dir)
+    assert {row.doc_id for row in result.collect()} == kept
+
+
 def test_an_empty_corpus_passes_through(spark, input_dir):
     table(spark, []).write.parquet(f"{input_dir}/documents.parquet")
     result = corpus_pipeline.run(spark, input_dir)

@@ -1,4 +1,6 @@
+import math
 import random
+from itertools import product
 from statistics import mean
 
 import numpy as np
@@ -6,9 +8,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stayledger.llm import logistic
+from stayledger.llm import logistic, quality_classifier
 from stayledger.llm.jobs import read_corpus_table
-from stayledger.llm.quality_classifier import CoTraining, score_quality
+from stayledger.llm.quality_classifier import STUDENTS, CoTraining, score_quality
 from tests.llm.corpus import ODD_TEXTS, in_order, prose, table, with_clashes
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32())])
@@ -40,6 +42,57 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
     assert mean((row.score - row.quality) ** 2 for row in tested) < 0.03
 
 
+def plain_co_training(views, labelled, settings):
+    """Each view's log odds for all documents, with the exchanges as loops over lists."""
+
+    def features(view, rows):
+        return logistic.Features.of(pa.array([row[view] for row in rows], quality_classifier._VIEW))
+
+    def taught(view):
+        labels, weights = ([row[name] for row in lessons[view]] for name in ("label", "importance"))
+        model = logistic.fit(features(view, lessons[view]), np.array(labels), np.array(weights))
+        truth = np.array([row["label"] for row in held_out])
+        model = logistic.calibrated(model, features(view, held_out), truth)
+        return model.log_odds(features(view, views))
+
+    held_out = [row for row in labelled if row["held_out"]]
+    lessons = {view: [row for row in labelled if not row["held_out"]] for view in STUDENTS}
+    good = mean(row["label"] for row in lessons["content"])
+    for _ in range(settings.exchanges):
+        odds = {view: taught(view) for view in STUDENTS}
+        used = {row["sample_key"] for rows in (held_out, *lessons.values()) for row in rows}
+        for teacher, (label, share) in product(STUDENTS, enumerate([1 - good, good])):
+            sure = sorted(
+                (-chance, row["sample_key"], row)
+                for chance, row in zip(logistic.probability(odds[teacher] * (2 * label - 1)), views)
+                if chance >= settings.min_confidence and row["sample_key"] not in used
+            )
+            guess = {"label": label, "importance": settings.pseudo_weight}
+            for *_, row in sure[: math.ceil(share * settings.per_exchange)]:
+                lessons[STUDENTS[teacher]].append(row | guess)
+    return {view: taught(view) for view in STUDENTS}
+
+
+def test_scores_equal_those_of_plain_co_training(spark, medium_dir, monkeypatch):
+    train, given = quality_classifier.co_train, []
+
+    def recording(views, labelled, settings):
+        given.extend([views.toArrow().to_pylist(), labelled.to_pylist(), settings])
+        return train(views, labelled, settings)
+
+    monkeypatch.setattr(quality_classifier, "co_train", recording)
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    docs, settings = docs.dropDuplicates(["text"]), CoTraining(exchanges=2, per_exchange=40)
+    found = score_quality(docs, labels, [F.col("source")], settings)
+    scores = dict(found.select("doc_id", "score").collect())
+
+    views, labelled, _ = given
+    good, odds = sum(row["label"] for row in labelled), plain_co_training(*given)
+    combined = sum(odds.values()) - math.log((good + 1) / (len(labelled) - good + 1))
+    expected = logistic.probability(combined)
+    assert [scores[row["doc_id"]] for row in views] == pytest.approx(expected, abs=0.005)
+
+
 def test_the_views_teach_each_other_what_no_label_shows(spark):
     """Labels only cover old words on old hosts. Mixed documents bridge to the new of both."""
     rng, rows, truth = random.Random(1), [], {}

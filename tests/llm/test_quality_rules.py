@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from statistics import mean, variance
 
 import pyarrow as pa
 import pytest
@@ -59,6 +60,22 @@ def test_only_hosts_with_enough_evidence_are_blocked(spark, nothing_is_few):
     assert rates[None] is None
 
 
+def test_host_verdicts_equal_plain_shrinkage(spark):
+    rng = random.Random(7)
+    odds = {f"host-{number}": rng.betavariate(1, 2) for number in range(60)}
+    fails = {h: [rng.random() < p for _ in range(rng.randint(1, 25))] for h, p in odds.items()}
+    usual, spread = (figure([mean(own) for own in fails.values()]) for figure in (mean, variance))
+    by_chance = mean(1 / len(own) for own in fails.values())
+    strength = (1 - by_chance) / (spread / (usual * (1 - usual)) - by_chance) - 1
+    rates = {h: (sum(own) + usual * strength) / (len(own) + strength) for h, own in fails.items()}
+
+    rows = [(0, "" if bad else prose(1, 20), host) for host, own in fails.items() for bad in own]
+    judged = judge_documents(table(spark, rows), F.col("source")).collect()
+    assert {row.host: row.host_failure_rate for row in judged} == pytest.approx(rates, abs=1e-5)
+    assert all(row.kept == (row.n_words > 0 and rates[row.host] <= 0.5) for row in judged)
+    assert 0 < sum(rate > 0.5 for rate in rates.values()) < 30
+
+
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     rng = random.Random(1)
     rates = [(rng.randint(5, 60), rng.betavariate(2, 8)) for _ in range(4000)]
