@@ -18,7 +18,7 @@ from stayledger.llm.automaton import Automaton
 from stayledger.llm.frames import whole_text
 from stayledger.llm.tokenizing import chunk_ranges
 
-# Every worker holds the automaton, which takes about 25 times the bytes of the benchmark.
+# Every worker holds the automaton, which takes about 20 times the bytes of the benchmark.
 MAX_BENCHMARK_BYTES = 100_000_000
 
 # Words consist of digits, letters and all that is not ASCII. Other bytes become spaces.
