@@ -21,7 +21,9 @@ def commented(text):
     return "".join(f"# {line}\n" for line in lines) + "\nimport os\n"
 
 
-def plain_similarities(texts, templates):
+def plain_similarities(texts, templates, min_shared=1):
+    """A cosine counts if it rests on ``min_shared`` terms, or on all that both texts have."""
+
     def vector(text):
         weights = {}
         for term, count in Counter(text.split()).items():
@@ -31,6 +33,8 @@ def plain_similarities(texts, templates):
         return Counter({term: value / length for term, value in weights.items()})
 
     def cosine(a, b):
+        if len(vector(a) & vector(b)) < min(min_shared, len(vector(a) | vector(b))):
+            return 0
         return sum(value * vector(b)[term] for term, value in vector(a).items())
 
     return {
@@ -143,7 +147,7 @@ def test_a_tree_equals_a_plain_scan_with_inheritance(spark):
 
     def own(path):
         passages = [*texts[path], " ".join(texts[path])]
-        scores = plain_similarities(passages, templates)
+        scores = plain_similarities(passages, templates, min_shared=2)
         best = min([(0, ""), *((-round(score, 6), name) for (_, name), score in scores.items())])
         if best[0] <= -0.85:
             return 0, *best
