@@ -48,7 +48,7 @@ def replay(
     """Delivers the files of an exported table or feed to ``job``, in about ``batches`` parts.
 
     Started again on the same ``work_dir``, a replay goes on where it stopped and then delivers the
-    files that were added since, so every file counts once. Files must not change once written.
+    files that were added since, so every file counts once. One whose size has changed is refused.
 
     A folder is streamed where it lies. A stream cannot follow a lone file or keep rows ``in_order``
     of their key, so for those the ``columns`` that the job needs are copied into ranges of the key.
@@ -67,13 +67,13 @@ def replay_together(
     columns: Sequence[str] = ("*",),
 ) -> None:
     """Like :func:`replay`, for one ``job`` that takes a stream of each of the ``feeds``."""
-
-    def stream_of(feed: Feed) -> DataFrame:
-        own_dir = f"{work_dir}/{feed.name}"
-        (stream,) = _streams(spark, input_dir, feed, own_dir, batches, False, columns)
-        return stream
-
-    catch_up(job(*map_concurrently(spark, stream_of, feeds)))
+    replays = [
+        _streams(spark, input_dir, feed, f"{work_dir}/{feed.name}", batches, False, columns)
+        for feed in feeds
+    ]
+    catch_up(job(*map_concurrently(spark, lambda streams: next(streams), replays)))
+    for finished in replays:
+        next(finished, None)
 
 
 def _streams(
@@ -94,10 +94,15 @@ def _streams(
         return read_inbox(spark, folder, source, math.ceil(file_count / batches))
 
     if not in_order and export.root not in exported and not files.exists("taken"):
+        new_files = _unrecorded(files, "_streamed", exported)
         yield stream(export.root, len(exported))
+        # Recorded only now, so that a file on which the stream has failed can still be replaced.
+        if new_files:
+            run = len(files.names_in("_streamed"))
+            files.publish_text(f"_streamed/{run:06d}/_files.json", json.dumps(new_files))
         return
 
-    if new_files := _untaken(files, exported):
+    if new_files := _unrecorded(files, "taken", exported):
         draft = f"_drafts/{uuid.uuid4().hex}"
         rows = spark.read.schema(source.schema).parquet(*new_files)
         _write_ranges(rows, source.key, columns, batches, files.location(draft))
@@ -120,11 +125,12 @@ def _streams(
         yield stream(inbox.root, 0 if in_order else len(inbox.sizes()) - shown)
 
 
-def _untaken(files: Files, exported: dict[str, int]) -> dict[str, int]:
-    """Those of the exported files, with their sizes, that no earlier run has copied."""
+def _unrecorded(files: Files, records: str, exported: dict[str, int]) -> dict[str, int]:
+    """Those of the exported files, with their sizes, that no earlier run in ``records`` lists."""
     taken = {}
-    for copy in files.names_in("taken"):
-        taken.update(json.loads(files.read_text(f"taken/{copy}/_files.json")))
+    for run in files.names_in(records):
+        if files.exists(record := f"{records}/{run}/_files.json"):
+            taken.update(json.loads(files.read_text(record)))
     if changed := [path for path, size in exported.items() if taken.get(path, size) != size]:
         raise ValueError(f"{changed[0]} has changed since it was replayed; add new files instead")
     return {path: size for path, size in exported.items() if path not in taken}

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from stayledger.jobs import JOBS
 from stayledger.schema import REVIEWS
@@ -72,6 +73,20 @@ def test_a_replayed_file_that_has_changed_is_refused(spark, make_input, database
         JOBS["stream_booking_count"](spark, input_dir, database_dir)
 
 
+def test_a_file_streamed_in_place_may_be_repaired_but_not_rewritten(add_file, run, tmp_path):
+    assert run("stream_booking_count") == [(50, 2)]
+    added = tmp_path / "input" / "bookings.parquet" / "added.parquet"
+    added.write_bytes(b"damaged on purpose for this test")
+    with pytest.raises(StreamingQueryException):
+        run("stream_booking_count")
+    pq.write_table(arrow_table("bookings", [stay(7, 50, 1)]), added)
+    assert run("stream_booking_count") == [(50, 3)]
+
+    pq.write_table(arrow_table("bookings", [stay(key, 50, 1) for key in range(7, 30)]), added)
+    with pytest.raises(ValueError, match="added.parquet has changed since"):
+        run("stream_booking_count")
+
+
 def test_streams_start_afresh_after_a_reload(add_file, run):
     change = {"sent_at": minute(0), "new_price": Decimal(99)}
     add_file("price_changes", {"seq": 1, "property_id": 1, **change})
