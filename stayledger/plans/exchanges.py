@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayledger import reasons
 from stayledger.operators.joins import union_all
 from stayledger.schema import SQL_NAMES, TABLES
-from stayledger.sources import json_requests, sql_dump
+from stayledger.sources import json_drift, json_requests, sql_dump
 from stayledger.sources.database_folder import DatabaseFolder, read_database
 from stayledger.sources.inputs import path_of
 from stayledger.sources.line_ranges import SPLIT_BYTES
@@ -33,6 +33,8 @@ def restore_sql_dump(
     Lines with a wrong number of fields or a value that does not fit go to the quarantine
     ``sql_dump``. A dump with an unclosed section, a missing required value or a repeated id is
     refused whole. The result lists every row as it was restored, and the ids of malformed lines.
+
+    Files may be packed with gzip, bzip2 or Zstandard, and lie wherever Spark can read them.
     """
     folder = DatabaseFolder(spark, database_dir or new_folder(spark, "database"))
     sql_dump.restore_dump(sql_dump.Dump.open(spark, input_dir, split_bytes), folder)
@@ -52,10 +54,12 @@ def restore_sql_dump(
     return listed.select("table_name", "row_id", "outcome", *_RESTORED_VALUES)
 
 
-def write_sql_dump(spark: SparkSession, input_dir: str, dump_dir: str | None = None) -> DataFrame:
+def write_sql_dump(
+    spark: SparkSession, input_dir: str, dump_dir: str | None = None, compression: str = "none"
+) -> DataFrame:
     """Dumps the tables and their last ids as COPY sections, and counts the rows that read back."""
     dump_dir = dump_dir or new_folder(spark, "dump")
-    sql_dump.write_dump(read_database(spark, input_dir), dump_dir)
+    sql_dump.write_dump(read_database(spark, input_dir), dump_dir, compression)
     dump = sql_dump.Dump.open(spark, dump_dir)
     return union_all(
         dump.read(spec).agg(
@@ -79,7 +83,22 @@ def ingest_json_requests(
     ``messages_dir``, or else in the input folder's ``request_messages.parquet``. Each run adds a
     delivery of the new ones to ``inbox_dir``. The result covers all deliveries there.
     """
-    reader = spark.read.schema(json_requests.MESSAGES.schema).option("recursiveFileLookup", True)
     inbox = json_requests.RequestInbox(spark, inbox_dir or new_folder(spark, "inbox"))
-    inbox.take_in(reader.parquet(messages_dir or path_of(input_dir, json_requests.MESSAGES)))
+    inbox.take_in(_read_messages(spark, input_dir, messages_dir))
     return inbox.outcomes()
+
+
+def request_field_drift(
+    spark: SparkSession, input_dir: str, messages_dir: str | None = None
+) -> DataFrame:
+    """Lists every field and type in the JSON booking requests, with how often and when it came.
+
+    Messages are read as by ``ingest_json_requests``. A field without ``read_as`` is one that the
+    typed feed has no column for, and its ``first_seq`` tells when a client began to send it.
+    """
+    return json_drift.field_usage(_read_messages(spark, input_dir, messages_dir))
+
+
+def _read_messages(spark: SparkSession, input_dir: str, messages_dir: str | None) -> DataFrame:
+    reader = spark.read.schema(json_requests.MESSAGES.schema).option("recursiveFileLookup", True)
+    return reader.parquet(messages_dir or path_of(input_dir, json_requests.MESSAGES))

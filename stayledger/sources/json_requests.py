@@ -38,7 +38,7 @@ ACCEPTED = Feed(
 )
 QUARANTINE = Feed("quarantine", f"{MESSAGES.payload}, {REASON} string")
 
-_OBJECT = "map<string, variant>"
+OBJECT = "map<string, variant>"
 
 
 def parse_requests(messages: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def parse_requests(messages: DataFrame) -> DataFrame:
     and ``invalid_value`` if a known field does not fit its type. No other rule is checked.
     """
     top, stay = F.col("_top"), F.col("_stay")
-    opened = messages.withColumn("_top", _as_object(F.col("message")))
-    opened = opened.withColumn("_stay", top[STAY].try_cast(_OBJECT))
+    opened = messages.withColumn("_top", as_object(F.col("message")))
+    opened = opened.withColumn("_stay", top[STAY].try_cast(OBJECT))
 
     typed, misfits = {}, [top[STAY].cast("string").isNotNull() & stay.isNull()]
     for name, spellings in SPELLINGS.items():
@@ -121,7 +121,7 @@ class RequestInbox:
         return union_all([accepted.select(SEQ, "outcome", *SPELLINGS, "extra_fields"), refused])
 
 
-def _as_object(text: Column) -> Column:
+def as_object(text: Column) -> Column:
     """The fields of a JSON object; null for any other text.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
@@ -132,7 +132,7 @@ def _as_object(text: Column) -> Column:
 
     def first_if_whole(values: Column) -> Column:
         is_whole = F.try_variant_get(values, "$[1]", "string") == seal
-        return F.when(is_whole, F.try_variant_get(values, "$[0]", _OBJECT))
+        return F.when(is_whole, F.try_variant_get(values, "$[0]", OBJECT))
 
     return F.transform(F.array(sealed), first_if_whole)[0]
 

@@ -26,6 +26,8 @@ ship_with_tasks(__name__)
 SPLIT_BYTES = 2**26
 # How much of its split a task holds at a time, besides the rest of the line that this cuts.
 BLOCK_BYTES = 2**23
+# The endings by which Spark recognises a compressed text file.
+COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 class ByteRange(NamedTuple):
@@ -36,6 +38,18 @@ class ByteRange(NamedTuple):
     end: int
 
 
+def can_read_ranges(files: Sequence[str]) -> bool:
+    """Whether none of the files is compressed, and Arrow reaches the storage that they share."""
+    if any(file.lower().endswith(COMPRESSED) for file in files):
+        return False
+    try:
+        if files:
+            _open(files[0]).close()
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def read_lines(
     spark: SparkSession,
     ranges: Sequence[ByteRange],
@@ -45,8 +59,8 @@ def read_lines(
     """The ``file``, ``offset`` and bytes of each ``line``, without its LF or CR LF.
 
     Long ranges are cut and short ones combined, so that a task reads about ``split_bytes``. With
-    ``matching``, only the lines in which that expression occurs leave the task. The files must be
-    uncompressed, and on storage that Arrow can open.
+    ``matching``, only the lines in which that expression occurs leave the task. The files must pass
+    ``can_read_ranges``.
     """
     if split_bytes < 1:
         raise ValueError("a split needs at least one byte")
@@ -93,10 +107,14 @@ class _Reader(DataSourceReader):
                 yield lines.add_column(0, "file", pa.repeat(file, len(lines)))
 
 
+def _open(file: str) -> io.BufferedReader:
+    system, path = fs.FileSystem.from_uri(quote(file, safe="/:@"))
+    return io.BufferedReader(system.open_input_file(path))
+
+
 def _blocks(file: str, begin: int, end: int) -> Iterator[tuple[int, bytes]]:
     """Runs of whole lines with their offsets. A line belongs to the split in which it starts."""
-    system, path = fs.FileSystem.from_uri(quote(file, safe="/:@"))
-    with io.BufferedReader(system.open_input_file(path)) as stream:
+    with _open(file) as stream:
         if begin:
             stream.seek(begin - 1)
             stream.readline(end - begin + 1)

@@ -2,14 +2,16 @@ r"""Plain-text SQL dumps, in which the rows of a table stand between ``COPY`` an
 
 A dump is one file or a folder of files, of any size. A first pass finds the few lines that open
 and close sections. Each table is then read from its own byte ranges, by as many tasks as they fill.
+A dump that is compressed, or that only Spark's own readers can open, is unpacked to a table first.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -27,8 +29,9 @@ from stayledger.schema import BOOKING_COUNT, ID, SQL_NAMES, TABLES, TEXT, Field,
 from stayledger.session import map_concurrently
 from stayledger.sources.database_folder import DatabaseFolder, quarantined
 from stayledger.sources.files import Files
-from stayledger.sources.line_ranges import SPLIT_BYTES, ByteRange, read_lines
+from stayledger.sources.line_ranges import SPLIT_BYTES, ByteRange, can_read_ranges, read_lines
 from stayledger.sources.scratch import scratch_table
+from stayledger.sources.unpacked_lines import UnpackedLines
 
 STAGE = "sql_dump"
 CLOSING = "\\."
@@ -64,20 +67,27 @@ class Dump:
     spark: SparkSession
     sections: Sequence[Section]
     sequences: Mapping[str, int]
-    split_bytes: int
+    lines_in: Callable[[Sequence[ByteRange]], DataFrame]
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, split_bytes: int = SPLIT_BYTES) -> Dump:
         """Finds the sections. One that is still open at the next, or at its file's end, raises."""
-        files = [ByteRange(file, 0, size) for file, size in Files(spark, path).sizes().items()]
-        marks = sorted(read_lines(spark, files, split_bytes, _STRUCTURE).collect())
+        sizes = Files(spark, path).sizes()
+        if can_read_ranges(list(sizes)):
+            lines_in = partial(read_lines, spark, split_bytes=split_bytes)
+            whole_files = [ByteRange(file, 0, size) for file, size in sizes.items()]
+            structure = lines_in(whole_files, matching=_STRUCTURE)
+        else:
+            unpacked = UnpackedLines(spark, list(sizes))
+            lines_in, structure = unpacked.read, unpacked.matching(_STRUCTURE)
+        marks = sorted(structure.collect())
         by_file = groupby(marks, key=lambda mark: mark.file)
         sections = [section for _, own in by_file for section in _sections(own)]
         if not sections:
-            raise BrokenDump(f"{path} has no COPY section; a compressed dump must be unpacked")
+            raise BrokenDump(f"{path} has no COPY section")
         settings = filter(None, (_SEQUENCE.fullmatch(_text_of(mark)) for mark in marks))
         sequences = {s["name"]: int(s["value"]) - (s["used"] == "false") for s in settings}
-        return cls(spark, sections, sequences, split_bytes)
+        return cls(spark, sections, sequences, lines_in)
 
     def spec_of(self, spec: TableSpec) -> TableSpec:
         """The declared table, and as added columns those that only the dump has."""
@@ -95,8 +105,7 @@ class Dump:
         """
         whole, layouts = self.spec_of(spec), self._layouts(spec) or {tuple(spec.columns): []}
         return union_all(
-            _parsed(read_lines(self.spark, ranges, self.split_bytes), whole, columns)
-            for columns, ranges in layouts.items()
+            _parsed(self.lines_in(ranges), whole, columns) for columns, ranges in layouts.items()
         )
 
     def _layouts(self, spec: TableSpec) -> dict[tuple[str, ...], list[ByteRange]]:
@@ -124,14 +133,18 @@ def restore_dump(dump: Dump, folder: DatabaseFolder) -> None:
     folder.create_tables(Database(tables), also=quarantined(STAGE, union_all(malformed)))
 
 
-def write_dump(db: Database, dump_dir: str) -> None:
-    """Writes files that a SQL server can run in order of name: parents first, sequences last."""
+def write_dump(db: Database, dump_dir: str, compression: str = "none") -> None:
+    """Writes files that a SQL server can run in order of name: parents first, sequences last.
+
+    The sections are packed with a ``compression`` of Spark's text sink, such as gzip or bzip2.
+    """
     files = Files(db.users.sparkSession, dump_dir)
 
     def dump(spec: TableSpec) -> str:
         table = db[spec]
         lines = table.rows.select(copy_line(map(F.col, table.spec.columns)))
-        write_sections(lines, table.spec, files.location(f"{TABLES.index(spec)}-{spec.name}"))
+        folder = files.location(f"{TABLES.index(spec)}-{spec.name}")
+        write_sections(lines, table.spec, folder, compression)
         state = f"{table.last_id}, true" if table.last_id > 0 else "1, false"
         return f"SELECT pg_catalog.setval('public.{_sequence_name(spec)}', {state});\n"
 
@@ -139,7 +152,9 @@ def write_dump(db: Database, dump_dir: str) -> None:
     files.publish_text("sequences.sql", "".join(sequences))
 
 
-def write_sections(lines: DataFrame, spec: TableSpec, folder: str) -> None:
+def write_sections(
+    lines: DataFrame, spec: TableSpec, folder: str, compression: str = "none"
+) -> None:
     """Writes a column of lines to a new folder, so that every file is a whole section."""
     opening = f"COPY public.{SQL_NAMES[spec.name]} ({', '.join(spec.columns)}) FROM stdin;"
     first, last = (pa.record_batch({"line": [mark]}) for mark in (opening, CLOSING))
@@ -150,7 +165,7 @@ def write_sections(lines: DataFrame, spec: TableSpec, folder: str) -> None:
         yield last
 
     sections = lines.toDF("line").mapInArrow(enclosed, "line string")
-    sections.write.option("maxRecordsPerFile", 0).text(folder)
+    sections.write.option("maxRecordsPerFile", 0).text(folder, compression)
 
 
 def _sequence_name(spec: TableSpec) -> str:

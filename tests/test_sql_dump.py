@@ -1,9 +1,13 @@
 """Plain-text SQL dumps. All rows, the deliberately damaged ones too, are made up."""
 
+import bz2
+import gzip
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,12 +16,13 @@ from pyspark.sql import functions as F
 from stayledger.functions.copy_text import unescaped
 from stayledger.operators.counter import add_booking_counter
 from stayledger.operators.results import ConstraintViolation
-from stayledger.plans.exchanges import restore_sql_dump
+from stayledger.plans.exchanges import restore_sql_dump, write_sql_dump
 from stayledger.schema import BOOKINGS, REVIEWS, TABLES, USERS
 from stayledger.sources import line_ranges
 from stayledger.sources.database_folder import DatabaseFolder
 from stayledger.sources.inputs import literal_rows
 from stayledger.sources.sql_dump import STAGE, BrokenDump, Dump, restore_dump, write_dump
+from stayledger.sources.unpacked_lines import UnpackedLines
 from tests.rows import home, review, stay, tuples, user
 
 TEXTS = ["", " ", "NULL", "\\N", "\\.", "a\tb\nc\r\nd\\", "\\\\n", "é😀\0\x0b", "x" * 50_000]
@@ -102,6 +107,67 @@ def test_one_file_with_all_kinds_of_sections(spark, dump_file, database_dir, spl
     assert refused[0].offset == ONE_FILE.index(b"too few")
 
 
+def parsed_lines(spark, path):
+    dump = Dump.open(spark, str(path))
+    columns = "offset", "table_name", "row_id", "reason", "raw_text", "row"
+    return dump.sequences, [tuples(dump.read(spec), *columns) for spec in TABLES]
+
+
+def test_packed_and_remote_dumps_read_like_the_plain_one(spark, dump_file, tmp_path):
+    content = ONE_FILE.removeprefix(b"\xef\xbb\xbf")
+    expected = parsed_lines(spark, dump_file(content))
+    packed = {"gz": gzip.compress(content), "zst": pa.compress(content, "zstd", asbytes=True)}
+    for ending, data in packed.items():
+        (path := tmp_path / f"a [+100%] dump.sql.{ending}").write_bytes(data)
+        assert parsed_lines(spark, path) == expected
+
+    # A mount table gives the folder an address that Spark can open and Arrow cannot.
+    mount = "fs.viewfs.mounttable.dumps.link./latest"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    assert parsed_lines(spark, "viewfs://dumps/latest/a dump.sql") == expected
+
+
+def test_unpacked_lines_keep_their_offsets_across_splits_and_files(spark, settings, tmp_path):
+    rng, expected = random.Random(0), []
+    for name, count in {"large": 9_000, "small": 3, "tiny": 1, "empty": 0}.items():
+        path, content = tmp_path / f"{name}.bz2", b""
+        for _ in range(count):
+            line = rng.randbytes(rng.randrange(50)).hex().encode() + rng.choice([b"", b"\r\xff"])
+            expected.append((f"file:{path}", len(content), line))
+            content += line + rng.choice([b"\n", b"\r\n"])
+        path.write_bytes(bz2.compress(content, compresslevel=1))
+
+    small_parts = {
+        "spark.sql.files.maxPartitionBytes": "60000",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "700",
+    }
+    with settings(small_parts):
+        unpacked = UnpackedLines(spark, [f"file:{path}" for path in tmp_path.iterdir()])
+    assert sorted(map(tuple, unpacked.matching("").collect())) == sorted(expected)
+    middle = line_ranges.ByteRange(expected[0][0], expected[100][1] + 1, expected[8_000][1])
+    assert sorted(map(tuple, unpacked.read([middle]).collect())) == expected[101:8_000]
+
+
+def test_a_packed_dump_that_is_cut_off_is_refused(spark, settings, tmp_path, database_dir):
+    (tmp_path / "dump").mkdir()
+    (tmp_path / "dump" / "0.sql").write_bytes(ONE_FILE)
+    (tmp_path / "dump" / "1.sql.gz").write_bytes(gzip.compress(ONE_FILE)[:20])
+    with settings({"spark.sql.files.ignoreCorruptFiles": "true"}):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            restore_sql_dump(spark, str(tmp_path / "dump"), database_dir)
+    assert DatabaseFolder(spark, database_dir).table_names == []
+
+
+def test_a_dump_can_be_written_packed(spark, make_input, tmp_path):
+    reviews = [review(key, None, 5, comment=text) for key, text in enumerate(TEXTS)]
+    counts = write_sql_dump(spark, make_input(reviews=reviews), str(tmp_path / "dump"), "gzip")
+    assert ("reviews", len(TEXTS), len(TEXTS) - 1) in tuples(counts)
+    assert list((tmp_path / "dump").glob("*-reviews/*.gz"))
+    restored = Dump.open(spark, str(tmp_path / "dump")).read(REVIEWS)
+    assert sorted(row[0] for row in restored.select("row.comment").collect()) == sorted(TEXTS)
+
+
 def test_a_written_dump_restores_without_loss(spark, make_db, tmp_path, database_dir):
     db = make_db(
         users=[user(-1, name="n" * 101 + " ", created_at=datetime(1, 1, 1))],
