@@ -179,6 +179,7 @@ def _one_edit_away(page: pa.Table) -> np.ndarray:
     All words read their middles side by side. ``exact`` holds the words that agree so far, and the
     other sets those that took one edit where they first differed, and have agreed since then at
     the same, the previous or the next position. A shorter middle is filled up with an end mark.
+    Reading ends once all sets are empty, so a very long word without a neighbour costs little.
     """
     gap, longer = page["gap"][0].as_py(), page["longer"].to_numpy()
     middles = "".join(page["middle"].to_pylist()).encode("utf-32-le")
@@ -186,9 +187,12 @@ def _one_edit_away(page: pa.Table) -> np.ndarray:
     letters[np.arange(gap + 1) < gap + longer[:, None]] = np.frombuffer(middles, "<u4")
 
     blocks, slices = page["block"].to_numpy(), map(_bitsets, letters.T)
-    exact = _having(_bitsets(blocks), blocks)
+    _, itself = _bitsets(np.arange(len(page)))
+    exact = _having(_bitsets(blocks), blocks) & ~itself
     replaced = deleted = inserted = np.zeros_like(exact)
     for at, (here, ahead) in enumerate(pairwise(slices)):
+        if not any(sets.any() for sets in (exact, replaced, deleted, inserted)):
+            break
         same = _having(here, letters[:, at])
         differing, exact = exact & ~same, exact & same
         replaced = replaced & same | differing

@@ -97,6 +97,16 @@ def test_words_of_odd_long_and_repeated_texts(spark):
     assert {row.word: row.n_near for row in found}[endless] == 1
 
 
+def test_long_words_are_read_only_while_one_can_still_be_near(monkeypatch):
+    middles = ["a" * 50_000, "a" * 20 + "b" * 49_980, "c" * 50_001]
+    columns = {"middle": middles, "longer": [0, 0, 1], "gap": [50_000] * 3}
+    page = pa.table(columns | {"block": [0, 0, 1], "is_last": [True] * 3})
+    index, indexed = spelling._bitsets, []
+    monkeypatch.setattr(spelling, "_bitsets", lambda values: indexed.append(1) or index(values))
+    assert not spelling._one_edit_away(page).any()
+    assert len(indexed) < 30
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "solitary")]])
 def test_without_a_repeated_word_the_result_is_empty(spark, rows):
     assert group_variants(letter_runs(table(spark, rows))).collect() == []
