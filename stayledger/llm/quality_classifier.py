@@ -40,6 +40,8 @@ _VIEW = pa.struct([("terms", pa.binary()), ("measures", pa.binary())])
 class CoTraining:
     """``max_labelled`` bounds the labelled documents, chosen by a hash, that are fitted on.
 
+    Each holds a bucket of words at most once, and so takes at most 128 KB however long its text is.
+
     In each of the ``exchanges``, each view scores the whole corpus and hands the other one up to
     ``per_exchange`` documents that it is surest of, if it gives them ``min_confidence``. They are
     split between the classes as the labels are, and each counts ``pseudo_weight`` of a true label.
@@ -148,7 +150,7 @@ def _describe(text: bytes) -> tuple[bytes, bytes]:
         sum(map(operator.eq, words, words[1:])) / count,
         min(len(zlib.compress(text, 1)) / size, 1),
     ]
-    return np.sort(terms).tobytes(), np.array(measures, "<f4").tobytes()
+    return np.unique(terms).tobytes(), np.array(measures, "<f4").tobytes()
 
 
 def _metadata_view(categories: Sequence[Column]) -> Column:

@@ -31,6 +31,12 @@ def test_fitting_and_calibration_recover_known_odds():
     assert np.abs(repaired.log_odds(rows) - true_odds).mean() < 0.1
 
 
+def test_the_view_of_a_text_has_a_bounded_size():
+    terms, _ = quality_classifier._describe(" ".join(map(str, range(300_000))).encode())
+    buckets = np.frombuffer(terms, "<u2")
+    assert len(set(buckets)) == len(buckets) <= logistic.TERM_BUCKETS
+
+
 def test_held_out_labels_are_predicted(spark, medium_dir):
     docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
     hidden = F.col("doc_id") % 3 == 0
