@@ -40,7 +40,7 @@ def group_close(
     items: DataFrame,
     masks: Sequence[int],
     radius: int,
-    confirm: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+    confirm: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``component`` of every ``node`` that is linked to another.
 
@@ -51,19 +51,25 @@ def group_close(
     The components are exact, yet a large group of near copies is never expanded into its pairs.
     First each member of a bucket is compared with the bucket's pivot alone, which connects nearly
     all of such a group. Then only those members are compared that are still in different groups.
+    Without ``confirm``, one link between two such groups is stored, however many there are.
     """
     members = _shared_buckets(items, masks, radius)
     n_members = members.count()
     close = members.where(_distance("fingerprint", "pivot_fingerprint") <= radius)
     with_pivot = close.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
-    rough = label_components(confirm(stored(with_pivot, n_members)))
+    with_pivot = stored(with_pivot, n_members)
+    rough = label_components(confirm(with_pivot) if confirm else with_pivot)
     few_rough = broadcast_if_few(rough)
 
     # In a bucket of two, the pivot has met the only other member.
     unsettled = members.where(F.col("size") > 2).withColumn("component", F.col("node"))
     unsettled = relabel(unsettled, "component", few_rough)
-    bridges = confirm(_bridges(unsettled, n_members, masks, radius))
-    merged = label_components(bridges.select("a_component", "b_component").toDF("a", "b"))
+    bridges, ends = _bridges(unsettled, n_members, masks, radius), ["a_component", "b_component"]
+    if confirm:
+        bridges = confirm(scratch_table(bridges.distinct()))
+    else:
+        bridges = scratch_table(bridges.select(ends).distinct())
+    merged = label_components(bridges.select(ends).toDF("a", "b"))
     newly_linked = merged.join(few_rough, "node", "left_anti")
     return scratch_table(compose(rough, broadcast_if_few(merged)).unionByName(newly_linked))
 
@@ -124,10 +130,9 @@ def _bridges(members: DataFrame, at_most: int, masks: Sequence[int], radius: int
         & (_distance("a_fingerprint", "b_fingerprint") <= radius)
         & (F.coalesce(*(F.when(a == b, a) for a, b in buckets)) == F.col("bucket"))
     )
-    unordered = pairs.select(
+    return pairs.select(
         F.least("a", "b").alias("a"),
         F.greatest("a", "b").alias("b"),
         F.least("a_component", "b_component").alias("a_component"),
         F.greatest("a_component", "b_component").alias("b_component"),
     )
-    return scratch_table(unordered.distinct())

@@ -62,3 +62,20 @@ def test_dense_groups_are_exact_without_being_paired_off(spark, monkeypatch, not
     expected = lowest_connected(len(prints), [pair for pair in close if sum(pair) % 7])
     assert lowest_of_group(groups, len(prints)) == expected
     assert sum(compared) < len(close) / 10
+
+
+def test_one_link_is_stored_between_two_groups_if_none_needs_confirming(spark, monkeypatch):
+    rng, links = random.Random(5), []
+    prints = list({sum(1 << bit for bit in rng.sample(range(26), 6)) for _ in range(900)})
+
+    def recording(pairs):
+        links.append(pairs.collect())
+        return label_components(pairs)
+
+    monkeypatch.setattr(hamming, "label_components", recording)
+    items = scratch_table(table(spark, enumerate(prints), ITEMS))
+    groups = group_close(items, covering_masks(3), 3)
+    pairs = combinations(range(len(prints)), 2)
+    close = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3]
+    assert lowest_of_group(groups, len(prints)) == lowest_connected(len(prints), close)
+    assert len(set(links[-1])) == len(links[-1]) > 0
