@@ -1,7 +1,7 @@
 """Which fields and types JSON booking requests use, and since when, so that drift gets noticed.
 
-Messages of the same shape are counted together before the shuffle, and only one of each shape is
-taken apart. After the scan, the work grows with the shapes and not with the messages.
+Messages are counted by their ``seq`` and a hash of their shape alone. Each task sends on only one
+message of a shape, and only one of those is taken apart, however many there are.
 """
 
 from __future__ import annotations

@@ -35,8 +35,9 @@ class UnpackedLines:
     """
 
     def __init__(self, spark: SparkSession, files: Sequence[str]):
-        reader = spark.read.options(lineSep="\n", ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        lines = reader.text([_WILDCARD.sub(r"\\\g<0>", file) for file in files]).select(
+        reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        literal_paths = [_WILDCARD.sub(r"\\\g<0>", file) for file in files]
+        lines = reader.text(literal_paths, lineSep="\n").select(
             F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.col("value").cast("binary").alias("line"),
