@@ -94,8 +94,10 @@ def _shared_buckets(items: DataFrame, masks: Sequence[int], radius: int) -> Data
     # Most buckets of two hold strangers, which the XOR of their fingerprints gives away. Folded
     # into 32 bits it is cheaper to shuffle, and never shows more differences than there are.
     folded = F.shiftright("fingerprint", 32).bitwiseXOR(F.col("fingerprint")).bitwiseAND(2**32 - 1)
+    # Where only equal fingerprints are sought, no strangers meet.
+    differences = F.bit_count(F.bit_xor(folded)) if radius else F.lit(0)
     sizes = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.bit_count(F.bit_xor(folded)).alias("differences")
+        F.count("*").alias("size"), differences.alias("differences")
     )
     promising = sizes.where(f"size > 2 OR (size = 2 AND differences <= {radius:d})")
     shared = stored(promising.drop("differences"), items.count() * len(masks))
