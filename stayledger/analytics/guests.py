@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayledger.database import Database
 from stayledger.functions.numbers import ratio
 from stayledger.functions.times import month_number, month_start
-from stayledger.operators.groups import per_group, top_per_group
+from stayledger.operators.groups import per_group, spread, top_per_group
 from stayledger.operators.ordering import OrderedGroups, position, previous, running_sum
 from stayledger.schema import MONEY_TOTAL
 
@@ -59,7 +59,11 @@ def also_booked_properties(db: Database, count: int, agency_above: int) -> DataF
     A guest with more than ``agency_above`` different properties books for other people and says
     nothing about taste. Seeing one property more is enough to tell, so no list grows beyond that.
     """
-    visits = db.bookings.select("guest_id", "property_id").distinct()
+    booked = db.bookings.select("guest_id", "property_id")
+    longest_basket = F.least("count", F.lit(agency_above))
+    sizes = booked.groupBy("guest_id").count()
+    n_booked, most_pairs = sizes.agg(F.sum("count"), F.sum(longest_basket * longest_basket)).first()
+    visits = spread(booked, n_booked or 0, "guest_id", "property_id").distinct()
     baskets = (
         top_per_group(visits, "guest_id", ["property_id"], agency_above + 1)
         .groupBy("guest_id")
@@ -81,4 +85,4 @@ def also_booked_properties(db: Database, count: int, agency_above: int) -> DataF
 
     # Baskets travel whole, and are only unpacked where their property is counted.
     holders = baskets.select(F.explode("basket").alias("property_id"), "basket")
-    return per_group(holders, "property_id", most_shared, sized_by=db.bookings)
+    return per_group(holders, "property_id", most_shared, sized_by=db.bookings, work=most_pairs)

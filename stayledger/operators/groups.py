@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,21 @@ from stayledger.session import shuffle_partitions
 SMALLEST_LARGE_GROUP = 10_000
 # Session setting for a fixed number of rows in place of that rule.
 LARGE_GROUP_SETTING = "spark.stayledger.largeGroupRows"
+# The rows that one task should aggregate or sort, and the session setting for another number.
+ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK_SETTING = "spark.stayledger.rowsPerTask"
+
+
+def spread(rows: DataFrame, work: int, *keys: str) -> DataFrame:
+    """Shuffles by ``keys`` into enough tasks for the ``work`` rows that the next steps handle.
+
+    Spark sizes tasks by shuffled bytes, which say little where rows compress well or are unpacked
+    afterwards, and it never makes more tasks than there are shuffle partitions.
+    """
+    spark = rows.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    fewest = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(math.ceil(work / per_task), fewest), *keys)
 
 
 def split_large_groups(
@@ -42,15 +58,21 @@ def split_large_groups(
 
 
 def per_group(
-    rows: DataFrame, key: str, reduce_groups: Callable[[DataFrame], DataFrame], sized_by: DataFrame
+    rows: DataFrame,
+    key: str,
+    reduce_groups: Callable[[DataFrame], DataFrame],
+    sized_by: DataFrame,
+    work: int | None = None,
 ) -> DataFrame:
     """Runs several aggregations and top lists that each work within the groups of ``key``.
 
     Ordinary groups are brought together once, which spares those steps their own shuffles. Large
-    groups stay spread out and rely on the partial results that each step computes first.
+    groups stay spread out and rely on the partial results that each step computes first. ``work`` is
+    about how many rows the steps handle in all. With it, tasks grow in number and not in size.
     """
     ordinary, large = split_large_groups(rows, key, sized_by)
-    reduced = reduce_groups(ordinary.repartition(key))
+    together = ordinary.repartition(key) if work is None else spread(ordinary, work, key)
+    reduced = reduce_groups(together)
     return reduced if large is None else reduced.unionByName(reduce_groups(large))
 
 

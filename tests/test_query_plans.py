@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stayledger import database
+from stayledger.analytics.guests import also_booked_properties
 from stayledger.jobs import JOBS
+from stayledger.operators.groups import ROWS_PER_TASK_SETTING
 from stayledger.operators.joins import lookup
 from stayledger.schema import BOOKINGS
 from stayledger.sources.database_folder import open_database
@@ -129,3 +131,25 @@ def test_the_ids_of_a_batch_bound_the_scan(spark, plan_of, asked):
         assert {row.id for row in found.collect()} >= {key for key in asked if key and key > 0}
     assert found.count() < (900 if len(asked) > 4 else 3)
     assert len(asked) < 2 or "Or(" in plan_of(found, "formatted").partition("PushedFilters")[2]
+
+
+def tasks_by(key, plan):
+    """The most tasks that a shuffle by ``key`` alone was asked to make."""
+    counts = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
+    return max(map(int, counts), default=0)
+
+
+def five_stays_each(spark, n_guests):
+    homes = spark.range(20).selectExpr("id AS property_id", "'Town' AS city")
+    stays = spark.range(5 * n_guests).selectExpr(
+        "id div 5 AS guest_id", "id % 20 AS property_id", "DATE '2024-01-01' AS check_in"
+    )
+    return database.Database.of(None, homes, stays, None)
+
+
+@pytest.mark.parametrize("n_guests", [8, 24])
+def test_more_pairs_of_properties_make_more_tasks(spark, settings, plan_of, n_guests):
+    with settings({ROWS_PER_TASK_SETTING: "25"}):
+        result = also_booked_properties(five_stays_each(spark, n_guests), 5, 100)
+        assert tasks_by("property_id", plan_of(result)) == n_guests
+    assert [row.shared_guests for row in result.collect()] == [n_guests // 4] * 80
