@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stayledger.database import Database
 from stayledger.functions.text import spelling_key
-from stayledger.operators.groups import per_group, top_per_group
+from stayledger.operators.groups import per_group, spread, top_per_group
 from stayledger.operators.ids import assign_ids
 from stayledger.operators.joins import lookup, union_all
 from stayledger.operators.ordering import OrderedGroups, position
@@ -38,11 +38,17 @@ def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
     city = F.xxhash64(spelling_key(F.col("city"))).alias("city")
     homes = db.properties.select("property_id", city)
     past = db.bookings.where(F.col("check_in") < cutoff).select("guest_id", "property_id")
+    past = spread(past, past.count(), "guest_id", "property_id")
     visits = scratch_table(past.distinct().join(homes, "property_id"))
+    n_visits = visits.count()
     ranking = _popularity(homes, visits)
 
-    cities = visits.groupBy("guest_id", "city").agg(F.count("*").alias("known"))
-    guests = visits.groupBy("guest_id").agg(F.count("*").alias("known"))
+    by_city = spread(visits, n_visits, "guest_id", "city").groupBy("guest_id", "city")
+    cities = scratch_table(by_city.agg(F.count("*").alias("known")))
+    n_cities = cities.count()
+    by_guest = spread(cities, n_cities, "guest_id").groupBy("guest_id")
+    guests = scratch_table(by_guest.agg(F.sum("known").alias("known")))
+    n_nearby, n_popular = n_visits + count * n_cities, n_visits + count * guests.count()
     reach = F.col("known") + count
 
     crowd = CROWD_WEIGHT * F.col("market_share")
@@ -73,7 +79,8 @@ def recommend_properties(db: Database, cutoff: date, count: int) -> DataFrame:
         top = top_per_group(fresh, "guest_id", [F.desc("score"), "property_id"], count)
         return top.select("guest_id", "position", "property_id")
 
-    return per_group(candidates, "guest_id", best, sized_by=visits)
+    n_candidates = n_nearby + n_popular + n_visits
+    return per_group(candidates, "guest_id", best, sized_by=visits, work=n_candidates)
 
 
 def _popularity(homes: DataFrame, visits: DataFrame) -> DataFrame:

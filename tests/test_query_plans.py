@@ -1,6 +1,7 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from stayledger import database
 from stayledger.analytics.guests import also_booked_properties
 from stayledger.jobs import JOBS
+from stayledger.models.recommendations import recommend_properties
 from stayledger.operators.groups import ROWS_PER_TASK_SETTING
 from stayledger.operators.joins import lookup
 from stayledger.schema import BOOKINGS
@@ -153,3 +155,11 @@ def test_more_pairs_of_properties_make_more_tasks(spark, settings, plan_of, n_gu
         result = also_booked_properties(five_stays_each(spark, n_guests), 5, 100)
         assert tasks_by("property_id", plan_of(result)) == n_guests
     assert [row.shared_guests for row in result.collect()] == [n_guests // 4] * 80
+
+
+def test_recommendations_get_tasks_for_all_their_candidates(spark, settings, plan_of):
+    with settings({ROWS_PER_TASK_SETTING: "21"}):
+        result = recommend_properties(five_stays_each(spark, 12), date(2025, 1, 1), 3)
+        # A guest has five known properties, and eight places in each of two rankings.
+        assert tasks_by("guest_id", plan_of(result)) == 12
+    assert len(result.collect()) == 36
