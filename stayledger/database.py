@@ -166,6 +166,14 @@ def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_BATCH else rows
 
 
+def broadcast_or_merge(rows: DataFrame, count: int) -> DataFrame:
+    """Like :func:`broadcast_if_small`, but more rows than that are never broadcast.
+
+    Left to itself, Spark goes by compressed bytes, and ids take many times those in memory.
+    """
+    return rows.hint("broadcast" if count <= MAX_BROADCAST_BATCH else "merge")
+
+
 def narrowed(rows: DataFrame, column: str, asked: DataFrame, count: int | None) -> DataFrame:
     """At least those ``rows`` whose ``column`` is among ``count`` or fewer ``asked`` values.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayledger import reasons
-from stayledger.database import Database, Table
+from stayledger.database import Database, Table, broadcast_or_merge
 from stayledger.functions.logic import any_of, is_true
 from stayledger.operators.joins import flag_existing, lookup, union_all
 from stayledger.operators.results import REASON, Mode, Result, enforce
@@ -77,27 +77,34 @@ def delete_requested(db: Database, requests: DataFrame) -> Result:
 def cascade_plan(db: Database, requests: DataFrame) -> DataFrame:
     """Every stored row that must go for all requested deletes to succeed. Nothing is changed."""
     doomed = {}
+    asked = requests.agg(*(F.count(spec.key).alias(spec.key) for spec in TABLES)).first()
     for spec in TABLES:
-        named = requests.select(spec.key).distinct()
+        named = broadcast_or_merge(requests.select(spec.key).distinct(), asked[spec.key])
         rows = flag_existing(db[spec].rows, F.col(spec.key), named, spec.key, "requested")
         causes = ["requested"]
         for field in spec.foreign_keys:
             causes.append(f"_loses_{field.name}")
             parents = doomed[field.refers_to]
+            parents = broadcast_or_merge(parents, parents.count())
             rows = flag_existing(rows, F.col(field.name), parents, "row_id", causes[-1])
         plan = rows.where(any_of(map(F.col, causes))).select(
             F.lit(spec.name).alias("table_name"), F.col(spec.key).alias("row_id"), "requested"
         )
-        doomed[spec.name] = scratch_table(plan) if children_of(spec) else plan
+        doomed[spec.name] = scratch_table(plan)
     return union_all(doomed.values())
 
 
 def delete_planned(db: Database, plan: DataFrame) -> Database:
     """Removes the rows of a :func:`cascade_plan`. A table that loses no row is left alone."""
-    doomed = {spec: plan.where(F.col("table_name") == spec.name) for spec in TABLES}
-    return db.with_tables(
-        *(_without_ids(db[spec], ids) for spec, ids in doomed.items() if not ids.isEmpty())
-    )
+    losses = dict(plan.groupBy("table_name").count().collect())
+    # The tables are written side by side, so all of their ids would be in memory at once.
+    total = sum(losses.values())
+
+    def remaining(spec: TableSpec) -> Table:
+        ids = plan.where(F.col("table_name") == spec.name)
+        return _without_ids(db[spec], broadcast_or_merge(ids, total))
+
+    return db.with_tables(*(remaining(spec) for spec in TABLES if spec.name in losses))
 
 
 def with_descendants(*specs: TableSpec) -> list[TableSpec]:

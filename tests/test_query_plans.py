@@ -10,9 +10,10 @@ from stayledger import database
 from stayledger.analytics.guests import also_booked_properties
 from stayledger.jobs import JOBS
 from stayledger.models.recommendations import recommend_properties
+from stayledger.operators import deletes
 from stayledger.operators.groups import ROWS_PER_TASK_SETTING
 from stayledger.operators.joins import lookup
-from stayledger.schema import BOOKINGS
+from stayledger.schema import BOOKINGS, TABLES
 from stayledger.sources.database_folder import open_database
 from stayledger.sources.scratch import scratch_table
 
@@ -135,6 +136,20 @@ def test_the_ids_of_a_batch_bound_the_scan(spark, plan_of, asked):
     assert len(asked) < 2 or "Or(" in plan_of(found, "formatted").partition("PushedFilters")[2]
 
 
+def test_many_doomed_ids_are_not_broadcast(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(database, "MAX_BROADCAST_BATCH", 5)
+    keys = ["user_id", "host_id", "guest_id", "property_id", "booking_id", "review_id"]
+    ids = scratch_table(spark.range(30).select(*(F.col("id").alias(key) for key in keys)))
+    others = {name: F.lit("") for spec in TABLES for name in spec.columns if name not in keys}
+    db = database.Database.of(*(ids.withColumns(others).select(spec.columns) for spec in TABLES))
+    doomed = deletes.cascade_plan(db, ids.where("user_id < 20"))
+    after = deletes.delete_planned(db, doomed)
+    assert "Broadcast" not in plan_of(doomed)
+    for spec in TABLES:
+        assert "Broadcast" not in plan_of(after[spec].rows)
+        assert sorted(row[spec.key] for row in after[spec].rows.collect()) == list(range(20, 30))
+
+
 def tasks_by(key, plan):
     """The most tasks that a shuffle by ``key`` alone was asked to make."""
     counts = re.findall(rf"hashpartitioning\({key}#\w+, (\d+)\), REPARTITION_BY_NUM", plan)
