@@ -1,6 +1,8 @@
+import os
 import random
 from collections import defaultdict
 from itertools import combinations, product
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -231,3 +233,10 @@ def test_long_lines_that_repeat_a_phrase_need_no_quadratic_comparison(spark):
     rows = table(spark, pairs, pa.schema([("a", pa.string()), ("b", pa.string())]))
     bound = line_dedup._piecewise_distance(F.col("a"), F.col("b"), F.lit(2000))
     assert all(896 <= edits < 1200 for (edits,) in rows.select(bound).collect())
+
+
+def test_the_stored_lines_take_less_than_half_of_their_text(spark):
+    lines = [prose(seed, 400) for seed in range(200)]
+    texts = table(spark, enumerate(lines)).selectExpr("doc_id AS doc", "text").coalesce(1)
+    files = line_dedup._occurrences(texts).inputFiles()
+    assert sum(os.path.getsize(urlparse(file).path) for file in files) < sum(map(len, lines)) / 2
