@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stayledger.llm import line_dedup
 from stayledger.llm.line_dedup import BLOCK_BITS, SELECTIVE, dedup_lines, fingerprint_blocks
+from stayledger.operators.groups import ROWS_PER_TASK_SETTING
 from tests.llm.corpus import (
     ODD_TEXTS,
     in_order,
@@ -235,8 +236,31 @@ def test_long_lines_that_repeat_a_phrase_need_no_quadratic_comparison(spark):
     assert all(896 <= edits < 1200 for (edits,) in rows.select(bound).collect())
 
 
+@pytest.fixture
+def stored_tables(monkeypatch):
+    tables, store = [], line_dedup.scratch_table
+
+    def recording(*arguments):
+        tables.append(store(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(line_dedup, "scratch_table", recording)
+    return tables
+
+
 def test_the_stored_lines_take_less_than_half_of_their_text(spark):
     lines = [prose(seed, 400) for seed in range(200)]
     texts = table(spark, enumerate(lines)).selectExpr("doc_id AS doc", "text").coalesce(1)
     files = line_dedup._occurrences(texts).inputFiles()
     assert sum(os.path.getsize(urlparse(file).path) for file in files) < sum(map(len, lines)) / 2
+
+
+def test_votes_get_tasks_by_their_number(spark, settings, stored_tables):
+    lines = [prose(seed, 60) for seed in range(60)]
+    lines += [lines[0]] * 3 + [reworded(lines[0], 1)]
+    with settings({ROWS_PER_TASK_SETTING: "100"}):
+        result = dedup_lines(table(spark, enumerate(lines)), signature=SELECTIVE)
+    assert sorted(row.doc_id for row in result.collect() if row.n_removed) == [60, 61, 62, 63]
+    (blocks,) = [rows for rows in stored_tables if "fingerprint" in rows.columns]
+    # 61 distinct lines vote on 16 blocks each, and every task writes one file.
+    assert len(blocks.inputFiles()) == 10
