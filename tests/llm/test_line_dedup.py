@@ -264,3 +264,16 @@ def test_votes_get_tasks_by_their_number(spark, settings, stored_tables):
     (blocks,) = [rows for rows in stored_tables if "fingerprint" in rows.columns]
     # 61 distinct lines vote on 16 blocks each, and every task writes one file.
     assert len(blocks.inputFiles()) == 10
+
+
+def test_the_exact_search_misses_no_link(spark):
+    # The lines and their dropped letters are made up for the test.
+    lines = [prose((size, seed), size) for size in (1, 2, 4, 12, 30) for seed in range(5)]
+    gaps = ["".join(c for at, c in enumerate(line) if at % 5 != 4) for line in lines]
+    texts = [*lines, *gaps, *(reworded(line, line) for line in lines)]
+    assert not all(
+        a.items() & b.items() for a, b in zip(blocks_of(spark, lines), blocks_of(spark, gaps))
+    )
+    result = dedup_lines(table(spark, enumerate(texts)), signature=SELECTIVE, exact=True)
+    kept, _, _ = plain_dedup(texts, 0.8)
+    assert [row.text for row in sorted(result.collect())] == ["\n".join(each) for each in kept]
