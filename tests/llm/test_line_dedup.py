@@ -1,5 +1,6 @@
 import os
 import random
+import re
 from collections import defaultdict
 from itertools import combinations, product
 from urllib.parse import urlparse
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from stayledger.llm import line_dedup
 from stayledger.llm.line_dedup import BLOCK_BITS, SELECTIVE, dedup_lines, fingerprint_blocks
 from stayledger.operators.groups import ROWS_PER_TASK_SETTING
+from stayledger.sources import scratch
 from tests.llm.corpus import (
     ODD_TEXTS,
     in_order,
@@ -266,6 +268,37 @@ def test_votes_get_tasks_by_their_number(spark, settings, stored_tables):
     assert len(blocks.inputFiles()) == 10
 
 
+def test_the_lines_are_shuffled_once_and_split_into_words_once(spark, nothing_is_few, capsys):
+    rows = table(spark, enumerate(prose(seed, 20) for seed in range(30)))
+    lines = scratch.scratch_table(rows.selectExpr("doc_id AS node", "text AS line"))
+    blocks = fingerprint_blocks(lines, SELECTIVE)
+    assert len({row.node for row in blocks.collect()}) == 30
+    blocks.explain()
+    plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet \[node#\w+,line#", plan)) == 1
+    assert plan.count("split(line") == 1
+    # One shuffle holds the lines, and the other the nodes that are chosen among them.
+    assert plan.count("- Exchange ") == 2
+
+
+def test_the_search_gives_its_disk_space_back_before_the_texts_are_rebuilt(spark, monkeypatch):
+    shared, store, cleanups = scratch.shared_folder(spark), line_dedup.scratch_table, set()
+
+    def recording(*arguments):
+        cleanups.add(spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING))
+        return store(*arguments)
+
+    monkeypatch.setattr(line_dedup, "scratch_table", recording)
+    line = prose(1, 60)
+    docs = scratch.scratch_table(table(spark, enumerate([line, line, reworded(line, 1), "own"])))
+    before = {name for name in os.listdir(shared) if name.startswith("scratch-")}
+    result = dedup_lines(docs, signature=SELECTIVE)
+    after = {name for name in os.listdir(shared) if name.startswith("scratch-")}
+    assert before < after and len(after - before) == 1
+    assert cleanups == {"true"} and spark.conf.get(scratch.SHUFFLE_CLEANUP_SETTING) == "false"
+    assert [row.text for row in sorted(result.collect())] == [line, "", "", "own"]
+
+
 def test_the_exact_search_misses_no_link(spark):
     # The lines and their dropped letters are made up for the test.
     lines = [prose((size, seed), size) for size in (1, 2, 4, 12, 30) for seed in range(5)]
